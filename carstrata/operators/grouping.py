@@ -1,0 +1,16 @@
+"""Grouping with aggregates given as SQL text."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def summarize(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per value of the SQL expressions in ``by``, with the SQL aggregates."""
+    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
+
+
+def add_up(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per value of ``by``, with the sums of the columns under their own names."""
+    return summarize(rows, by, *(f"sum({column}) AS {column}" for column in columns))

@@ -1,0 +1,39 @@
+"""An archive: a folder with the feed and the catalogue as ``<name>.parquet`` files or folders."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carstrata.schemas import RECORD_TYPES, SPEC_TYPES, ddl
+from carstrata.sources.files import stream_parquet
+
+ARCHIVE_TABLES = {
+    # Landed records, typed but not validated.
+    "feed_records": RECORD_TYPES,
+    # The lines of the landing folder's JSON files.
+    "feed_lines": {"file_path": "string", "line_no": "bigint", "arrived_at": "timestamp", "line_text": "string"},
+    # One load of the catalogue, typed but not validated.
+    "vehicle_specs": SPEC_TYPES,
+    # Successive editions of the catalogue, each a full list.
+    "spec_editions": {"published_at": "timestamp"} | SPEC_TYPES,
+    # The lines of the catalogue's CSV files, headers included.
+    "spec_lines": {"file_path": "string", "line_no": "bigint", "line_text": "string"},
+}
+
+
+def table_path(archive: str, name: str) -> str:
+    """Where one of an archive's tables lies."""
+    return f"{str(archive).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """One of an archive's tables."""
+    return spark.read.schema(ddl(ARCHIVE_TABLES[name])).parquet(table_path(archive, name))
+
+
+def records_and_specs(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
+    """The landed records and the catalogue that they are joined to."""
+    return read_table(spark, archive, "feed_records"), read_table(spark, archive, "vehicle_specs")
+
+
+def stream_records(spark: SparkSession, archive: str) -> DataFrame:
+    """The landed records as a stream."""
+    return stream_parquet(spark, table_path(archive, "feed_records"), ddl(RECORD_TYPES))
