@@ -10,8 +10,9 @@ from carstrata.operators.grouping import summarize
 from carstrata.operators.order_statistics import values_at_positions
 from carstrata.operators.rules import accepted
 from carstrata.operators.totals import BY_FUEL_TYPE, merge_totals, silver_totals
-from carstrata.plans.gold import GOLD_KEYS, PERFORMANCE_MEANS, measures_of
+from carstrata.plans.gold import GOLDS, PERFORMANCE_MEANS, measures_of
 
+_GOLD_KEYS = [gold.key for gold in GOLDS]
 _MEASURES = measures_of(PERFORMANCE_MEANS)
 _UNROUNDED_MEANS = [f"{mean(measure)} AS {name}" for name, measure in zip(PERFORMANCE_MEANS, _MEASURES, strict=True)]
 
@@ -19,9 +20,9 @@ _UNROUNDED_MEANS = [f"{mean(measure)} AS {name}" for name, measure in zip(PERFOR
 def cube(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Silver's row count and unrounded means for every crossing of the gold keys; a null key marks a subtotal."""
     # The cube makes eight rows of each one it is given, so it gets the finest totals, not the silver rows.
-    finest = merge_totals(silver_totals(records, specs, [BY_FUEL_TYPE], _MEASURES), GOLD_KEYS, _MEASURES)
+    finest = merge_totals(silver_totals(records, specs, [BY_FUEL_TYPE], _MEASURES), _GOLD_KEYS, _MEASURES)
     sums = [F.expr(f"sum({column}) AS {column}") for column in ("n_veicoli", *part_names(_MEASURES))]
-    return finest.cube(*GOLD_KEYS).agg(*sums).selectExpr(*GOLD_KEYS, "n_veicoli", *_UNROUNDED_MEANS)
+    return finest.cube(*_GOLD_KEYS).agg(*sums).selectExpr(*_GOLD_KEYS, "n_veicoli", *_UNROUNDED_MEANS)
 
 
 def makes_by_vehicle(records: DataFrame, specs: DataFrame) -> DataFrame:

@@ -6,6 +6,18 @@ from carstrata.analytics import market, sketches
 from carstrata.analytics.families import families
 from carstrata.sources.archive import read_table, records_and_specs
 
+__all__ = [
+    "distinct_vehicles_approx",
+    "frequent_vehicles_approx",
+    "fuel_mix_by_make",
+    "gold_by_make_per_vehicle",
+    "gold_cube",
+    "make_co2_monthly_trend",
+    "measure_quantiles_approx",
+    "model_families",
+    "top_range_vehicles",
+]
+
 
 def gold_cube(spark: SparkSession, archive: str) -> DataFrame:
     """Give the gold measures for every crossing of fuel type, make and power class, with all subtotals."""

@@ -3,14 +3,13 @@
 Editions are few, so their instants are handled as a plain list, in microseconds since the epoch.
 """
 
-from bisect import bisect_right
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from carstrata.operators.enrich import attach_specs, narrowed_to
+from carstrata.operators.enrich import attach_specs
 from carstrata.operators.grouping import summarize
-from carstrata.operators.joins import fits_broadcast
+from carstrata.operators.joins import fits_broadcast, narrowed_to
 from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
 
 HAS_WHOLE_KEY = " AND ".join(f"{name} IS NOT NULL" for name in VEHICLE_KEY)
@@ -84,5 +83,14 @@ def edition_changes(editions: DataFrame) -> DataFrame:
     )
 
 
+def _in_force_during(instants: Sequence[int], records: DataFrame) -> list[int]:
+    """The editions in force at some time between the records' first and last arrival; usually just one."""
+    first, last = records.selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))").first()
+    if first is None:
+        return []
+    start = max((instant for instant in instants if instant <= first), default=first)
+    return [instant for instant in instants if start <= instant <= last]
+
+
 def _timestamps(instants: Sequence[int]) -> str:
     return ", ".join(f"timestamp_micros({instant})" for instant in instants)

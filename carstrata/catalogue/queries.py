@@ -8,6 +8,8 @@ from carstrata.catalogue.lines import faulty_lines, inferred_types
 from carstrata.sources.archive import read_table
 from carstrata.storage.warehouse import Warehouse
 
+__all__ = ["spec_edition_changes", "spec_faulty_lines", "spec_history_merge", "specs_schema_inference"]
+
 
 def specs_schema_inference(spark: SparkSession, archive: str) -> DataFrame:
     """Infer the types of the CSV catalogue's columns from all their values."""

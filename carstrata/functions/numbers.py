@@ -49,4 +49,4 @@ def typed(text: str, kind: str) -> str:
 
 def typed_columns(types: Mapping[str, str]) -> list[str]:
     """A select list that turns text columns into the given types, keeping their names."""
-    return [f"{typed(name, kind)} AS {name}" for name, kind in types.items()]
+    return [f"{typed(f'`{name}`', kind)} AS `{name}`" for name, kind in types.items()]

@@ -52,7 +52,7 @@ def estimate_prices(specs: DataFrame) -> DataFrame:
     )
     model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
 
-    terms = [f"{weight!r}D * {feature}" for weight, feature in zip(model.coefficients.tolist(), features, strict=True)]
+    terms = [f"{weight!r}D * {feature}" for weight, feature in zip(model.coefficients.toArray().tolist(), features, strict=True)]
     estimate = " + ".join([usual["log_price"], f"{model.intercept!r}D", *terms])
     # Absurd inputs mustn't give absurd prices, so estimates stay within the range that was learnt from.
     bounded = f"greatest({overall.lowest!r}D, least({estimate}, {overall.highest!r}D))"

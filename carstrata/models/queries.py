@@ -8,6 +8,8 @@ from carstrata.models.prices import estimate_prices
 from carstrata.models.segments import segment_vehicles
 from carstrata.sources.archive import read_table, records_and_specs
 
+__all__ = ["co2_consumption_robust_fit", "power_class_prediction", "price_estimate", "vehicle_segments"]
+
 
 def co2_consumption_robust_fit(spark: SparkSession, archive: str) -> DataFrame:
     """Fit CO2 against fuel use per fuel type, to check or fill in reported emissions."""

@@ -1,15 +1,10 @@
 """Joining feed records to their specifications and classifying them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carstrata.functions.classify import FUEL_TYPE, POWER_CLASS, ZERO_EMISSION
-from carstrata.operators.joins import fits_broadcast
 from carstrata.schemas import VEHICLE_KEY
 
-# At 8 bytes each, this many ids are safe to send to every executor.
-MAX_BROADCAST_IDS = 4_000_000
-
 
 def attach_specs(records: DataFrame, specs: DataFrame, key: tuple[str, ...] = VEHICLE_KEY) -> DataFrame:
     """One row per record and matching specification, or one with nulls and ``has_specs`` false.
@@ -23,17 +18,6 @@ def attach_specs(records: DataFrame, specs: DataFrame, key: tuple[str, ...] = VE
     return joined.selectExpr("* EXCEPT (_matched)", "_matched IS NOT NULL AS has_specs")
 
 
-def narrowed_to(specs: DataFrame, records: DataFrame) -> DataFrame:
-    """The catalogue, cut down to the records' ids if it is large and they are few.
-
-    A stream's batch is usually far smaller than the catalogue. Filtering in the scan spares each
-    batch a shuffle of the whole catalogue. A join with the result gives the same rows either way.
-    """
-    if fits_broadcast(specs) or records.count() > MAX_BROADCAST_IDS:
-        return specs
-    return specs.join(F.broadcast(records.select("id").distinct()), "id", "left_semi")
-
-
 def classified(rows: DataFrame) -> DataFrame:
     """Joined rows with their fuel type, zero-emission flag, power class and time of processing."""
     return rows.selectExpr(

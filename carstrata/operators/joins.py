@@ -1,16 +1,32 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Help for joins in which one side is large, or one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carstrata.operators.grouping import summarize
 
+# At 8 bytes each, this many ids are safe to send to every executor.
+MAX_BROADCAST_IDS = 4_000_000
+# A batch of more bytes than this is taken to have too many ids, without a pass to count them.
+_MAX_COUNTED_BYTES = 256 * 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's estimate of the rows' size is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """A table with an ``id``, cut down to a batch's ids if the table is large and they are few.
+
+    A stream's batch is usually far smaller than the table that it is joined to. Filtering in the scan
+    spares each batch a shuffle of the whole table. A join on id gives the same matches either way.
+    """
+    if fits_broadcast(table) or _estimated_bytes(batch) > _MAX_COUNTED_BYTES or batch.count() > MAX_BROADCAST_IDS:
+        return table
+    return table.join(F.broadcast(batch.select("id").distinct()), "id", "left_semi")
 
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -22,3 +38,7 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> Data
     """
     packed = f"struct({', '.join(keys)}) AS _key"
     return summarize(rows, [packed], *aggregates).selectExpr("_key.*", "* EXCEPT (_key)")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from carstrata.functions.dates import utc_month
 from carstrata.operators.grouping import summarize
+from carstrata.storage.location import Location
 from carstrata.storage.tables import SnapshotTable
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -15,16 +16,15 @@ TARGET_FILE_BYTES = 256 * 2**20
 _RUN_ROWS = 10_000
 
 
-class MonthlyTable(SnapshotTable):
+def monthly_table(folder: Location) -> SnapshotTable:
     """A table with one folder per UTC month of arrival, so that a reader of some months skips the others."""
-
-    partition_by = ("arrival_month",)
+    return SnapshotTable(folder, partition_by=["arrival_month"])
 
 
 def compact(
-    source: DataFrame, target: MonthlyTable, arrival: str = "arrived_at", file_bytes: int = TARGET_FILE_BYTES
+    source: DataFrame, target: Location, arrival: str = "arrived_at", file_bytes: int = TARGET_FILE_BYTES
 ) -> None:
-    """Make ``target`` hold the rows of the Parquet scan ``source``, in one folder per ``arrival_month``.
+    """Make the ``monthly_table`` at ``target`` hold exactly the rows of the Parquet scan ``source``.
 
     A month gets as many files of about ``file_bytes`` as it fills, each written by a task of its own. The
     source is only read and the target appears in one step, so a stop leaves both complete.
@@ -37,9 +37,8 @@ def compact(
     ).drop("arrival_month")
     n_files = {month: max(1, int(size // file_bytes)) for month, size in _bytes_per_month(rows).items()}
     while True:
-        target.replace(_one_task_per_file(rows, n_files))
+        version = monthly_table(target).replace(_one_task_per_file(rows, n_files))
         # Small files are mostly overhead, so their bytes may overstate a month. If so, the result says by how much.
-        version = target.last_write()
         split = {month: n for month, n in n_files.items() if n > 1}
         written = {month: sum(version.file_sizes(f"arrival_month={month}/*.parquet")) for month in split}
         too_many = {month: size for month, size in written.items() if size / split[month] < file_bytes / 4}

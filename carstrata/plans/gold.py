@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from carstrata.functions.means import rounded_mean
+from carstrata.functions.means import part_names, rounded_mean
 from carstrata.operators.totals import merge_totals, totals_of
-from carstrata.session import run_together
-from carstrata.storage.silver import SilverStore
+from carstrata.storage.silver import SilverTable
 from carstrata.storage.tables import SnapshotTable
 from carstrata.storage.warehouse import Warehouse
 
@@ -42,18 +41,10 @@ class Gold:
     order: tuple[str, ...]
     ascending: bool
 
-    def from_totals(self, totals: DataFrame) -> DataFrame:
-        """The table's rows, from totals by its key or finer."""
-        rounded = [f"{rounded_mean(*MEANS[name])} AS {name}" for name in self.means]
-        return merge_totals(totals, [self.key], measures_of(self.means)).selectExpr(self.key, "n_veicoli", *rounded)
-
-    def table(self, warehouse: Warehouse) -> SnapshotTable:
-        """The stored table."""
-        return SnapshotTable(*warehouse.place(self.name, self.description))
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The stored rows in the table's order, which files don't keep. Null sorts as the least value."""
-        return self.table(warehouse).read().orderBy(*self.order, ascending=self.ascending)
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that readers of the table get."""
+        return (self.key, "n_veicoli", *self.means)
 
 
 GOLD_BY_FUEL_TYPE = Gold(
@@ -81,58 +72,70 @@ GOLD_BY_POWER_CLASS = Gold(
     ascending=False,
 )
 GOLDS = (GOLD_BY_FUEL_TYPE, GOLD_BY_MAKE, GOLD_BY_POWER_CLASS)
-GOLD_KEYS = tuple(gold.key for gold in GOLDS)
 
 
 class GoldLayer:
-    """Keeps the three gold tables in step with silver, reading each silver row once.
+    """A warehouse's gold tables. They are the partitions of one write, so they never disagree with each other.
 
-    Beside silver lie its totals by all three keys, marked with the last write that they cover. A refresh
-    adds the writes after that one and derives the golds from the totals, so it costs as much as the new
-    rows, not as much as silver. Only a repair of silver makes it start over.
+    Beside each published row lie the totals that it was worked out from, and the write is marked with how much
+    of silver it covers. A refresh adds what silver has gained since, and so costs as much as the new rows.
     """
 
-    def __init__(self, warehouse: Warehouse, silver: SilverStore):
+    def __init__(self, warehouse: Warehouse, golds: Sequence[Gold] = GOLDS):
         self.warehouse = warehouse
-        self.silver = silver.rows
-        self.totals = SnapshotTable(silver.folder / "totals")
-
-    def refresh(self) -> None:
-        """Replace the gold tables. Calling this again, or after a stop half way, counts no row twice."""
-        self._merge_new_rows()
-        totals = self.totals.read()
-        run_together(self.warehouse.spark, *(partial(self._replace, gold, totals) for gold in GOLDS))
-
-    def _replace(self, gold: Gold, totals: DataFrame) -> None:
-        gold.table(self.warehouse).replace(gold.from_totals(totals))
-
-    def _merge_new_rows(self) -> None:
-        last = self.silver.last_write()
-        newest = last.name if last else ""
-        covered = self.totals.last_receipt().get("covers")
-        if covered == newest:
-            return
-        measures = measures_of(list(MEANS))
-        appended = self.silver.read_after(covered, last) if covered else None
+        self.golds = golds
+        self.keys = list(dict.fromkeys(gold.key for gold in golds))
+        self.means = [name for name in MEANS if any(name in gold.means for gold in golds)]
+        self.measures = measures_of(self.means)
+        self.table = SnapshotTable(warehouse.root / "gold", partition_by=["gold_table"])
+        self._entries = [warehouse.entry(gold.name, gold.description) for gold in golds]
+
+    def read(self, gold: Gold) -> DataFrame:
+        """One stored table in its order, which files don't keep. Null sorts as the least value."""
+        rows = self.table.read().where(f"gold_table = '{gold.name}'")
+        return rows.select(*gold.columns).orderBy(*gold.order, ascending=gold.ascending)
+
+    def stacked(self) -> DataFrame:
+        """All stored tables as one, by ``gold_table`` and ``group_value``; a mean that a table lacks is null."""
+        means = []
+        for name in self.means:
+            publishers = ", ".join(f"'{gold.name}'" for gold in self.golds if name in gold.means)
+            means.append(f"if(gold_table IN ({publishers}), {name}, NULL) AS {name}")
+        group_value = f"coalesce({', '.join(f'string({key})' for key in self.keys)}) AS group_value"
+        return self.table.read().selectExpr("gold_table", group_value, "n_veicoli", *means)
+
+    def refresh(self, silver: SilverTable) -> None:
+        """Replace the tables so that they cover all of silver. No row counts twice, however often this is called."""
+        last = silver.last_write()
+        mark = {"tables": [[gold.name, *gold.columns] for gold in self.golds], "covers": last and last.path}
+        earlier = self.table.last_receipt()
+        appended = silver.read_after(earlier["covers"], last) if earlier.get("tables") == mark["tables"] else None
         if appended is None:
-            totals = totals_of(self.silver.read_up_to(last), GOLD_KEYS, measures)
+            totals = self._per_table(totals_of(silver.read_up_to(last), self.keys, self.measures))
         else:
-            both = totals_of(appended, GOLD_KEYS, measures).unionByName(self.totals.read())
-            totals = merge_totals(both, GOLD_KEYS, measures)
-        self.totals.replace(totals, lambda: {"covers": newest})
-
-
-def stacked_golds(warehouse: Warehouse) -> DataFrame:
-    """The three stored golds as one table, by ``gold_table`` and ``group_value``; a mean that one lacks is null."""
-    tables = [
-        gold.table(warehouse)
-        .read()
-        .selectExpr(
-            f"'{gold.name}' AS gold_table",
-            f"{gold.key} AS group_value",
+            new = self._per_table(totals_of(appended, self.keys, self.measures))
+            totals = new.union(self.table.read().select(*new.columns))
+        self._store(totals, mark)
+
+    def replace(self, totals: DataFrame) -> None:
+        """Replace the tables from totals by all of their keys, or finer ones."""
+        self._store(self._per_table(totals), {})
+
+    def _per_table(self, totals: DataFrame) -> DataFrame:
+        """Each row of totals once for each table, with the keys of the other tables set to null."""
+        rows = [[f"'{gold.name}'", *(key if key == gold.key else "NULL" for key in self.keys)] for gold in self.golds]
+        cells = ", ".join(cell for row in rows for cell in row)
+        return totals.selectExpr(
+            f"stack({len(rows)}, {cells}) AS (gold_table, {', '.join(self.keys)})",
             "n_veicoli",
-            *(name if name in gold.means else f"double(NULL) AS {name}" for name in MEANS),
+            *part_names(self.measures),
         )
-        for gold in GOLDS
-    ]
-    return reduce(DataFrame.union, tables)
+
+    def _store(self, totals: DataFrame, mark: dict) -> None:
+        merged = merge_totals(totals, ["gold_table", *self.keys], self.measures)
+        rows = merged.selectExpr("*", *(f"{rounded_mean(*MEANS[name])} AS {name}" for name in self.means))
+        version = self.table.replace(rows, lambda: mark)
+        for gold, entry in zip(self.golds, self._entries, strict=True):
+            folder = version / f"gold_table={gold.name}"
+            folder.make_folder()
+            entry.point_to(folder, StructType([rows.schema[column] for column in gold.columns]))

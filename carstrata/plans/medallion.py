@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from carstrata.operators.grouping import add_up
 from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans.gold import GOLDS, GoldLayer
-from carstrata.schemas import SPEC_TYPES
+from carstrata.schemas import SILVER_TYPES, SPEC_TYPES
 from carstrata.session import run_together
 from carstrata.sources.bronze import SENT_TYPES
-from carstrata.sources.files import BatchLimit, read_catalogue
-from carstrata.storage.silver import SILVER, SilverStore
+from carstrata.sources.files import BatchLimit, folder_fingerprint, read_catalogue
+from carstrata.storage.silver import SILVER, STORAGE_COLUMNS, SilverStore
 from carstrata.storage.tables import SnapshotTable
 from carstrata.storage.warehouse import DEFAULT_DATABASE, Warehouse
 from carstrata.streaming.ingest import FeedIngest, IngestReport
@@ -57,25 +58,25 @@ class Refinery:
     ):
         store = SilverStore(warehouse, anew=full_refresh)
         self.silver = SilverJob(records, current_catalogue(read_specs), store, rules)
-        self.gold = GoldLayer(warehouse, store)
+        self.gold = GoldLayer(warehouse)
 
     def update(self, after_silver_batch: AfterBatch | None = None) -> None:
         """Append the new records to silver and, once it is complete, replace the golds."""
         self.silver.drain(after_silver_batch)
-        self.gold.refresh()
+        self.gold.refresh(self.silver.table)
 
     def update_batch_by_batch(self) -> None:
         """Like ``update``, but merge each batch into the golds as soon as it is in silver."""
         self.silver.drain(self._merge_batch)
-        if not self.gold.totals.last_write():
-            self.gold.refresh()
+        if not self.gold.table.last_write():
+            self.gold.refresh(self.silver.table)
 
     def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
         """Keep updating batch by batch in the background."""
         return self.silver.start(poll_seconds, self._merge_batch)
 
     def _merge_batch(self, batch_id: int) -> None:
-        self.gold.refresh()
+        self.gold.refresh(self.silver.table)
         log.info("gold covers silver up to batch %d", batch_id)
 
 
@@ -99,16 +100,17 @@ class Medallion:
         self.rules = rules
         self.limit = limit
         self.ingest = FeedIngest.into(warehouse, BRONZE_FEED, feed, limit)
+        self._loaded_fingerprint: int | None = None
 
     def update(self, full_refresh: bool = False, after_silver_batch: AfterBatch | None = None) -> IngestReport:
         """Process the files that are new since the last run, then stop."""
-        report, _ = run_together(self.warehouse.spark, self.ingest.run, self.reload_specs)
+        report, _ = run_together(self.warehouse.spark, self.ingest.run, partial(load_specs, self.warehouse, self.catalogue))
         self._refinery(full_refresh).update(after_silver_batch)
         return report
 
     def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS) -> RunningMedallion:
         """Keep all layers running, picking up new files at the given interval."""
-        self.reload_specs()
+        self.load_specs_if_changed()
         running = RunningMedallion()
         try:
             running.streams.append(self.ingest.start(poll_seconds))
@@ -118,31 +120,32 @@ class Medallion:
             raise
         return running
 
-    def reload_specs(self) -> None:
-        """Load the catalogue again. A running job uses it from its next batch on."""
-        load_specs(self.warehouse, self.catalogue)
+    def load_specs_if_changed(self) -> None:
+        """Load the catalogue unless its files are those of the last call. A running job uses it from its next batch."""
+        fingerprint = folder_fingerprint(self.warehouse.spark, self.catalogue)
+        if fingerprint != self._loaded_fingerprint:
+            load_specs(self.warehouse, self.catalogue)
+            self._loaded_fingerprint = fingerprint
 
     def table_sizes(self) -> DataFrame:
         """Each stored table's ``n_rows``; for a gold also ``sum_n_veicoli``, which must equal silver's rows."""
-        lower = {
+        tables = {
             BRONZE_FEED: self.ingest.table,
             BRONZE_SPECS: specs_table(self.warehouse),
             SILVER: SilverStore(self.warehouse).rows,
         }
-        golds = {gold.name: gold.table(self.warehouse) for gold in GOLDS}
-        sizes = [
-            table.read().selectExpr(
-                f"'{name}' AS table_name",
-                "count(*) AS n_rows",
-                f"{'coalesce(sum(n_veicoli), 0)' if name in golds else 'bigint(NULL)'} AS sum_n_veicoli",
-            )
-            for name, table in (lower | golds).items()
-        ]
-        return reduce(DataFrame.union, sizes)
+        rows = [table.read().selectExpr(f"'{name}'", "1L", "bigint(NULL)") for name, table in tables.items()]
+        rows.append(GoldLayer(self.warehouse).table.read().selectExpr("gold_table", "1L", "n_veicoli"))
+        zeros = [f"('{name}', 0L, NULL)" for name in tables] + [f"('{gold.name}', 0L, 0L)" for gold in GOLDS]
+        every_table = self.warehouse.spark.sql(f"VALUES {', '.join(zeros)} AS sizes(table_name, n_rows, sum_n_veicoli)")
+        return add_up(reduce(DataFrame.union, rows, every_table), ["table_name"], ["n_rows", "sum_n_veicoli"])
 
     def _refinery(self, full_refresh: bool) -> Refinery:
+        # Columns that senders have added go on to silver as text, unless silver has its own of that name.
+        taken = {*SILVER_TYPES, *STORAGE_COLUMNS, "is_broken"}
+        added = {name: "string" for name in self.ingest.schema.columns() if name not in taken and name[0] != "_"}
         # Power, top speed and price are taken from the feed if the catalogue has no such column.
-        records = self.ingest.table.record_stream(SENT_TYPES | SPEC_TYPES, self.limit).drop("is_broken")
+        records = self.ingest.table.record_stream(SENT_TYPES | SPEC_TYPES | added, self.limit).drop("is_broken")
         return Refinery(self.warehouse, records, specs_table(self.warehouse).read, self.rules, full_refresh)
 
 
@@ -165,10 +168,12 @@ class RunningMedallion:
             stream.processAllAvailable()
             stream.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until a stream ends, raising its error if it failed."""
-        while not any(stream.awaitTermination(1) for stream in self.streams):
-            pass
+    def is_healthy(self) -> bool:
+        """Whether every stream is still running; raises the error of one that has failed."""
+        for stream in self.streams:
+            if error := stream.exception():
+                raise error
+        return all(stream.isActive for stream in self.streams)
 
     def stop(self) -> None:
         """Stop every stream between two batches. A later run resumes from there."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carstrata.catalogue.editions import newest_edition
 from carstrata.operators.totals import BY_FUEL_TYPE, silver_totals
-from carstrata.plans.gold import GOLD_BY_FUEL_TYPE, GOLD_BY_MAKE, GOLD_BY_POWER_CLASS, Gold, measures_of
+from carstrata.plans.gold import GOLD_BY_FUEL_TYPE, GOLD_BY_MAKE, GOLD_BY_POWER_CLASS, Gold, GoldLayer
 from carstrata.plans.landed import check_landed, fuel_analysis
 from carstrata.plans.medallion import Refinery
 from carstrata.plans.repair import repair_silver
@@ -15,6 +15,16 @@ from carstrata.sources.archive import read_table, records_and_specs, stream_reco
 from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.queries import build_silver
 
+__all__ = [
+    "bronze_table_check",
+    "gold_by_fuel_type",
+    "gold_by_make",
+    "gold_by_power_class",
+    "medallion_full_refresh",
+    "raw_fuel_analysis",
+    "silver_late_spec_repair",
+]
+
 
 def bronze_table_check(spark: SparkSession, archive: str) -> DataFrame:
     """Count the landed records and list them all in id order."""
@@ -48,7 +58,7 @@ def medallion_full_refresh(spark: SparkSession, archive: str) -> DataFrame:
 
     def run(stage: str, specs: DataFrame, full_refresh: bool = False) -> DataFrame:
         Refinery(warehouse, records, lambda: specs, full_refresh=full_refresh).update()
-        gold = GOLD_BY_POWER_CLASS.table(warehouse).read()
+        gold = GoldLayer(warehouse).read(GOLD_BY_POWER_CLASS)
         return gold.selectExpr(f"'{stage}' AS stage", "classe_potenza", "n_veicoli", "potenza_media_cv", "media_prezzo_eur")
 
     newest = newest_edition(read_table(spark, archive, "spec_editions"))
@@ -68,7 +78,7 @@ def silver_late_spec_repair(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _build_gold(spark: SparkSession, archive: str, gold: Gold, *by: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    totals = silver_totals(*records_and_specs(spark, archive), by, measures_of(gold.means))
-    gold.table(warehouse).replace(gold.from_totals(totals))
-    return gold.read(warehouse)
+    """Build one gold table straight from the records and the catalogue, without storing silver on the way."""
+    layer = GoldLayer(Warehouse.scratch(spark), [gold])
+    layer.replace(silver_totals(*records_and_specs(spark, archive), by, layer.measures))
+    return layer.read(gold)

@@ -8,6 +8,24 @@ from carstrata.quality import landing, matching, records
 from carstrata.sources.archive import read_table, records_and_specs
 from carstrata.storage.warehouse import Warehouse
 
+__all__ = [
+    "classification_conflicts",
+    "feed_broken_lines",
+    "feed_column_profile",
+    "feed_rescued_values",
+    "feed_schema_discovery",
+    "landing_daily_volume",
+    "layer_reconciliation",
+    "make_spelling_variants",
+    "measure_outliers",
+    "quarantine_key_recovery",
+    "rule_failures_daily",
+    "rule_set_trial",
+    "spec_key_conflicts",
+    "spec_match_audit",
+    "specs_never_reported",
+]
+
 PROPOSED_RULES = (*SILVER_RULES, Rule("co2_valida", "emissioni_co2_gkm >= 0"), Rule("potenza_valida", "potenza_cv > 0"))
 
 

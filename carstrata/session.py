@@ -8,19 +8,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results are the same under any settings; these concern speed and readable output.
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Results are the same under any settings; these concern speed. Streams always run with them.
+TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Silver has two partitions per batch; an open writer for each saves sorting the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Unlike the legacy default, this encoding is quick to write and has statistics that let readers skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def build_session(name: str = "carstrata") -> SparkSession:
     """A session with the recommended settings; master and resources come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=TUNING | {"spark.sql.session.timeZone": "UTC"}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

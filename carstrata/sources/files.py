@@ -66,3 +66,9 @@ def read_catalogue(spark: SparkSession, path: str, infer_types: bool = False) ->
     return fields.selectExpr(
         *(f"{typed(name, SPEC_TYPES[name])} AS {name}" if name in SPEC_TYPES else f"`{name}`" for name in found)
     )
+
+
+def folder_fingerprint(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file under the path is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]

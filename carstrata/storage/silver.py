@@ -13,8 +13,8 @@ from carstrata.storage.warehouse import CatalogEntry, Warehouse
 
 SILVER = "silver_veicoli"
 
-_REPAIR = "-repair-"
-_GENERATION = "generation-"
+# The columns that storing silver adds to those of the joined and classified rows.
+STORAGE_COLUMNS = ("write", "repaired")
 
 METRIC_TYPES = {
     "batch_id": "bigint",
@@ -30,6 +30,10 @@ METRIC_TYPES = {
     "rows_per_second": "double",
 }
 
+_GENERATION = "generation-"
+_REPAIR = "-repair-"
+_PUBLISHED = ("* EXCEPT (write)", f"has_specs AND contains(write, '{_REPAIR}') AS repaired")
+
 
 class SilverTable(AppendTable):
     """Silver rows, partitioned by the ``write`` that stored them and by ``has_specs``.
@@ -39,56 +43,62 @@ class SilverTable(AppendTable):
     """
 
     prefix = "write=batch-"
-    partition_by = ("has_specs",)
 
-    def __init__(self, folder: Location, entry: CatalogEntry | None = None):
-        super().__init__(folder, entry, SILVER_TYPES | {"repaired": "boolean"})
+    def __init__(self, folder: Location, warehouse: Warehouse):
+        entry = warehouse.entry(SILVER, "Valid reports with their specifications and classes")
+        super().__init__(folder, entry, SILVER_TYPES | {"repaired": "boolean"}, partition_by=["has_specs"])
+        self._files = warehouse.entry(f"{SILVER}_files", f"The files behind {SILVER}, superseded ones included")
+
+    def read_after(self, earlier_write: str | None, last: Location | None) -> DataFrame | None:
+        """The rows that were appended after the write at the given path, up to ``last``.
 
-    def read_after(self, write_name: str, last: Location) -> DataFrame | None:
-        """The rows appended after the named write and up to ``last``; None if a repair came in between."""
-        if self._last_repair(last) > write_name:
+        None if the table didn't just grow since then: it was repaired, or that write is of another generation.
+        """
+        folder, _, name = (earlier_write or "").rpartition("/")
+        if folder != self.folder.path or self._last_repair(last) > name:
             return None
-        batches = range(number_of(self.folder / write_name, self.prefix) + 1, number_of(last, self.prefix) + 1)
-        reader = self.spark.read.schema(self._schema(last).add("write", "string")).option("basePath", self.folder.path)
-        return reader.parquet(*(self._write_folder(batch).path for batch in batches)).selectExpr(*_SILVER_COLUMNS)
+        batches = range(number_of(self.folder / name, self.prefix) + 1, number_of(last, self.prefix) + 1)
+        paths = [self._write_folder(batch).path for batch in batches]
+        rows = self._scan(self._schema(last), paths or [last.path]).selectExpr(*_PUBLISHED)
+        return rows if paths else rows.limit(0)
 
     def replace_unmatched(self, rows: DataFrame, last: Location) -> None:
         """In one step, put the rows in place of all rows without specifications up to the write ``last``."""
-        batch, _, repairs = last.name.partition(_REPAIR)
-        self._publish(rows, self.folder / numbered(batch + _REPAIR, int(repairs or 0) + 1), dict)
+        batch, _, n_repairs = last.name.partition(_REPAIR)
+        self._publish(rows, self.folder / numbered(batch + _REPAIR, int(n_repairs or 0) + 1), dict)
         self.register()
 
+    def superseded(self) -> list[Location]:
+        """The folders of rows without specifications that a repair has replaced."""
+        last = self.last_write()
+        repair = self._last_repair(last) if last else ""
+        return [rows for rows in self.folder.children(f"{self.prefix}*/has_specs=false") if rows.parent.name < repair]
+
     def _last_repair(self, last: Location) -> str:
         repairs = (repair.name for repair in self.folder.children(f"{self.prefix}*{_REPAIR}*"))
         return max((name for name in repairs if name <= last.name), default="")
 
     def _is_live(self, last: Location) -> str:
-        first, final = (literal(name.removeprefix("write=")) for name in (self._last_repair(last), last.name))
-        return f"write <= {final} AND (boolean(has_specs) OR write >= {first})"
+        repair, newest = (literal(name.removeprefix("write=")) for name in (self._last_repair(last), last.name))
+        return f"write <= {newest} AND (has_specs OR write >= {repair})"
 
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        super()._write(rows, folder)
-        if not folder.last_child("has_specs=*"):
-            # SQL readers take the schema from a data file, so even a batch without rows leaves one.
-            self.spark.createDataFrame([], rows.drop("has_specs").schema).write.parquet((folder / "has_specs=true").path)
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema.add("write", "string")).option("basePath", self.folder.path).parquet(*paths)
 
     def _read(self, last: Location, schema: StructType) -> DataFrame:
-        stored = self.spark.read.schema(schema.add("write", "string")).parquet(self.folder.path)
-        return stored.where(self._is_live(last)).selectExpr(*_SILVER_COLUMNS)
+        return self._scan(schema, [self.folder.path]).where(self._is_live(last)).selectExpr(*_PUBLISHED)
 
     def _register(self, last: Location, schema: StructType) -> None:
+        # The view takes the partitions from the files' paths, so the catalog needn't be told of each one.
+        self._files.point_to(self.folder, StructType([field for field in schema if field.name != "has_specs"]))
+        below = "substring_index(_metadata.file_path, '/write=', -1)"
+        partitions = f"substring_index({below}, '/', 1) AS write, contains({below}, '/has_specs=true/') AS has_specs"
         self.entry.define_as(
-            f"SELECT {', '.join(_SILVER_COLUMNS)} FROM parquet.`{self.folder.path}` WHERE {self._is_live(last)}"
+            f"SELECT {', '.join(_PUBLISHED)} FROM (SELECT *, {partitions} FROM {self._files.name}) "
+            f"WHERE {self._is_live(last)}"
         )
 
 
-_SILVER_COLUMNS = (
-    "* EXCEPT (has_specs, write)",
-    "boolean(has_specs) AS has_specs",
-    f"boolean(has_specs) AND contains(write, '{_REPAIR}') AS repaired",
-)
-
-
 class MetricsTable:
     """One row per batch and rule. A batch's few rows are a file of JSON lines, which takes no Spark job."""
 
@@ -105,12 +115,10 @@ class MetricsTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""
-        self.folder.make_folder()
         return self.folder.spark.read.schema(ddl(METRIC_TYPES)).json(self.folder.path)
 
     def register(self) -> None:
         """Bring the table's catalog entry up to date."""
-        self.folder.make_folder()
         self.entry.point_to(self.folder, StructType.fromDDL(ddl(METRIC_TYPES)), "json")
 
 
@@ -124,13 +132,16 @@ class SilverStore:
     def __init__(self, warehouse: Warehouse, anew: bool = False):
         generations = warehouse.root / SILVER
         last = generations.last_child(f"{_GENERATION}*")
-        self.folder = generations / numbered(_GENERATION, number_of(last, _GENERATION) + anew if last else 0)
-        self.folder.make_folder()
-        self.rows = SilverTable(
-            self.folder / "rows", warehouse.entry(SILVER, "Valid reports with their specifications and classes")
-        )
+        number = number_of(last, _GENERATION) + (1 if anew else 0) if last else 0
+        folder = generations / numbered(_GENERATION, number)
+        self.rows = SilverTable(folder / "rows", warehouse)
+        self.progress = folder / "progress"
         self.metrics = MetricsTable(
-            self.folder / "metrics",
+            folder / "metrics",
             warehouse.entry(f"{SILVER}_metrics", "Rows that each rule of silver passed and dropped, per batch"),
         )
-        self.progress = self.folder / "progress"
+        self.metrics.folder.make_folder()
+
+    def superseded(self) -> list[Location]:
+        """The earlier generations, and the parts of this one that repairs have replaced."""
+        return self.progress.parent.parent.children(f"{_GENERATION}*")[:-1] + self.rows.superseded()

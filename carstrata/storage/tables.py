@@ -39,12 +39,18 @@ class Table:
     """
 
     prefix: str
-    partition_by: Sequence[str] = ()
 
-    def __init__(self, folder: Location, entry: CatalogEntry | None = None, columns: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        folder: Location,
+        entry: CatalogEntry | None = None,
+        columns: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.entry = entry
+        self.partition_by = list(partition_by)
         self._columns = columns
 
     def last_write(self) -> Location | None:
@@ -86,7 +92,7 @@ class Table:
         return receipt
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.parquet(folder.path, partitionBy=list(self.partition_by))
+        rows.write.parquet(folder.path, partitionBy=self.partition_by)
 
     def _schema(self, write: Location) -> StructType:
         return StructType.fromJson(read_receipt(write)["schema"])
@@ -132,13 +138,14 @@ class SnapshotTable(Table):
 
     prefix = "version-"
 
-    def replace(self, rows: DataFrame, figures: Callable[[], Receipt] = dict) -> None:
-        """Make the rows the table's content. They may be computed from its present content."""
+    def replace(self, rows: DataFrame, figures: Callable[[], Receipt] = dict) -> Location:
+        """Make the rows the table's content, and return their folder. They may derive from the present content."""
         last = self.last_write()
         target = self._write_folder(number_of(last, self.prefix) + 1 if last else 0)
         self._publish(rows, target, figures)
         if self.entry:
             self._register(target, rows.schema)
+        return target
 
     def _read(self, last: Location, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(last.path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,35 +12,42 @@ from carstrata.storage.scratch import scratch_folder
 DEFAULT_DATABASE = "carstrata"
 
 
-@dataclass(frozen=True)
 class CatalogEntry:
     """The name and description under which SQL users find a table.
 
     Entries are external: dropping one leaves the data in place, and the next run restores it.
     """
 
-    spark: SparkSession
-    name: str
-    description: str
+    def __init__(self, spark: SparkSession, name: str, description: str):
+        self.spark = spark
+        self.name = name
+        self.description = description
+        self._listed_columns: set[str] = set()
 
     def point_to(self, folder: Location, schema: StructType, file_format: str = "parquet") -> None:
-        """Let the name stand for all files under the folder."""
+        """Let the name stand for all files under the folder, taking on any columns that it lacks."""
         catalog = self.spark.catalog
-        if not catalog.tableExists(self.name):
+        if catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder.path)}")
+            self._add_missing_columns(schema)
+        else:
             catalog.createTable(
                 self.name, folder.path, file_format, schema, self.description, recursiveFileLookup="true"
             )
-            return
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder.path)}")
-        listed = {column.col_name for column in self.spark.sql(f"DESCRIBE {self.name}").collect()}
-        added = StructType([field for field in schema.toNullable() if field.name not in listed])
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+        self._listed_columns = set(schema.names)
 
     def define_as(self, select: str) -> None:
         """Let the name stand for the result of a statement."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {literal(self.description)} AS {select}")
 
+    def _add_missing_columns(self, schema: StructType) -> None:
+        if self._listed_columns.issuperset(schema.names):
+            return
+        listed = {column.col_name for column in self.spark.sql(f"DESCRIBE {self.name}").collect()}
+        missing = StructType([field for field in schema.toNullable() if field.name not in listed])
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
+
 
 class Warehouse:
     """Tables stored as ``<root>/<name>`` and listed in the catalog as ``<database>.<name>``."""

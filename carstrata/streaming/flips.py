@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from carstrata.functions.classify import FUEL_TYPE
-from carstrata.operators.enrich import narrowed_to
+from carstrata.operators.joins import narrowed_to
 from carstrata.operators.ordering import with_previous
 from carstrata.operators.rules import accepted
 from carstrata.schemas import ARRIVAL_ORDER
@@ -39,7 +39,7 @@ class FuelFlipJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.last_types.has_batch(batch_id):
             return
-        remembered = self.last_types.winners(narrowed_to(self.last_types.candidates(), batch))
+        remembered = narrowed_to(self.last_types.candidates(), batch)
         new = batch.distinct().selectExpr("*", "true AS is_new")
         history = new.unionByName(remembered.selectExpr("*", "false AS is_new")).persist()
         try:

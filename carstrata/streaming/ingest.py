@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carstrata.functions.json_lines import as_written, member, with_members
 from carstrata.functions.text import literal, not_blank
 from carstrata.operators.grouping import summarize
-from carstrata.schemas import SILVER_TYPES
+from carstrata.schemas import FEED_TYPES, SILVER_TYPES
 from carstrata.sources.bronze import BronzeTable
 from carstrata.sources.files import BatchLimit, stream_lines
 from carstrata.storage.location import Location
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 COLUMN_KEY = r"^[a-z0-9_]+\z"
 # A sender that uses data as keys mustn't widen the table without end. Further keys are kept in @other_keys.
 MAX_COLUMNS = 2000
+# In these columns every digit of a bare number matters; a measure ends up as a double anyway.
+_SPELT_EXACTLY = [name for name, kind in FEED_TYPES.items() if kind != "double"]
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ def ingest_feed(
 def _parsed(lines: DataFrame) -> DataFrame:
     return with_members(lines, "line_text").selectExpr(
         "members",
-        f"{as_written(member('id'), literal('id'), 'line_text')} AS exact_id",
+        *(f"{as_written(member(name), literal(name), 'line_text')} AS {name}" for name in _SPELT_EXACTLY),
         "file_path AS `@file_path`",
         "arrived_at AS `@arrived_at`",
         "position AS `@position`",
@@ -132,9 +134,9 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 def _bronze_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
     return parsed.selectExpr(
-        "* EXCEPT (members, exact_id)",
+        f"* EXCEPT (members, {', '.join(_SPELT_EXACTLY)})",
         f"map_filter(members, (key, value) -> {_is_none_of('key', columns)}) AS `@other_keys`",
-        *(f"{'exact_id' if name == 'id' else member(name)} AS `{name}`" for name in columns),
+        *(f"{name if name in _SPELT_EXACTLY else member(name)} AS `{name}`" for name in columns),
     )
 
 

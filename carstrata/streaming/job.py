@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from carstrata.session import settings
+from carstrata.session import TUNING, settings
 from carstrata.storage.location import Location
 from carstrata.storage.tables import AppendTable
 
@@ -42,7 +42,7 @@ class StreamJob(ABC):
 
     def stream_settings(self) -> Mapping[str, str]:
         """Session settings that this job's stream needs."""
-        return {}
+        return TUNING
 
     def drain(self, after_batch: AfterBatch | None = None) -> None:
         """Store everything that is available now, and return when that is done."""

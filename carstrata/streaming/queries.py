@@ -9,6 +9,8 @@ from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.quarantine import QuarantineJob
 from carstrata.streaming.silver import SilverJob, current_catalogue
 
+__all__ = ["silver_quarantine", "silver_rule_metrics", "silver_vehicles"]
+
 
 def build_silver(spark: SparkSession, archive: str) -> SilverJob:
     """Run the silver job until all of the archive's records are stored."""

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from carstrata.operators.grouping import summarize
-from carstrata.session import shuffle_partitions
+from carstrata.session import TUNING, shuffle_partitions
 from carstrata.sources.bronze import SENT_TYPES
 from carstrata.storage.tables import AppendTable
 from carstrata.storage.warehouse import Warehouse
@@ -46,7 +46,7 @@ class DropResendsJob(StreamJob):
         self.state_partitions = state_partitions or shuffle_partitions(warehouse.spark)
 
     def stream_settings(self) -> Mapping[str, str]:
-        return _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        return TUNING | _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carstrata.functions.text import literal
-from carstrata.operators.enrich import attach_specs, classified, narrowed_to
+from carstrata.operators.enrich import attach_specs, classified
 from carstrata.operators.grouping import add_up
+from carstrata.operators.joins import narrowed_to
 from carstrata.operators.rules import RULE_COUNTS, SILVER_RULES, Rule, enforce
 from carstrata.storage.silver import SilverStore
 from carstrata.streaming.job import StreamJob
