@@ -1,8 +1,10 @@
 """Model families: vehicle ids that are connected through the names they share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.text import folded
+from carstrata.functions.aggregates import sums
+from carstrata.functions.text import folded, not_blank
 from carstrata.operators.components import component_roots
 from carstrata.operators.joins import lookup_table
 from carstrata.schemas import VEHICLE_KEY
@@ -16,16 +18,22 @@ def families(records: DataFrame, specs: DataFrame) -> DataFrame:
     joins the ids of both. Ids are never paired: a name is represented by its smallest id, its *anchor*,
     and only renamed vehicles add an edge between anchors, which leaves a small graph.
     """
-    name = f"if(trim(marca) != '' AND trim(modello) != '', array({folded('marca')}, {folded('modello')}), NULL)"
-    keys = records.select(*VEHICLE_KEY).union(specs.select(*VEHICLE_KEY)).where("id IS NOT NULL").distinct()
-    names = keys.selectExpr("id", f"{name} AS name")
-    anchored = materialize(
-        names.join(lookup_table(names, ["name"], "min(id) AS anchor"), "name", "left").select("id", "anchor", "name").distinct()
+    anchored = materialize(_anchored_names(records.select(*VEHICLE_KEY).union(specs.select(*VEHICLE_KEY))))
+    vehicles = lookup_table(
+        anchored,
+        ["id"],
+        F.coalesce(F.min("anchor"), F.min("id")).alias("node"),
+        # Each name is counted once, at its anchor.
+        F.count_if(F.col("anchor") == F.col("id")).alias("n_names"),
     )
-    vehicles = lookup_table(anchored, ["id"], "coalesce(min(anchor), min(id)) AS home", "count_if(anchor = id) AS n_anchored")
-    roots = component_roots(anchored.join(vehicles, "id").selectExpr("anchor AS a", "home AS b").where("a != b"))
-    members = vehicles.join(roots.withColumnRenamed("node", "home"), "home", "left").selectExpr(
-        "id", "coalesce(root, home) AS family_id", "n_anchored"
-    )
-    sizes = lookup_table(members, ["family_id"], "count(*) AS n_ids", "sum(n_anchored) AS n_names")
-    return members.join(sizes, "family_id").select("id", "family_id", "n_ids", "n_names")
+    roots = component_roots(anchored.join(vehicles, "id").select("anchor", "node").toDF("a", "b"))
+    members = vehicles.join(roots, "node", "left").withColumn("family_id", F.coalesce("root", "node"))
+    sizes = lookup_table(members, ["family_id"], F.count("*").alias("n_ids"), *sums("n_names"))
+    return members.drop("n_names").join(sizes, "family_id").select("id", "family_id", "n_ids", "n_names")
+
+
+def _anchored_names(keys: DataFrame) -> DataFrame:
+    """The distinct pairs of ``id`` and ``name``, with the name's ``anchor``. Both are null for a row without a name."""
+    name = F.when(not_blank("marca") & not_blank("modello"), F.array(folded("marca"), folded("modello")))
+    names = keys.where(F.isnotnull("id")).distinct().select("id", name.alias("name"))
+    return names.join(lookup_table(names, ["name"], F.min("id").alias("anchor")), "name", "left").distinct()

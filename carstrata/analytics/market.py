@@ -1,87 +1,91 @@
 """Exact comparisons of makes, fuel types and power classes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carstrata.functions.classify import FUEL_TYPES, ZERO_EMISSION
+from carstrata.functions.aggregates import sum_if, sums
+from carstrata.functions.classify import FUEL_TYPES, fuel_type, zero_emission
 from carstrata.functions.dates import utc_month
-from carstrata.functions.means import mean, part_names
-from carstrata.operators.grouping import summarize
-from carstrata.operators.order_statistics import values_at_positions
+from carstrata.functions.means import mean, merged, rounded_mean
+from carstrata.operators.enrich import one_spec_per
 from carstrata.operators.rules import accepted
-from carstrata.operators.totals import BY_FUEL_TYPE, merge_totals, silver_totals
-from carstrata.plans.gold import GOLDS, PERFORMANCE_MEANS, measures_of
+from carstrata.operators.totals import merge_totals, silver_totals
+from carstrata.plans.gold import GOLD_BY_MAKE, GOLDS, MEANS, PERFORMANCE_MEANS, measures_of
+from carstrata.quality.delivery import current_reports
+from carstrata.quality.records import spelling_variants
+from carstrata.schemas import VEHICLE_KEY
 
 _GOLD_KEYS = [gold.key for gold in GOLDS]
 _MEASURES = measures_of(PERFORMANCE_MEANS)
-_UNROUNDED_MEANS = [f"{mean(measure)} AS {name}" for name, measure in zip(PERFORMANCE_MEANS, _MEASURES, strict=True)]
 
 
 def cube(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Silver's row count and unrounded means for every crossing of the gold keys; a null key marks a subtotal."""
     # The cube makes eight rows of each one it is given, so it gets the finest totals, not the silver rows.
-    finest = merge_totals(silver_totals(records, specs, [BY_FUEL_TYPE], _MEASURES), _GOLD_KEYS, _MEASURES)
-    sums = [F.expr(f"sum({column}) AS {column}") for column in ("n_veicoli", *part_names(_MEASURES))]
-    return finest.cube(*_GOLD_KEYS).agg(*sums).selectExpr(*_GOLD_KEYS, "n_veicoli", *_UNROUNDED_MEANS)
+    finest = merge_totals(silver_totals(records, specs, [fuel_type()], _MEASURES), _GOLD_KEYS, _MEASURES)
+    crossings = finest.cube(*_GOLD_KEYS).agg(*sums("n_veicoli"), *map(merged, _MEASURES))
+    return crossings.select(*_GOLD_KEYS, "n_veicoli", *_unrounded_means())
 
 
 def makes_by_vehicle(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Each make's means over its vehicles' own means, so that a car reported very often weighs only once."""
     vehicles = merge_totals(silver_totals(records, specs, measures=_MEASURES), ["marca", "id"], _MEASURES)
-    return summarize(
-        vehicles.selectExpr("marca", "n_veicoli", *_UNROUNDED_MEANS),
-        ["marca"],
-        "count(*) AS n_vehicles",
-        "sum(n_veicoli) AS n_rows",
-        *(f"avg({name}) AS {name}" for name in PERFORMANCE_MEANS),
+    return (
+        vehicles.select("marca", "n_veicoli", *_unrounded_means())
+        .groupBy("marca")
+        .agg(
+            F.count("*").alias("n_vehicles"),
+            F.sum("n_veicoli").alias("n_rows"),
+            *(F.avg(name).alias(name) for name in PERFORMANCE_MEANS),
+        )
     )
 
 
+def makes_cleaned(records: DataFrame, specs: DataFrame) -> DataFrame:
+    """The gold table per make as it would be without the feed's and the catalogue's repeats.
+
+    Each report counts once, in its last version. Each catalogue key counts once, with its greatest figures.
+    All spellings of a make count under the commonest.
+    """
+    totals = silver_totals(current_reports(records), one_spec_per(specs, VEHICLE_KEY), measures=_MEASURES)
+    spellings = merge_totals(totals, ["marca"], _MEASURES).join(spelling_variants(records), "marca")
+    makes = merge_totals(spellings, [F.col("main_marca").alias("marca")], _MEASURES)
+    return GOLD_BY_MAKE.arrange(makes.withColumns({name: rounded_mean(*MEANS[name]) for name in PERFORMANCE_MEANS}))
+
+
 def fuel_mix(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Each make's silver rows per fuel type, side by side, and its share of zero-emission rows."""
-    totals = silver_totals(records, specs, [BY_FUEL_TYPE, f"{ZERO_EMISSION} AS zero_emissioni"])
-    return summarize(
-        totals,
-        ["marca"],
-        "sum(n_veicoli) AS n_veicoli",
-        *(f"sum(if(tipo_di_alimentazione = '{fuel}', n_veicoli, 0)) AS n_{fuel.lower()}" for fuel in FUEL_TYPES),
-        "sum(if(zero_emissioni, n_veicoli, 0)) AS n_zero_emissioni",
-    ).selectExpr("*", "n_zero_emissioni / n_veicoli AS zero_share")
+    fuel = F.col("tipo_di_alimentazione")
+    return (
+        silver_totals(records, specs, [fuel_type(), zero_emission()])
+        .groupBy("marca")
+        .agg(
+            *sums("n_veicoli"),
+            *(sum_if(fuel == name, "n_veicoli").alias(f"n_{name.lower()}") for name in FUEL_TYPES),
+            sum_if(F.col("zero_emissioni"), "n_veicoli").alias("n_zero_emissioni"),
+        )
+        .withColumn("zero_share", F.col("n_zero_emissioni") / F.col("n_veicoli"))
+    )
 
 
 def monthly_co2(records: DataFrame) -> DataFrame:
     """Each make's mean CO2 per UTC month of arrival, beside that of the month before and the mean so far."""
-    months = summarize(
-        accepted(records),
-        ["marca", f"{utc_month('arrived_at')} AS arrival_month"],
-        "count(*) AS n_records",
-        "avg(emissioni_co2_gkm) AS mean_co2",
-        "count(emissioni_co2_gkm) AS n_with_co2",
-        "sum(emissioni_co2_gkm) AS total_co2",
-    )
-    so_far = "OVER (PARTITION BY marca ORDER BY arrival_month)"
-    follows_directly = f"lag(arrival_month) {so_far} = add_months(arrival_month, -1)"
-    return months.selectExpr(
-        "* EXCEPT (n_with_co2, total_co2)",
-        f"if({follows_directly}, lag(mean_co2) {so_far}, NULL) AS previous_mean_co2",
-        f"try_divide(sum(total_co2) {so_far}, sum(n_with_co2) {so_far}) AS running_mean_co2",
+    so_far = Window.partitionBy("marca").orderBy("arrival_month")
+    follows_directly = F.lag("arrival_month").over(so_far) == F.add_months("arrival_month", -1)
+    return (
+        accepted(records)
+        .groupBy("marca", utc_month("arrived_at").alias("arrival_month"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.avg("emissioni_co2_gkm").alias("mean_co2"),
+            F.count("emissioni_co2_gkm").alias("n_with_co2"),
+            F.sum("emissioni_co2_gkm").alias("total_co2"),
+        )
+        .withColumn("previous_mean_co2", F.when(follows_directly, F.lag("mean_co2").over(so_far)))
+        .withColumn("running_mean_co2", F.try_divide(F.sum("total_co2").over(so_far), F.sum("n_with_co2").over(so_far)))
+        .drop("n_with_co2", "total_co2")
     )
 
 
-def longest_ranges(records: DataFrame, specs: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` ids by range in each fuel type and power class.
-
-    A vehicle's range is the exact median of its reports, so one slip of a digit doesn't win the ranking.
-    """
-    classes = ["tipo_di_alimentazione", "classe_potenza"]
-    ranges = silver_totals(records.where("autonomia_km IS NOT NULL"), specs, [BY_FUEL_TYPE, "autonomia_km AS value"])
-    middles = values_at_positions(
-        ranges.withColumnRenamed("n_veicoli", "weight"), [*classes, "id"], {"low": "(n + 1) div 2", "high": "n div 2 + 1"}
-    )
-    # Spark cuts each task's rows down to the top ones before the shuffle, so a class may be of any size.
-    rank = f"row_number() OVER (PARTITION BY {', '.join(classes)} ORDER BY median_range_km DESC, id)"
-    return (
-        middles.selectExpr("*", "low / 2 + high / 2 AS median_range_km")
-        .selectExpr(*classes, f"{rank} AS range_rank", "id", "median_range_km", "n AS n_rows")
-        .where(f"range_rank <= {top}")
-    )
+def _unrounded_means() -> list[Column]:
+    return [mean(measure).alias(name) for name, measure in zip(PERFORMANCE_MEANS, _MEASURES, strict=True)]

@@ -7,7 +7,8 @@ WITH RECURSIVE keys AS (
 ), reach AS (
     SELECT id, id AS relative FROM keys
     UNION
-    SELECT reach.id, other.id FROM reach JOIN names AS own ON own.id = relative JOIN names AS other ON other.name = own.name
+    SELECT reach.id, other.id
+    FROM reach JOIN names AS own ON own.id = relative JOIN names AS other ON other.name = own.name
 )
 SELECT reach.id, min(relative) AS family_id, count(DISTINCT relative) AS n_ids, count(DISTINCT name) AS n_names
 FROM reach LEFT JOIN names ON names.id = relative GROUP BY reach.id

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carstrata.analytics import market, sketches
 from carstrata.analytics.families import families
+from carstrata.analytics.ranges import longest_ranges
 from carstrata.sources.archive import read_table, records_and_specs
 
 __all__ = [
     "distinct_vehicles_approx",
     "frequent_vehicles_approx",
     "fuel_mix_by_make",
+    "gold_by_make_cleaned",
     "gold_by_make_per_vehicle",
     "gold_cube",
     "make_co2_monthly_trend",
@@ -29,6 +31,11 @@ def gold_by_make_per_vehicle(spark: SparkSession, archive: str) -> DataFrame:
     return market.makes_by_vehicle(*records_and_specs(spark, archive))
 
 
+def gold_by_make_cleaned(spark: SparkSession, archive: str) -> DataFrame:
+    """Compare makes without resent or corrected reports, repeated catalogue keys and split spellings."""
+    return market.makes_cleaned(*records_and_specs(spark, archive))
+
+
 def fuel_mix_by_make(spark: SparkSession, archive: str) -> DataFrame:
     """Show each make's mix of fuel types and its share of zero-emission rows."""
     return market.fuel_mix(*records_and_specs(spark, archive))
@@ -41,7 +48,7 @@ def make_co2_monthly_trend(spark: SparkSession, archive: str) -> DataFrame:
 
 def top_range_vehicles(spark: SparkSession, archive: str) -> DataFrame:
     """Rank the ten vehicles with the longest range in each fuel type and power class."""
-    return market.longest_ranges(*records_and_specs(spark, archive))
+    return longest_ranges(*records_and_specs(spark, archive))
 
 
 def distinct_vehicles_approx(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,28 +1,32 @@
 """Editions of the catalogue. Each is a full list that replaces the one before at its ``published_at``.
 
-Editions are few, so their instants are handled as a plain list, in microseconds since the epoch.
+There are a few editions a year, so their instants are handled as a plain list, in microseconds since the epoch.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from carstrata.operators.enrich import attach_specs
-from carstrata.operators.grouping import summarize
-from carstrata.operators.joins import fits_broadcast, narrowed_to
+from carstrata.operators.joins import narrowed_to
 from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
 
-HAS_WHOLE_KEY = " AND ".join(f"{name} IS NOT NULL" for name in VEHICLE_KEY)
+
+def as_timestamp(instant: int) -> Column:
+    """An edition's instant as a constant."""
+    return F.timestamp_micros(F.lit(instant))
 
 
 def edition_instants(editions: DataFrame) -> list[int]:
     """When each edition was published, oldest first."""
-    return sorted(row[0] for row in editions.selectExpr("unix_micros(published_at)").distinct().collect())
+    return sorted(row[0] for row in editions.select(F.unix_micros("published_at")).distinct().collect())
 
 
 def editions_at(editions: DataFrame, instants: Sequence[int]) -> DataFrame:
     """The rows of the editions published at the given instants, by a filter that reaches the scan."""
-    return editions.where(f"published_at IN ({_timestamps(instants) or 'NULL'})")
+    return editions.where(F.col("published_at").isin([as_timestamp(instant) for instant in instants]))
 
 
 def newest_edition(editions: DataFrame) -> DataFrame:
@@ -39,12 +43,10 @@ def edition_in_force(read_editions: Callable[[], DataFrame]) -> Callable[[DataFr
 
     def enrich(records: DataFrame) -> DataFrame:
         editions = read_editions()
-        instants = edition_instants(editions)
-        if not fits_broadcast(editions):
-            instants = _in_force_during(instants, records)
-        published = [f"timestamp_micros({instant})" for instant in reversed(instants)]
-        choices = " ".join(f"WHEN arrived_at >= {instant} THEN {instant}" for instant in published)
-        dated = records.selectExpr("*", f"CASE {choices} WHEN true THEN timestamp(NULL) END AS edition_at")
+        instants = _in_force_during(edition_instants(editions), records)
+        newest_first = [as_timestamp(instant) for instant in reversed(instants)]
+        published_by_then = [F.when(F.col("arrived_at") >= published, published) for published in newest_first]
+        dated = records.withColumn("edition_at", F.coalesce(*published_by_then, F.lit(None).cast("timestamp")))
         specs = editions_at(editions, instants).withColumnRenamed("published_at", "edition_at")
         return attach_specs(dated, narrowed_to(specs, records), (*VEHICLE_KEY, "edition_at"))
 
@@ -52,45 +54,70 @@ def edition_in_force(read_editions: Callable[[], DataFrame]) -> Callable[[DataFr
 
 
 def edition_changes(editions: DataFrame) -> DataFrame:
-    """The keys that each edition adds, removes or changes, with the old and new figures.
+    """The keys that each edition adds, removes or changes, with the old and new figures."""
+    return _compared_with_predecessors(editions).where(F.col("change_kind") != "unchanged")
+
+
+def price_index(editions: DataFrame) -> DataFrame:
+    """Per make and edition after the first, how list prices have moved for the same vehicles.
+
+    A make's mean price also moves when dearer models are added. ``price_ratio`` is instead the geometric
+    mean of new price over old among the ``n_matched`` keys that this edition and the one before both price,
+    and null without any. ``price_index`` chains the ratios, starting from 100.
+    """
+    log_ratio = F.ln("new_prezzo_base_eur") - F.ln("old_prezzo_base_eur")
+    so_far = Window.partitionBy("marca").orderBy("published_at")
+    return (
+        _compared_with_predecessors(editions)
+        .groupBy("marca", "published_at")
+        .agg(
+            F.count(log_ratio).alias("n_matched"),
+            F.count_if(log_ratio > 0).alias("n_raised"),
+            F.count_if(log_ratio < 0).alias("n_cut"),
+            F.avg(log_ratio).alias("step"),
+        )
+        .withColumn("price_ratio", F.exp("step"))
+        .withColumn("price_index", 100 * F.exp(F.zeroifnull(F.sum("step").over(so_far))))
+        .drop("step")
+    )
+
+
+def _compared_with_predecessors(editions: DataFrame) -> DataFrame:
+    """For each edition but the first, the keys that it or the one before lists, with their ``change_kind``.
 
     A key listed more than once in an edition counts with the greatest value of each measure. Every row
     takes part in two comparisons, as the new side of its own edition and the old side of the next, so
     a single grouping compares all editions without a join.
     """
-    instants = edition_instants(editions)
-    published = f"CAST(array({_timestamps(instants)}) AS array<timestamp>)"
-    sides = (
-        editions.where(HAS_WHOLE_KEY)
-        .selectExpr("*", f"int(array_position({published}, published_at)) AS edition_no")
-        .selectExpr("*", "stack(2, edition_no, true, edition_no + 1, false) AS (compared_no, is_new)")
-        .where(f"compared_no BETWEEN 2 AND {len(instants)}")
-    )
+    published, is_new = F.col("published_at"), F.col("is_new")
+    steps = pairwise(as_timestamp(instant) for instant in edition_instants(editions))
+    compared_at = [F.when(published == F.when(is_new, newer).otherwise(older), newer) for older, newer in steps]
     figures = {
-        f"{side}_{measure}": f"max(if({is_side}, {measure}, NULL))"
+        f"{side}_{measure}": F.max(F.when(is_side, F.col(measure)))
         for measure in SPEC_MEASURES
-        for side, is_side in (("old", "NOT is_new"), ("new", "is_new"))
+        for side, is_side in (("old", ~is_new), ("new", is_new))
     }
-    compared = summarize(
-        sides,
-        ["compared_no", *VEHICLE_KEY],
-        "CASE WHEN every(is_new) THEN 'added' WHEN any(is_new) THEN 'changed' ELSE 'removed' END AS change_kind",
-        *(f"{figure} AS {name}" for name, figure in figures.items()),
+    old, new = (F.array(*(figures[f"{side}_{measure}"] for measure in SPEC_MEASURES)) for side in ("old", "new"))
+    change_kind = (
+        F.when(F.bool_and(is_new), "added")
+        .when(F.bool_and(~is_new), "removed")
+        .when(old == new, "unchanged")
+        .otherwise("changed")
     )
-    is_same = " AND ".join(f"old_{measure} <=> new_{measure}" for measure in SPEC_MEASURES)
-    return compared.where(f"change_kind != 'changed' OR NOT ({is_same})").selectExpr(
-        f"element_at({published}, compared_no) AS published_at", *VEHICLE_KEY, "change_kind", *figures
+    return (
+        editions.dropna(subset=list(VEHICLE_KEY))
+        .withColumn("is_new", F.explode(F.lit([False, True])))
+        .withColumn("published_at", F.coalesce(*compared_at, F.lit(None).cast("timestamp")))
+        .where(published.isNotNull())
+        .groupBy("published_at", *VEHICLE_KEY)
+        .agg(change_kind.alias("change_kind"), *(figure.alias(name) for name, figure in figures.items()))
     )
 
 
 def _in_force_during(instants: Sequence[int], records: DataFrame) -> list[int]:
     """The editions in force at some time between the records' first and last arrival; usually just one."""
-    first, last = records.selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))").first()
+    first, last = records.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()
     if first is None:
         return []
     start = max((instant for instant in instants if instant <= first), default=first)
     return [instant for instant in instants if start <= instant <= last]
-
-
-def _timestamps(instants: Sequence[int]) -> str:
-    return ", ".join(f"timestamp_micros({instant})" for instant in instants)

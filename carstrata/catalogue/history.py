@@ -1,9 +1,10 @@
 """The catalogue's history, so that replacing the file no longer erases earlier prices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.catalogue.editions import HAS_WHOLE_KEY, edition_instants, editions_at
-from carstrata.operators.grouping import summarize
+from carstrata.catalogue.editions import as_timestamp, edition_instants, editions_at
+from carstrata.operators.enrich import one_spec_per
 from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY, VEHICLE_KEY_TYPES
 from carstrata.storage.tables import SnapshotTable
 from carstrata.storage.warehouse import Warehouse
@@ -25,7 +26,8 @@ class SpecHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = SnapshotTable(*warehouse.place(HISTORY, "Specifications with their periods of validity"), _HISTORY_TYPES)
+        place = warehouse.place(HISTORY, "Specifications with their periods of validity")
+        self.table = SnapshotTable(*place, _HISTORY_TYPES)
 
     def merge(self, editions: DataFrame) -> None:
         """Merge the editions among these rows one at a time, oldest first, skipping those merged before."""
@@ -33,27 +35,31 @@ class SpecHistory:
             self._merge_one(editions_at(editions, [instant]), instant)
 
     def _merge_one(self, edition: DataFrame, instant: int) -> None:
-        merged = self.table.last_receipt().get("editions", [])
+        merged = self.table.notes().get("editions", [])
         if instant in merged:
             return
         if merged and instant < merged[-1]:
             raise ValueError("an edition can't be merged after a newer one; build the history anew from all editions")
-        self.table.replace(_after_edition(self.table.read(), edition, instant), lambda: {"editions": [*merged, instant]})
+        history = _after_edition(self.table.read(), edition, as_timestamp(instant))
+        self.table.replace(history, {"editions": [*merged, instant]})
 
 
-def _after_edition(history: DataFrame, edition: DataFrame, instant: int) -> DataFrame:
+def _after_edition(history: DataFrame, edition: DataFrame, published_at: Column) -> DataFrame:
     """The history with one more edition. Closed periods are passed on without a shuffle."""
-    published_at = f"timestamp_micros({instant})"
-    figures = f"struct({', '.join(SPEC_MEASURES)})"
-    listed = summarize(edition.where(HAS_WHOLE_KEY), VEHICLE_KEY, *(f"max({name}) AS {name}" for name in SPEC_MEASURES))
-    new = listed.selectExpr(*VEHICLE_KEY, f"{figures} AS new")
-    old = history.where("is_current").selectExpr(*VEHICLE_KEY, "valid_from AS since", f"{figures} AS old")
-    kept_or_closed = f"since, if(old <=> new, NULL, {published_at}), old"
-    opened = f"{published_at}, timestamp(NULL), if(old <=> new, NULL, new)"
+    figures = F.struct(*SPEC_MEASURES)
+    current = history.where("is_current").select(*VEHICLE_KEY, "valid_from", figures.alias("old"))
+    listed = one_spec_per(edition, VEHICLE_KEY).select(*VEHICLE_KEY, figures.alias("new"))
+    differs = ~F.col("old").eqNullSafe(F.col("new"))
+    kept_or_closed = _period(F.col("valid_from"), F.when(differs, published_at), F.col("old"))
+    opened = _period(published_at, F.lit(None), F.when(differs, F.col("new")))
     periods = (
-        old.join(new, list(VEHICLE_KEY), "full")
-        .selectExpr(*VEHICLE_KEY, f"stack(2, {kept_or_closed}, {opened}) AS (valid_from, valid_to, figures)")
-        .where("figures IS NOT NULL")
-        .selectExpr("* EXCEPT (figures)", "figures.*", "valid_to IS NULL AS is_current")
+        current.join(listed, list(VEHICLE_KEY), "full")
+        .select(*VEHICLE_KEY, F.inline(F.array(kept_or_closed, opened)))
+        .where(F.isnotnull("figures"))
+        .select(*VEHICLE_KEY, "valid_from", "valid_to", "figures.*", F.isnull("valid_to").alias("is_current"))
     )
-    return history.where("NOT is_current").unionByName(periods)
+    return history.where(~F.col("is_current")).unionByName(periods)
+
+
+def _period(start: Column, end: Column, figures: Column) -> Column:
+    return F.struct(start.alias("valid_from"), end.alias("valid_to"), figures.alias("figures"))

@@ -1,12 +1,16 @@
-"""Checks on the lines of the catalogue's CSV files."""
+"""Checks on the lines of the catalogue's CSV files: ``file_path``, ``line_no``, ``line_text``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.csv_lines import field_count, fields
-from carstrata.functions.numbers import finite_number, is_digits, typed
+from carstrata.functions.csv_lines import csv_fields, field_count
+from carstrata.functions.numbers import finite_number, is_digits, typed_columns
 from carstrata.functions.text import not_blank
-from carstrata.operators.grouping import summarize
-from carstrata.schemas import SPEC_COLUMNS, SPEC_TYPES, VEHICLE_KEY
+from carstrata.schemas import SPEC_COLUMNS, SPEC_TYPES
+
+# Each type holds all values of those before it.
+_WIDENING_TYPES = ["int", "bigint", "double", "string"]
+_INT, _BIGINT, _DOUBLE, _STRING = range(len(_WIDENING_TYPES))
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
@@ -14,49 +18,48 @@ def inferred_types(lines: DataFrame) -> DataFrame:
 
     The counts beside it show how few stray values it took to turn a number column into text.
     """
-    trimmed = ", ".join(f"nullif(trim({name}), '')" for name in SPEC_COLUMNS)
-    width = f"""CASE
-        WHEN value IS NULL THEN NULL
-        WHEN {is_digits("value")} AND try_cast(value AS int) IS NOT NULL THEN 0
-        WHEN {is_digits("value")} AND try_cast(value AS bigint) IS NOT NULL THEN 1
-        WHEN {finite_number("value")} IS NOT NULL THEN 2
-        ELSE 3
-    END"""
-    widths = (
-        _data_lines(lines)
-        .selectExpr(f"posexplode(array({trimmed})) AS (position, value)")
-        .selectExpr("position", f"{width} AS width", "1 AS n_lines")
+    value, position = F.trim("field"), F.col("position")
+    width = (
+        F.when(is_digits(value) & value.try_cast("int").isNotNull(), _INT)
+        .when(is_digits(value) & value.try_cast("bigint").isNotNull(), _BIGINT)
+        .when(finite_number(value).isNotNull(), _DOUBLE)
+        .when(value != "", _STRING)
+    )
+    fields = _data_lines(lines).select("line_no", F.posexplode(F.array(*SPEC_COLUMNS)).alias("position", "field"))
+    every_column = lines.sparkSession.range(len(SPEC_COLUMNS), numPartitions=1).toDF("position")
+    return (
+        fields.withColumn("width", width)
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(
+            (position + 1).cast("int").alias("column_no"),
+            F.lit(list(SPEC_COLUMNS))[position].alias("column_name"),
+            F.lit(_WIDENING_TYPES)[F.coalesce(F.max("width"), F.lit(_STRING))].alias("inferred_type"),
+            F.count("width").alias("n_values"),
+            (F.count("line_no") - F.count("width")).alias("n_missing"),
+            F.count_if(F.col("width") == _STRING).alias("n_non_numeric"),
+        )
+        .drop("position")
     )
-    every_column = lines.sparkSession.range(len(SPEC_COLUMNS), numPartitions=1).selectExpr("int(id)", "int(NULL)", "0")
-    return summarize(
-        widths.union(every_column),
-        ["position"],
-        "array('int', 'bigint', 'double', 'string')[coalesce(max(width), 3)] AS inferred_type",
-        "count(width) AS n_values",
-        "sum(n_lines) - count(width) AS n_missing",
-        "count_if(width = 3) AS n_non_numeric",
-    ).selectExpr("position + 1 AS column_no", f"array{SPEC_COLUMNS}[position] AS column_name", "* EXCEPT (position)")
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines with a wrong number of fields, an unreadable number or a key that can never match."""
-    is_lost = {name: f"{typed(name, kind)} IS NULL" for name, kind in SPEC_TYPES.items()}
-    numbers = [name for name, kind in SPEC_TYPES.items() if kind != "string"]
-    return (
-        _data_lines(lines)
-        .selectExpr(
-            "file_path",
-            "line_no",
-            "line_text",
-            f"{field_count('line_text')} AS n_fields",
-            " + ".join(f"int({name} IS NOT NULL AND {is_lost[name]})" for name in numbers) + " AS n_bad_numbers",
-            " OR ".join(is_lost[name] for name in VEHICLE_KEY) + " AS key_incomplete",
-        )
-        .where(f"n_fields != {len(SPEC_COLUMNS)} OR n_bad_numbers > 0 OR key_incomplete")
+    numbers = typed_columns(SPEC_TYPES)
+    n_bad_numbers = sum((F.isnotnull(name) & number.isNull()).cast("int") for name, number in numbers.items())
+    key_incomplete = numbers["id"].isNull() | F.isnull("marca") | F.isnull("modello")
+    checked = _data_lines(lines).select(
+        "file_path",
+        "line_no",
+        "line_text",
+        field_count("line_text").alias("n_fields"),
+        n_bad_numbers.alias("n_bad_numbers"),
+        key_incomplete.alias("key_incomplete"),
     )
+    return checked.where((checked.n_fields != len(SPEC_COLUMNS)) | (checked.n_bad_numbers > 0) | checked.key_incomplete)
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither headers nor blank, with their fields as text columns."""
-    data = lines.where(f"line_no != 1 AND {not_blank('line_text')}")
-    return data.selectExpr("*", f"inline(array({fields('line_text', SPEC_COLUMNS)}))")
+    data = lines.where((F.col("line_no") != 1) & not_blank("line_text"))
+    return data.select("*", F.inline(F.array(csv_fields("line_text", SPEC_COLUMNS))))

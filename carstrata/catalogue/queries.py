@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carstrata.catalogue.editions import edition_changes
+from carstrata.catalogue.editions import edition_changes, price_index
 from carstrata.catalogue.history import SpecHistory
 from carstrata.catalogue.lines import faulty_lines, inferred_types
 from carstrata.sources.archive import read_table
 from carstrata.storage.warehouse import Warehouse
 
-__all__ = ["spec_edition_changes", "spec_faulty_lines", "spec_history_merge", "specs_schema_inference"]
+__all__ = [
+    "spec_edition_changes",
+    "spec_faulty_lines",
+    "spec_history_merge",
+    "spec_price_index",
+    "specs_schema_inference",
+]
 
 
 def specs_schema_inference(spark: SparkSession, archive: str) -> DataFrame:
@@ -26,6 +32,11 @@ def spec_edition_changes(spark: SparkSession, archive: str) -> DataFrame:
     return edition_changes(read_table(spark, archive, "spec_editions"))
 
 
+def spec_price_index(spark: SparkSession, archive: str) -> DataFrame:
+    """Follow each make's list prices from edition to edition, comparing only the same vehicles."""
+    return price_index(read_table(spark, archive, "spec_editions"))
+
+
 def spec_history_merge(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the editions into a history with periods of validity."""
     history = SpecHistory(Warehouse.scratch(spark))

@@ -10,7 +10,8 @@ SELECT column_no, column_name,
     count(is_digits) AS n_values,
     (SELECT count(*) FROM loaded_specs) - count(is_digits) AS n_missing,
     count(is_digits) - count(number) AS n_non_numeric
-FROM (VALUES (1, 'id'), (2, 'marca'), (3, 'modello'), (4, 'potenza_cv'), (5, 'velocita_max_kmh'), (6, 'prezzo_base_eur'))
+FROM (VALUES (1, 'id'), (2, 'marca'), (3, 'modello'),
+        (4, 'potenza_cv'), (5, 'velocita_max_kmh'), (6, 'prezzo_base_eur'))
     AS names(column_no, column_name)
 LEFT JOIN filled USING (column_no)
 GROUP BY column_no, column_name

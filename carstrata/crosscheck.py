@@ -13,6 +13,7 @@ from pathlib import Path
 from string import Template
 
 _FROM_LINES = "-- input: lines"
+_VIEWS = Path(__file__).with_name("crosscheck_views.sql")
 
 
 def crosscheck_sql(query: Callable) -> str | None:
@@ -24,7 +25,7 @@ def crosscheck_sql(query: Callable) -> str | None:
 def with_views(select: str) -> str:
     """The statement made complete with the shared views."""
     feed, specs = ("landed", "loaded_specs") if select.startswith(_FROM_LINES) else ("feed_records", "vehicle_specs")
-    views = Template(Path(__file__).with_name("crosscheck_views.sql").read_text()).safe_substitute(feed=feed, specs=specs)
+    views = Template(_VIEWS.read_text()).safe_substitute(feed=feed, specs=specs)
     return re.sub(r"rounded_mean\((\w+), (\d)\)", _rounded_mean, f"{views}\nSELECT * FROM (\n{select}\n)")
 
 

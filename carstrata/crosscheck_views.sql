@@ -75,6 +75,14 @@ records AS (
     FROM $feed
 ),
 valid_records AS (SELECT * FROM records WHERE id IS NOT NULL AND marca IS NOT NULL),
+report_versions AS (
+    SELECT *, count(*) OVER copies AS n_copies FROM valid_records
+    WINDOW copies AS (
+        PARTITION BY id, marca, modello, motorizzazione, consumo_misto_wltp_l100km, consumo_elettrico_kwh100km,
+            autonomia_elettrica_km, emissioni_co2_gkm, accelerazione_0_100_s, autonomia_km, sent_at
+    )
+    QUALIFY row_number() OVER (copies ORDER BY arrived_at, file_path, line_no) = 1
+),
 joined AS (
     SELECT * EXCLUDE (matched), matched IS NOT NULL AS has_specs,
         CASE WHEN potenza_cv <= 100 THEN 'Lenta' WHEN potenza_cv <= 200 THEN 'Media' ELSE 'Veloce' END AS classe_potenza
@@ -87,7 +95,8 @@ golds AS (
         rounded_mean(accelerazione_0_100_s, 1) AS media_0_100_s,
         if(gold_table <> 'gold_per_alimentazione', rounded_mean(velocita_max_kmh, 1), NULL) AS media_velocita_max,
         rounded_mean(prezzo_base_eur, 0) AS media_prezzo_eur,
-        if(gold_table = 'gold_per_alimentazione', rounded_mean(consumo_misto_wltp_l100km, 1), NULL) AS media_consumo_misto,
+        if(gold_table = 'gold_per_alimentazione', rounded_mean(consumo_misto_wltp_l100km, 1), NULL)
+            AS media_consumo_misto,
         if(gold_table = 'gold_per_alimentazione', rounded_mean(consumo_elettrico_kwh100km, 1), NULL)
             AS media_consumo_elettrico,
         if(gold_table = 'gold_per_alimentazione', rounded_mean(emissioni_co2_gkm, 1), NULL) AS media_co2_gkm
@@ -110,5 +119,6 @@ edition_keys AS (
     GROUP BY ALL
 ),
 newest_specs AS (
-    SELECT * EXCLUDE (published_at) FROM spec_editions WHERE published_at = (SELECT max(published_at) FROM spec_editions)
+    SELECT * EXCLUDE (published_at) FROM spec_editions
+    WHERE published_at = (SELECT max(published_at) FROM spec_editions)
 )

@@ -1,5 +1 @@
-"""Row-level expressions.
-
-They are Spark SQL text made of built-in functions, so one definition serves ``selectExpr``,
-row rules and SQL statements alike, and no row leaves the JVM.
-"""
+"""Row-level expressions and aggregates. All are made of built-in functions, so no row leaves the JVM."""

@@ -1,8 +1,7 @@
-"""Fuel type, zero-emission flag and power class of a vehicle."""
+"""Fuel type, zero-emission flag and power class of a vehicle, under the names that silver gives them."""
 
-from collections.abc import Mapping
-
-from carstrata.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The fuel types with the evidence for each, in order of precedence: a plug-in whose engine text
 # says "Hybrid" is a PHEV. The engine text is case-sensitive.
@@ -12,22 +11,26 @@ FUEL_TYPES = {
     "Ibrido": "contains(motorizzazione, 'Hybrid')",
     "Termico": "true",
 }
+# Being SQL, this one definition serves both DataFrames and the statement of the fuel analysis.
+FUEL_TYPE_SQL = "CASE " + " ".join(f"WHEN {evidence} THEN '{name}'" for name, evidence in FUEL_TYPES.items()) + " END"
 
-# The power classes with their upper limits in metric horsepower. Unknown power counts as Veloce.
-POWER_CLASSES = {
-    "Lenta": "potenza_cv <= 100",
-    "Media": "potenza_cv <= 200",
-    "Veloce": "true",
-}
-CLASS_OF_UNKNOWN_POWER = "Veloce"
+# The power classes with their upper limits in metric horsepower. The top class takes the rest, unknown power too.
+POWER_LIMITS = {"Lenta": 100, "Media": 200}
+TOP_POWER_CLASS = "Veloce"
+POWER_CLASSES = (*POWER_LIMITS, TOP_POWER_CLASS)
+
+
+def fuel_type() -> Column:
+    """The first fuel type for which a record has the evidence; never null."""
+    return F.expr(FUEL_TYPE_SQL).alias("tipo_di_alimentazione")
 
 
-def first_match(conditions: Mapping[str, str]) -> str:
-    """The label of the first condition that holds; a null condition doesn't hold."""
-    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
-    return f"CASE {branches} END"
+def power_class() -> Column:
+    """The lowest class whose limit ``potenza_cv`` doesn't exceed; never null."""
+    within = [F.when(F.col("potenza_cv") <= limit, name) for name, limit in POWER_LIMITS.items()]
+    return F.coalesce(*within, F.lit(TOP_POWER_CLASS)).alias("classe_potenza")
 
 
-FUEL_TYPE = first_match(FUEL_TYPES)
-POWER_CLASS = first_match(POWER_CLASSES)
-ZERO_EMISSION = "(emissioni_co2_gkm <=> 0)"
+def zero_emission() -> Column:
+    """Whether a record reports exactly no CO2; a missing figure is no such report."""
+    return F.col("emissioni_co2_gkm").eqNullSafe(0).alias("zero_emissioni")

@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from carstrata.schemas import ddl
 
 # As in RFC 4180, a quote inside a quoted field is doubled and a backslash is an ordinary character.
-QUOTE_ESCAPE = '"'
-
+CSV_DIALECT = {"escape": '"'}
 
-def text_schema(names: Sequence[str]) -> str:
-    """A schema that reads every field as text, leaving the typing to a later step."""
-    return ddl(dict.fromkeys(names, "string"))
+_QUOTED_FIELD = '(^|,)"(?:[^"]++|"")*+"?'
 
 
-def fields(line: str, names: Sequence[str]) -> str:
+def csv_fields(line: str, names: Sequence[str]) -> Column:
     """A struct of the line's first fields as text; empty and missing fields are null."""
-    return f"from_csv({line}, '{text_schema(names)}', map('escape', '{QUOTE_ESCAPE}'))"
+    return F.from_csv(line, ddl(dict.fromkeys(names, "string")), CSV_DIALECT)
 
 
-def field_count(line: str) -> str:
+def field_count(line: str) -> Column:
     """The number of fields in the line, empty ones at its end included."""
-    without_quoted_fields = f"""regexp_replace({line}, '(^|,)"(?:[^"]++|"")*+"?', '$1')"""
-    return f"(regexp_count({without_quoted_fields}, ',') + 1)"
+    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, "$1"), F.lit(",")) + 1

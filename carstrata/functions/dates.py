@@ -1,14 +1,23 @@
-"""Calendar periods in UTC, whatever the session's time zone."""
+"""Calendar periods in UTC and spans of time, whatever the session's time zone."""
 
-MICROS_PER_DAY = 86_400_000_000
+from datetime import timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def utc_day(timestamp: str) -> str:
+_SECONDS_PER_DAY = 86_400
+
+
+def utc_day(instant: Column | str) -> Column:
     """The UTC date of an instant."""
-    micros = f"unix_micros({timestamp})"
-    return f"date_from_unix_date(int(({micros} - pmod({micros}, {MICROS_PER_DAY})) div {MICROS_PER_DAY}))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_month(timestamp: str) -> str:
+def utc_month(instant: Column | str) -> Column:
     """The first day of an instant's UTC month."""
-    return f"trunc({utc_day(timestamp)}, 'month')"
+    return F.trunc(utc_day(instant), "month")
+
+
+def arrived_later_than(delay: timedelta) -> Column:
+    """Whether a record took strictly longer than the delay from ``sent_at`` to ``arrived_at``."""
+    return F.unix_micros("arrived_at") - F.unix_micros("sent_at") > delay // timedelta(microseconds=1)

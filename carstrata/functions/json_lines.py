@@ -1,73 +1,93 @@
-"""Reading lines as JSON objects without knowing their keys beforehand."""
+"""Reading the column ``line_text`` as JSON objects, strictly by the standard."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from carstrata.functions.text import literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from carstrata.schemas import ddl
 
 # Spark's reader is lenient by default; these options hold it to the standard and lift its size limits.
-_STANDARD_JSON = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxStringLen', '2147483647', 'maxNumLen', '2147483647')"""
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "@fault",
+}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_NEXT_NUMBER = rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
+
+# What Spark makes of a bare number with a fraction or an exponent, and of one that is too large.
+_PRINTED_DOUBLE = r"^-?\d++\.\d++(E-?\d++)?\z"
+_PRINTED_OVERFLOWS = ['"Infinity"', '"-Infinity"']
 
 
-def with_members(lines: DataFrame, line: str) -> DataFrame:
-    """Add ``members``: the line's top-level keys and values, null unless it is exactly one JSON object.
+def with_fields(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``fields``: a struct with the given top-level keys, null unless the line is exactly one JSON object.
 
-    A string value is unescaped, JSON null is null, and any other value is its JSON text. Of a
-    repeated key only the last value is kept.
+    A string value is unescaped, JSON null is null like a missing key, and any other value is its JSON text.
+    Of a repeated key the last value counts.
     """
-    # Spark stops reading after the first value and would accept '{"a": 1} junk'. So the line is read as
-    # the first element of an array whose second element, a checksum of the line, must follow at once.
-    checksum = f"string(xxhash64({line}))"
-    framed = f"""concat('[', {line}, ',{{"end":"', {checksum}, '"}}]')"""
-    is_whole = f"size(_elements) = 2 AND _elements[1]['end'] = {checksum}"
-    keys = "map_keys(_listed)"
-    last_of_each_key = f"""map_from_entries(filter(
-        map_entries(_listed), (entry, i) -> array_position(reverse({keys}), entry.key) = size(_listed) - i))"""
-    members = f"if(size(array_distinct({keys})) < size(_listed), {last_of_each_key}, _listed)"
-    return (
-        lines.selectExpr("*", f"from_json({framed}, 'array<map<string,string>>', {_STANDARD_JSON}) AS _elements")
-        .selectExpr("*", f"if({is_whole}, _elements[0], NULL) AS _listed")
-        # Filters aren't pushed through a generator, so no later step makes Spark parse a line again.
-        .selectExpr("* EXCEPT (_elements, _listed)", f"explode(array({members})) AS members")
-    )
+    return _with_object(lines, F.col("line_text"), f"struct<{ddl(dict.fromkeys([*keys, '@end'], 'string'))}>")
 
 
-def member(key: str) -> str:
-    """The text of one top-level key in ``members``."""
-    return f"members[{literal(key)}]"
+def field_text(key: str, every_digit: bool) -> Column:
+    """The text of one key in ``fields``.
 
+    Spark passes a bare fraction or exponent through a double, which turns ``1e999`` into ``"Infinity"`` and alters
+    long ids. The first is always put right and the second if ``every_digit`` matters, by reading just those lines
+    again with their numbers in quotes.
+    """
+    text = F.col("fields")[key]
+    was_altered = text.isin(_PRINTED_OVERFLOWS)
+    if every_digit:
+        was_altered |= text.contains(".") & text.rlike(_PRINTED_DOUBLE)
+    numbers_quoted = F.regexp_replace("line_text", _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.when(was_altered, F.from_json(numbers_quoted, ddl({key: "string"}), _STANDARD_JSON)[key]).otherwise(text)
 
-def as_written(value: str, key: str, line: str) -> str:
-    """A member's text, with a bare number spelled exactly as in the line.
 
-    Spark passes fractions and exponents through a double, which alters long ids and turns ``1e999``
-    into ``"Infinity"``. Only for such values the line is read again, with its numbers put in quotes.
+def keys_other_than(known: Sequence[str]) -> Column:
+    """The line's top-level keys that aren't among the known ones, which hold no comma.
+
+    This skips the values, so it is quick, but it may also find keys in a line that ``with_fields`` refuses.
     """
-    was_converted = rf"""{value} RLIKE r'^(-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'"""
-    next_number = rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
-    quoted = f"""regexp_replace({line}, r'{next_number}', '$1"$2"')"""
-    entries = f"map_entries(from_json({quoted}, 'map<string,string>', {_STANDARD_JSON}))"
-    return f"if({was_converted}, try_element_at(filter({entries}, entry -> entry.key = {key}), -1).value, {value})"
+    keys = F.json_object_keys("line_text")
+    return F.array_except(keys, F.split(F.lit(",".join(known)), ",")) if known else keys
 
 
-def member_kinds(lines: DataFrame, line: str) -> DataFrame:
-    """One row per valid line and top-level key, adding ``key_name`` and the ``kind`` of its value.
+def member_kinds(lines: DataFrame) -> DataFrame:
+    """One row per valid line and top-level key, adding ``key_name`` and the ``kind`` of its last value.
 
     The kinds are null, number, string, boolean and nested.
     """
     # With an "s" put at the start of every string, the first character of a value tells its kind.
-    marked = f"""regexp_replace({line}, r'"({_STRING_CONTENT}"?)', '"s$1')"""
-    kind = """CASE
-        WHEN _value IS NULL THEN 'null'
-        WHEN startswith(_value, 's') THEN 'string'
-        WHEN _value IN ('true', 'false') THEN 'boolean'
-        WHEN left(_value, 1) IN ('{', '[') THEN 'nested'
-        ELSE 'number'
-    END"""
+    marked = F.regexp_replace("line_text", rf'"({_STRING_CONTENT}"?)', '"s$1')
+    start = F.substring("value", 1, 1)
+    kind = (
+        F.when(start.isNull(), "null")
+        .when(start == "s", "string")
+        .when(start.isin("t", "f"), "boolean")
+        .when(start.isin("{", "["), "nested")
+        .otherwise("number")
+    )
     return (
-        with_members(lines.selectExpr("*", f"{marked} AS _marked"), "_marked")
-        .selectExpr("* EXCEPT (_marked, members)", "explode(members) AS (_key, _value)")
-        .selectExpr("* EXCEPT (_key, _value)", "substr(_key, 2) AS key_name", f"{kind} AS kind")
+        _with_object(lines, marked, "map<string,string>")
+        .withColumn("keys_backwards", F.reverse(F.map_keys("fields")))
+        .select(*lines.columns, "keys_backwards", F.posexplode("fields"))
+        .where(F.array_position("keys_backwards", F.col("key")) + F.col("pos") == F.size("keys_backwards"))
+        .select(*lines.columns, F.substr("key", F.lit(2)).alias("key_name"), kind.alias("kind"))
     )
+
+
+def _with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
+    # Spark stops reading after the first value and would accept '{"a": 1} junk'. So the text is read as
+    # the first element of an array whose second element, a checksum of the line, must follow at once.
+    checksum = F.xxhash64("line_text").cast("string")
+    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"@end":"'), checksum, F.lit('"}]}'))
+    frame = F.from_json(framed, f"pair array<{object_type}>, `@fault` string", _STANDARD_JSON)
+    pair = F.col("pair")
+    is_whole = F.col("@fault").isNull() & (F.size(pair) == 2) & (F.get(pair, 1)["@end"] == checksum)
+    # Filters aren't pushed through a generator, so no later step makes Spark parse a line again.
+    parsed = lines.select("*", F.inline(F.array(frame)))
+    return parsed.select(*lines.columns, F.when(is_whole, F.get(pair, 0)).alias("fields"))

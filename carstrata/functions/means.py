@@ -1,50 +1,59 @@
 """Means that can be merged across batches and are rounded as exact decimals.
 
-A floating-point sum depends on the order of the rows, so a mean of exactly 7.25 may be rounded up
-in one run and down in the next. Summing decimals avoids that but is several times slower and
-overflows on absurd values. Here a measure is summed in three *parts* instead: the count of its
-values, their whole units and their remaining millionths. Both sums are integers, which doubles
-add exactly up to 2**53 and to sixteen digits beyond that. Parts add up over groups and batches.
+A floating-point sum depends on the order of the rows, so a mean of exactly 7.25 may be rounded up in one run and
+down in the next. Summing decimals avoids that but is several times slower and overflows on absurd values.
+
+Here a measure is summed into a *total* instead: a struct with the number ``n`` of its values, their whole ``units``
+and their remaining ``millionths``. For figures of up to six decimals both sums are integers, which doubles add
+exactly up to 2**53 and to sixteen digits beyond that. A total takes the name of its measure.
 """
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# These are SQL so that statements can use them too.
+TOTAL_SQL = """named_struct(
+    'n', count({measure}),
+    'units', sum(rint({measure})),
+    'millionths', sum(CASE
+        WHEN rint({measure} * 1e6) / 1e6 = {measure} THEN rint(({measure} - rint({measure})) * 1e6)
+        ELSE ({measure} - rint({measure})) * 1e6
+    END))"""
+MEAN_SQL = "try_divide({total}.units + {total}.millionths / 1e6, {total}.n)"
+_DECIMAL_MEAN_SQL = """try_divide(
+    try_cast({total}.units AS decimal(37, 18)) + try_cast({total}.millionths AS decimal(30, 12)) * 0.000001,
+    {total}.n)"""
+ROUNDED_MEAN_SQL = f"coalesce(double(round({_DECIMAL_MEAN_SQL}, {{decimals}})), round({MEAN_SQL}, {{decimals}}))"
+_MERGED_SQL = "named_struct('n', sum({total}.n), 'units', sum({total}.units), 'millionths', sum({total}.millionths))"
+_REPEATED_SQL = """named_struct(
+    'n', {total}.n * {times}, 'units', {total}.units * {times}, 'millionths', {total}.millionths * {times})"""
+
 
-_PARTS = ("count", "units", "millionths")
+def total_of(measure: str) -> Column:
+    """The aggregate that sums a measure's values into a total."""
+    return F.expr(TOTAL_SQL.format(measure=measure)).alias(measure)
 
 
-def part_names(measures: Iterable[str]) -> list[str]:
-    """The columns that hold the parts of the measures."""
-    return [f"{measure}_{part}" for measure in measures for part in _PARTS]
+def merged(total: str) -> Column:
+    """The aggregate that adds up totals."""
+    return F.expr(_MERGED_SQL.format(total=total)).alias(total)
 
 
-def sum_into_parts(measures: Iterable[str]) -> list[str]:
-    """Aggregates that turn the measures' values into parts."""
-    aggregates = []
-    for measure in measures:
-        count, units, millionths = part_names([measure])
-        rest = f"({measure} - rint({measure})) * 1e6"
-        has_six_decimals_at_most = f"rint({measure} * 1e6) / 1e6 = {measure}"
-        aggregates += [
-            f"count({measure}) AS {count}",
-            f"sum(rint({measure})) AS {units}",
-            f"sum(if({has_six_decimals_at_most}, rint({rest}), {rest})) AS {millionths}",
-        ]
-    return aggregates
+def repeated(total: str, times: str) -> Column:
+    """The total that results if each value occurs as often as the column ``times`` says."""
+    return F.expr(_REPEATED_SQL.format(total=total, times=times))
 
 
-def value_count(measure: str) -> str:
-    """The number of non-null values behind a measure's parts."""
-    return f"coalesce({part_names([measure])[0]}, 0)"
+def value_count(total: str) -> Column:
+    """The number of non-null values behind a total."""
+    return F.zeroifnull(F.col(total)["n"])
 
 
-def mean(measure: str) -> str:
-    """The unrounded mean from a measure's parts; null if there is no value."""
-    count, units, millionths = part_names([measure])
-    return f"try_divide({units} + {millionths} / 1e6, {count})"
+def mean(total: str) -> Column:
+    """The unrounded mean of the values behind a total; null if there is none."""
+    return F.expr(MEAN_SQL.format(total=total))
 
 
-def rounded_mean(measure: str, decimals: int) -> str:
-    """The decimal mean from a measure's parts, with halves rounded away from zero."""
-    count, units, millionths = part_names([measure])
-    total = f"try_cast({units} AS decimal(37, 18)) + try_cast({millionths} AS decimal(30, 12)) * 0.000001"
-    return f"coalesce(double(round(try_divide({total}, {count}), {decimals})), round({mean(measure)}, {decimals}))"
+def rounded_mean(total: str, decimals: int) -> Column:
+    """The decimal mean of the values behind a total, with halves rounded away from zero."""
+    return F.expr(ROUNDED_MEAN_SQL.format(total=total, decimals=decimals))

@@ -4,49 +4,50 @@ A plain cast is too lenient for this. It takes ``NaN``, ``Infinity``, ``1d`` and
 numbers, and one such value spoils every mean that includes it.
 """
 
-from collections.abc import Mapping
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_DIGITS = r"r'^ *+[+-]?\d++ *+\z'"
-_DECIMAL = r"r'^ *+[+-]?(\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z'"
+_DIGITS = r"^ *+[+-]?\d++ *+\z"
+_DECIMAL = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _BIGINT_DIGITS = 19
 
 
-def is_digits(text: str) -> str:
+def is_digits(text: Column) -> Column:
     """Whether the text is an optionally signed run of digits, outer spaces aside."""
-    return f"({text} RLIKE {_DIGITS})"
+    return text.rlike(_DIGITS)
 
 
-def finite_number(text: str) -> str:
+def finite_number(text: Column) -> Column:
     """The value of a finite decimal number with optional sign, exponent and outer spaces."""
-    value = f"try_cast({text} AS double)"
-    # Only an exponent or hundreds of digits can overflow; other texts are converted just once.
-    is_moderate = f"octet_length({text}) < 300 AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"
-    return f"if({text} RLIKE {_DECIMAL} AND ({is_moderate} OR abs({value}) < double('inf')), {value}, NULL)"
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    # An overflow gives infinity, and infinity times 0 is NaN. A second condition would parse the text twice.
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: Column) -> Column:
     """The value of a number that is whole and fits 64 bits: ``9.0`` and ``9e0`` give 9, ``9.5`` null."""
-    significant = f"length(btrim(replace(regexp_extract({text}, {_DECIMAL}, 1), '.'), '0'))"
+    mantissa = F.translate(F.regexp_extract(text, _DECIMAL, 1), ".", "")
+    n_significant = F.length(F.btrim(mantissa, F.lit("0")))
     # Within the limits checked below this decimal holds the number without rounding it.
-    exact = f"try_cast({text} AS decimal(38, {_BIGINT_DIGITS}))"
-    return f"""CASE
-        WHEN {is_digits(text)} THEN try_cast({text} AS bigint)
-        WHEN NOT {text} RLIKE {_DECIMAL} OR {significant} > {_BIGINT_DIGITS} THEN NULL
-        WHEN {significant} = 0 THEN 0
-        WHEN abs(try_cast({text} AS double)) NOT BETWEEN 1 AND 1e{_BIGINT_DIGITS} THEN NULL
-        WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint)
-    END"""
+    exact = text.try_cast(f"decimal(38, {_BIGINT_DIGITS})")
+    return (
+        F.when(is_digits(text), text.try_cast("bigint"))
+        .when(~text.rlike(_DECIMAL) | (n_significant > _BIGINT_DIGITS), None)
+        .when(n_significant == 0, 0)
+        .when(~F.abs(text.try_cast("double")).between(1, 10.0**_BIGINT_DIGITS), None)
+        .when(exact % 1 == 0, exact.try_cast("bigint"))
+    )
 
 
-def typed(text: str, kind: str) -> str:
+def typed(text: Column, kind: str) -> Column:
     """The text as a value of the given SQL type, or null where it is none."""
     if kind == "bigint":
         return whole_number(text)
     if kind == "double":
         return finite_number(text)
-    return f"try_cast({text} AS {kind})"
+    return text.try_cast(kind)
 
 
-def typed_columns(types: Mapping[str, str]) -> list[str]:
-    """A select list that turns text columns into the given types, keeping their names."""
-    return [f"{typed(f'`{name}`', kind)} AS `{name}`" for name, kind in types.items()]
+def typed_columns(types: dict[str, str]) -> dict[str, Column]:
+    """For ``withColumns``: the replacements that give text columns the types that they should have."""
+    return {name: typed(F.col(name), kind) for name, kind in types.items() if kind != "string"}

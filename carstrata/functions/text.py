@@ -1,21 +1,19 @@
 """Expressions on text."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def literal(text: str) -> str:
-    """A SQL string constant with the given content."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def not_blank(text: Column | str) -> Column:
+    """Whether a text holds anything but spaces."""
+    return F.ltrim(text) != ""
 
-def not_blank(line: str) -> str:
-    """Whether a line holds anything but spaces."""
-    return f"(ltrim({line}) != '')"
 
-
-def folded(name: str) -> str:
+def folded(name: Column | str) -> Column:
     """A name without its outer spaces, in lower case."""
-    return f"lower(trim({name}))"
+    return F.lower(F.trim(name))
 
 
-def composed(text: str) -> str:
-    """Non-null text in Unicode form NFC, by the ICU library that ships with Spark."""
-    return f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"
+def canonical(name: Column | str) -> Column:
+    """Like ``folded`` for a non-null name, and in Unicode form NFC by the ICU library that ships with Spark."""
+    return F.lower(F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.trim(name), F.lit(False)))

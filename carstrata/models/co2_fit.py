@@ -12,10 +12,12 @@ from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from carstrata.operators.grouping import summarize
+from carstrata.functions.aggregates import sums, weighted_mean
+from carstrata.functions.classify import fuel_type
 from carstrata.operators.rules import accepted
-from carstrata.operators.totals import BY_FUEL_TYPE
+from carstrata.storage.scratch import materialize
 
 RELATIVE_TOLERANCE = Fraction(1, 500)
 ABSOLUTE_TOLERANCE = Fraction(1, 10**7)
@@ -37,40 +39,30 @@ Line = tuple[Fraction, Fraction]
 
 def co2_lines(records: DataFrame) -> DataFrame:
     """Per fuel type, the line through the valid records with positive fuel use and CO2, and its error."""
-    usable = accepted(records).where("consumo_misto_wltp_l100km > 0 AND emissioni_co2_gkm > 0")
-    points = summarize(usable, [BY_FUEL_TYPE, "consumo_misto_wltp_l100km AS x", "emissioni_co2_gkm AS y"], "count(*) AS n")
-    points.persist()
-    try:
-        extents = summarize(
-            points, ["tipo_di_alimentazione"], "sum(n) AS n", "min(x) AS min_x", "max(x) AS max_x", "max(y) AS max_y"
-        )
-        searches = {row.tipo_di_alimentazione: _Search(row) for row in extents.where("min_x < max_x").collect()}
-        while trials := {fuel: lines for fuel, search in searches.items() if (lines := search.next_trials())}:
-            for outcome in _try_lines(points, trials):
-                searches[outcome.tipo_di_alimentazione].learn(outcome)
-    finally:
-        points.unpersist()
+    x, y = F.col("consumo_misto_wltp_l100km"), F.col("emissioni_co2_gkm")
+    usable = accepted(records).where((x > 0) & (y > 0))
+    points = materialize(usable.groupBy(fuel_type(), x.alias("x"), y.alias("y")).agg(F.count("*").alias("n")))
+    extents = points.groupBy("tipo_di_alimentazione").agg(
+        *sums("n"), F.min("x").alias("min_x"), F.max("x").alias("max_x"), F.max("y").alias("max_y")
+    )
+    searches = {row.tipo_di_alimentazione: _Search(row) for row in extents.collect() if row.min_x < row.max_x}
+    while trials := [(fuel, *line) for fuel, search in searches.items() for line in search.next_trials()]:
+        for outcome in _try_lines(points, trials):
+            searches[outcome.tipo_di_alimentazione].learn(outcome)
     fits = [search.best.asDict() | {"n_records": search.n_records} for search in searches.values()]
     return records.sparkSession.createDataFrame(pa.Table.from_pylist(fits, _RESULT_SCHEMA))
 
 
-def _try_lines(points: DataFrame, trials: dict[str, list[tuple[float, float]]]) -> list[Row]:
+def _try_lines(points: DataFrame, trials: list[tuple[str, float, float]]) -> list[Row]:
     """Each line's mean absolute error, and the means of its residuals' signs, alone and times x and y."""
-    lines = ", ".join(
-        f"'{fuel}', array({', '.join(f'({intercept!r}D, {slope!r}D)' for intercept, slope in lines)})"
-        for fuel, lines in trials.items()
-    )
-    residuals = points.selectExpr("*", f"inline(map({lines})[tipo_di_alimentazione]) AS (intercept, slope)").selectExpr(
-        "*", "y - intercept - slope * x AS residual"
-    )
-    means = {
-        "mean_abs_error": "abs(residual)",
-        "sign": "signum(residual)",
-        "sign_x": "signum(residual) * x",
-        "sign_y": "signum(residual) * y",
-    }
-    by_line = ["tipo_di_alimentazione", "intercept", "slope"]
-    return sorted(summarize(residuals, by_line, *(f"sum(n * {term}) / sum(n) AS {name}" for name, term in means.items())).collect())
+    names = ["tipo_di_alimentazione", "intercept", "slope"]
+    lines = points.sparkSession.createDataFrame(pa.table(list(zip(*trials, strict=True)), names))
+    residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
+    sign = F.signum(residual)
+    terms = {"mean_abs_error": F.abs(residual), "sign": sign, "sign_x": sign * F.col("x"), "sign_y": sign * F.col("y")}
+    means = [weighted_mean(term, "n").alias(name) for name, term in terms.items()]
+    # There are a few lines per corner of each fuel type's polygon, however many points there are.
+    return sorted(points.join(F.broadcast(lines), "tipo_di_alimentazione").groupBy(*names).agg(*means).collect())
 
 
 class _Search:

@@ -1,9 +1,19 @@
 """Which vehicles a model may learn from."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def split_role(label: str, unlabelled: str) -> str:
+_HELD_OUT_EVERY = 5
+
+
+def split_role(label: str, unlabelled: str) -> Column:
     """'train' or 'test' for a vehicle with the label column filled, else the given name.
 
     Every fifth id is held out, so the split is the same in every run and a model can be judged fairly.
     """
-    return f"CASE WHEN {label} IS NULL THEN '{unlabelled}' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
+    return F.when(F.isnull(label), unlabelled).when(F.col("id") % _HELD_OUT_EVERY == 0, "test").otherwise("train")
+
+
+def is_train() -> Column:
+    """Whether a vehicle's ``split_role`` lets a model learn from it."""
+    return F.col("split_role") == "train"

@@ -3,36 +3,36 @@
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import CLASS_OF_UNKNOWN_POWER, POWER_CLASS, POWER_CLASSES
-from carstrata.models.holdout import split_role
-from carstrata.operators.grouping import summarize
+from carstrata.functions.classify import POWER_CLASSES, TOP_POWER_CLASS, power_class
+from carstrata.models.holdout import is_train, split_role
 from carstrata.schemas import FEED_MEASURES
 from carstrata.storage.scratch import materialize
 
-_CLASSES = f"array{tuple(POWER_CLASSES)}"
-_RESULT = ("id", "split_role", "known_class")
+_RESULT = ("id", "split_role", "known_class", "predicted_class")
+# Naming the classes spares Spark a pass to count them, and lets some of them be absent.
+_LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(POWER_CLASSES)}}
 
 
 def predict_power_classes(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Each reported id's ``split_role``, ``known_class`` and ``predicted_class``, by a decision tree."""
     vehicles = materialize(_vehicles(records, specs)).withColumn("features", array_to_vector("figures"))
-    train = vehicles.where("split_role = 'train'")
+    train = vehicles.where(is_train())
     if train.isEmpty():
-        return vehicles.selectExpr(*_RESULT, f"'{CLASS_OF_UNKNOWN_POWER}' AS predicted_class")
-    examples = train.selectExpr("features", f"double(array_position({_CLASSES}, known_class) - 1) AS label").withMetadata(
-        "label", {"ml_attr": {"type": "nominal", "vals": list(POWER_CLASSES)}}
-    )
-    tree = DecisionTreeClassifier(maxDepth=5, maxBins=64, seed=0, probabilityCol="", rawPredictionCol="").fit(examples)
-    return tree.transform(vehicles).selectExpr(*_RESULT, f"{_CLASSES}[int(prediction)] AS predicted_class")
+        return vehicles.withColumn("predicted_class", F.lit(TOP_POWER_CLASS)).select(*_RESULT)
+    classes = F.lit(list(POWER_CLASSES))
+    label = (F.array_position(classes, F.col("known_class")) - 1.0).alias("label", metadata=_LABEL_METADATA)
+    learner = DecisionTreeClassifier(maxDepth=5, maxBins=64, seed=0, probabilityCol="", rawPredictionCol="")
+    predicted = learner.fit(train.select("features", label)).transform(vehicles)
+    return predicted.withColumn("predicted_class", classes[F.col("prediction").cast("int")]).select(*_RESULT)
 
 
 def _vehicles(records: DataFrame, specs: DataFrame) -> DataFrame:
     # Slips and fillers are either far too large or not positive, so the least positive report is a sound one.
     # A measure never reported is 0, which the tree can tell from every real figure.
-    figures = ", ".join(f"coalesce(min(if({name} > 0, {name}, NULL)), 0)" for name in FEED_MEASURES)
-    reported = summarize(records.where("id IS NOT NULL"), ["id"], f"array({figures}) AS figures")
-    classes = summarize(specs.where("potenza_cv IS NOT NULL"), ["id"], "max(potenza_cv) AS potenza_cv").selectExpr(
-        "id", f"{POWER_CLASS} AS known_class"
-    )
-    return reported.join(classes, "id", "left").selectExpr("*", f"{split_role('known_class', 'unknown')} AS split_role")
+    figures = F.array(*(F.zeroifnull(F.min(F.when(F.col(name) > 0, F.col(name)))) for name in FEED_MEASURES))
+    reported = records.where(F.isnotnull("id")).groupBy("id").agg(figures.alias("figures"))
+    powers = specs.where(F.isnotnull("potenza_cv")).groupBy("id").agg(F.max("potenza_cv").alias("potenza_cv"))
+    listed = powers.select("id", power_class().alias("known_class"))
+    return reported.join(listed, "id", "left").withColumn("split_role", split_role("known_class", "unknown"))

@@ -7,65 +7,62 @@ there may be any number of makes; the multiples come from a linear regression.
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from carstrata.functions.text import folded
-from carstrata.models.holdout import split_role
-from carstrata.operators.grouping import summarize
+from carstrata.models.holdout import is_train, split_role
 from carstrata.operators.joins import lookup_table
 from carstrata.storage.scratch import materialize
 
 # A make's averages count this many vehicles of the overall average too, which is all that an unseen make has.
 _PRIOR_VEHICLES = 1.0
 _LOGS = ("log_price", "log_power", "log_speed")
-# Where one input is missing the other has to stand in for it, with a multiple of its own.
-_FEATURES = (
-    "if(speed_gap IS NULL, 0, power_gap)",
-    "if(power_gap IS NULL, 0, speed_gap)",
-    "if(speed_gap IS NULL, power_gap, 0)",
-    "if(power_gap IS NULL, speed_gap, 0)",
-)
+_RESULT = ("id", "split_role", "known_price", "estimated_price")
 
 
 def estimate_prices(specs: DataFrame) -> DataFrame:
-    """Each id's ``split_role``, ``known_price`` and ``estimated_price``; null only if no vehicle can be learnt from."""
+    """Each id's ``split_role``, ``known_price`` and ``estimated_price``; null only without vehicles to learn from."""
     vehicles = materialize(_vehicles(specs))
-    train = vehicles.where("split_role = 'train'")
-    overall = train.selectExpr(
-        "min(log_price) AS lowest", "max(log_price) AS highest", *(f"coalesce(avg({log}), 0) AS {log}" for log in _LOGS)
-    ).first()
+    averages = [F.zeroifnull(F.avg(log)).alias(log) for log in _LOGS]
+    extremes = [F.min("log_price").alias("lowest"), F.max("log_price").alias("highest")]
+    overall = vehicles.where(is_train()).agg(*averages, *extremes).first()
     if overall.lowest is None:
-        return vehicles.selectExpr("id", "split_role", "known_price", "double(NULL) AS estimated_price")
+        return vehicles.withColumn("estimated_price", F.lit(None).cast("double")).select(*_RESULT)
 
-    makes = lookup_table(
-        train, ["make"], *(f"sum({log} - {overall[log]!r}D) / (count({log}) + {_PRIOR_VEHICLES}D) AS {log}_shift" for log in _LOGS)
-    )
-    usual = {log: f"({overall[log]!r}D + coalesce({log}_shift, 0))" for log in _LOGS}
-    gaps = vehicles.join(makes, "make", "left").selectExpr(
-        "*", f"log_power - {usual['log_power']} AS power_gap", f"log_speed - {usual['log_speed']} AS speed_gap"
-    )
-    features = [f"coalesce({feature}, 0)" for feature in _FEATURES]
-    examples = (
-        gaps.where("split_role = 'train'")
-        .selectExpr(f"log_price - {usual['log_price']} AS label", f"array({', '.join(features)}) AS features")
-        .withColumn("features", array_to_vector("features"))
-    )
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-
-    terms = [f"{weight!r}D * {feature}" for weight, feature in zip(model.coefficients.toArray().tolist(), features, strict=True)]
-    estimate = " + ".join([usual["log_price"], f"{model.intercept!r}D", *terms])
+    examples = _relative_to_make(vehicles, overall)
+    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples.where(is_train()))
+    log_estimate = F.col("usual_log_price") + F.col("prediction")
     # Absurd inputs mustn't give absurd prices, so estimates stay within the range that was learnt from.
-    bounded = f"greatest({overall.lowest!r}D, least({estimate}, {overall.highest!r}D))"
-    return gaps.selectExpr("id", "split_role", "known_price", f"exp({bounded}) AS estimated_price")
+    bounded = F.greatest(F.lit(overall.lowest), F.least(log_estimate, F.lit(overall.highest)))
+    return model.transform(examples).withColumn("estimated_price", F.exp(bounded)).select(*_RESULT)
 
 
 def _vehicles(specs: DataFrame) -> DataFrame:
     """One row per id. The logarithm of a figure that isn't positive is null, like a missing one."""
-    return summarize(
-        specs.where("id IS NOT NULL"),
-        ["id"],
-        f"{folded('max(marca)')} AS make",
-        "ln(max(potenza_cv)) AS log_power",
-        "ln(max(velocita_max_kmh)) AS log_speed",
-        "max(if(prezzo_base_eur > 0, prezzo_base_eur, NULL)) AS known_price",
-    ).selectExpr("*", "ln(known_price) AS log_price", f"{split_role('known_price', 'unpriced')} AS split_role")
+    price = F.col("prezzo_base_eur")
+    return (
+        specs.where(F.isnotnull("id"))
+        .groupBy("id")
+        .agg(
+            folded(F.max("marca")).alias("make"),
+            F.ln(F.max("potenza_cv")).alias("log_power"),
+            F.ln(F.max("velocita_max_kmh")).alias("log_speed"),
+            F.max(F.when(price > 0, price)).alias("known_price"),
+        )
+        .withColumns({"log_price": F.ln("known_price"), "split_role": split_role("known_price", "unpriced")})
+    )
+
+
+def _relative_to_make(vehicles: DataFrame, overall: Row) -> DataFrame:
+    """Add the make's ``usual_log_price``, and as ``label`` and ``features`` the gaps from the make's averages."""
+    shifts = [(F.sum(F.col(log) - overall[log]) / (F.count(log) + _PRIOR_VEHICLES)).alias(log) for log in _LOGS]
+    makes = lookup_table(vehicles.where(is_train()), ["make"], F.struct(*shifts).alias("shift"))
+    usual = {log: overall[log] + F.zeroifnull(F.col("shift")[log]) for log in _LOGS}
+    price, power, speed = (F.col(log) - usual[log] for log in _LOGS)
+    # Where one input is missing the other has to stand in for it, with a multiple of its own.
+    has_both = power.isNotNull() & speed.isNotNull()
+    features = [F.zeroifnull(F.when(case, gap)) for case in (has_both, ~has_both) for gap in (power, speed)]
+    return vehicles.join(makes, "make", "left").withColumns(
+        {"usual_log_price": usual["log_price"], "label": price, "features": array_to_vector(F.array(*features))}
+    )

@@ -4,12 +4,12 @@ This is k-means by Lloyd's iteration, started from equally filled price bands in
 Every run thus gives the same segments, and they are never worse than those bands.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from carstrata.operators.grouping import summarize
+from carstrata.operators.enrich import one_spec_per
 from carstrata.operators.ordering import ranked
 from carstrata.schemas import SPEC_MEASURES
 from carstrata.storage.scratch import materialize
@@ -27,73 +27,73 @@ Centre = tuple[float, ...]
 
 def segment_vehicles(specs: DataFrame, n_segments: int = 5) -> DataFrame:
     """Each id with three positive measures, its ``segment_no`` by ascending price, and its ``centre_distance``."""
-    greatest = summarize(specs.where("id IS NOT NULL"), ["id"], *(f"max({name}) AS {name}" for name in SPEC_MEASURES))
-    points, n_points = _standardised(materialize(greatest.where(" AND ".join(f"{name} > 0" for name in SPEC_MEASURES))))
+    vehicles = materialize(one_spec_per(specs, ["id"]).dropna().where(F.least(*SPEC_MEASURES) > 0))
+    points, n_points = _standardised(vehicles)
     if not n_points:
-        return points.selectExpr("id", *SPEC_MEASURES, "1 AS segment_no", "0D AS centre_distance")
+        return vehicles.withColumns({"segment_no": F.lit(1), "centre_distance": F.lit(0.0)})
     seeds, centres = _settle(points, _band_centres(points, n_points, n_segments), n_points, n_segments)
     by_price = sorted(centres, key=lambda centre: centre[::-1])
-    segments = ", ".join(f"({by_price.index(centre) + 1}, sqrt({_squared_distance(centre)}))" for centre in centres)
-    return points.selectExpr(
-        "id", *SPEC_MEASURES, f"inline(array(array({segments})[{_nearest(seeds)}])) AS (segment_no, centre_distance)"
+    numbers = F.lit([by_price.index(centre) + 1 for centre in centres])
+    return points.withColumn("seed", _nearest(seeds)).select(
+        *vehicles.columns,
+        numbers[F.col("seed")].alias("segment_no"),
+        F.sqrt(_squared_distances(centres)[F.col("seed")]).alias("centre_distance"),
     )
 
 
 def _standardised(vehicles: DataFrame) -> tuple[DataFrame, int]:
-    n_points, *spreads = vehicles.selectExpr(
-        "count(*)", *(f"array(avg(ln({name})), stddev_pop(ln({name})))" for name in SPEC_MEASURES)
-    ).first()
-    coordinates = [
-        f"(ln({name}) - {mean!r}D) / {deviation!r}D AS {axis}" if deviation else f"0D AS {axis}"
-        for name, axis, (mean, deviation) in zip(SPEC_MEASURES, _AXES, spreads, strict=True)
-    ]
-    return vehicles.selectExpr("*", *coordinates), n_points
+    """The vehicles with their coordinates, and their number."""
+    logs = [F.ln(name) for name in SPEC_MEASURES]
+    n_points, *spreads = vehicles.agg(F.count("*"), *(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    coordinates = {
+        axis: (log - mean) / deviation if deviation else F.lit(0.0)
+        for axis, log, (mean, deviation) in zip(_AXES, logs, spreads, strict=True)
+    }
+    return vehicles.withColumns(coordinates), n_points
 
 
 def _band_centres(points: DataFrame, n_points: int, n_bands: int) -> list[Centre]:
     size, n_larger = divmod(n_points, n_bands)
-    band = " + ".join(f"int(rank > {size * i + min(i, n_larger)})" for i in range(n_bands))
+    band = sum((F.col("rank") > size * i + min(i, n_larger)).cast("int") for i in range(n_bands))
     by_price = ranked(points, ["prezzo_base_eur", "id"], n_rows=n_points)
-    return sorted({_centre(row) for row in _measure(by_price, band)})
+    return sorted({tuple(row.centre) for row in _measure(by_price, band)})
 
 
-def _settle(points: DataFrame, seeds: list[Centre], n_points: int, n_segments: int) -> tuple[list[Centre], list[Centre]]:
+def _settle(
+    points: DataFrame, seeds: list[Centre], n_points: int, n_segments: int
+) -> tuple[list[Centre], list[Centre]]:
     """Seeds such that the points nearest to each form a stable segment, and those segments' centres."""
     earlier = None
     while True:
-        has_moved = f"{_nearest(earlier)} != {_nearest(seeds)}" if earlier else "false"
-        segments = _measure(points, _nearest(seeds), f"count_if({has_moved}) AS n_moved")
+        nearest = _nearest(seeds)
+        has_moved = _nearest(earlier) != nearest if earlier else F.lit(False)
+        segments = _measure(points, nearest, F.count_if(has_moved).alias("n_moved"))
         if earlier and sum(segment.n_moved for segment in segments) <= UNSETTLED_SHARE * n_points:
             return earlier, seeds
-        centres = [_centre(segment) for segment in segments]
+        centres = [tuple(segment.centre) for segment in segments]
         spare = _farthest_point(points, centres) if len(centres) < n_segments else None
         earlier = None if spare else [seeds[segment.number] for segment in segments]
         seeds = [*centres, spare] if spare else centres
 
 
-def _measure(points: DataFrame, number: str, *aggregates: str) -> list[Row]:
+def _measure(points: DataFrame, number: Column, *aggregates: Column) -> list[Row]:
     """One row per segment, in order, with its centre."""
-    means = [f"avg({axis}) AS {axis}" for axis in _AXES]
-    return sorted(summarize(points, [f"{number} AS number"], *aggregates, *means).collect())
+    centre = F.array(*map(F.avg, _AXES))
+    return sorted(points.groupBy(number.alias("number")).agg(centre.alias("centre"), *aggregates).collect())
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Centre]) -> Centre | None:
     """The point farthest from all centres, to start a missing segment; None if every point is a centre."""
-    distance, *point = points.selectExpr(f"max(array(array_min({_distances(centres)}), {', '.join(_AXES)}))").first()[0]
+    distance, *point = points.agg(F.max(F.array(F.array_min(_squared_distances(centres)), *_AXES))).first()[0]
     return tuple(point) if distance > _NOISE else None
 
 
-def _centre(segment: Row) -> Centre:
-    return tuple(segment[axis] for axis in _AXES)
+def _nearest(centres: Sequence[Centre]) -> Column:
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances)) - 1
 
 
-def _nearest(centres: Sequence[Centre]) -> str:
-    return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1)"
-
-
-def _distances(centres: Sequence[Centre]) -> str:
-    return f"array({', '.join(map(_squared_distance, centres))})"
-
-
-def _squared_distance(centre: Centre) -> str:
-    return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre, strict=True))
+def _squared_distances(centres: Sequence[Centre]) -> Column:
+    # The iteration builds this many times over, which is far quicker from text than operator by operator.
+    terms = ([f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, centre, strict=True)] for centre in centres)
+    return F.array(*(F.expr(" + ".join(squares)) for squares in terms))

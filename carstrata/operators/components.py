@@ -8,8 +8,8 @@ task also joins up the edges that it holds, which settles most components far so
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.operators.grouping import summarize
 from carstrata.operators.joins import lookup_table
 from carstrata.storage.scratch import materialize
 
@@ -19,7 +19,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The roots themselves aren't listed.
     """
-    links = _settled(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
+    links = _settled(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
     while not _are_stars(links):
         links = _settled(_small_star(_large_star(links)))
     return links
@@ -27,25 +27,31 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
-    smallest = lookup_table(links, ["node"], "min(root) AS smallest").withColumnRenamed("node", "root")
-    return links.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root").distinct()
+    joined = links.join(_smallest_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = lookup_table(links, ["node"], "min(root) AS smallest")
-    return links.join(smallest, "node").selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    linked = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return links.join(_smallest_neighbours(links), "node").select(linked, "smallest").toDF("node", "root")
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return lookup_table(links, ["node"], F.min("root").alias("smallest"))
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root occurs in no other link."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
-    return summarize(ends, ["id"], "any(has_root) AND count(*) > 1 AS is_open").where("is_open").isEmpty()
+    ends = links.unpivot([], ["node", "root"], "role", "id")
+    is_open = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return ends.groupBy("id").agg(is_open.alias("is_open")).where("is_open").isEmpty()
 
 
 def _settled(links: DataFrame) -> DataFrame:
     """The links, stored, after each task has replaced those it holds by stars that connect the same nodes."""
 
+    # Being local, this function travels to the executors by value, so they needn't have the package installed.
     def join_up(batches):
         pairs = [np.stack([batch["node"], batch["root"]]) for batch in batches]
         if not pairs:
@@ -63,5 +69,5 @@ def _settled(links: DataFrame) -> DataFrame:
         yield pa.record_batch({"node": ids[has_root], "root": ids[parent][has_root]})
 
     # Rebalancing bounds what a task holds by the session's advisory partition size, also for a huge star.
-    spread = links.where("node != root").hint("rebalance", "root")
+    spread = links.where(F.col("node") != F.col("root")).hint("rebalance", "root")
     return materialize(spread.mapInArrow(join_up, "node bigint, root bigint"))

@@ -1,12 +1,15 @@
 """Joining feed records to their specifications and classifying them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import FUEL_TYPE, POWER_CLASS, ZERO_EMISSION
-from carstrata.schemas import VEHICLE_KEY
+from carstrata.functions.classify import fuel_type, power_class, zero_emission
+from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
 
 
-def attach_specs(records: DataFrame, specs: DataFrame, key: tuple[str, ...] = VEHICLE_KEY) -> DataFrame:
+def attach_specs(records: DataFrame, specs: DataFrame, key: Sequence[str] = VEHICLE_KEY) -> DataFrame:
     """One row per record and matching specification, or one with nulls and ``has_specs`` false.
 
     Keys are compared exactly and nulls match nothing. Where both sides have a column, the catalogue's is
@@ -14,16 +17,15 @@ def attach_specs(records: DataFrame, specs: DataFrame, key: tuple[str, ...] = VE
     adaptive execution spreads a vehicle that floods the feed over many tasks.
     """
     listed = [column for column in specs.columns if column not in key]
-    joined = records.drop(*listed).join(specs.selectExpr("*", "true AS _matched"), list(key), "left")
-    return joined.selectExpr("* EXCEPT (_matched)", "_matched IS NOT NULL AS has_specs")
+    joined = records.drop(*listed).join(specs.withColumn("has_specs", F.lit(True)), list(key), "left")
+    return joined.withColumn("has_specs", F.isnotnull("has_specs"))
 
 
 def classified(rows: DataFrame) -> DataFrame:
     """Joined rows with their fuel type, zero-emission flag, power class and time of processing."""
-    return rows.selectExpr(
-        "*",
-        f"{FUEL_TYPE} AS tipo_di_alimentazione",
-        f"{ZERO_EMISSION} AS zero_emissioni",
-        f"{POWER_CLASS} AS classe_potenza",
-        "current_timestamp() AS ingested_at",
-    )
+    return rows.select("*", fuel_type(), zero_emission(), power_class(), F.current_timestamp().alias("ingested_at"))
+
+
+def one_spec_per(specs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The catalogue with one row per key, holding the greatest value of each measure. Keys with a null are left out."""
+    return specs.dropna(subset=list(key)).groupBy(*key).agg(*(F.max(name).alias(name) for name in SPEC_MEASURES))

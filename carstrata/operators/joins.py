@@ -1,21 +1,14 @@
-"""Help for joins in which one side is large, or one key has a large share of the rows."""
+"""Help for joins in which one side is far larger than the other, or one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carstrata.operators.grouping import summarize
-
 # At 8 bytes each, this many ids are safe to send to every executor.
 MAX_BROADCAST_IDS = 4_000_000
-# A batch of more bytes than this is taken to have too many ids, without a pass to count them.
-_MAX_COUNTED_BYTES = 256 * 2**20
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate of the rows' size is within the session's broadcast limit."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+# Narrowing takes two more passes over the batch, which pays only for a table this many times larger.
+_NARROWING_RATIO = 8
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame) -> DataFrame:
@@ -24,21 +17,21 @@ def narrowed_to(table: DataFrame, batch: DataFrame) -> DataFrame:
     A stream's batch is usually far smaller than the table that it is joined to. Filtering in the scan
     spares each batch a shuffle of the whole table. A join on id gives the same matches either way.
     """
-    if fits_broadcast(table) or _estimated_bytes(batch) > _MAX_COUNTED_BYTES or batch.count() > MAX_BROADCAST_IDS:
+    if estimated_bytes(table) < _NARROWING_RATIO * estimated_bytes(batch) or batch.count() > MAX_BROADCAST_IDS:
         return table
     return table.join(F.broadcast(batch.select("id").distinct()), "id", "left_semi")
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """One row per key with the given SQL aggregates, to be joined onto rows with skewed keys.
+def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key with the given aggregates, to be joined onto rows with skewed keys.
 
     Adaptive execution splits a hot key's partition over many tasks, but only if both sides of the join
     come straight from a shuffle. After a plain ``groupBy(keys)`` the join would reuse that partitioning
     and leave the hot key in one task. Grouping by the keys packed in a struct prevents the reuse.
     """
-    packed = f"struct({', '.join(keys)}) AS _key"
-    return summarize(rows, [packed], *aggregates).selectExpr("_key.*", "* EXCEPT (_key)")
+    return rows.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates).select("_key.*", "*").drop("_key")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which takes no job. PySpark has no call of its own for it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

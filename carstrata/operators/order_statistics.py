@@ -1,39 +1,50 @@
-"""Exact quantiles per group, for groups of any size."""
+"""Exact quantiles per group, for groups too large to sort in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from carstrata.operators.grouping import add_up, summarize
+from carstrata.functions.aggregates import sums
 
-# Ascending values fall into ascending bands, each 0.1% wide. The 746 makes every logarithm positive.
-_BAND = "if(value = 0, 0, bigint(signum(value) * ceil((ln(abs(value)) + 746) * 1000)))"
+# A band spans a thousandth of its values' natural logarithm, which is 0.1% of their size.
+_BANDS_PER_LOG_UNIT = 1000
+# Below the logarithm of the smallest double.
+_LEAST_LOG = -746
 
 
-def values_at_positions(values: DataFrame, groups: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+def values_at_positions(values: DataFrame, groups: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
     """Per group, its number of values ``n`` and the values at the given positions of their ascending order.
 
     ``values`` has the non-null group columns, a finite ``value`` and its ``weight``: how many times it
-    occurs. ``positions`` maps each result column to an SQL expression in ``n``, counted from 1.
+    occurs. ``positions`` maps each result column to an expression in ``n``, counted from 1.
 
     No task sees a group's values together. They are counted per band first, which shows the band that
     each position falls in, and only the distinct values of those bands are sorted.
     """
-    group_list = ", ".join(groups)
-    distinct = add_up(values, [*groups, "value"], ["weight"]).selectExpr("*", f"{_BAND} AS band")
-    holds_a_position = " OR ".join(f"({position}) - before BETWEEN 1 AND weight" for position in positions.values())
-    wanted_bands = (
-        add_up(distinct, [*groups, "band"], ["weight"])
-        .selectExpr(
-            "*",
-            f"sum(weight) OVER (PARTITION BY {group_list} ORDER BY band) - weight AS before",
-            f"sum(weight) OVER (PARTITION BY {group_list}) AS n",
-        )
-        .where(holds_a_position)
-        .drop("weight")
+    group = Window.partitionBy(*groups)
+    distinct = values.groupBy(*groups, "value").agg(*sums("weight")).withColumn("band", _band(F.col("value")))
+    bands = (
+        distinct.groupBy(*groups, "band")
+        .agg(F.sum("weight").alias("in_band"))
+        .withColumn("before_band", F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"))
+        .withColumn("n", F.sum("in_band").over(group))
     )
-    placed = distinct.join(wanted_bands, [*groups, "band"]).selectExpr(
-        "*", f"before + sum(weight) OVER (PARTITION BY {group_list}, band ORDER BY value) AS last_position"
+    holds = [(position - F.col("before_band")).between(1, F.col("in_band")) for position in positions.values()]
+    within_band = Window.partitionBy(*groups, "band").orderBy("value")
+    placed = distinct.join(bands.where(reduce(or_, holds)), [*groups, "band"]).withColumn(
+        "last_position", F.col("before_band") + F.sum("weight").over(within_band)
     )
-    picks = [f"min(if(last_position >= ({position}), value, NULL)) AS {name}" for name, position in positions.items()]
-    return summarize(placed, groups, "max(n) AS n", *picks)
+    picks = [
+        F.min(F.when(F.col("last_position") >= position, F.col("value"))).alias(name)
+        for name, position in positions.items()
+    ]
+    return placed.groupBy(*groups).agg(F.max("n").alias("n"), *picks)
+
+
+def _band(value: Column) -> Column:
+    """A number that never falls as the value rises."""
+    steps_from_zero = F.ceil((F.ln(F.abs(value)) - _LEAST_LOG) * _BANDS_PER_LOG_UNIT)
+    return F.when(value > 0, steps_from_zero).when(value < 0, -steps_from_zero).otherwise(0)

@@ -1,89 +1,87 @@
 """Window functions over the order of a whole table, without gathering it in one task.
 
-A small sample gives boundary keys that cut the order into ranges of similar size. Each range is a
-window of its own, and only what it needs to know about the ranges before it is handed over. The sample
-affects the balance of the tasks, never the result. Drawing it takes a count of the rows, which a caller
-who knows it can pass as ``n_rows``.
+A small sample gives boundary keys that cut the order into ranges of similar size, one per shuffle partition.
+Each range is a window of its own, and only what it needs to know about the ranges before it is handed over.
+The sample affects the balance of the tasks, never the result. Drawing it takes a count of the rows, which a
+caller who knows it can pass as ``n_rows``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from carstrata.session import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 64
-
-
-@dataclass(frozen=True)
-class _Ranges:
-    """Rows with ``_key``, ``_range`` and ``_is_boundary``. A boundary key is the last of its range."""
-
-    rows: DataFrame
-    n_ranges: int
-
-
-def _cut_into_ranges(rows: DataFrame, order: Sequence[str], n_rows: int | None) -> _Ranges:
-    keyed = rows.selectExpr("*", f"struct({', '.join(order)}) AS _key")
-    n_rows = rows.count() if n_rows is None else n_rows
-    sample_size = _SAMPLES_PER_RANGE * shuffle_partitions(rows.sparkSession)
-    every_nth = f"filter(sort_array(collect_list(_key)), (key, i) -> i % {_SAMPLES_PER_RANGE} = {_SAMPLES_PER_RANGE // 2})"
-    # Instants travel with all their digits and an offset, so each boundary equals the key it came from.
-    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    as_json, n_boundaries = (
-        keyed.select("_key")
-        .sample(min(1.0, sample_size / max(n_rows, 1)), seed=0)
-        .selectExpr(f"array_distinct({every_nth}) AS boundaries")
-        .select(F.to_json("boundaries", exact), F.size("boundaries"))
-        .first()
-    )
-    key_type = keyed.schema["_key"].dataType.simpleString()
-    steps = ", ".join(str(2**power) for power in reversed(range(max(n_boundaries, 1).bit_length())))
-    binary_search = f"aggregate(array({steps}), 0, (n, step) -> if(get(_boundaries, n + step - 1) < _key, n + step, n))"
-    ranged = (
-        keyed.withColumn("_boundaries", F.from_json(F.lit(as_json), f"array<{key_type}>", exact))
-        .selectExpr("*", f"{binary_search} AS _range")
-        .selectExpr("* EXCEPT (_boundaries)", "get(_boundaries, _range) <=> _key AS _is_boundary")
-    )
-    return _Ranges(ranged, n_boundaries + 1)
+# Instants travel with all their digits and an offset, so each boundary equals the key that it came from.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def ranked(rows: DataFrame, order: Sequence[str], rank: str = "rank", n_rows: int | None = None) -> DataFrame:
     """The rows in ascending order of the columns, nulls first, with their rank.
 
-    Equal keys share a rank: 1 plus the number of rows before them. A key with a large share of the rows
-    is sure to be a boundary; its rank needs no window, so its rows stay spread over many tasks.
+    Equal keys share a rank: 1 plus the number of rows before them. A key with a large share of the rows is
+    sure to be a boundary. Each boundary gets a slot to itself, in which all rows have the same rank, so its
+    rows can stay spread over many tasks.
     """
-    ranges = _cut_into_ranges(rows, order, n_rows)
-    slotted = ranges.rows.selectExpr(
-        "*", "2 * _range + int(_is_boundary) AS _slot", "if(_is_boundary, spark_partition_id(), 0) AS _spread"
+    is_boundary = F.col("_is_boundary")
+    slotted = _with_ranges(rows, order, n_rows).withColumns(
+        {
+            "_slot": 2 * F.col("_range") + is_boundary.cast("int"),
+            "_spread": F.when(is_boundary, F.spark_partition_id()).otherwise(0),
+        }
     )
     sizes = dict(slotted.groupBy("_slot").count().collect())
-    rows_before = accumulate((sizes.get(slot, 0) for slot in range(2 * ranges.n_ranges)), initial=0)
-    offset = f"array({', '.join(f'{n}L' for n in rows_before)})[_slot]"
+    starts = accumulate((sizes.get(slot, 0) for slot in range(max(sizes, default=0))), initial=0)
+    rows_before_slot = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_slot")]
     return (
         # This one shuffle serves both the window and the final order.
         slotted.repartitionByRange("_slot", "_spread")
-        .selectExpr("*", f"{offset} + rank() OVER (PARTITION BY _slot, _spread ORDER BY _key) AS {rank}")
-        .orderBy("_slot", "_spread", "_key")
-        .drop("_key", "_range", "_is_boundary", "_slot", "_spread")
+        .withColumn(rank, rows_before_slot + F.rank().over(Window.partitionBy("_slot", "_spread").orderBy(*order)))
+        .orderBy("_slot", "_spread", *order)
+        .select(*rows.columns, rank)
     )
 
 
-def with_previous(rows: DataFrame, order: Sequence[str], columns: Sequence[str], n_rows: int | None = None) -> DataFrame:
+def with_previous(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of the columns of the row just before, null for the first row.
 
     No two rows may be equal in ``order``. To look back within groups, start ``order`` with the group's
     key and compare it with that of ``previous``; a large group is then split like any other stretch.
     """
+    home = F.col("_range")
     # The last row of a range also opens the next one, as a guest that is there only to be looked back at.
-    with_guests = _cut_into_ranges(rows, order, n_rows).rows.selectExpr(
-        "*", "explode(if(_is_boundary, array(_range, _range + 1), array(_range))) AS _window"
-    )
-    previous = f"lag(struct({', '.join(columns)})) OVER (PARTITION BY _window ORDER BY _key) AS previous"
+    windows = F.when(F.col("_is_boundary"), F.array(home, home + 1)).otherwise(F.array(home))
     return (
-        with_guests.selectExpr("*", previous).where("_window = _range").drop("_key", "_range", "_is_boundary", "_window")
+        _with_ranges(rows, order)
+        .withColumn("_window", F.explode(windows))
+        .withColumn("previous", F.lag(F.struct(*columns)).over(Window.partitionBy("_window").orderBy(*order)))
+        .where(F.col("_window") == home)
+        .select(*rows.columns, "previous")
+    )
+
+
+def _with_ranges(rows: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Add ``_range`` and ``_is_boundary``. A boundary key is the last of its range."""
+    keyed = rows.withColumn("_key", F.struct(*order))
+    boundaries, n_boundaries = _boundaries(keyed.select("_key"), rows.count() if n_rows is None else n_rows)
+    # A binary search for the number of boundaries below the key.
+    steps = F.lit([2**power for power in reversed(range(max(n_boundaries, 1).bit_length()))])
+    n_below = F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(boundaries, n + step - 1) < F.col("_key"), n + step).otherwise(n)
     )
+    is_boundary = F.get(boundaries, "_range").eqNullSafe(F.col("_key"))
+    return keyed.withColumn("_range", n_below).withColumn("_is_boundary", is_boundary).drop("_key")
+
+
+def _boundaries(keys: DataFrame, n_keys: int) -> tuple[Column, int]:
+    """An ascending array of keys and its length. As a constant it is the same for every task and every retry."""
+    sample_size = _SAMPLES_PER_RANGE * shuffle_partitions(keys.sparkSession)
+    sample = keys.sample(min(1.0, sample_size / max(n_keys, 1)), seed=0)
+    in_order = F.sort_array(F.collect_list("_key"))
+    chosen = F.array_distinct(F.filter(in_order, lambda key, i: i % _SAMPLES_PER_RANGE == _SAMPLES_PER_RANGE // 2))
+    as_json, n_chosen = sample.agg(F.to_json(chosen, _EXACT_JSON), F.size(chosen)).first()
+    return F.from_json(F.lit(as_json), ArrayType(keys.schema["_key"].dataType), _EXACT_JSON), n_chosen

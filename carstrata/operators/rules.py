@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from carstrata.functions.text import literal
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -16,27 +16,27 @@ class Rule:
     name: str
     condition: str
 
-    @property
-    def is_met(self) -> str:
+    def is_met(self) -> Column:
         """The condition, never null."""
-        return f"coalesce({self.condition}, false)"
+        return F.expr(self.condition).eqNullSafe(True)
 
 
 # The rules of the silver table, under the names that its metrics carry.
-SILVER_RULES = (Rule("id_valido", "id IS NOT NULL"), Rule("marca valida", "marca IS NOT NULL"))
+HAS_ID = Rule("id_valido", "id IS NOT NULL")
+HAS_MAKE = Rule("marca valida", "marca IS NOT NULL")
+SILVER_RULES = (HAS_ID, HAS_MAKE)
 
 RULE_COUNTS = ("n_checked", "n_passed", "n_failed", "n_dropped", "n_kept")
 
 
-def all_met(rules: Sequence[Rule] = SILVER_RULES) -> str:
+def all_met(rules: Sequence[Rule] = SILVER_RULES) -> Column:
     """Whether a row meets every rule."""
-    return f"({' AND '.join(rule.is_met for rule in rules) or 'true'})"
+    return reduce(and_, (rule.is_met() for rule in rules), F.lit(True))
 
 
-def broken_rules(rules: Sequence[Rule] = SILVER_RULES) -> str:
+def broken_rules(rules: Sequence[Rule] = SILVER_RULES) -> Column:
     """The array of names of the rules that a row breaks, in the order of the rules."""
-    names = ", ".join(f"if({rule.is_met}, NULL, {literal(rule.name)})" for rule in rules)
-    return f"array_compact(CAST(array({names}) AS array<string>))"
+    return F.array_compact(F.array(*(F.when(~rule.is_met(), rule.name) for rule in rules)).cast("array<string>"))
 
 
 def accepted(rows: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
@@ -48,7 +48,7 @@ def accepted(rows: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame
 
 def rejected(rows: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
     """The other rows, with the comma-separated names of the rules they break as ``failed_rules``."""
-    return rows.where(f"NOT {all_met(rules)}").selectExpr("*", f"array_join({broken_rules(rules)}, ',') AS failed_rules")
+    return rows.where(~all_met(rules)).withColumn("failed_rules", F.array_join(broken_rules(rules), ","))
 
 
 def enforce(rows: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> tuple[DataFrame, Callable[[], list[dict]]]:
@@ -59,21 +59,25 @@ def enforce(rows: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> tuple[Data
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("rules must have different names")
     observation = Observation()
-    conditions = ["true", all_met(rules), *(rule.is_met for rule in rules)]
-    tallies = F.expr(f"array({', '.join(f'count_if({condition})' for condition in conditions)}) AS tallies")
+    observed = rows.observe(
+        observation,
+        F.count("*").alias("n_checked"),
+        F.count_if(all_met(rules)).alias("n_kept"),
+        F.array(*(F.count_if(rule.is_met()) for rule in rules)).alias("n_passed"),
+    )
 
     def counts() -> list[dict]:
-        n_checked, n_kept, *passed = observation.get["tallies"]
+        seen = observation.get
         return [
             {
                 "rule_name": rule.name,
-                "n_checked": n_checked,
+                "n_checked": seen["n_checked"],
                 "n_passed": n_passed,
-                "n_failed": n_checked - n_passed,
-                "n_dropped": n_checked - n_kept,
-                "n_kept": n_kept,
+                "n_failed": seen["n_checked"] - n_passed,
+                "n_dropped": seen["n_checked"] - seen["n_kept"],
+                "n_kept": seen["n_kept"],
             }
-            for rule, n_passed in zip(rules, passed, strict=True)
+            for rule, n_passed in zip(rules, seen["n_passed"], strict=True)
         ]
 
-    return accepted(rows.observe(observation, tallies), rules), counts
+    return accepted(observed, rules), counts

@@ -1,58 +1,54 @@
-"""Totals of silver rows: their number, ``n_veicoli``, and the parts of each measure's mean.
+"""Totals of silver rows: their number, ``n_veicoli``, and a total for the mean of each measure.
 
 Totals add up, so coarser ones follow from finer ones and a new batch is merged by addition.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import CLASS_OF_UNKNOWN_POWER, FUEL_TYPE, POWER_CLASS
-from carstrata.functions.means import part_names, sum_into_parts
-from carstrata.operators.grouping import add_up, summarize
+from carstrata.functions.aggregates import sums
+from carstrata.functions.classify import TOP_POWER_CLASS, power_class
+from carstrata.functions.means import merged, repeated, total_of
 from carstrata.operators.rules import accepted
 from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
 
-BY_FUEL_TYPE = f"{FUEL_TYPE} AS tipo_di_alimentazione"
 
-
-def totals_of(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def totals_of(rows: DataFrame, by: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
     """The totals of rows, per value of ``by``."""
-    return summarize(rows, by, "count(*) AS n_veicoli", *sum_into_parts(measures))
+    return rows.groupBy(*by).agg(F.count("*").alias("n_veicoli"), *map(total_of, measures))
 
 
-def merge_totals(totals: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def merge_totals(totals: DataFrame, by: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
     """Totals added up per value of ``by``."""
-    return add_up(totals, by, ["n_veicoli", *part_names(measures)])
+    return totals.groupBy(*by).agg(*sums("n_veicoli"), *map(merged, measures))
 
 
-def joined_totals(
-    records: DataFrame, specs: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = ()
-) -> DataFrame:
-    """The totals that the records' left join to the catalogue would have, without making its rows.
+def with_spec_totals(keyed: DataFrame, specs: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Rows with a vehicle key, once for each ``classe_potenza`` in which silver would put that key.
 
-    There is one row per vehicle key, value of ``by`` (expressions on the records) and ``classe_potenza``.
-    Each side is summed up before the join and then weighted by the other side's row count, ``n_records``
-    or ``n_specs`` (null without a match). A key that is repeated a million times on either side, or on
-    both, thus costs the join one row.
+    ``n_copies`` is the number of silver rows that one record gets there, and the measures are totals over
+    those rows. However often the catalogue repeats a key, a row is thus joined to three rows at most.
     """
-    reported = [measure for measure in measures if measure not in SPEC_MEASURES]
-    listed = [measure for measure in measures if measure in SPEC_MEASURES]
-    feed = summarize(records, [*VEHICLE_KEY, *by], "count(*) AS n_records", *sum_into_parts(reported))
-    catalogue = summarize(
-        specs, [*VEHICLE_KEY, f"{POWER_CLASS} AS classe_potenza"], "count(*) AS n_specs", *sum_into_parts(listed)
-    )
-    return feed.join(catalogue, list(VEHICLE_KEY), "left").selectExpr(
-        f"* EXCEPT ({', '.join(['classe_potenza', *part_names(measures)])})",
-        f"coalesce(classe_potenza, '{CLASS_OF_UNKNOWN_POWER}') AS classe_potenza",
-        "n_records * coalesce(n_specs, 1) AS n_veicoli",
-        *(f"{part} * coalesce(n_specs, 1) AS {part}" for part in part_names(reported)),
-        *(f"{part} * n_records AS {part}" for part in part_names(listed)),
-    )
+    listed = totals_of(specs, [*VEHICLE_KEY, power_class()], measures).withColumnRenamed("n_veicoli", "n_copies")
+    return keyed.join(listed, list(VEHICLE_KEY), "left").fillna({"classe_potenza": TOP_POWER_CLASS, "n_copies": 1})
 
 
 def silver_totals(
-    records: DataFrame, specs: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = ()
+    records: DataFrame, specs: DataFrame, by: Sequence[Column | str] = (), measures: Sequence[str] = ()
 ) -> DataFrame:
-    """``joined_totals`` of the records that silver accepts; its rules read only the records' own columns."""
-    return joined_totals(accepted(records), specs, by, measures)
+    """The totals that silver would have, without making its rows.
+
+    There is one row per vehicle key, value of ``by`` (columns of the records) and ``classe_potenza``. Each side
+    is summed up before the join and then weighted by the other side's row count. A key that is repeated a
+    million times on either side, or on both, thus costs the join one row.
+    """
+    listed = [measure for measure in measures if measure in SPEC_MEASURES]
+    reported = [measure for measure in measures if measure not in SPEC_MEASURES]
+    feed = totals_of(accepted(records), [*VEHICLE_KEY, *by], reported).withColumnRenamed("n_veicoli", "n_records")
+    return with_spec_totals(feed, specs, listed).withColumns(
+        {"n_veicoli": F.col("n_records") * F.col("n_copies")}
+        | {measure: repeated(measure, "n_copies") for measure in reported}
+        | {measure: repeated(measure, "n_records") for measure in listed}
+    )

@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carstrata.functions.dates import utc_month
-from carstrata.operators.grouping import summarize
 from carstrata.storage.location import Location
 from carstrata.storage.tables import SnapshotTable
 
 TARGET_FILE_BYTES = 256 * 2**20
+# Files that come out this many times smaller than the target are written again.
+_SHORTFALL = 4
 # Rows move in runs of this length, which keeps similar rows together and still splits a huge file.
 _RUN_ROWS = 10_000
 
@@ -29,53 +30,48 @@ def compact(
     A month gets as many files of about ``file_bytes`` as it fills, each written by a task of its own. The
     source is only read and the target appears in one step, so a stop leaves both complete.
     """
-    rows = source.selectExpr(
-        "*",
-        f"{utc_month(f'`{arrival}`')} AS _month",
-        f"xxhash64(_metadata.file_path, _metadata.row_index div {_RUN_ROWS}) AS _run",
-        "struct(_metadata.file_path AS path, _metadata.file_size AS size) AS _file",
-    ).drop("arrival_month")
+    rows = source.withColumn("arrival_month", utc_month(arrival))
     n_files = {month: max(1, int(size // file_bytes)) for month, size in _bytes_per_month(rows).items()}
     while True:
-        version = monthly_table(target).replace(_one_task_per_file(rows, n_files))
+        folder = monthly_table(target).replace(_one_task_per_file(rows, n_files)).folder
         # Small files are mostly overhead, so their bytes may overstate a month. If so, the result says by how much.
-        split = {month: n for month, n in n_files.items() if n > 1}
-        written = {month: sum(version.file_sizes(f"arrival_month={month}/*.parquet")) for month in split}
-        too_many = {month: size for month, size in written.items() if size / split[month] < file_bytes / 4}
-        if not too_many:
+        written = {month: (folder / f"arrival_month={month}").size() for month, n in n_files.items() if n > 1}
+        too_fine = [month for month, size in written.items() if size / n_files[month] < file_bytes / _SHORTFALL]
+        if not too_fine:
             return
-        n_files |= {month: max(1, size // file_bytes) for month, size in too_many.items()}
+        n_files |= {month: max(1, written[month] // file_bytes) for month in too_fine}
 
 
 def month_summary(compacted: DataFrame) -> DataFrame:
     """Per month of a compacted table: its rows, source files, vehicles, span of arrivals and data files."""
-    return summarize(
-        compacted.selectExpr("arrival_month", "file_path", "id", "arrived_at", "_metadata.file_name AS data_file"),
-        ["arrival_month"],
-        "count(*) AS n_rows",
-        "count(DISTINCT file_path) AS n_source_files",
-        "count(DISTINCT id) AS n_vehicles",
-        "min(arrived_at) AS first_arrived_at",
-        "max(arrived_at) AS last_arrived_at",
-        "count(DISTINCT data_file) AS n_data_files",
+    return (
+        compacted.withColumn("data_file", F.col("_metadata.file_name"))
+        .groupBy("arrival_month")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("file_path").alias("n_source_files"),
+            F.count_distinct("id").alias("n_vehicles"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+            F.count_distinct("data_file").alias("n_data_files"),
+        )
     )
 
 
 def _bytes_per_month(rows: DataFrame) -> dict[date, float]:
-    """The source's bytes, with those of each file shared out by its rows' months."""
-    shares = summarize(rows, ["_file", "_month"], "count(*) AS n").selectExpr(
-        "_month", "_file.size * (n / sum(n) OVER (PARTITION BY _file)) AS share"
-    )
-    return dict(summarize(shares, ["_month"], "sum(share)").collect())
+    """The source's bytes, shared out by the months' numbers of rows."""
+    size_once_per_file = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size")).otherwise(0)
+    sized = rows.withColumn("n_bytes", size_once_per_file)
+    months = sized.groupBy("arrival_month").agg(F.count("*"), F.sum("n_bytes")).collect()
+    all_rows, all_bytes = sum(month[1] for month in months), sum(month[2] for month in months)
+    return {month: all_bytes * n_rows / all_rows for month, n_rows, _ in months}
 
 
 def _one_task_per_file(rows: DataFrame, n_files: Mapping[date, int]) -> DataFrame:
-    firsts = accumulate(n_files.values(), initial=0)
-    tasks = " ".join(
-        f"WHEN _month = DATE '{month}' THEN {first} + pmod(_run, {n})" for (month, n), first in zip(n_files.items(), firsts)
-    )
-    return (
-        rows.selectExpr("* EXCEPT (_run, _file)", f"int(CASE {tasks} WHEN true THEN 0 END) AS _task")
-        .repartitionById(max(1, sum(n_files.values())), "_task")
-        .selectExpr("* EXCEPT (_month, _task)", "_month AS arrival_month")
-    )
+    run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _RUN_ROWS))
+    tasks, n_tasks = [], 0
+    for month, n in n_files.items():
+        tasks.append(F.when(F.col("arrival_month") == month, n_tasks + F.pmod(run, n) if n > 1 else n_tasks))
+        n_tasks += n
+    numbered = rows.withColumn("@task", F.coalesce(*tasks, F.lit(0)).cast("int"))
+    return numbered.repartitionById(max(1, n_tasks), "@task").drop("@task")

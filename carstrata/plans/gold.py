@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carstrata.functions.means import part_names, rounded_mean
+from carstrata.functions.means import rounded_mean
 from carstrata.operators.totals import merge_totals, totals_of
-from carstrata.storage.silver import SilverTable
-from carstrata.storage.tables import SnapshotTable
+from carstrata.storage.silver import SilverTable, last_repair
+from carstrata.storage.tables import Notes, SnapshotTable
 from carstrata.storage.warehouse import Warehouse
 
 # The means that gold tables publish: column name, silver measure, decimals.
@@ -32,7 +34,7 @@ def measures_of(means: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Gold:
-    """A gold table: per ``key``, the number of silver rows and some rounded ``means``."""
+    """A gold table: per value of the text column ``key``, the number of silver rows and some rounded ``means``."""
 
     name: str
     description: str
@@ -46,6 +48,10 @@ class Gold:
         """The columns that readers of the table get."""
         return (self.key, "n_veicoli", *self.means)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows with this table's columns, in its order. Null sorts as the least value."""
+        return rows.select(*self.columns).orderBy(*self.order, ascending=self.ascending)
+
 
 GOLD_BY_FUEL_TYPE = Gold(
     "gold_per_alimentazione",
@@ -73,16 +79,17 @@ GOLD_BY_POWER_CLASS = Gold(
 )
 GOLDS = (GOLD_BY_FUEL_TYPE, GOLD_BY_MAKE, GOLD_BY_POWER_CLASS)
 
+_ROW_KEY = ("gold_table", "group_value")
+
 
 class GoldLayer:
     """A warehouse's gold tables. They are the partitions of one write, so they never disagree with each other.
 
-    Beside each published row lie the totals that it was worked out from, and the write is marked with how much
-    of silver it covers. A refresh adds what silver has gained since, and so costs as much as the new rows.
+    Beside each published row lie the totals that it was worked out from, and the write notes how much of
+    silver it covers. A refresh adds what silver has gained since, and so costs as much as the new rows.
     """
 
     def __init__(self, warehouse: Warehouse, golds: Sequence[Gold] = GOLDS):
-        self.warehouse = warehouse
         self.golds = golds
         self.keys = list(dict.fromkeys(gold.key for gold in golds))
         self.means = [name for name in MEANS if any(name in gold.means for gold in golds)]
@@ -91,51 +98,44 @@ class GoldLayer:
         self._entries = [warehouse.entry(gold.name, gold.description) for gold in golds]
 
     def read(self, gold: Gold) -> DataFrame:
-        """One stored table in its order, which files don't keep. Null sorts as the least value."""
-        rows = self.table.read().where(f"gold_table = '{gold.name}'")
-        return rows.select(*gold.columns).orderBy(*gold.order, ascending=gold.ascending)
+        """One stored table in its order, which files don't keep."""
+        return gold.arrange(self.table.read().where(F.col("gold_table") == gold.name))
 
     def stacked(self) -> DataFrame:
         """All stored tables as one, by ``gold_table`` and ``group_value``; a mean that a table lacks is null."""
-        means = []
-        for name in self.means:
-            publishers = ", ".join(f"'{gold.name}'" for gold in self.golds if name in gold.means)
-            means.append(f"if(gold_table IN ({publishers}), {name}, NULL) AS {name}")
-        group_value = f"coalesce({', '.join(f'string({key})' for key in self.keys)}) AS group_value"
-        return self.table.read().selectExpr("gold_table", group_value, "n_veicoli", *means)
+        return self.table.read().select(*_ROW_KEY, "n_veicoli", *self.means)
 
     def refresh(self, silver: SilverTable) -> None:
         """Replace the tables so that they cover all of silver. No row counts twice, however often this is called."""
         last = silver.last_write()
-        mark = {"tables": [[gold.name, *gold.columns] for gold in self.golds], "covers": last and last.path}
-        earlier = self.table.last_receipt()
-        appended = silver.read_after(earlier["covers"], last) if earlier.get("tables") == mark["tables"] else None
-        if appended is None:
-            totals = self._per_table(totals_of(silver.read_up_to(last), self.keys, self.measures))
-        else:
-            new = self._per_table(totals_of(appended, self.keys, self.measures))
-            totals = new.union(self.table.read().select(*new.columns))
-        self._store(totals, mark)
+        if last is None:
+            self.replace(totals_of(silver.read(), self.keys, self.measures))
+            return
+        # The stored totals still hold if silver has only grown since, and the same tables are wanted.
+        basis = [silver.folder.path, last_repair(last), [[gold.name, *gold.columns] for gold in self.golds]]
+        notes = self.table.notes()
+        n_covered = notes["n_covered"] if notes.get("basis") == basis else 0
+        parts = [self.table.read().select(*_ROW_KEY, "n_veicoli", *self.measures)] if n_covered else []
+        if n_covered <= last.number:
+            parts.append(self._per_table(totals_of(silver.read_writes(n_covered, last), self.keys, self.measures)))
+        self._store(reduce(DataFrame.union, parts), {"basis": basis, "n_covered": last.number + 1})
 
     def replace(self, totals: DataFrame) -> None:
         """Replace the tables from totals by all of their keys, or finer ones."""
-        self._store(self._per_table(totals), {})
+        self._store(self._per_table(totals), {"basis": None})
 
     def _per_table(self, totals: DataFrame) -> DataFrame:
-        """Each row of totals once for each table, with the keys of the other tables set to null."""
-        rows = [[f"'{gold.name}'", *(key if key == gold.key else "NULL" for key in self.keys)] for gold in self.golds]
-        cells = ", ".join(cell for row in rows for cell in row)
-        return totals.selectExpr(
-            f"stack({len(rows)}, {cells}) AS (gold_table, {', '.join(self.keys)})",
-            "n_veicoli",
-            *part_names(self.measures),
-        )
-
-    def _store(self, totals: DataFrame, mark: dict) -> None:
-        merged = merge_totals(totals, ["gold_table", *self.keys], self.measures)
-        rows = merged.selectExpr("*", *(f"{rounded_mean(*MEANS[name])} AS {name}" for name in self.means))
-        version = self.table.replace(rows, lambda: mark)
+        """Each row of totals once for each table, under that table's key."""
+        places = F.array(*(F.struct(F.lit(gold.name), F.col(gold.key).alias("key")) for gold in self.golds))
+        return totals.select(F.inline(places).alias(*_ROW_KEY), "n_veicoli", *self.measures)
+
+    def _store(self, totals: DataFrame, notes: Notes) -> None:
+        published = {key: F.col("group_value") for key in self.keys}
+        for name in self.means:
+            publishers = [gold.name for gold in self.golds if name in gold.means]
+            published[name] = F.when(F.col("gold_table").isin(publishers), rounded_mean(*MEANS[name]))
+        write = self.table.replace(merge_totals(totals, _ROW_KEY, self.measures).withColumns(published), notes)
         for gold, entry in zip(self.golds, self._entries, strict=True):
-            folder = version / f"gold_table={gold.name}"
+            folder = write.folder / f"gold_table={gold.name}"
             folder.make_folder()
-            entry.point_to(folder, StructType([rows.schema[column] for column in gold.columns]))
+            entry.point_to(folder, StructType([write.schema[column] for column in gold.columns]))

@@ -3,9 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import FUEL_TYPE
-from carstrata.functions.means import rounded_mean, sum_into_parts
+from carstrata.functions.classify import FUEL_TYPE_SQL
+from carstrata.functions.means import ROUNDED_MEAN_SQL, TOTAL_SQL
 from carstrata.operators.ordering import ranked
 from carstrata.schemas import FEED_COLUMNS
 from carstrata.sources.bronze import read_landed
@@ -28,16 +29,18 @@ def check_landed(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the landed table at a path in id order, with its ``id_rank`` and ``total_rows``."""
     records = read_landed(spark, path).select(*FEED_COLUMNS)
     total = _logged_count(records, path)
-    return ranked(records, ["id"], "id_rank", total).selectExpr("*", f"{total}L AS total_rows")
+    return ranked(records, ["id"], "id_rank", total).withColumn("total_rows", F.lit(total).cast("bigint"))
 
 
 def fuel_analysis_statement(table: str) -> str:
     """The Spark SQL statement that compares CO2, acceleration and range by fuel type on a table of records."""
-    parts = sum_into_parts(measure for measure, _ in _FUEL_MEANS.values())
-    means = [f"{rounded_mean(*definition)} AS {name}" for name, definition in _FUEL_MEANS.items()]
+    totals, means = [], []
+    for name, (measure, decimals) in _FUEL_MEANS.items():
+        totals.append(f"{TOTAL_SQL.format(measure=measure)} AS {measure}")
+        means.append(f"{ROUNDED_MEAN_SQL.format(total=measure, decimals=decimals)} AS {name}")
     return f"""
         WITH totals AS (
-            SELECT {FUEL_TYPE} AS tipo_alimentazione, count(*) AS n_veicoli, {", ".join(parts)}
+            SELECT {FUEL_TYPE_SQL} AS tipo_alimentazione, count(*) AS n_veicoli, {", ".join(totals)}
             FROM {table} GROUP BY ALL
         )
         SELECT tipo_alimentazione, n_veicoli, {", ".join(means)} FROM totals ORDER BY media_co2_gkm NULLS FIRST

@@ -7,16 +7,15 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carstrata.operators.grouping import add_up
 from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans.gold import GOLDS, GoldLayer
-from carstrata.schemas import SILVER_TYPES, SPEC_TYPES
+from carstrata.schemas import REPORT_TYPES, SILVER_TYPES, SPEC_TYPES
 from carstrata.session import run_together
-from carstrata.sources.bronze import SENT_TYPES
-from carstrata.sources.files import BatchLimit, folder_fingerprint, read_catalogue
-from carstrata.storage.silver import SILVER, STORAGE_COLUMNS, SilverStore
+from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, folder_fingerprint, read_catalogue
+from carstrata.storage.silver import FILING_COLUMNS, SILVER, SilverStore
 from carstrata.storage.tables import SnapshotTable
 from carstrata.storage.warehouse import DEFAULT_DATABASE, Warehouse
 from carstrata.streaming.ingest import FeedIngest, IngestReport
@@ -73,6 +72,9 @@ class Refinery:
 
     def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
         """Keep updating batch by batch in the background."""
+        if self.silver.table.last_write():
+            # An earlier update may have been stopped between silver and gold.
+            self.gold.refresh(self.silver.table)
         return self.silver.start(poll_seconds, self._merge_batch)
 
     def _merge_batch(self, batch_id: int) -> None:
@@ -93,7 +95,7 @@ class Medallion:
         feed: str,
         catalogue: str,
         rules: Sequence[Rule] = SILVER_RULES,
-        limit: BatchLimit = BatchLimit(),
+        limit: BatchLimit = DEFAULT_LIMIT,
     ):
         self.warehouse = warehouse
         self.catalogue = catalogue
@@ -104,7 +106,8 @@ class Medallion:
 
     def update(self, full_refresh: bool = False, after_silver_batch: AfterBatch | None = None) -> IngestReport:
         """Process the files that are new since the last run, then stop."""
-        report, _ = run_together(self.warehouse.spark, self.ingest.run, partial(load_specs, self.warehouse, self.catalogue))
+        load_catalogue = partial(load_specs, self.warehouse, self.catalogue)
+        report, _ = run_together(self.warehouse.spark, self.ingest.run, load_catalogue)
         self._refinery(full_refresh).update(after_silver_batch)
         return report
 
@@ -134,18 +137,19 @@ class Medallion:
             BRONZE_SPECS: specs_table(self.warehouse),
             SILVER: SilverStore(self.warehouse).rows,
         }
-        rows = [table.read().selectExpr(f"'{name}'", "1L", "bigint(NULL)") for name, table in tables.items()]
-        rows.append(GoldLayer(self.warehouse).table.read().selectExpr("gold_table", "1L", "n_veicoli"))
-        zeros = [f"('{name}', 0L, NULL)" for name in tables] + [f"('{gold.name}', 0L, 0L)" for gold in GOLDS]
-        every_table = self.warehouse.spark.sql(f"VALUES {', '.join(zeros)} AS sizes(table_name, n_rows, sum_n_veicoli)")
-        return add_up(reduce(DataFrame.union, rows, every_table), ["table_name"], ["n_rows", "sum_n_veicoli"])
+        golds = GoldLayer(self.warehouse).stacked()
+        n_rows, total = F.count("*").alias("n_rows"), F.zeroifnull(F.sum("n_veicoli")).alias("sum_n_veicoli")
+        sizes = {name: table.read().agg(n_rows) for name, table in tables.items()}
+        sizes |= {gold.name: golds.where(F.col("gold_table") == gold.name).agg(n_rows, total) for gold in GOLDS}
+        named = [size.select(F.lit(name).alias("table_name"), "*") for name, size in sizes.items()]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
     def _refinery(self, full_refresh: bool) -> Refinery:
         # Columns that senders have added go on to silver as text, unless silver has its own of that name.
-        taken = {*SILVER_TYPES, *STORAGE_COLUMNS, "is_broken"}
+        taken = {*SILVER_TYPES, *FILING_COLUMNS, "is_broken"}
         added = {name: "string" for name in self.ingest.schema.columns() if name not in taken and name[0] != "_"}
         # Power, top speed and price are taken from the feed if the catalogue has no such column.
-        records = self.ingest.table.record_stream(SENT_TYPES | SPEC_TYPES | added, self.limit).drop("is_broken")
+        records = self.ingest.table.record_stream(REPORT_TYPES | SPEC_TYPES | added, self.limit).drop("is_broken")
         return Refinery(self.warehouse, records, specs_table(self.warehouse).read, self.rules, full_refresh)
 
 

@@ -1,7 +1,8 @@
 WITH stages AS (
     SELECT unnest(['first_run', 'update']) AS stage, potenza_cv, prezzo_base_eur FROM silver
     UNION ALL
-    SELECT 'full_refresh', potenza_cv, prezzo_base_eur FROM valid_records LEFT JOIN newest_specs USING (id, marca, modello)
+    SELECT 'full_refresh', potenza_cv, prezzo_base_eur
+    FROM valid_records LEFT JOIN newest_specs USING (id, marca, modello)
 )
 SELECT stage,
     CASE WHEN potenza_cv <= 100 THEN 'Lenta' WHEN potenza_cv <= 200 THEN 'Media' ELSE 'Veloce' END AS classe_potenza,

@@ -2,10 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carstrata.catalogue.editions import newest_edition
-from carstrata.operators.totals import BY_FUEL_TYPE, silver_totals
+from carstrata.functions.classify import fuel_type
+from carstrata.operators.totals import silver_totals
 from carstrata.plans.gold import GOLD_BY_FUEL_TYPE, GOLD_BY_MAKE, GOLD_BY_POWER_CLASS, Gold, GoldLayer
 from carstrata.plans.landed import check_landed, fuel_analysis
 from carstrata.plans.medallion import Refinery
@@ -38,7 +40,7 @@ def raw_fuel_analysis(spark: SparkSession, archive: str) -> DataFrame:
 
 def gold_by_fuel_type(spark: SparkSession, archive: str) -> DataFrame:
     """Build the gold table per fuel type, cheapest first."""
-    return _build_gold(spark, archive, GOLD_BY_FUEL_TYPE, BY_FUEL_TYPE)
+    return _build_gold(spark, archive, GOLD_BY_FUEL_TYPE, fuel_type())
 
 
 def gold_by_make(spark: SparkSession, archive: str) -> DataFrame:
@@ -59,7 +61,7 @@ def medallion_full_refresh(spark: SparkSession, archive: str) -> DataFrame:
     def run(stage: str, specs: DataFrame, full_refresh: bool = False) -> DataFrame:
         Refinery(warehouse, records, lambda: specs, full_refresh=full_refresh).update()
         gold = GoldLayer(warehouse).read(GOLD_BY_POWER_CLASS)
-        return gold.selectExpr(f"'{stage}' AS stage", "classe_potenza", "n_veicoli", "potenza_media_cv", "media_prezzo_eur")
+        return gold.select(F.lit(stage).alias("stage"), "*").drop("media_0_100_s", "media_velocita_max")
 
     newest = newest_edition(read_table(spark, archive, "spec_editions"))
     stages = [
@@ -77,7 +79,7 @@ def silver_late_spec_repair(spark: SparkSession, archive: str) -> DataFrame:
     return silver.read().select("file_path", "line_no", "id", *SPEC_MEASURES, "classe_potenza", "repaired")
 
 
-def _build_gold(spark: SparkSession, archive: str, gold: Gold, *by: str) -> DataFrame:
+def _build_gold(spark: SparkSession, archive: str, gold: Gold, *by: Column) -> DataFrame:
     """Build one gold table straight from the records and the catalogue, without storing silver on the way."""
     layer = GoldLayer(Warehouse.scratch(spark), [gold])
     layer.replace(silver_totals(*records_and_specs(spark, archive), by, layer.measures))

@@ -1,8 +1,9 @@
 """Repairing silver rows whose specifications arrived only after they were stored."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import POWER_CLASS
+from carstrata.functions.classify import power_class
 from carstrata.operators.enrich import attach_specs
 from carstrata.storage.silver import SilverTable
 
@@ -17,7 +18,7 @@ def repair_silver(silver: SilverTable, specs: DataFrame) -> None:
     last = silver.last_write()
     if last is None:
         return
-    stored = silver.read_up_to(last).drop("repaired")
-    unmatched = stored.where("NOT has_specs").drop("has_specs", "classe_potenza")
-    rejoined = attach_specs(unmatched, specs).selectExpr("*", f"{POWER_CLASS} AS classe_potenza")
-    silver.replace_unmatched(rejoined.to(stored.schema), last)
+    unmatched = silver.read_writes(0, last).where(~F.col("has_specs")).drop("has_specs")
+    rejoined = attach_specs(unmatched, specs)
+    changes = {"classe_potenza": power_class(), "repaired": F.col("has_specs")}
+    silver.replace_unmatched(rejoined.withColumns(changes), last)

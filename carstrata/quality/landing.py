@@ -1,17 +1,17 @@
 """Checks on the lines of the landing folder: ``file_path``, ``line_no``, ``arrived_at``, ``line_text``."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from carstrata.functions.aggregates import sums
 from carstrata.functions.dates import utc_day
-from carstrata.functions.json_lines import as_written, member, member_kinds, with_members
-from carstrata.functions.numbers import typed
-from carstrata.functions.text import literal, not_blank
-from carstrata.operators.grouping import summarize
+from carstrata.functions.json_lines import field_text, member_kinds, with_fields
+from carstrata.functions.numbers import finite_number, whole_number
+from carstrata.functions.text import not_blank
 from carstrata.operators.joins import lookup_table
-from carstrata.schemas import FEED_MEASURES, FEED_TYPES
+from carstrata.schemas import FEED_MEASURES
 from carstrata.storage.scratch import materialize
 from carstrata.storage.tables import SnapshotTable
 from carstrata.storage.warehouse import Warehouse
@@ -23,12 +23,14 @@ _KINDS = ("null", "number", "string", "boolean", "nested")
 
 def key_census(lines: DataFrame) -> DataFrame:
     """Each top-level key in the valid lines: how often it occurs, with which kinds of value, and since when."""
-    return summarize(
-        member_kinds(lines, "line_text"),
-        ["key_name"],
-        "count(*) AS n_records",
-        *(f"count_if(kind = '{kind}') AS n_{kind}" for kind in _KINDS),
-        "min(arrived_at) AS first_seen_at",
+    return (
+        member_kinds(lines)
+        .groupBy("key_name")
+        .agg(
+            F.count("*").alias("n_records"),
+            *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in _KINDS),
+            F.min("arrived_at").alias("first_seen_at"),
+        )
     )
 
 
@@ -43,53 +45,43 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor one JSON object, with how many of their file's records are so."""
     records = lines.where(not_blank("line_text"))
     # The few broken lines are needed twice; stored, they save parsing all lines a second time.
-    broken = materialize(
-        with_members(records, "line_text").where("members IS NULL").select("file_path", "line_no", "arrived_at", "line_text")
-    )
-    marks = broken.selectExpr("file_path", "true AS is_broken").union(records.selectExpr("file_path", "false"))
-    per_file = lookup_table(
-        marks, ["file_path"], "count_if(is_broken) AS n_broken_in_file", "count_if(NOT is_broken) AS n_records_in_file"
-    )
-    return broken.join(per_file.where("n_broken_in_file > 0"), "file_path", "left")
+    broken = materialize(with_fields(records).where(F.isnull("fields")).drop("fields"))
+    per_file = _counts_per_file({"n_broken_in_file": broken, "n_records_in_file": records})
+    return broken.join(per_file.where(F.col("n_broken_in_file") > 0), "file_path", "left")
 
 
 def unreadable_values(lines: DataFrame) -> DataFrame:
     """Every id and measure that typing turns into null, with its place and its ``raw_value``."""
-    numbers = ["id", *FEED_MEASURES]
-    texts = {name: member(name) for name in numbers} | {"id": as_written(member("id"), literal("id"), "line_text")}
-    lost = ", ".join(
-        f"if({name} IS NOT NULL AND {typed(name, FEED_TYPES[name])} IS NULL, "
-        f"named_struct('name', '{name}', 'text', {name}), NULL)"
-        for name in numbers
-    )
+    numbers, place, text = ["id", *FEED_MEASURES], ["file_path", "line_no"], F.col("raw_value")
+    is_lost = F.when(F.col("column_name") == "id", whole_number(text).isNull()).otherwise(finite_number(text).isNull())
     return (
-        with_members(lines, "line_text")
-        .selectExpr("file_path", "line_no", "line_text", *(f"{text} AS {name}" for name, text in texts.items()))
-        .selectExpr("file_path", "line_no", "line_text", f"inline(array_compact(array({lost}))) AS (column_name, text)")
-        .selectExpr("file_path", "line_no", "column_name", f"{as_written('text', 'column_name', 'line_text')} AS raw_value")
+        with_fields(lines, numbers)
+        .select(*place, *(field_text(name, every_digit=name == "id").alias(name) for name in numbers))
+        .unpivot(place, numbers, "column_name", "raw_value")
+        .where(text.isNotNull() & is_lost)
     )
 
 
 def daily_volume(lines: DataFrame) -> DataFrame:
     """Files, records and bytes per UTC day of arrival. Days without files are shown, since silence is a fault too."""
-    files = summarize(
-        lines,
-        [f"{utc_day('arrived_at')} AS arrival_day", "file_path"],
-        f"count_if({not_blank('line_text')}) AS n_records",
-        "sum(octet_length(line_text)) AS n_bytes",
+    files = lines.groupBy(utc_day("arrived_at").alias("arrival_day"), "file_path").agg(
+        F.count_if(not_blank("line_text")).alias("n_records"), F.sum(F.octet_length("line_text")).alias("n_bytes")
     )
+    first, last = (F.unix_date(utc_day(extreme("arrived_at"))) for extreme in (F.min, F.max))
     calendar = (
-        lines.selectExpr("min(arrived_at) AS first", "max(arrived_at) AS last")
-        .selectExpr(f"explode(sequence(unix_date({utc_day('first')}), unix_date({utc_day('last')}))) AS day")
-        .selectExpr("date_from_unix_date(day)", "string(NULL)", "0L", "0L")
+        lines.agg(F.sequence(first, last).alias("days"))
+        .select(F.explode("days").alias("day"))
+        .select(F.date_from_unix_date("day").alias("arrival_day"))
     )
-    return summarize(
-        files.union(calendar),
-        ["arrival_day"],
-        "count(file_path) AS n_files",
-        "sum(n_records) AS n_records",
-        "sum(n_bytes) AS n_bytes",
-        "max(n_records) AS max_file_records",
+    return (
+        files.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("arrival_day")
+        .agg(
+            F.count("file_path").alias("n_files"),
+            *sums("n_records", "n_bytes"),
+            F.max("n_records").alias("max_file_records"),
+        )
+        .fillna(0)
     )
 
 
@@ -98,15 +90,18 @@ def consumer_backlog(lines: DataFrame, stored: Mapping[str, DataFrame]) -> DataF
 
     ``stored`` maps each consumer's name to its landed records.
     """
-    holders = {"n_records": lines} | {f"n_in_{name}": records for name, records in stored.items()}
-    marks = [
-        rows.selectExpr("file_path", f"'{count}' AS holder", f"{not_blank('line_text') if rows is lines else 'true'} AS counts")
-        for count, rows in holders.items()
-    ]
-    counted = summarize(
-        reduce(DataFrame.union, marks),
-        ["file_path"],
-        *(f"count_if(counts AND holder = '{count}') AS {count}" for count in holders),
+    files = lines.groupBy("file_path").agg(F.count_if(not_blank("line_text")).alias("n_records"))
+    holdings = {f"n_in_{name}": records for name, records in stored.items()}
+    return (
+        files.join(_counts_per_file(holdings), "file_path", "left")
+        .fillna(0)
+        .withColumn("n_backlog", F.col("n_records") - F.array_min(F.array(*holdings)))
     )
-    slowest = f"array_min(array({', '.join(f'n_in_{name}' for name in stored)}))"
-    return counted.selectExpr("*", f"n_records - {slowest} AS n_backlog")
+
+
+def _counts_per_file(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``file_path``, the number of rows that each table has, in a column of the table's name."""
+    marked, *others = (rows.select("file_path", F.lit(name).alias("table")) for name, rows in tables.items())
+    for rows in others:
+        marked = marked.union(rows)
+    return lookup_table(marked, ["file_path"], *(F.count_if(F.col("table") == name).alias(name) for name in tables))

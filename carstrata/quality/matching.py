@@ -1,119 +1,127 @@
 """How well the feed and the catalogue fit together, and what their join does to the row counts.
 
-Both sides are reduced to one row per key before they meet, so repeats never multiply here.
+At least one side is reduced to one row per key before they meet, so repeats never multiply here.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import FUEL_TYPE, ZERO_EMISSION
+from carstrata.functions.aggregates import sum_if, sums
+from carstrata.functions.classify import fuel_type, zero_emission
 from carstrata.functions.means import value_count
 from carstrata.functions.text import folded
-from carstrata.operators.grouping import summarize
 from carstrata.operators.joins import lookup_table
 from carstrata.operators.rules import accepted, all_met
-from carstrata.operators.totals import BY_FUEL_TYPE, silver_totals
+from carstrata.operators.totals import silver_totals
 from carstrata.schemas import SPEC_COLUMNS, SPEC_MEASURES, VEHICLE_KEY
 
 _KEY = list(VEHICLE_KEY)
 
-# The ways in which a record's own values contradict its fuel type.
-_FUEL_CONFLICTS = {
-    "electric_with_co2": f"{FUEL_TYPE} = 'Elettrico' AND emissioni_co2_gkm > 0",
-    "zero_co2_not_electric": f"{FUEL_TYPE} != 'Elettrico' AND {ZERO_EMISSION}",
-    "hybrid_missed": f"{FUEL_TYPE} = 'Termico' AND motorizzazione RLIKE '(?i)hybrid'",
-}
-
 
 def recovered_keys(records: DataFrame, specs: DataFrame) -> DataFrame:
     """The records without id or make, with the missing one filled in where the catalogue leaves no doubt."""
-    without_make = _fill(records.where("marca IS NULL"), specs, "marca", known=["id"])
-    without_id = _fill(records.where("id IS NULL AND marca IS NOT NULL"), specs, "id", known=["marca", "modello"])
-    return without_make.union(without_id)
+    without_make = records.where(F.isnull("marca"))
+    without_id = records.where(F.isnull("id") & F.isnotnull("marca"))
+    return _fill(without_make, specs, "marca", ["id"]).union(_fill(without_id, specs, "id", ["marca", "modello"]))
 
 
 def _fill(records: DataFrame, specs: DataFrame, missing: str, known: list[str]) -> DataFrame:
     candidates = lookup_table(
-        specs.dropna(subset=[missing, *known]), known, f"min({missing}) AS lowest", f"max({missing}) AS highest"
+        specs.dropna(subset=[missing, *known]),
+        known,
+        F.min(missing).alias("candidate"),
+        (F.min(missing) == F.max(missing)).alias("is_only"),
+    )
+    is_only = F.col("is_only")
+    outcome = F.when(is_only, "recovered").when(~is_only, "ambiguous").otherwise("no_candidate")
+    return (
+        records.join(candidates, known, "left")
+        .withColumn(missing, F.when(is_only, F.col("candidate")))
+        .select("file_path", "line_no", *_KEY, outcome.alias("outcome"))
     )
-    outcome = "CASE WHEN lowest = highest THEN 'recovered' WHEN lowest < highest THEN 'ambiguous' ELSE 'no_candidate' END"
-    key = [f"if(lowest = highest, lowest, NULL) AS {name}" if name == missing else name for name in VEHICLE_KEY]
-    return records.join(candidates, known, "left").selectExpr("file_path", "line_no", *key, f"{outcome} AS outcome")
 
 
 def match_outcomes(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Per make, how many valid records and vehicles find their specifications, and why the others don't."""
-    loose_names = [f"{folded('marca')} AS loose_marca", f"{folded('modello')} AS loose_modello"]
-    reported = summarize(accepted(records), _KEY, "count(*) AS n_records").selectExpr("*", *loose_names)
-    listed = specs.selectExpr(*_KEY, *loose_names)
-    lookups = {"by_key": _KEY, "by_id": ["id"], "by_loose_key": ["id", "loose_marca", "loose_modello"]}
-    for found, key in lookups.items():
-        reported = reported.join(lookup_table(listed, key, f"count(*) AS {found}"), key, "left")
-    outcome = """CASE
-        WHEN by_key > 0 THEN 'matched'
-        WHEN by_id IS NULL THEN 'unknown_id'
-        WHEN modello IS NULL THEN 'no_model'
-        WHEN by_loose_key > 0 THEN 'spelling'
-        ELSE 'other_name'
-    END"""
-    return summarize(
-        reported, ["marca", f"{outcome} AS outcome"], "sum(n_records) AS n_records", "count(DISTINCT id) AS n_vehicles"
+    loose_names = {"loose_marca": folded("marca"), "loose_modello": folded("modello")}
+    reported = accepted(records).groupBy(*_KEY).agg(F.count("*").alias("n_records")).withColumns(loose_names)
+    listed = specs.withColumns(loose_names)
+    for found, key in {"by_key": _KEY, "by_id": ["id"], "by_loose_key": ["id", *loose_names]}.items():
+        reported = reported.join(lookup_table(listed, key, F.count("*").alias(found)), key, "left")
+    outcome = (
+        F.when(F.isnotnull("by_key"), "matched")
+        .when(F.isnull("by_id"), "unknown_id")
+        .when(F.isnull("modello"), "no_model")
+        .when(F.isnotnull("by_loose_key"), "spelling")
+        .otherwise("other_name")
     )
+    groups = reported.groupBy("marca", outcome.alias("outcome"))
+    return groups.agg(*sums("n_records"), F.count_distinct("id").alias("n_vehicles"))
 
 
 def repeated_keys(records: DataFrame, specs: DataFrame) -> DataFrame:
     """The keys that the catalogue lists more than once, and the extra silver rows that each one causes."""
-    variants = summarize(specs.dropna(subset=_KEY), [*_KEY, *SPEC_MEASURES], "count(*) AS n_copies")
-    repeated = summarize(variants, _KEY, "sum(n_copies) AS n_spec_rows", "count(*) AS n_variants").where("n_spec_rows > 1")
-    return repeated.join(summarize(records, _KEY, "count(*) AS n"), _KEY, "left").selectExpr(
-        "* EXCEPT (n)", "coalesce(n, 0) AS n_feed_rows", "coalesce(n, 0) * (n_spec_rows - 1) AS n_extra_rows"
+    variants = specs.dropna(subset=_KEY).groupBy(*_KEY, *SPEC_MEASURES).count()
+    listed = variants.groupBy(*_KEY).agg(F.sum("count").alias("n_spec_rows"), F.count("*").alias("n_variants"))
+    return (
+        listed.where(F.col("n_spec_rows") > 1)
+        .join(records.groupBy(*_KEY).agg(F.count("*").alias("n_feed_rows")), _KEY, "left")
+        .fillna({"n_feed_rows": 0})
+        .withColumn("n_extra_rows", F.col("n_feed_rows") * (F.col("n_spec_rows") - 1))
     )
 
 
 def unreported_specs(records: DataFrame, specs: DataFrame) -> DataFrame:
     """The catalogue rows that no record matches, with the number of records that have their id at least."""
-    reported_keys = lookup_table(records.dropna(subset=_KEY), _KEY, "count(*) AS n_same_key")
-    reported_ids = lookup_table(records, ["id"], "count(*) AS n_same_id")
+    reported_keys = lookup_table(records.dropna(subset=_KEY), _KEY, F.count("*").alias("n_same_key"))
+    reported_ids = lookup_table(records, ["id"], F.count("*").alias("n_same_id"))
     return (
         specs.join(reported_keys, _KEY, "left_anti")
         .join(reported_ids, "id", "left")
-        .selectExpr(*SPEC_COLUMNS, "coalesce(n_same_id, 0) AS n_records_same_id")
+        .select(*SPEC_COLUMNS, F.zeroifnull("n_same_id").alias("n_records_same_id"))
     )
 
 
 def reconciliation(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Per fuel type, the way from landed records to silver rows: less those dropped, plus those the join adds."""
-    reported = summarize(
-        records,
-        [*_KEY, BY_FUEL_TYPE],
-        "count(*) AS n",
-        "count(emissioni_co2_gkm) AS n_with_co2",
-        "sum(emissioni_co2_gkm) AS co2",
+    reported = records.groupBy(*_KEY, fuel_type()).agg(
+        F.count("*").alias("n"),
+        F.count("emissioni_co2_gkm").alias("n_with_co2"),
+        F.sum("emissioni_co2_gkm").alias("co2"),
     )
-    joined = reported.join(summarize(specs, _KEY, "count(*) AS n_specs"), _KEY, "left").selectExpr(
-        "*", f"if({all_met()}, coalesce(n_specs, 1), 0) AS copies"
-    )
-    return summarize(
-        joined,
-        ["tipo_di_alimentazione"],
-        "sum(n) AS n_raw",
-        "sum(if(copies = 0, n, 0)) AS n_dropped",
-        "sum(if(copies > 0 AND n_specs IS NULL, n, 0)) AS n_unmatched",
-        "sum(n * greatest(copies - 1, 0)) AS n_added",
-        "sum(n * copies) AS n_silver",
-        "try_divide(sum(co2), sum(n_with_co2)) AS raw_mean_co2",
-        "try_divide(sum(co2 * copies), sum(n_with_co2 * copies)) AS silver_mean_co2",
+    listed = specs.groupBy(*_KEY).agg(F.count("*").alias("n_specs"))
+    is_kept = all_met()
+    copies = F.when(is_kept, F.coalesce("n_specs", F.lit(1))).otherwise(0)
+    return (
+        reported.join(listed, _KEY, "left")
+        .groupBy("tipo_di_alimentazione")
+        .agg(
+            F.sum("n").alias("n_raw"),
+            sum_if(~is_kept, "n").alias("n_dropped"),
+            sum_if(is_kept & F.isnull("n_specs"), "n").alias("n_unmatched"),
+            (F.sum(F.col("n") * copies) - sum_if(is_kept, "n")).alias("n_added"),
+            F.sum(F.col("n") * copies).alias("n_silver"),
+            F.try_divide(F.sum("co2"), F.sum("n_with_co2")).alias("raw_mean_co2"),
+            F.try_divide(F.sum(F.col("co2") * copies), F.sum(F.col("n_with_co2") * copies)).alias("silver_mean_co2"),
+        )
     )
 
 
 def class_conflicts(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Per make, the silver rows and vehicles whose classes contradict their other values or rest on a null."""
-    flags = [f"({condition}) IS TRUE AS {kind}" for kind, condition in _FUEL_CONFLICTS.items()]
-    affected_rows = {kind: f"if({kind}, n_veicoli, 0)" for kind in _FUEL_CONFLICTS}
-    affected_rows["fast_without_power"] = f"n_veicoli - {value_count('potenza_cv')}"
-    cells = ", ".join(f"'{kind}', {n_rows}" for kind, n_rows in affected_rows.items())
-    conflicts = (
-        silver_totals(records, specs, flags, ["potenza_cv"])
-        .selectExpr("marca", "id", f"stack({len(affected_rows)}, {cells}) AS (conflict_kind, n_rows)")
-        .where("n_rows > 0")
+    is_electric = fuel_type() == "Elettrico"
+    fuel_conflicts = {
+        "electric_with_co2": is_electric & (F.col("emissioni_co2_gkm") > 0),
+        "zero_co2_not_electric": ~is_electric & zero_emission(),
+        "hybrid_missed": (fuel_type() == "Termico") & F.col("motorizzazione").rlike("(?i)hybrid"),
+    }
+    affected_rows = {kind: F.when(F.col(kind), F.col("n_veicoli")) for kind in fuel_conflicts}
+    affected_rows["fast_without_power"] = F.col("n_veicoli") - value_count("potenza_cv")
+    return (
+        silver_totals(records.withColumns(fuel_conflicts), specs, list(fuel_conflicts), ["potenza_cv"])
+        .withColumns(affected_rows)
+        .unpivot(["marca", "id"], list(affected_rows), "conflict_kind", "n_rows")
+        .where(F.col("n_rows") > 0)
+        .groupBy("marca", "conflict_kind")
+        .agg(*sums("n_rows"), F.count_distinct("id").alias("n_vehicles"))
     )
-    return summarize(conflicts, ["marca", "conflict_kind"], "sum(n_rows) AS n_rows", "count(DISTINCT id) AS n_vehicles")

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carstrata.operators.enrich import attach_specs
 from carstrata.operators.rules import SILVER_RULES, Rule
-from carstrata.quality import landing, matching, records
+from carstrata.quality import delivery, landing, matching, records, validation
 from carstrata.sources.archive import read_table, records_and_specs
 from carstrata.storage.warehouse import Warehouse
 
@@ -12,8 +11,12 @@ __all__ = [
     "classification_conflicts",
     "feed_broken_lines",
     "feed_column_profile",
+    "feed_corrections",
+    "feed_faulty_files",
+    "feed_late_arrivals",
     "feed_rescued_values",
     "feed_schema_discovery",
+    "fuel_type_consensus",
     "landing_daily_volume",
     "layer_reconciliation",
     "make_spelling_variants",
@@ -26,7 +29,11 @@ __all__ = [
     "specs_never_reported",
 ]
 
-PROPOSED_RULES = (*SILVER_RULES, Rule("co2_valida", "emissioni_co2_gkm >= 0"), Rule("potenza_valida", "potenza_cv > 0"))
+PROPOSED_RULES = (
+    *SILVER_RULES,
+    Rule("co2_valida", "emissioni_co2_gkm >= 0"),
+    Rule("potenza_valida", "potenza_cv > 0"),
+)
 
 
 def feed_schema_discovery(spark: SparkSession, archive: str) -> DataFrame:
@@ -56,12 +63,17 @@ def feed_column_profile(spark: SparkSession, archive: str) -> DataFrame:
 
 def rule_failures_daily(spark: SparkSession, archive: str) -> DataFrame:
     """Follow the daily share of dropped records against the week before, to spot a sender gone wrong."""
-    return records.daily_failures(read_table(spark, archive, "feed_records"))
+    return validation.daily_failures(read_table(spark, archive, "feed_records"))
+
+
+def feed_faulty_files(spark: SparkSession, archive: str) -> DataFrame:
+    """Name the files that lose far more records to validation than chance explains, so that they can be resent."""
+    return validation.faulty_files(read_table(spark, archive, "feed_records"))
 
 
 def rule_set_trial(spark: SparkSession, archive: str, rules: tuple[Rule, ...] = PROPOSED_RULES) -> DataFrame:
     """Show how many joined rows each combination of rules would drop, before the rules are adopted."""
-    return records.failure_combinations(attach_specs(*records_and_specs(spark, archive)), rules)
+    return validation.failure_combinations(*records_and_specs(spark, archive), rules)
 
 
 def measure_outliers(spark: SparkSession, archive: str) -> DataFrame:
@@ -74,6 +86,21 @@ def make_spelling_variants(spark: SparkSession, archive: str) -> DataFrame:
     return records.spelling_variants(read_table(spark, archive, "feed_records"))
 
 
+def fuel_type_consensus(spark: SparkSession, archive: str) -> DataFrame:
+    """Settle by majority the fuel type of vehicles whose records disagree on it."""
+    return records.fuel_consensus(read_table(spark, archive, "feed_records"))
+
+
+def feed_late_arrivals(spark: SparkSession, archive: str) -> DataFrame:
+    """Show per month how many records each length of wait would lose, to choose a watermark or a closing date."""
+    return delivery.late_shares(read_table(spark, archive, "feed_records"))
+
+
+def feed_corrections(spark: SparkSession, archive: str) -> DataFrame:
+    """List the reports that senders corrected later, of which silver and gold still count every version."""
+    return delivery.corrections(read_table(spark, archive, "feed_records"))
+
+
 def quarantine_key_recovery(spark: SparkSession, archive: str) -> DataFrame:
     """Recover dropped records by filling in their missing id or make from the catalogue."""
     return matching.recovered_keys(*records_and_specs(spark, archive))

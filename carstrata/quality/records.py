@@ -1,18 +1,17 @@
-"""Checks on landed records."""
+"""Checks on the values of landed records."""
 
-from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carstrata.functions.dates import utc_day
-from carstrata.functions.text import composed
-from carstrata.operators.grouping import summarize
+from carstrata.functions.aggregates import commonest, sum_if, weighted_mean
+from carstrata.functions.classify import FUEL_TYPES, fuel_type
+from carstrata.functions.text import canonical
 from carstrata.operators.joins import lookup_table
 from carstrata.operators.order_statistics import values_at_positions
-from carstrata.operators.rules import SILVER_RULES, Rule, accepted, all_met, broken_rules
-from carstrata.operators.totals import BY_FUEL_TYPE
-from carstrata.schemas import FEED_COLUMNS, FEED_MEASURES, FEED_TYPES
+from carstrata.operators.rules import accepted
+from carstrata.schemas import FEED_MEASURES, FEED_TYPES
 
 # Tukey's outer fences: this many interquartile ranges beyond the quartiles, plus room for rounding.
 FENCE_WIDTH = 3
@@ -20,87 +19,52 @@ FENCE_SLACK = 1e-9
 
 
 def column_profile(records: DataFrame) -> DataFrame:
-    """Per feed column: nulls and exact distinct values; range and mean of a measure; longest text."""
-    kinds = ("bigint", "double", "string")
-    cells = ", ".join(
-        ", ".join([str(position), *(name if kind == own else f"{kind}(NULL)" for kind in kinds)])
-        for position, (name, own) in enumerate(FEED_TYPES.items())
-    )
-    # One scan and one shuffle of distinct values serve all columns.
-    values = summarize(
-        records.selectExpr(f"stack({len(FEED_TYPES)}, {cells}) AS (position, whole, number, text)"),
-        ["position", "whole", "number", "text"],
-        "count(*) AS n",
-    )
-    every_column = records.sparkSession.range(len(FEED_TYPES), numPartitions=1).selectExpr(
-        "int(id)", *(f"{kind}(NULL)" for kind in kinds), "0L"
-    )
-    is_null = "whole IS NULL AND number IS NULL AND text IS NULL"
-    return summarize(
-        values.union(every_column),
-        ["position"],
-        "sum(n) AS n_rows",
-        f"sum(if({is_null}, n, 0)) AS n_null",
-        f"count_if(NOT ({is_null})) AS n_distinct",
-        "min(number) AS min_value",
-        "max(number) AS max_value",
-        "try_divide(sum(number * n), sum(if(number IS NULL, 0, n))) AS mean_value",
-        "max(length(text)) AS max_length",
-    ).selectExpr(f"array{FEED_COLUMNS}[position] AS column_name", "* EXCEPT (position)")
+    """Per feed column: nulls and exact distinct values; range and mean of a measure; longest text.
 
-
-def daily_failures(records: DataFrame) -> DataFrame:
-    """Per UTC day of arrival, the share of records that silver drops, beside that of the seven days before."""
-    id_rule, make_rule = SILVER_RULES
-    counts = {
-        "n_records": "true",
-        "n_failed_id": f"NOT {id_rule.is_met}",
-        "n_failed_marca": f"NOT {make_rule.is_met}",
-        "n_dropped": f"NOT {all_met()}",
+    Each column is scanned by itself, which adds up to one scan of the table, and only distinct values are shuffled.
+    """
+    value = F.col("value")
+    counts = [
+        F.zeroifnull(F.sum("count")).alias("n_rows"),
+        F.zeroifnull(sum_if(value.isNull(), "count")).alias("n_null"),
+        F.count(value).alias("n_distinct"),
+    ]
+    figures = {
+        "double": [
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            weighted_mean(value, "count").alias("mean_value"),
+        ],
+        "string": [F.max(F.length(value)).alias("max_length")],
     }
-    days = summarize(
-        records, [f"{utc_day('arrived_at')} AS day"], *(f"count_if({test}) AS {name}" for name, test in counts.items())
-    )
-    # Each day hands its counts to itself and to the week after it.
-    weeks = summarize(
-        days.selectExpr("*", "explode(sequence(0, 7)) AS ahead"),
-        ["date_add(day, ahead) AS arrival_day"],
-        *(f"sum({name}) FILTER (WHERE ahead = 0) AS {name}" for name in counts),
-        "sum(n_dropped) FILTER (WHERE ahead = 0) / sum(n_records) FILTER (WHERE ahead = 0) AS drop_rate",
-        "sum(n_dropped) FILTER (WHERE ahead > 0) / sum(n_records) FILTER (WHERE ahead > 0) AS prior_week_rate",
-    )
-    return weeks.where("n_records IS NOT NULL")
-
-
-def failure_combinations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """How many rows break each combination of rules; those under 'none' would be kept."""
-    flags = [f"{rule.is_met} AS meets_{number}" for number, rule in enumerate(rules)]
-    on_flags = [Rule(rule.name, f"meets_{number}") for number, rule in enumerate(rules)]
-    return (
-        summarize(rows, flags, "count(*) AS n_rows")
-        .selectExpr(f"{broken_rules(on_flags)} AS names", "n_rows")
-        .selectExpr("if(size(names) = 0, 'none', array_join(names, ',')) AS failed_rules", "size(names) AS n_rules", "n_rows")
+    profiles = [
+        records.groupBy(F.col(name).alias("value"))
+        .count()
+        .agg(F.lit(name).alias("column_name"), *counts, *figures.get(kind, []))
+        for name, kind in FEED_TYPES.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), profiles).select(
+        "column_name", "n_rows", "n_null", "n_distinct", "min_value", "max_value", "mean_value", "max_length"
     )
 
 
 def outliers(records: DataFrame) -> DataFrame:
     """The valid records' figures that lie beyond the outer fences of their fuel type and measure."""
-    groups = ["tipo_di_alimentazione", "measure_name"]
-    measures = ", ".join(f"'{name}', {name}" for name in FEED_MEASURES)
+    origin, groups = ["file_path", "line_no", "id"], ["tipo_di_alimentazione", "measure_name"]
+    n, value, q1, q3 = map(F.col, ("n", "value", "q1", "q3"))
     figures = (
         accepted(records)
-        .selectExpr("file_path", "line_no", "id", BY_FUEL_TYPE, *FEED_MEASURES)
-        .selectExpr("*", f"stack({len(FEED_MEASURES)}, {measures}) AS (measure_name, value)")
-        .where("value IS NOT NULL")
-    )
-    quartiles = values_at_positions(
-        figures.selectExpr(*groups, "value", "1L AS weight"), groups, {"q1": "(n + 3) div 4", "q3": "(3 * n + 3) div 4"}
+        .select(*origin, fuel_type(), *FEED_MEASURES)
+        .unpivot([*origin, "tipo_di_alimentazione"], FEED_MEASURES, "measure_name", "value")
+        .where(value.isNotNull())
     )
+    positions = {"q1": F.ceil(n / 4), "q3": F.ceil(3 * n / 4)}
+    quartiles = values_at_positions(figures.withColumn("weight", F.lit(1)), groups, positions)
     # There is one row of quartiles per fuel type and measure, 24 at most.
     return (
         figures.join(F.broadcast(quartiles), groups)
-        .where(f"greatest(q1 - value, value - q3) > {FENCE_WIDTH} * (q3 - q1) + {FENCE_SLACK}")
-        .selectExpr("file_path", "line_no", "id", *groups, "value AS measure_value", "q1", "q3")
+        .where(F.greatest(q1 - value, value - q3) > FENCE_WIDTH * (q3 - q1) + FENCE_SLACK)
+        .select(*origin, *groups, value.alias("measure_value"), q1, q3)
     )
 
 
@@ -109,14 +73,34 @@ def spelling_variants(records: DataFrame) -> DataFrame:
 
     Spellings are of one make if they differ only in outer spaces, case or Unicode composition.
     """
-    spellings = summarize(accepted(records), ["marca"], "count(*) AS n_records").selectExpr(
-        "*", f"lower({composed('trim(marca)')}) AS make"
+    spellings = (
+        accepted(records).groupBy("marca").agg(F.count("*").alias("n_records")).withColumn("make", canonical("marca"))
     )
     makes = lookup_table(
         spellings,
         ["make"],
-        "min(struct(-n_records, marca)).marca AS main_marca",
-        "count(*) AS n_spellings",
-        "sum(n_records) AS n_make_records",
+        commonest("marca", "n_records").alias("main_marca"),
+        F.count("*").alias("n_spellings"),
+        F.sum("n_records").alias("n_make_records"),
     )
     return spellings.join(makes, "make").drop("make")
+
+
+def fuel_consensus(records: DataFrame) -> DataFrame:
+    """The vehicles whose valid records disagree on the fuel type, with the type that most of them give.
+
+    A tie goes to the type of higher precedence, since a missing figure tends to give one of lower precedence.
+    ``n_dissenting`` records count under another type in the gold table.
+    """
+    votes = F.array(*(F.count_if(F.col("tipo_di_alimentazione") == name) for name in FUEL_TYPES))
+    most_votes = F.array_max("votes")
+    winner = F.lit(list(FUEL_TYPES))[F.array_position("votes", most_votes) - 1]
+    return (
+        accepted(records)
+        .select("id", fuel_type())
+        .groupBy("id")
+        .agg(F.count("*").alias("n_records"), votes.alias("votes"))
+        .withColumns({"usual_type": winner, "n_dissenting": F.col("n_records") - most_votes})
+        .where(F.col("n_dissenting") > 0)
+        .select("id", "usual_type", "n_records", "n_dissenting")
+    )

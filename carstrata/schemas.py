@@ -18,14 +18,11 @@ FEED_MEASURES = (
 FEED_TYPES = VEHICLE_KEY_TYPES | {"motorizzazione": "string"} | dict.fromkeys(FEED_MEASURES, "double")
 FEED_COLUMNS = tuple(FEED_TYPES)
 
-# A landed record: what the sender wrote, and when and where it arrived.
-RECORD_TYPES = FEED_TYPES | {
-    "sent_at": "timestamp",
-    "arrived_at": "timestamp",
-    "file_path": "string",
-    "line_no": "bigint",
-}
-ARRIVAL_ORDER = ("arrived_at", "file_path", "line_no")
+# A report is what a sender wrote. A landed record is a report with the time and place of its arrival.
+REPORT_TYPES = FEED_TYPES | {"sent_at": "timestamp"}
+ARRIVAL_TYPES = {"arrived_at": "timestamp", "file_path": "string", "line_no": "bigint"}
+ARRIVAL_ORDER = tuple(ARRIVAL_TYPES)
+RECORD_TYPES = REPORT_TYPES | ARRIVAL_TYPES
 
 # The figures that the catalogue lists.
 SPEC_MEASURES = ("potenza_cv", "velocita_max_kmh", "prezzo_base_eur")
@@ -39,9 +36,11 @@ DERIVED_TYPES = {
     "classe_potenza": "string",
     "ingested_at": "timestamp",
 }
-SILVER_TYPES = RECORD_TYPES | SPEC_TYPES | DERIVED_TYPES | {"has_specs": "boolean"}
+# Whether a silver row found specifications, whether only a repair did, and in which edition if there are several.
+MATCH_TYPES = {"has_specs": "boolean", "repaired": "boolean", "edition_at": "timestamp"}
+SILVER_TYPES = RECORD_TYPES | SPEC_TYPES | DERIVED_TYPES | MATCH_TYPES
 
 
 def ddl(types: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in types.items())

@@ -8,10 +8,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results are the same under any settings; these concern speed. Streams always run with them.
-TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Without these a vehicle that floods the feed would stay in one task of a join, so streams always run with them.
+SKEW_HANDLING = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
+
+# Results are the same under any settings; these concern speed. Streams fill in those that a session leaves unset.
+TUNING = SKEW_HANDLING | {
+    # A join's partition is split as soon as it is worth two tasks, even where that costs a later step a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Silver has two partitions per batch; an open writer for each saves sorting the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the legacy default, this encoding is quick to write and has statistics that let readers skip data.
@@ -20,8 +25,16 @@ TUNING = {
 
 
 def build_session(name: str = "carstrata") -> SparkSession:
-    """A session with the recommended settings; master and resources come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map=TUNING | {"spark.sql.session.timeZone": "UTC"}).getOrCreate()
+    """A session in UTC with the recommended settings. Master, resources and overrides come from spark-submit."""
+    spark = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    for key, value in missing_tuning(spark).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def missing_tuning(spark: SparkSession) -> dict[str, str]:
+    """The recommended settings for which the session has no value of its own."""
+    return {key: value for key, value in TUNING.items() if spark.conf.get(key, None) is None}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,29 +5,26 @@ column loses no value and can't change type from one batch to the next. The inge
 with "@", which no sender's column can.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carstrata.functions.numbers import typed_columns
-from carstrata.functions.text import literal
-from carstrata.schemas import FEED_TYPES, RECORD_TYPES, ddl
-from carstrata.sources.files import BatchLimit, stream_parquet
+from carstrata.schemas import RECORD_TYPES, REPORT_TYPES, ddl
+from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, stream_parquet
 from carstrata.storage.location import Location
 from carstrata.storage.tables import AppendTable
 from carstrata.storage.warehouse import CatalogEntry
 
 OWN_TYPES = {
-    "@file_path": "string",
     "@arrived_at": "timestamp",
+    "@file_path": "string",
     # Grows along a file, so it orders and tells apart the file's records. It may start anywhere and skip.
-    "@position": "bigint",
-    # The text of a line that isn't one JSON object; null for all others.
-    "@broken_line": "string",
-    # The keys that have no column, with their values.
-    "@other_keys": "map<string,string>",
+    "@line_no": "bigint",
+    # Whether the line is anything but one JSON object.
+    "@is_broken": "boolean",
+    # The whole line if it is broken or has a key without a column; null for all others.
+    "@line_text": "string",
 }
-SENT_TYPES = FEED_TYPES | {"sent_at": "timestamp"}
 
 
 class BronzeTable(AppendTable):
@@ -36,13 +33,13 @@ class BronzeTable(AppendTable):
     def __init__(self, folder: Location, entry: CatalogEntry | None = None):
         super().__init__(folder, entry, OWN_TYPES)
 
-    def records(self, types: Mapping[str, str] = SENT_TYPES) -> DataFrame:
+    def records(self, types: dict[str, str] = REPORT_TYPES) -> DataFrame:
         """The table as landed records, with ``is_broken``. Keys that no sender has used yet are null."""
         self.folder.make_folder()
         text = self.spark.read.schema(_text_schema(types)).parquet(self.folder.path, recursiveFileLookup=True)
         return _as_records(text, types)
 
-    def record_stream(self, types: Mapping[str, str] = SENT_TYPES, limit: BatchLimit = BatchLimit()) -> DataFrame:
+    def record_stream(self, types: dict[str, str] = REPORT_TYPES, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
         """``records`` as a stream, which delivers each stored row once."""
         self.folder.make_folder()
         return _as_records(stream_parquet(self.spark, self.folder.path, _text_schema(types), limit), types)
@@ -51,11 +48,11 @@ class BronzeTable(AppendTable):
         """For each column that came from the senders, how many rows hold a value and how many don't."""
         stored = self.read()
         names = [name for name in stored.columns if name not in OWN_TYPES]
-        filled = ", ".join(f"{literal(name)}, count(`{name}`)" for name in names)
+        filled = F.map_from_arrays(F.lit(names), F.array(*map(F.count, names))).cast("map<string,bigint>")
         return (
-            stored.selectExpr("count(*) AS n_rows", f"CAST(map({filled}) AS map<string,bigint>) AS filled")
-            .selectExpr("explode(filled) AS (column_name, n_filled)", "n_rows")
-            .selectExpr("column_name", "n_filled", "n_rows - n_filled AS n_null")
+            stored.agg(F.count("*").alias("n_rows"), filled.alias("filled"))
+            .select(F.explode("filled").alias("column_name", "n_filled"), "n_rows")
+            .select("column_name", "n_filled", (F.col("n_rows") - F.col("n_filled")).alias("n_null"))
         )
 
 
@@ -65,15 +62,10 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return bronze.records() if bronze.last_write() else spark.read.schema(ddl(RECORD_TYPES)).parquet(path)
 
 
-def _text_schema(types: Mapping[str, str]) -> str:
-    return ddl(dict.fromkeys(types, "string") | {name: kind for name, kind in OWN_TYPES.items() if name != "@other_keys"})
+def _text_schema(types: dict[str, str]) -> str:
+    return ddl(dict.fromkeys(types, "string") | OWN_TYPES)
 
 
-def _as_records(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return text.selectExpr(
-        *typed_columns(types),
-        "`@arrived_at` AS arrived_at",
-        "`@file_path` AS file_path",
-        "`@position` AS line_no",
-        "`@broken_line` IS NOT NULL AS is_broken",
-    )
+def _as_records(text: DataFrame, types: dict[str, str]) -> DataFrame:
+    typed = text.drop("@line_text").withColumns(typed_columns(types))
+    return typed.withColumnsRenamed({name: name.removeprefix("@") for name in OWN_TYPES})

@@ -3,22 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carstrata.functions.csv_lines import QUOTE_ESCAPE
-from carstrata.functions.numbers import typed
+from carstrata.functions.csv_lines import CSV_DIALECT
+from carstrata.functions.numbers import typed_columns
 from carstrata.schemas import SPEC_TYPES, ddl
 
 # Spark would otherwise pass over any file stamped more than a week before the newest one, such as a
 # late delivery that was copied with its original time.
 _FOLLOW_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-_LINE_COLUMNS = (
-    "value AS line_text",
-    "_metadata.file_path AS file_path",
-    "_metadata.file_modification_time AS arrived_at",
-    "_metadata.file_block_start AS split_start",
-)
-
 
 @dataclass(frozen=True)
 class BatchLimit:
@@ -28,7 +22,7 @@ class BatchLimit:
     ``max_files``, if given, applies instead of ``max_bytes``.
     """
 
-    max_bytes: int = 256 * 2**30
+    max_bytes: int = 2**40
     max_files: int | None = None
 
     def options(self) -> dict[str, int]:
@@ -36,17 +30,21 @@ class BatchLimit:
         return {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
 
 
-def stream_lines(spark: SparkSession, folder: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
+# A terabyte is some 8,000 splits, enough to keep a thousand executors busy.
+DEFAULT_LIMIT = BatchLimit()
+
+
+def stream_lines(spark: SparkSession, folder: str, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
     """The lines of all files under a folder, present and future, with each line's file and arrival."""
-    return spark.readStream.options(**_FOLLOW_EVERY_FILE, **limit.options()).text(folder).selectExpr(*_LINE_COLUMNS)
+    return _with_origin(spark.readStream.options(**_FOLLOW_EVERY_FILE, **limit.options()).text(folder))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``stream_lines``, for the files that are there now."""
-    return spark.read.text(folder, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+    return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
     """The rows of a Parquet file, or of all such files under a folder, as a stream."""
     return spark.readStream.schema(schema).options(**_FOLLOW_EVERY_FILE, **limit.options()).parquet(path)
 
@@ -58,17 +56,20 @@ def read_catalogue(spark: SparkSession, path: str, infer_types: bool = False) ->
     that doesn't fit is null; left to inference, one stray value would turn a price column into text.
     Any further columns are text, unless ``infer_types`` asks for the extra pass that types them.
     """
-    options = {"header": True, "escape": QUOTE_ESCAPE, "recursiveFileLookup": True}
+    options = CSV_DIALECT | {"header": True, "recursiveFileLookup": True}
     found = dict(spark.read.csv(path, inferSchema=infer_types, **options).dtypes)
-    as_read = {name: "string" if name in SPEC_TYPES else kind for name, kind in found.items()}
+    known = {name: SPEC_TYPES[name] for name in found if name in SPEC_TYPES}
     # Unless the schema is enforced, Spark refuses a file whose header differs instead of mixing up its columns.
-    fields = spark.read.csv(path, schema=ddl(as_read), enforceSchema=False, **options)
-    return fields.selectExpr(
-        *(f"{typed(name, SPEC_TYPES[name])} AS {name}" if name in SPEC_TYPES else f"`{name}`" for name in found)
-    )
+    fields = spark.read.csv(path, schema=ddl(found | dict.fromkeys(known, "string")), enforceSchema=False, **options)
+    return fields.withColumns(typed_columns(known))
 
 
 def folder_fingerprint(spark: SparkSession, path: str) -> int:
     """A number that changes when a file under the path is added, removed or rewritten. No file is opened."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return files.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    origin = ("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_block_start")
+    return text.select("value", *origin).toDF("line_text", "file_path", "arrived_at", "split_start")

@@ -1,5 +1,5 @@
-"""Parquet tables that survive a stop at any moment.
+"""Writing plain Parquet folders so that a job may stop at any moment.
 
-Every write goes to a hidden folder, which is then renamed into place, so a reader sees all of a
-write or none of it. Stored files are never overwritten or removed.
+Spark writes to a hidden folder, which is then renamed into place, so a reader sees all of a write or
+none of it. Stored files are never overwritten or removed.
 """

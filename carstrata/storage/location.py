@@ -54,9 +54,9 @@ class Location:
         entries = self._glob(pattern)
         return self._at(entries[len(entries) - 1].getPath().toString()) if entries else None
 
-    def file_sizes(self, pattern: str) -> list[int]:
-        """The bytes of each file that matches the glob pattern in this folder."""
-        return [entry.getLen() for entry in self._glob(pattern)]
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -89,3 +89,8 @@ class Location:
 
     def _glob(self, pattern: str):
         return self._files.globStatus(self._hadoop_path((self / pattern).path)) or []
+
+
+def numbered(prefix: str, number: int) -> str:
+    """A name that sorts in the order of its number."""
+    return f"{prefix}{number:010d}"

@@ -1,24 +1,23 @@
 """Finding the folders that no table needs any more.
 
 The jobs never remove stored files, since a reader may still be using them. How long to keep them is the
-operator's choice: pass this list to the storage's own clean-up, at a time when no job is running.
+operator's choice: pass this list to the storage's own clean-up, after a run that has finished.
 """
 
-from carstrata.storage.location import Location
+from carstrata.storage.location import Location, numbered
 from carstrata.storage.silver import SILVER, SilverStore
-from carstrata.storage.tables import AppendTable, SnapshotTable, number_of
+from carstrata.storage.tables import AppendTable, SnapshotTable
 from carstrata.storage.warehouse import Warehouse
 
 
 def superseded_folders(warehouse: Warehouse) -> list[Location]:
-    """Replaced versions and generations of the warehouse's tables, and batches folded into a later one."""
+    """Replaced versions and generations of the warehouse's tables, and upserts folded into a later one."""
     found = []
     for table in warehouse.root.children("[!_]*"):
         if table.name == SILVER:
             found += SilverStore(warehouse).superseded()
-        elif first_live := AppendTable(table).last_receipt().get("first_live"):
-            batches = table.children(f"{AppendTable.prefix}*")
-            found += [batch for batch in batches if number_of(batch, AppendTable.prefix) < first_live]
         else:
+            first_live = numbered(AppendTable.prefix, AppendTable(table).notes().get("first_live", 0))
+            found += [write for write in table.children(f"{AppendTable.prefix}*") if write.name < first_live]
             found += table.children(f"{SnapshotTable.prefix}*")[:-1]
     return found

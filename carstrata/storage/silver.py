@@ -1,104 +1,81 @@
 """How silver is stored: its rows, its rule counts and its progress, together as one generation."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carstrata.functions.text import literal
+from carstrata.operators.rules import RULE_COUNTS
 from carstrata.schemas import SILVER_TYPES, ddl
-from carstrata.storage.location import Location
-from carstrata.storage.tables import AppendTable, number_of, numbered
+from carstrata.storage.location import Location, numbered
+from carstrata.storage.tables import AppendTable, Notes, Write, next_number
 from carstrata.storage.warehouse import CatalogEntry, Warehouse
 
 SILVER = "silver_veicoli"
 
-# The columns that storing silver adds to those of the joined and classified rows.
-STORAGE_COLUMNS = ("write", "repaired")
-
-METRIC_TYPES = {
-    "batch_id": "bigint",
-    "rule_name": "string",
-    "n_read": "bigint",
-    "n_checked": "bigint",
-    "n_passed": "bigint",
-    "n_failed": "bigint",
-    "n_dropped": "bigint",
-    "n_kept": "bigint",
-    "finished_at": "timestamp",
-    "duration_seconds": "double",
-    "rows_per_second": "double",
-}
+# Columns of silver's files that readers of the table don't get.
+FILING_COLUMNS = ("write_no", "matched")
+
+METRIC_TYPES = (
+    {"batch_id": "bigint", "rule_name": "string", "n_read": "bigint"}
+    | dict.fromkeys(RULE_COUNTS, "bigint")
+    | {"finished_at": "timestamp", "duration_seconds": "double", "rows_per_second": "double"}
+)
 
 _GENERATION = "generation-"
-_REPAIR = "-repair-"
-_PUBLISHED = ("* EXCEPT (write)", f"has_specs AND contains(write, '{_REPAIR}') AS repaired")
 
 
 class SilverTable(AppendTable):
-    """Silver rows, partitioned by the ``write`` that stored them and by ``has_specs``.
+    """Silver rows. Those with specifications are final.
 
-    Rows with specifications are final. Those without are few and kept apart, so that a repair rewrites
-    only them: it is one more write, which supersedes all earlier rows without specifications.
+    Those without are few and get files of their own, so that a repair rewrites only them: it is one more
+    write, which supersedes all earlier rows without specifications.
     """
 
-    prefix = "write=batch-"
-
     def __init__(self, folder: Location, warehouse: Warehouse):
         entry = warehouse.entry(SILVER, "Valid reports with their specifications and classes")
-        super().__init__(folder, entry, SILVER_TYPES | {"repaired": "boolean"}, partition_by=["has_specs"])
+        super().__init__(folder, entry, SILVER_TYPES, partition_by=["matched"])
         self._files = warehouse.entry(f"{SILVER}_files", f"The files behind {SILVER}, superseded ones included")
 
-    def read_after(self, earlier_write: str | None, last: Location | None) -> DataFrame | None:
-        """The rows that were appended after the write at the given path, up to ``last``.
-
-        None if the table didn't just grow since then: it was repaired, or that write is of another generation.
-        """
-        folder, _, name = (earlier_write or "").rpartition("/")
-        if folder != self.folder.path or self._last_repair(last) > name:
-            return None
-        batches = range(number_of(self.folder / name, self.prefix) + 1, number_of(last, self.prefix) + 1)
-        paths = [self._write_folder(batch).path for batch in batches]
-        rows = self._scan(self._schema(last), paths or [last.path]).selectExpr(*_PUBLISHED)
-        return rows if paths else rows.limit(0)
+    def read_writes(self, first: int, last: Write) -> DataFrame:
+        """The rows that the writes from number ``first`` up to ``last`` hold, less those superseded by then."""
+        files = self._scan(self._writes_since(first, last) if first else self.folder, last)
+        return files.where(_is_live(last)).drop(*FILING_COLUMNS)
 
-    def replace_unmatched(self, rows: DataFrame, last: Location) -> None:
+    def replace_unmatched(self, rows: DataFrame, last: Write) -> None:
         """In one step, put the rows in place of all rows without specifications up to the write ``last``."""
-        batch, _, n_repairs = last.name.partition(_REPAIR)
-        self._publish(rows, self.folder / numbered(batch + _REPAIR, int(n_repairs or 0) + 1), dict)
-        self.register()
+        self._register(self._add(rows, last, lambda: {"last_repair": next_number(last)}))
 
     def superseded(self) -> list[Location]:
         """The folders of rows without specifications that a repair has replaced."""
-        last = self.last_write()
-        repair = self._last_repair(last) if last else ""
-        return [rows for rows in self.folder.children(f"{self.prefix}*/has_specs=false") if rows.parent.name < repair]
-
-    def _last_repair(self, last: Location) -> str:
-        repairs = (repair.name for repair in self.folder.children(f"{self.prefix}*{_REPAIR}*"))
-        return max((name for name in repairs if name <= last.name), default="")
-
-    def _is_live(self, last: Location) -> str:
-        repair, newest = (literal(name.removeprefix("write=")) for name in (self._last_repair(last), last.name))
-        return f"write <= {newest} AND (has_specs OR write >= {repair})"
+        repair = numbered(self.prefix, self.notes().get("last_repair", 0))
+        return [rows for rows in self.folder.children(f"{self.prefix}*/matched=false") if rows.parent.name < repair]
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema.add("write", "string")).option("basePath", self.folder.path).parquet(*paths)
+    def _add(self, rows: DataFrame, last: Write | None, notes: Callable[[], Notes]) -> Write:
+        filed = rows.withColumns({"write_no": F.lit(next_number(last)), "matched": F.col("has_specs")})
+        return super()._add(filed, last, notes)
 
-    def _read(self, last: Location, schema: StructType) -> DataFrame:
-        return self._scan(schema, [self.folder.path]).where(self._is_live(last)).selectExpr(*_PUBLISHED)
+    def _read(self, last: Write) -> DataFrame:
+        return self.read_writes(0, last)
 
-    def _register(self, last: Location, schema: StructType) -> None:
-        # The view takes the partitions from the files' paths, so the catalog needn't be told of each one.
-        self._files.point_to(self.folder, StructType([field for field in schema if field.name != "has_specs"]))
-        below = "substring_index(_metadata.file_path, '/write=', -1)"
-        partitions = f"substring_index({below}, '/', 1) AS write, contains({below}, '/has_specs=true/') AS has_specs"
+    def _register(self, last: Write) -> None:
+        self._files.point_to(self.folder, last.schema)
         self.entry.define_as(
-            f"SELECT {', '.join(_PUBLISHED)} FROM (SELECT *, {partitions} FROM {self._files.name}) "
-            f"WHERE {self._is_live(last)}"
+            f"SELECT * EXCEPT ({', '.join(FILING_COLUMNS)}) FROM {self._files.name} WHERE {_is_live(last)}"
         )
 
 
+def last_repair(write: Write) -> int:
+    """The number of the last repair up to a write of silver; 0 if there has been none."""
+    return write.notes.get("last_repair", 0)
+
+
+def _is_live(last: Write) -> str:
+    return f"write_no <= {last.number} AND (has_specs OR write_no >= {last_repair(last)})"
+
+
 class MetricsTable:
     """One row per batch and rule. A batch's few rows are a file of JSON lines, which takes no Spark job."""
 
@@ -130,10 +107,10 @@ class SilverStore:
     """
 
     def __init__(self, warehouse: Warehouse, anew: bool = False):
-        generations = warehouse.root / SILVER
-        last = generations.last_child(f"{_GENERATION}*")
-        number = number_of(last, _GENERATION) + (1 if anew else 0) if last else 0
-        folder = generations / numbered(_GENERATION, number)
+        self._generations = warehouse.root / SILVER
+        last = self._generations.last_child(f"{_GENERATION}*")
+        number = int(last.name.removeprefix(_GENERATION)) + int(anew) if last else 0
+        folder = self._generations / numbered(_GENERATION, number)
         self.rows = SilverTable(folder / "rows", warehouse)
         self.progress = folder / "progress"
         self.metrics = MetricsTable(
@@ -144,4 +121,4 @@ class SilverStore:
 
     def superseded(self) -> list[Location]:
         """The earlier generations, and the parts of this one that repairs have replaced."""
-        return self.progress.parent.parent.children(f"{_GENERATION}*")[:-1] + self.rows.superseded()
+        return self._generations.children(f"{_GENERATION}*")[:-1] + self.rows.superseded()

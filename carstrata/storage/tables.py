@@ -1,41 +1,49 @@
-"""Tables that are appended to, replaced or upserted, one folder per write."""
+"""Tables that are appended to, replaced or upserted, one numbered folder per write."""
+
+from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carstrata.storage.location import Location
+from carstrata.schemas import ddl
+from carstrata.storage.location import Location, numbered
 from carstrata.storage.warehouse import CatalogEntry
 
-# Each write's folder holds this small file, with the schema and any figures that the writer adds.
-RECEIPT = "_receipt.json"
-
-Receipt = dict[str, Any]
-
+Notes = dict[str, Any]
 
-def numbered(prefix: str, number: int) -> str:
-    """A name that sorts in the order of its number."""
-    return f"{prefix}{number:010d}"
 
+@dataclass(frozen=True)
+class Write:
+    """A finished write. Beside its rows lies a small receipt with the table's columns and the writers' notes."""
 
-def number_of(folder: Location, prefix: str) -> int:
-    """The number in a name that starts like one made by ``numbered``."""
-    return int(folder.name.removeprefix(prefix).partition("-")[0])
+    folder: Location
+    number: int
+    schema: StructType
+    notes: Notes
 
+    @classmethod
+    def load(cls, folder: Location) -> Write:
+        """The write in a folder."""
+        receipt = json.loads((folder / "_receipt.json").read_text())
+        return cls(folder, receipt["number"], StructType.fromJson(receipt["schema"]), receipt["notes"])
 
-def read_receipt(write: Location) -> Receipt:
-    """The receipt in the folder of a write."""
-    return json.loads((write / RECEIPT).read_text())
+    def save_receipt(self, folder: Location) -> None:
+        """Put the receipt in the folder that holds the rows for now."""
+        receipt = {"number": self.number, "schema": self.schema.jsonValue(), "notes": self.notes}
+        (folder / "_receipt.json").write_text(json.dumps(receipt))
 
 
-class Table:
-    """A folder of numbered writes.
+class Table(ABC):
+    """A folder of numbered writes by one job at a time.
 
-    ``columns`` gives the names and types with which the table reads as empty before the first one.
+    ``columns`` gives the names and types with which the table reads as empty before the first write.
     """
 
     prefix: str
@@ -50,108 +58,110 @@ class Table:
         self.spark = folder.spark
         self.folder = folder
         self.entry = entry
+        self.columns = columns
         self.partition_by = list(partition_by)
-        self._columns = columns
 
-    def last_write(self) -> Location | None:
-        """The folder of the newest write."""
-        return self.folder.last_child(f"{self.prefix}*")
+    def last_write(self) -> Write | None:
+        """The newest write, if there is any."""
+        folder = self.folder.last_child(f"{self.prefix}*")
+        return Write.load(folder) if folder else None
 
-    def last_receipt(self) -> Receipt:
-        """The receipt of the newest write; empty if there is none."""
+    def notes(self) -> Notes:
+        """What the writers have noted. A note stands until a later write gives another of the same name."""
         last = self.last_write()
-        return read_receipt(last) if last else {}
+        return last.notes if last else {}
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the result."""
-        return self.read_up_to(self.last_write())
-
-    def read_up_to(self, last: Location | None) -> DataFrame:
-        """The table as the given write left it."""
-        if last:
-            return self._read(last, self._schema(last))
-        if self._columns is None:
+        if last := self.last_write():
+            return self._read(last)
+        if self.columns is None:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._columns.items()]
-        return self.spark.range(0).selectExpr(*nulls)
+        return self.spark.range(0).select().to(StructType.fromDDL(ddl(self.columns)))
 
     def register(self) -> None:
         """Bring the table's catalog entry up to date."""
-        last = self.entry and self.last_write()
-        if last:
-            self._register(last, self._schema(last))
+        if self.entry and (last := self.last_write()):
+            self._register(last)
+
+    def _publish(self, rows: DataFrame, schema: StructType, last: Write | None, notes: Callable[[], Notes]) -> Write:
+        """Store the rows as the write after ``last``, which fails if another job has got there first."""
+        number = next_number(last)
+        folder = self.folder / numbered(self.prefix, number)
+        with folder.staged() as staging:
+            rows.write.parquet(staging.path, partitionBy=self.partition_by)
+            write = Write(folder, number, schema.toNullable(), (last.notes if last else {}) | notes())
+            write.save_receipt(staging)
+        return write
 
-    def _write_folder(self, number: int) -> Location:
-        return self.folder / numbered(self.prefix, number)
+    @abstractmethod
+    def _read(self, last: Write) -> DataFrame: ...
 
-    def _publish(self, rows: DataFrame, target: Location, figures: Callable[[], Receipt]) -> Receipt:
-        with target.staged() as staging:
-            self._write(rows, staging)
-            receipt = {"schema": rows.schema.toNullable().jsonValue(), **figures()}
-            (staging / RECEIPT).write_text(json.dumps(receipt))
-        return receipt
+    @abstractmethod
+    def _register(self, last: Write) -> None: ...
 
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.parquet(folder.path, partitionBy=self.partition_by)
 
-    def _schema(self, write: Location) -> StructType:
-        return StructType.fromJson(read_receipt(write)["schema"])
+class SnapshotTable(Table):
+    """A table that is replaced as a whole. Until a replacement is complete, readers get the one before."""
+
+    prefix = "version-"
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Write:
+        """Make the rows the table's content. They may derive from its present content."""
+        write = self._publish(rows, rows.schema, self.last_write(), lambda: notes or {})
+        if self.entry:
+            self._register(write)
+        return write
 
-    def _read(self, last: Location, schema: StructType) -> DataFrame:
-        raise NotImplementedError
+    def _read(self, last: Write) -> DataFrame:
+        return self.spark.read.schema(last.schema).parquet(last.folder.path)
 
-    def _register(self, last: Location, schema: StructType) -> None:
-        raise NotImplementedError
+    def _register(self, last: Write) -> None:
+        self.entry.point_to(last.folder, last.schema)
 
 
 class AppendTable(Table):
-    """A table that a stream appends to, exactly once per batch.
+    """A table that a stream appends to, with a note of the last batch so that none is stored twice.
 
-    A batch's files never change once they are visible, so another stream can follow the table.
-    Later batches may have more columns, which read as null in the earlier ones.
+    A write's files never change once they are visible, so another stream can follow the table.
+    Batches may differ in their columns; those that a batch lacks read as null.
     """
 
-    prefix = "batch-"
+    prefix = "append-"
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is stored."""
-        return self._write_folder(batch_id).exists()
+        return self.notes().get("batch_id", -1) >= batch_id
 
-    def append(self, rows: DataFrame, batch_id: int, figures: Callable[[], Receipt] = dict) -> Receipt:
-        """Store a batch and return its receipt; a batch that is stored already stays as it is.
+    def append(self, rows: DataFrame, batch_id: int, notes: Callable[[], Notes] = dict) -> Write:
+        """Store a batch. If it repeats the last one, that stays as it is.
 
-        ``figures`` is called after the rows are written. What it returns becomes visible together
-        with them, as part of the receipt.
+        ``notes`` is called after the rows are written. What it returns becomes visible together with them.
         """
-        target = self._write_folder(batch_id)
-        return read_receipt(target) if target.exists() else self._publish(rows, target, figures)
+        last = self.last_write()
+        if last and last.notes["batch_id"] == batch_id:
+            return last
+        if last and last.notes["batch_id"] > batch_id:
+            raise ValueError(f"{self.folder} is beyond batch {batch_id}; has the stream's progress been set back?")
+        return self._add(rows, last, lambda: {"batch_id": batch_id} | notes())
 
-    def _read(self, last: Location, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.folder.path, recursiveFileLookup=True)
+    def _add(self, rows: DataFrame, last: Write | None, notes: Callable[[], Notes]) -> Write:
+        known = last.schema if last else StructType()
+        widened = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
+        return self._publish(rows, widened, last, notes)
 
-    def _register(self, last: Location, schema: StructType) -> None:
-        self.entry.point_to(self.folder, schema)
+    def _writes_since(self, first: int, last: Write) -> Location:
+        """A glob pattern for the folders of some writes."""
+        return self.folder / ("{" + ",".join(numbered(self.prefix, n) for n in range(first, last.number + 1)) + "}")
 
+    def _scan(self, place: Location, last: Write) -> DataFrame:
+        return self.spark.read.schema(last.schema).parquet(place.path, recursiveFileLookup=True)
 
-class SnapshotTable(Table):
-    """A table that is replaced as a whole. Until a replacement is complete, readers get the one before."""
+    def _read(self, last: Write) -> DataFrame:
+        return self._scan(self.folder, last)
 
-    prefix = "version-"
-
-    def replace(self, rows: DataFrame, figures: Callable[[], Receipt] = dict) -> Location:
-        """Make the rows the table's content, and return their folder. They may derive from the present content."""
-        last = self.last_write()
-        target = self._write_folder(number_of(last, self.prefix) + 1 if last else 0)
-        self._publish(rows, target, figures)
-        if self.entry:
-            self._register(target, rows.schema)
-        return target
-
-    def _read(self, last: Location, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(last.path)
-
-    def _register(self, last: Location, schema: StructType) -> None:
-        self.entry.point_to(last, schema)
+    def _register(self, last: Write) -> None:
+        self.entry.point_to(self.folder, last.schema)
 
 
 class UpsertTable(AppendTable):
@@ -174,35 +184,40 @@ class UpsertTable(AppendTable):
         super().__init__(folder, entry, columns)
         self.key = list(key)
         self.fold_every = fold_every
+        # Structs compare field by field. This is SQL because the catalog's view needs it too.
         compared = [*newest_by, *(name for name in columns if name not in {*key, *newest_by})]
         self._winner = f"max(struct({', '.join(compared)})) AS winner"
         self._unpacked = [name if name in key else f"winner.{name}" for name in columns]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert new keys and update known ones; a batch that is stored already changes nothing."""
-        offered = rows.select(*self._columns)
-        first_live = self.last_receipt().get("first_live", batch_id)
-        if batch_id - first_live >= self.fold_every:
-            offered, first_live = offered.unionByName(self.candidates()), batch_id
-        self.append(self.winners(offered), batch_id, lambda: {"first_live": first_live})
+        offered, last = rows.select(*self.columns), self.last_write()
+        first_live = last.notes["first_live"] if last else 0
+        if next_number(last) - first_live >= self.fold_every:
+            offered, first_live = offered.unionByName(self.candidates()), next_number(last)
+        self.append(self._winners(offered), batch_id, lambda: {"first_live": first_live})
 
     def candidates(self) -> DataFrame:
-        """The stored rows among which ``winners`` picks. Narrowing them first saves a full shuffle."""
+        """The stored rows among which a reader picks: at most ``fold_every`` per key."""
         last = self.last_write()
-        return self.spark.read.schema(self._schema(last)).parquet(self._live_glob(last)) if last else self.read()
+        return self._scan(self._live_writes(last), last) if last else self.read()
 
-    def winners(self, rows: DataFrame) -> DataFrame:
+    def _winners(self, rows: DataFrame) -> DataFrame:
         """The newest row of each key. Tasks pick their own winners first, so a busy key costs no more."""
-        return rows.groupBy(*self.key).agg(F.expr(self._winner)).selectExpr(*self._unpacked)
+        return rows.groupBy(*self.key).agg(F.expr(self._winner)).select(*self._unpacked)
 
-    def _live_glob(self, last: Location) -> str:
-        live = range(read_receipt(last)["first_live"], number_of(last, self.prefix) + 1)
-        return (self.folder / f"{{{','.join(numbered(self.prefix, number) for number in live)}}}").path
+    def _live_writes(self, last: Write) -> Location:
+        return self._writes_since(last.notes["first_live"], last)
 
-    def _read(self, last: Location, schema: StructType) -> DataFrame:
-        return self.winners(self.spark.read.schema(schema).parquet(self._live_glob(last)))
+    def _read(self, last: Write) -> DataFrame:
+        return self._winners(self._scan(self._live_writes(last), last))
 
-    def _register(self, last: Location, schema: StructType) -> None:
+    def _register(self, last: Write) -> None:
         key = ", ".join(self.key)
-        picked = f"SELECT {key}, {self._winner} FROM parquet.`{self._live_glob(last)}` GROUP BY {key}"
+        picked = f"SELECT {key}, {self._winner} FROM parquet.`{self._live_writes(last).path}` GROUP BY {key}"
         self.entry.define_as(f"SELECT {', '.join(self._unpacked)} FROM ({picked})")
+
+
+def next_number(last: Write | None) -> int:
+    """The number of the write after the given one."""
+    return last.number + 1 if last else 0

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from carstrata.functions.text import literal
 from carstrata.storage.location import Location
 from carstrata.storage.scratch import scratch_folder
 
@@ -28,7 +27,7 @@ class CatalogEntry:
         """Let the name stand for all files under the folder, taking on any columns that it lacks."""
         catalog = self.spark.catalog
         if catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder.path)}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder.path)}")
             self._add_missing_columns(schema)
         else:
             catalog.createTable(
@@ -38,7 +37,7 @@ class CatalogEntry:
 
     def define_as(self, select: str) -> None:
         """Let the name stand for the result of a statement."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {literal(self.description)} AS {select}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {_quoted(self.description)} AS {select}")
 
     def _add_missing_columns(self, schema: StructType) -> None:
         if self._listed_columns.issuperset(schema.names):
@@ -58,7 +57,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal((self.root / '_catalog').path)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted((self.root / '_catalog').path)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -77,3 +76,8 @@ class Warehouse:
     def progress(self, name: str) -> Location:
         """Where the stream that fills a table records how far it has read."""
         return self.root / "_progress" / name
+
+
+def _quoted(text: str) -> str:
+    """A SQL string constant with the given content."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

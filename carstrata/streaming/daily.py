@@ -1,60 +1,52 @@
 """Daily figures per fuel type by the sender's time, corrected whenever late records arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import ZERO_EMISSION
-from carstrata.functions.dates import MICROS_PER_DAY, utc_day
-from carstrata.operators.grouping import add_up
+from carstrata.functions.classify import fuel_type, zero_emission
+from carstrata.functions.dates import arrived_later_than, utc_day
 from carstrata.operators.rules import accepted
-from carstrata.operators.totals import BY_FUEL_TYPE
 from carstrata.storage.tables import UpsertTable
 from carstrata.storage.warehouse import Warehouse
-from carstrata.streaming.job import StreamJob
+from carstrata.streaming.job import AggregationJob
 
 DAILY = "fuel_daily"
+LATE_AFTER = timedelta(hours=24)
 
-_KEY_TYPES = {"sent_day": "date", "tipo_di_alimentazione": "string"}
-_SUM_TYPES = {
-    "n_records": "bigint",
-    "n_late": "bigint",
-    "n_zero_emissioni": "bigint",
-    "n_with_co2": "bigint",
-    "total_co2": "double",
-}
+# The state is four rows per day, and tasks sum up their records before the shuffle.
+_STATE_PARTITIONS = 4
 
 
-class DailyFuelJob(StreamJob):
-    """Adds each batch to the UTC days that it touches, and leaves the other days as they are.
+class DailyFuelJob(AggregationJob):
+    """Updates the UTC days that each batch touches, and leaves the other days as they are.
 
-    A record is late if it arrives more than 24 hours after it was sent. It still counts in its own day,
-    however old: there is no watermark, and the stored sums are all the state that the job needs.
+    A late record still counts in its own day, however old, so there is no watermark.
     """
 
+    table: UpsertTable
+
     def __init__(self, records: DataFrame, warehouse: Warehouse):
+        days = (
+            accepted(records)
+            .where(F.isnotnull("sent_at"))
+            .groupBy(utc_day("sent_at").alias("sent_day"), fuel_type())
+            .agg(
+                F.count("*").alias("n_records"),
+                F.count_if(arrived_later_than(LATE_AFTER)).alias("n_late"),
+                F.count_if(zero_emission()).alias("n_zero_emissioni"),
+                F.avg("emissioni_co2_gkm").alias("mean_co2"),
+            )
+        )
         table = UpsertTable(
             *warehouse.place(DAILY, "Records and mean CO2 per day of sending and fuel type"),
-            columns=_KEY_TYPES | _SUM_TYPES | {"mean_co2": "double"},
-            key=list(_KEY_TYPES),
+            columns=dict(days.dtypes),
+            key=["sent_day", "tipo_di_alimentazione"],
+            # Every update of a day raises its count.
             newest_by=["n_records"],
         )
-        dated = accepted(records).where("sent_at IS NOT NULL")
-        contributions = dated.selectExpr(
-            f"{utc_day('sent_at')} AS sent_day",
-            BY_FUEL_TYPE,
-            "1L AS n_records",
-            f"bigint(unix_micros(arrived_at) - unix_micros(sent_at) > {MICROS_PER_DAY}) AS n_late",
-            f"bigint({ZERO_EMISSION}) AS n_zero_emissioni",
-            "bigint(emissioni_co2_gkm IS NOT NULL) AS n_with_co2",
-            "emissioni_co2_gkm AS total_co2",
-            "1L AS n_new",
-        )
-        super().__init__(contributions, table, warehouse.progress(DAILY))
+        super().__init__(days, table, warehouse.progress(DAILY), _STATE_PARTITIONS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read().selectExpr(*_KEY_TYPES, *_SUM_TYPES, "0L AS n_new")
-        touched = add_up(batch.unionByName(stored), list(_KEY_TYPES), [*_SUM_TYPES, "n_new"]).where("n_new > 0")
-        self.table.upsert(touched.selectExpr("*", "try_divide(total_co2, n_with_co2) AS mean_co2"), batch_id)
-
-    def days(self) -> DataFrame:
-        """The stored days, without the sums that only serve later corrections."""
-        return self.table.read().drop("n_with_co2", "total_co2")
+        self.table.upsert(batch, batch_id)

@@ -1,8 +1,9 @@
 """Alerts for vehicles whose fuel type changes from one record to the next."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import FUEL_TYPE
+from carstrata.functions.classify import fuel_type
 from carstrata.operators.joins import narrowed_to
 from carstrata.operators.ordering import with_previous
 from carstrata.operators.rules import accepted
@@ -27,7 +28,7 @@ class FuelFlipJob(StreamJob):
 
     def __init__(self, records: DataFrame, warehouse: Warehouse):
         alerts = AppendTable(*warehouse.place(FLIPS, "Reports that change a vehicle's fuel type"), _ALERT_TYPES)
-        sightings = accepted(records).selectExpr(*_RECORD_TYPES, f"{FUEL_TYPE} AS fuel_type")
+        sightings = accepted(records).select(*_RECORD_TYPES, fuel_type().alias("fuel_type"))
         super().__init__(sightings, alerts, warehouse.progress(FLIPS))
         self.last_types = UpsertTable(
             *warehouse.place(LAST_TYPES, "The fuel type in each vehicle's last report"),
@@ -39,9 +40,9 @@ class FuelFlipJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.last_types.has_batch(batch_id):
             return
-        remembered = narrowed_to(self.last_types.candidates(), batch)
-        new = batch.distinct().selectExpr("*", "true AS is_new")
-        history = new.unionByName(remembered.selectExpr("*", "false AS is_new")).persist()
+        new = batch.distinct().withColumn("is_new", F.lit(True))
+        remembered = narrowed_to(self.last_types.candidates(), batch).withColumn("is_new", F.lit(False))
+        history = new.unionByName(remembered).persist()
         try:
             # The alerts come first: they need the remembered types as they were before this batch.
             self.table.append(_flips(history), batch_id)
@@ -57,9 +58,10 @@ class FuelFlipJob(StreamJob):
 def _flips(history: DataFrame) -> DataFrame:
     # A window per id would put all records of a vehicle that floods the feed into one task.
     paired = with_previous(history, ["id", *ARRIVAL_ORDER, "is_new"], ["id", "arrived_at", "fuel_type"])
-    return paired.where("is_new AND previous.id = id AND previous.fuel_type != fuel_type").selectExpr(
+    has_flipped = (F.col("previous.id") == F.col("id")) & (F.col("previous.fuel_type") != F.col("fuel_type"))
+    return paired.where(F.col("is_new") & has_flipped).select(
         *_RECORD_TYPES,
-        "previous.arrived_at AS previous_arrived_at",
-        "previous.fuel_type AS previous_type",
-        "fuel_type AS new_type",
+        F.col("previous.arrived_at").alias("previous_arrived_at"),
+        F.col("previous.fuel_type").alias("previous_type"),
+        F.col("fuel_type").alias("new_type"),
     )

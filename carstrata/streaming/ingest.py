@@ -6,28 +6,28 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carstrata.functions.json_lines import as_written, member, with_members
-from carstrata.functions.text import literal, not_blank
-from carstrata.operators.grouping import summarize
-from carstrata.schemas import FEED_TYPES, SILVER_TYPES
+from carstrata.functions.json_lines import field_text, keys_other_than, with_fields
+from carstrata.functions.text import not_blank
+from carstrata.schemas import FEED_TYPES, REPORT_TYPES, SPEC_TYPES
 from carstrata.sources.bronze import BronzeTable
-from carstrata.sources.files import BatchLimit, stream_lines
-from carstrata.storage.location import Location
-from carstrata.storage.tables import numbered
+from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, stream_lines
+from carstrata.storage.location import Location, numbered
 from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.job import AfterBatch, StreamJob
 
 log = logging.getLogger(__name__)
 
-# Spark ignores the case of column names, so "Marca" beside "marca" couldn't be told apart.
+# The keys that can become columns. Spark ignores the case of names, so it couldn't tell "Marca" from "marca".
 COLUMN_KEY = r"^[a-z0-9_]+\z"
-# A sender that uses data as keys mustn't widen the table without end. Further keys are kept in @other_keys.
+# A sender that uses data as keys mustn't widen the table without end. A line with a further key is kept whole.
 MAX_COLUMNS = 2000
-# In these columns every digit of a bare number matters; a measure ends up as a double anyway.
-_SPELT_EXACTLY = [name for name, kind in FEED_TYPES.items() if kind != "double"]
+# The keys that silver reads get a column even then.
+_NEEDED_KEYS = list(REPORT_TYPES | SPEC_TYPES)
+# The lower bits of monotonically_increasing_id() count the rows of a task.
+_ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -49,17 +49,14 @@ class FeedSchema:
         last = self.folder.last_child("columns-*.json")
         return json.loads(last.read_text()) if last else []
 
-    def widen(self, parsed: DataFrame) -> list[str]:
-        """Take on the keys in ``members`` that are new, and return all columns."""
+    def widen(self, lines: DataFrame) -> list[str]:
+        """Take on the keys that are new in the valid lines, commonest first, and return all columns."""
         known = self.columns()
-        new_keys = parsed.selectExpr("explode(map_keys(members)) AS key").where(_is_none_of("key", known))
-        is_needed = f"NOT {_is_none_of('key', list(SILVER_TYPES))}"
         candidates = (
-            summarize(new_keys, ["key"], "count(*) AS n_lines")
-            .where(f"key RLIKE r'{COLUMN_KEY}'")
-            .selectExpr("key", "n_lines", f"{is_needed} AS is_needed")
-            .orderBy(F.desc("is_needed"), F.desc("n_lines"), "key")
-            .take(MAX_COLUMNS + len(SILVER_TYPES))
+            _new_keys(lines, known)
+            .withColumn("is_needed", F.col("key").isin(_NEEDED_KEYS))
+            .orderBy(F.desc("is_needed"), F.desc("count"), "key")
+            .take(MAX_COLUMNS + len(_NEEDED_KEYS))
         )
         added = [row.key for i, row in enumerate(candidates) if row.is_needed or len(known) + i < MAX_COLUMNS]
         if added:
@@ -72,12 +69,14 @@ class FeedSchema:
 class FeedIngest(StreamJob):
     """Appends each file under ``source`` to a bronze table once, those already there included.
 
-    The files stay where they are, so several ingests can consume one folder independently. A batch's
-    new keys become columns before the batch is written: no restart is needed and no first value is lost.
+    The files stay where they are, so several ingests can consume one folder independently. A quick pass turns
+    a batch's new keys into columns before the batch is written: no restart is needed and no first value is lost.
     """
 
+    table: BronzeTable
+
     def __init__(
-        self, source: str, table: BronzeTable, progress: Location, schema: Location, limit: BatchLimit = BatchLimit()
+        self, source: str, table: BronzeTable, progress: Location, schema: Location, limit: BatchLimit = DEFAULT_LIMIT
     ):
         super().__init__(stream_lines(table.spark, source, limit).where(not_blank("line_text")), table, progress)
         self.schema = FeedSchema(schema)
@@ -85,7 +84,7 @@ class FeedIngest(StreamJob):
         table.folder.make_folder()
 
     @classmethod
-    def into(cls, warehouse: Warehouse, name: str, source: str, limit: BatchLimit = BatchLimit()) -> FeedIngest:
+    def into(cls, warehouse: Warehouse, name: str, source: str, limit: BatchLimit = DEFAULT_LIMIT) -> FeedIngest:
         """An ingest into the named table of a warehouse, with progress and schema of its own."""
         table = BronzeTable(*warehouse.place(name, "Consumption and performance reports, as the senders wrote them"))
         return cls(source, table, warehouse.progress(name), warehouse.root / "_schema" / name, limit)
@@ -101,44 +100,45 @@ class FeedIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        # A task has fewer rows than a split has bytes, so positions never reach those of the next split.
-        position = f"split_start + monotonically_increasing_id() % {2**33} AS position"
-        # Finding the keys and writing the rows share one reading of the files.
-        parsed = _parsed(batch.selectExpr("*", position)).persist()
-        try:
-            written = Observation()
-            rows = _bronze_rows(parsed, self.schema.widen(parsed)).observe(written, F.expr("count(*) AS n_rows"))
-            self._n_stored += self.table.append(rows, batch_id, lambda: written.get)["n_rows"]
-        finally:
-            parsed.unpersist()
+        written = Observation()
+        rows = _bronze_rows(batch, self.schema.widen(batch)).observe(written, F.count("*").alias("n_rows"))
+        self.table.append(rows, batch_id)
+        self._n_stored += written.get["n_rows"]
 
 
 def ingest_feed(
-    spark: SparkSession, source: str, table: str, progress: str, schema: str, limit: BatchLimit = BatchLimit()
+    spark: SparkSession, source: str, table: str, progress: str, schema: str, limit: BatchLimit = DEFAULT_LIMIT
 ) -> IngestReport:
     """Land the JSON files under ``source`` that earlier runs haven't, then stop."""
     bronze = BronzeTable(Location(spark, table))
     return FeedIngest(source, bronze, Location(spark, progress), Location(spark, schema), limit).run()
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return with_members(lines, "line_text").selectExpr(
-        "members",
-        *(f"{as_written(member(name), literal(name), 'line_text')} AS {name}" for name in _SPELT_EXACTLY),
-        "file_path AS `@file_path`",
-        "arrived_at AS `@arrived_at`",
-        "position AS `@position`",
-        "if(members IS NULL, line_text, NULL) AS `@broken_line`",
-    )
-
-
-def _bronze_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    return parsed.selectExpr(
-        f"* EXCEPT (members, {', '.join(_SPELT_EXACTLY)})",
-        f"map_filter(members, (key, value) -> {_is_none_of('key', columns)}) AS `@other_keys`",
-        *(f"{name if name in _SPELT_EXACTLY else member(name)} AS `{name}`" for name in columns),
+def _new_keys(lines: DataFrame, known: list[str]) -> DataFrame:
+    """Each ``key`` that could be a column and isn't, with its ``count`` of valid lines."""
+    # As a rule few lines have an unknown key, and only those are parsed in full.
+    suspects = lines.select("line_text", F.explode(F.array(keys_other_than(known))).alias("keys"))
+    valid = with_fields(suspects.where(F.size("keys") > 0)).where(F.isnotnull("fields"))
+    return valid.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("key").rlike(COLUMN_KEY))
+
+
+def _bronze_rows(lines: DataFrame, columns: list[str]) -> DataFrame:
+    # A task has fewer rows than a split has bytes, so these numbers never reach those of the next split.
+    line_no = F.col("split_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    is_broken = F.isnull("fields")
+    has_more_than_columns = is_broken | ~F.size(keys_other_than(columns)).eqNullSafe(0)
+    return with_fields(lines, columns).select(
+        F.col("arrived_at").alias("@arrived_at"),
+        F.col("file_path").alias("@file_path"),
+        line_no.alias("@line_no"),
+        is_broken.alias("@is_broken"),
+        F.when(has_more_than_columns, F.col("line_text")).alias("@line_text"),
+        *map(_text_column, columns),
     )
 
 
-def _is_none_of(key: str, names: list[str]) -> str:
-    return f"({key} NOT IN ({', '.join(map(literal, names))}))" if names else "true"
+def _text_column(name: str) -> Column:
+    if name not in FEED_TYPES:
+        return F.col(f"fields.{name}")
+    # A measure ends up as a double anyway, so only ids and names need their every digit.
+    return field_text(name, every_digit=FEED_TYPES[name] != "double").alias(name)

@@ -1,13 +1,14 @@
 """What all streaming jobs share: progress, triggers and stopping."""
 
+import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from carstrata.session import TUNING, settings
+from carstrata.session import SKEW_HANDLING, missing_tuning, settings
 from carstrata.storage.location import Location
 from carstrata.storage.tables import AppendTable
 
@@ -15,6 +16,9 @@ DEFAULT_POLL_SECONDS = 30.0
 
 AfterBatch = Callable[[int], None]
 
+# A stream copies the session's settings as it starts, so streams that need different ones start in turn.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Stores a stream in ``table`` batch by batch, and records under ``progress`` how far it has come.
@@ -28,6 +32,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, stream: DataFrame, table: AppendTable, progress: Location):
+        self.spark = stream.sparkSession
         self.stream = stream
         self.table = table
         self.progress = progress
@@ -40,10 +45,6 @@ class StreamJob(ABC):
         """Bring the catalog entries of the job's tables up to date."""
         self.table.register()
 
-    def stream_settings(self) -> Mapping[str, str]:
-        """Session settings that this job's stream needs."""
-        return TUNING
-
     def drain(self, after_batch: AfterBatch | None = None) -> None:
         """Store everything that is available now, and return when that is done."""
         query = self._start({"availableNow": True}, after_batch)
@@ -53,7 +54,9 @@ class StreamJob(ABC):
             query.stop()
         self.register()
 
-    def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS, after_batch: AfterBatch | None = None) -> StreamingQuery:
+    def start(
+        self, poll_seconds: float = DEFAULT_POLL_SECONDS, after_batch: AfterBatch | None = None
+    ) -> StreamingQuery:
         """Keep running in the background, looking for new input at the given interval."""
 
         def publish(batch_id: int) -> None:
@@ -70,19 +73,51 @@ class StreamJob(ABC):
             raise ValueError(f"{self.table.folder} was filled under other progress than {self.progress}")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self.store(batch, batch_id)
+            self._take(batch, batch_id)
             if after_batch:
                 after_batch(batch_id)
 
         writer = self.stream.writeStream.foreachBatch(handle).outputMode(self.output_mode).trigger(**trigger)
-        # A stream copies the session's settings as it starts.
-        with settings(self.stream.sparkSession, self.stream_settings()):
+        with _STARTING, settings(self.spark, self._settings()):
             return writer.start(checkpointLocation=self.progress.path)
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+
+    def _settings(self) -> dict[str, str]:
+        return missing_tuning(self.spark) | SKEW_HANDLING
+
+
+class AggregationJob(StreamJob):
+    """A job whose stream is an aggregation. Spark keeps the groups as state; a batch holds those it has touched.
+
+    ``state_partitions`` is fixed by the first run, so choose it for the final number of groups.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, stream: DataFrame, table: AppendTable, progress: Location, state_partitions: int):
+        super().__init__(stream, table, progress)
+        self.state_partitions = state_partitions
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has_batch(batch_id):
+            # Spark saves the state as a side effect of computing the batch, and expects that of a repeat too.
+            batch.write.format("noop").mode("append").save()
+        super()._take(batch, batch_id)
+
+    def _settings(self) -> dict[str, str]:
+        return super()._settings() | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+
 
 def stop_between_batches(query: StreamingQuery, patience_seconds: float = 60.0) -> None:
     """Stop a stream once its present batch is done. A batch that takes longer is redone by the next run."""
     deadline = time.monotonic() + patience_seconds
-    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+    while query.isActive and _is_storing(query) and time.monotonic() < deadline:
         time.sleep(0.02)
     query.stop()
+
+
+def _is_storing(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["isTriggerActive"] and status["isDataAvailable"]

@@ -18,6 +18,8 @@ class LatestReportJob(StreamJob):
     So an old report that arrives late never overwrites a newer one, and batches may come in any order.
     """
 
+    table: UpsertTable
+
     def __init__(self, records: DataFrame, warehouse: Warehouse):
         table = UpsertTable(
             *warehouse.place(LATEST, "The latest valid report of each vehicle"),

@@ -1,15 +1,13 @@
 """Storing each report once, however often and however late it is resent."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carstrata.operators.grouping import summarize
-from carstrata.session import TUNING, shuffle_partitions
-from carstrata.sources.bronze import SENT_TYPES
+from carstrata.schemas import REPORT_TYPES
+from carstrata.session import shuffle_partitions
 from carstrata.storage.tables import AppendTable
 from carstrata.storage.warehouse import Warehouse
-from carstrata.streaming.job import StreamJob
+from carstrata.streaming.job import AggregationJob
 
 REPORTS = "distinct_reports"
 
@@ -22,35 +20,30 @@ _STATE_ON_DISK = {
 }
 
 
-class DropResendsJob(StreamJob):
+class DropResendsJob(AggregationJob):
     """Appends the reports not seen before. A report is what the sender wrote, whatever file it came in.
 
     No watermark can apply, since a resend may come at any time. Every report is therefore remembered, in
-    Spark's on-disk state store, where a batch looks up only its own reports; comparing it with the stored
-    table would read all history each time. ``state_partitions`` is fixed by the first run, so choose it
-    for the final size of the table. It defaults to the session's number of shuffle partitions.
+    Spark's on-disk state store, where a batch looks up only its own reports; comparing it with the stored table
+    would read all history each time. ``state_partitions`` defaults to the session's number of shuffle partitions.
     """
 
-    output_mode = "update"
-
     def __init__(self, records: DataFrame, warehouse: Warehouse, state_partitions: int | None = None):
         # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle, so a report
         # resent endlessly doesn't flood one task. A batch has one timestamp and keeps it when repeated.
-        sightings = summarize(
-            records.selectExpr(*SENT_TYPES, "current_timestamp() AS batch_time"),
-            list(SENT_TYPES),
-            "min(batch_time) = max(batch_time) AS is_new",
+        new_reports = (
+            records.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*REPORT_TYPES)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
         )
-        table = AppendTable(*warehouse.place(REPORTS, "Each report once, without its resends"), SENT_TYPES)
-        super().__init__(sightings.where("is_new").drop("is_new"), table, warehouse.progress(REPORTS))
-        self.state_partitions = state_partitions or shuffle_partitions(warehouse.spark)
-
-    def stream_settings(self) -> Mapping[str, str]:
-        return TUNING | _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        table = AppendTable(*warehouse.place(REPORTS, "Each report once, without its resends"), REPORT_TYPES)
+        state_partitions = state_partitions or shuffle_partitions(warehouse.spark)
+        super().__init__(new_reports, table, warehouse.progress(REPORTS), state_partitions)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
-            # Spark saves the state as a side effect of computing the batch, and expects that of a repeat too.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.append(batch, batch_id)
+        self.table.append(batch, batch_id)
+
+    def _settings(self) -> dict[str, str]:
+        return super()._settings() | _STATE_ON_DISK

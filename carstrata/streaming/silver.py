@@ -8,12 +8,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from carstrata.functions.text import literal
+from carstrata.functions.aggregates import sums
 from carstrata.operators.enrich import attach_specs, classified
-from carstrata.operators.grouping import add_up
 from carstrata.operators.joins import narrowed_to
 from carstrata.operators.rules import RULE_COUNTS, SILVER_RULES, Rule, enforce
-from carstrata.storage.silver import SilverStore
+from carstrata.storage.silver import SilverStore, SilverTable
+from carstrata.storage.tables import Notes
 from carstrata.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,11 @@ class SilverJob(StreamJob):
     table and the log as soon as the batch is stored, so a running job can be watched.
     """
 
-    def __init__(self, records: DataFrame, enrich: Enrichment, silver: SilverStore, rules: Sequence[Rule] = SILVER_RULES):
+    table: SilverTable
+
+    def __init__(
+        self, records: DataFrame, enrich: Enrichment, silver: SilverStore, rules: Sequence[Rule] = SILVER_RULES
+    ):
         super().__init__(records, silver.rows, silver.progress)
         self.enrich = enrich
         self.metrics = silver.metrics
@@ -43,21 +47,15 @@ class SilverJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         read = Observation()
-        joined = self.enrich(batch.observe(read, F.expr("count(*) AS n_read")))
+        joined = self.enrich(batch.observe(read, F.count("*").alias("n_read")))
         kept, rule_counts = enforce(classified(joined), self.rules)
 
-        def figures() -> dict:
-            n_read, seconds = read.get.get("n_read", 0), time.monotonic() - started
-            pace = {
-                "n_read": n_read,
-                "finished_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
-                "duration_seconds": seconds,
-                "rows_per_second": n_read / seconds,
-            }
+        def measured() -> Notes:
+            pace = _pace(read.get.get("n_read", 0), time.monotonic() - started)
             return {"metrics": [counts | pace for counts in rule_counts()]}
 
         # The counts are stored with the rows and copied from there, so the two agree after any stop.
-        metrics = self.table.append(kept, batch_id, figures)["metrics"]
+        metrics = self.table.append(kept.withColumn("repaired", F.lit(False)), batch_id, measured).notes["metrics"]
         self.metrics.record(batch_id, metrics)
         for row in metrics:
             log.info("silver batch %d: %s", batch_id, row)
@@ -67,9 +65,16 @@ class SilverJob(StreamJob):
         self.metrics.register()
 
     def rule_totals(self) -> DataFrame:
-        """Each rule's counts over all batches so far."""
-        names = ", ".join(literal(rule.name) for rule in self.rules)
-        nothing_yet = self.table.spark.range(1).selectExpr(
-            f"explode(array({names})) AS rule_name", *(f"0L AS {count}" for count in RULE_COUNTS)
-        )
-        return add_up(self.metrics.read().select("rule_name", *RULE_COUNTS).union(nothing_yet), ["rule_name"], RULE_COUNTS)
+        """Each rule's counts over all batches so far; zeros before the first."""
+        every_rule = self.spark.range(1).select(F.explode(F.lit([rule.name for rule in self.rules])).alias("rule_name"))
+        batches = self.metrics.read().unionByName(every_rule, allowMissingColumns=True)
+        return batches.groupBy("rule_name").agg(*sums(*RULE_COUNTS)).fillna(0)
+
+
+def _pace(n_read: int, seconds: float) -> dict:
+    return {
+        "n_read": n_read,
+        "finished_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
+        "duration_seconds": seconds,
+        "rows_per_second": n_read / seconds,
+    }

@@ -23,7 +23,12 @@ HYBRID = PETROL | {"motorizzazione": "1.5 Hybrid"}
 PLUG_IN = HYBRID | {"consumo_elettrico_kwh100km": 15.0, "autonomia_elettrica_km": 60.0}
 ELECTRIC = {"consumo_elettrico_kwh100km": 17.0, "autonomia_elettrica_km": 400.0}
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(text: str) -> datetime:
@@ -53,7 +58,9 @@ def with_line_numbers(records: Iterable[dict]) -> list[dict]:
     return [{"line_no": number} | row for number, row in enumerate(records, start=1)]
 
 
-def spec(vehicle: int | None, power: float | None = 90, speed: float | None = 180, price: float | None = 20_000, **names):
+def spec(
+    vehicle: int | None, power: float | None = 90, speed: float | None = 180, price: float | None = 20_000, **names
+) -> dict:
     """A catalogue row of an Alba Uno, unless the names say otherwise."""
     figures = {"potenza_cv": power, "velocita_max_kmh": speed, "prezzo_base_eur": price}
     return {"id": vehicle, "marca": "Alba", "modello": "Uno"} | figures | names

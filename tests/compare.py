@@ -31,7 +31,8 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds, strict=True))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -22,7 +22,8 @@ def run(spark, tmp_path, capsys):
 
 
 def test_the_landed_table_commands(spark, tmp_path, run):
-    assert run("ingest", "feed", "table", "progress", "schema") == "2 records processed; new columns: id, marca, modello\n"
+    printed = run("ingest", "feed", "table", "progress", "schema")
+    assert printed == "2 records processed; new columns: id, marca, modello\n"
     assert "Termico" in run("fuel", "table")
     run("check", "table", "save")
     assert rows_of(spark.read.parquet(str(tmp_path / "save")), "id", "id_rank") == [(1, 1), (2, 2)]

@@ -10,22 +10,22 @@ from fractions import Fraction
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from carstrata.functions.classify import FUEL_TYPE, POWER_CLASS, ZERO_EMISSION
+from carstrata.functions.classify import fuel_type, power_class, zero_emission
 from carstrata.functions.csv_lines import field_count
 from carstrata.functions.dates import utc_day, utc_month
-from carstrata.functions.json_lines import as_written, member, member_kinds, with_members
+from carstrata.functions.json_lines import field_text, keys_other_than, member_kinds, with_fields
 from carstrata.functions.means import rounded_mean
 from carstrata.functions.numbers import finite_number, whole_number
-from carstrata.functions.text import literal
 from carstrata.operators.totals import totals_of
 from carstrata.session import settings
 from tests.builders import ELECTRIC, HYBRID, PETROL, PLUG_IN, at, frame, record, records_frame
 
 
-def evaluate(spark, expression, kind, inputs):
-    """The expression's value for each input ``x``."""
-    rows = frame(spark, {"x": kind}, [(value,) for value in inputs]).selectExpr(expression).collect()
+def evaluate(spark, expression, kind, inputs, name="x"):
+    """The expression's value for each input in the named column."""
+    rows = frame(spark, {name: kind}, [(value,) for value in inputs]).select(expression).collect()
     return dict(zip(inputs, (row[0] for row in rows), strict=True))
 
 
@@ -41,18 +41,18 @@ def test_fuel_type_is_the_first_that_matches(spark):
         (PETROL | {"consumo_elettrico_kwh100km": 15.0}, "Termico"),
         ({}, "Termico"),
     ]
-    found = records_frame(spark, [record(1, **values) for values, _ in cases]).selectExpr(FUEL_TYPE).collect()
+    found = records_frame(spark, [record(1, **values) for values, _ in cases]).select(fuel_type()).collect()
     assert [row[0] for row in found] == [fuel for _, fuel in cases]
 
 
 def test_power_class_limits_are_inclusive_and_unknown_power_is_fast(spark):
     classes = {-1.0: "Lenta", 100.0: "Lenta", 100.5: "Media", 200.0: "Media", 200.1: "Veloce", None: "Veloce"}
-    assert evaluate(spark, POWER_CLASS.replace("potenza_cv", "x"), "double", list(classes)) == classes
+    assert evaluate(spark, power_class(), "double", list(classes), "potenza_cv") == classes
 
 
 def test_only_exactly_zero_is_zero_emission(spark):
     flags = {-0.0: True, 0.5: False, -1.0: False, None: False}
-    assert evaluate(spark, ZERO_EMISSION.replace("emissioni_co2_gkm", "x"), "double", list(flags)) == flags
+    assert evaluate(spark, zero_emission(), "double", list(flags), "emissioni_co2_gkm") == flags
 
 
 NUMBER_TEXTS = [
@@ -73,8 +73,11 @@ def test_numbers_are_read_strictly(spark, ansi):
     exact = {text: Fraction(text) for text in finite}
     whole = {text: int(value) for text, value in exact.items() if value.denominator == 1 and -(2**63) <= value < 2**63}
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(spark, finite_number("x"), "string", texts) == dict.fromkeys(texts) | finite
-        assert evaluate(spark, whole_number("x"), "string", texts) == dict.fromkeys(texts) | whole
+        assert evaluate(spark, finite_number(F.col("x")), "string", texts) == dict.fromkeys(texts) | finite
+        assert evaluate(spark, whole_number(F.col("x")), "string", texts) == dict.fromkeys(texts) | whole
+
+
+_KEYS = ["a", "b", "c", "id"]
 
 
 def python_object(line):
@@ -92,19 +95,20 @@ def python_object(line):
 
 def assert_read_like_python(spark, lines):
     lines = sorted(set(lines))
-    table = frame(spark, {"line": "string"}, [(line,) for line in lines])
+    table = frame(spark, {"line_text": "string"}, [(line,) for line in lines])
     objects = {line: python_object(line) for line in lines}
-    for line, members in with_members(table, "line").collect():
+    valid = {row.line_text for row in with_fields(table).where("fields IS NOT NULL").collect()}
+    assert valid == {line for line in lines if objects[line] is not None}
+    for line, fields, other_keys in with_fields(table, _KEYS).select("*", keys_other_than(_KEYS)).collect():
         wanted = objects[line]
-        assert (members is None) == (wanted is None), line
+        assert (fields is None) == (wanted is None), line
         if wanted is not None:
-            decoded = {
-                key: text if text is None or isinstance(wanted[key], str) else json.loads(text)
-                for key, text in members.items()
-            }
-            assert decoded == wanted, line
+            assert sorted(other_keys) == sorted(wanted.keys() - set(_KEYS)), line
+            for key in _KEYS:
+                is_plain = fields[key] is None or isinstance(wanted[key], str)
+                assert (fields[key] if is_plain else json.loads(fields[key])) == wanted.get(key), line
     kinds = {type(None): "null", int: "number", float: "number", str: "string", bool: "boolean"}
-    assert sorted(map(tuple, member_kinds(table, "line").collect())) == sorted(
+    assert sorted(map(tuple, member_kinds(table).collect())) == sorted(
         (line, key, kinds.get(type(value), "nested")) for line in lines for key, value in (objects[line] or {}).items()
     )
 
@@ -117,16 +121,18 @@ _JSON = st.recursive(
 )
 
 
-@given(objects=st.lists(st.dictionaries(_TEXT, _JSON, max_size=4), min_size=30, max_size=30))
+@given(objects=st.lists(st.dictionaries(_TEXT | st.sampled_from(_KEYS), _JSON, max_size=4), min_size=30, max_size=30))
 def test_any_object_is_read_as_python_reads_it(spark, objects):
-    assert_read_like_python(spark, [json.dumps(value, ensure_ascii=plain) for value in objects for plain in (True, False)])
+    lines = [json.dumps(value, ensure_ascii=plain) for value in objects for plain in (True, False)]
+    assert_read_like_python(spark, lines)
 
 
 def test_damaged_lines_are_broken_exactly_when_python_finds_so(spark):
     draw = random.Random(2)
     sound = '{"id": 1, "a": "x\\"y", "b": [1.5, {"id": null}], "id": true, "c": -2e1}'
     lines = [sound[:end] for end in range(len(sound) + 1)]
-    lines += [sound + tail for tail in (" ", "\t", " x", "]", "}", ",", sound, f",{sound}", ',{"end":"0"}] x')]
+    lines += [sound + tail for tail in (" ", "\t", " x", "]", "}", ",", sound, f",{sound}", ',{"@end":"0"}]} x')]
+    lines += ['{"a": "x\\q, "b": 1}', '{"a": "x\t, "b": 1}', '{"b": ["x\\q], "c": 1}', '{"@end": 1, "@fault": 2}']
     for _ in range(3000):
         start = draw.randrange(len(sound))
         damage = "".join(draw.choices("{}[]\",:\\' 01.-\tN", k=draw.randint(0, 2)))
@@ -144,8 +150,8 @@ def test_bare_numbers_can_be_had_as_written(spark):
         '{"a": [1.5]}': "[1.5]",
         '{"b": 1.5}': None,
     }
-    lines = with_members(frame(spark, {"line": "string"}, [(line,) for line in spellings]), "line")
-    assert dict(lines.selectExpr("line", as_written(member("a"), "'a'", "line")).collect()) == spellings
+    lines = with_fields(frame(spark, {"line_text": "string"}, [(line,) for line in spellings]), ["a"])
+    assert dict(lines.select("line_text", field_text("a", every_digit=True)).collect()) == spellings
 
 
 def test_quotes_protect_commas_when_fields_are_counted(spark):
@@ -160,17 +166,12 @@ def test_days_and_months_are_those_of_utc(spark):
     assert evaluate(spark, utc_month("x"), "timestamp", list(days)) == months
 
 
-def test_any_text_survives_as_a_literal(spark):
-    texts = ["it's", "back\\slash\\", "\\'", "two\nlines", "100%_\\%"]
-    assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
-
-
 def test_means_are_rounded_as_exact_decimals(spark):
     draw = random.Random(3)
     groups = [[1.005], [2.675], [-2.5], [0.1, 0.2], [0.35] * 1000, [0.2499999999], [None], [1e15, 0.25, -1e15, 0.75]]
     groups += [[draw.randint(-2000, 2000) / 100 for _ in range(draw.choice([2, 4, 10]))] for _ in range(500)]
     values = frame(spark, {"g": "bigint", "x": "double"}, [(g, x) for g, group in enumerate(groups) for x in group])
-    means = totals_of(values, ["g"], ["x"]).selectExpr("g", *(rounded_mean("x", decimals) for decimals in range(3)))
+    means = totals_of(values, ["g"], ["x"]).select("g", *(rounded_mean("x", decimals) for decimals in range(3)))
 
     def by_hand(group, decimals):
         if group == [None]:
@@ -183,4 +184,4 @@ def test_means_are_rounded_as_exact_decimals(spark):
 
 def test_an_absurd_value_gives_an_absurd_mean_and_no_error(spark):
     totals = totals_of(frame(spark, {"x": "double"}, [(1e300,), (3e300,), (0.5,)]), [], ["x"])
-    assert totals.selectExpr(rounded_mean("x", 1)).first()[0] == pytest.approx(4e300 / 3)
+    assert totals.select(rounded_mean("x", 1)).first()[0] == pytest.approx(4e300 / 3)

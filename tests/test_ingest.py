@@ -22,26 +22,28 @@ def feed(tmp_path):
 
 
 def test_nothing_that_a_sender_wrote_is_lost(warehouse, feed):
+    with_odd_key = '{"id": "V-9", "Marca": "Alba", "emissioni_co2_gkm": "n/d", "file_path": "mine"}'
     write_lines(
         feed / "2025" / "a.json",
         '{"id": 9007199254740993.0, "marca": " Z\\u00e9ro", "modello": 2.50, "emissioni_co2_gkm": " 7.1 "}',
-        '{"id": "V-9", "Marca": "Alba", "emissioni_co2_gkm": "n/d", "file_path": "mine"}',
+        with_odd_key,
         "",
         "  ",
         '{"id": 3, "marca": "Al',
     )
     ingest = FeedIngest.into(warehouse, "landed", str(feed))
     assert ingest.run().n_processed == 3
-    assert rows_of(ingest.table.records(), "id", "marca", "modello", "emissioni_co2_gkm", "autonomia_km", "is_broken") == [
+    records = ingest.table.records()
+    assert rows_of(records, "id", "marca", "modello", "emissioni_co2_gkm", "autonomia_km", "is_broken") == [
         (None, None, None, None, None, False),
         (None, None, None, None, None, True),
         (9007199254740993, " Zéro", "2.50", 7.1, None, False),
     ]
     stored = warehouse.spark.table(ingest.table.entry.name)
-    assert rows_of(stored, "id", "emissioni_co2_gkm", "file_path", "@other_keys", "@broken_line") == [
-        (None, None, None, None, '{"id": 3, "marca": "Al'),
-        ("9007199254740993.0", " 7.1 ", None, [], None),
-        ("V-9", "n/d", "mine", [("Marca", "Alba")], None),
+    assert rows_of(stored, "id", "emissioni_co2_gkm", "file_path", "@is_broken", "@line_text") == [
+        (None, None, None, True, '{"id": 3, "marca": "Al'),
+        ("9007199254740993.0", " 7.1 ", None, False, None),
+        ("V-9", "n/d", "mine", False, with_odd_key),
     ]
 
 
@@ -79,10 +81,10 @@ def test_keys_beyond_the_column_limit_are_kept_aside_but_known_ones_never(wareho
     assert ingest.run().new_columns == ("common",)
     write_lines(feed / "b.json", {"id": 4})
     assert ingest.run().new_columns == ("id",)
-    assert rows_of(ingest.table.read(), "common", "id", "@other_keys") == [
-        (None, "4", []),
-        ("1", None, [("rare", "2")]),
-        ("3", None, []),
+    assert rows_of(ingest.table.read(), "common", "id", "@line_text") == [
+        (None, "4", None),
+        ("1", None, '{"common": 1, "rare": 2}'),
+        ("3", None, None),
     ]
 
 

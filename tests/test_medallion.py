@@ -64,7 +64,7 @@ def test_updates_survive_a_stop_and_only_a_full_refresh_changes_stored_rows(spar
     assert [tuple(named(warehouse, gold.name).columns) for gold in GOLDS] == [gold.columns for gold in GOLDS]
 
     write_lines(catalogue, CSV_HEADER, "1,Alba,Uno,95,180,20000", "2,Alba,Uno,150,200,30000")
-    write_lines(feed / "b.json", line(1, classe_euro="6e", write="x"), line(3, marca=None))
+    write_lines(feed / "b.json", line(1, classe_euro="6e", write_no="x"), line(3, marca=None))
     stop_after_first_batch(lambda stop: medallion.update(after_silver_batch=stop))
     assert power_classes(warehouse) == [("Lenta", 1, 90.0), ("Veloce", 1, None)]
     Medallion(warehouse, str(feed), str(catalogue)).update()
@@ -124,7 +124,8 @@ def test_power_may_come_from_the_feed_and_rules_are_a_parameter(warehouse, tmp_p
     write_lines(tmp_path / "specs.csv", "id,marca,modello,prezzo_base_eur,posti", "1,Alba,Uno,20000,5")
     rules = [*SILVER_RULES, Rule("potenza_valida", "potenza_cv > 0")]
     Medallion(warehouse, str(tmp_path / "feed"), str(tmp_path / "specs.csv"), rules).update()
-    assert rows_of(named(warehouse, SILVER), "id", "classe_potenza", "prezzo_base_eur", "posti") == [(1, "Media", 20000, "5")]
+    silver = named(warehouse, SILVER)
+    assert rows_of(silver, "id", "classe_potenza", "prezzo_base_eur", "posti") == [(1, "Media", 20000, "5")]
 
 
 def test_gold_merges_each_batch_once_without_reading_earlier_ones(spark, warehouse, tmp_path):
@@ -176,8 +177,9 @@ def test_a_repair_replaces_only_rows_without_specifications(spark, warehouse, tm
     silver, newer = refinery.silver.table, specs_frame(spark, [spec(1, 50), spec(2, 90), spec(2, 150)])
     columns = ("id", "classe_potenza", "repaired")
 
+    failing = newer.selectExpr("* EXCEPT (potenza_cv)", "double(raise_error('disk full')) AS potenza_cv")
     with pytest.raises(SparkRuntimeException, match="disk full"):
-        repair_silver(silver, newer.selectExpr("* EXCEPT (potenza_cv)", "double(raise_error('disk full')) AS potenza_cv"))
+        repair_silver(silver, failing)
     assert rows_of(silver.read(), *columns) == [(1, "Veloce", False), (2, "Veloce", False), (3, "Veloce", False)]
 
     repaired = [(1, "Veloce", False), (2, "Lenta", True), (2, "Media", True), (3, "Veloce", False)]

@@ -81,7 +81,8 @@ def assert_sound_segments(vehicles):
     own = distances[np.arange(len(points)), numbers]
     assert vehicles.centre_distance.to_numpy() == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.95
-    bands = [band for band in np.array_split(points[np.lexsort((vehicles.id, vehicles.prezzo_base_eur))], 5) if len(band)]
+    by_price = points[np.lexsort((vehicles.id, vehicles.prezzo_base_eur))]
+    bands = [band for band in np.array_split(by_price, 5) if len(band)]
     assert np.sum(own**2) <= sum(np.sum((band - band.mean(axis=0)) ** 2) for band in bands) + 1e-9
 
 
@@ -154,7 +155,8 @@ def test_power_classes_beat_the_commonest_and_do_not_depend_on_held_out_ones(spa
 
 
 def test_every_reported_vehicle_gets_a_power_class(spark):
-    records = records_frame(spark, [record(1), record(5, autonomia_km=1e308), record(6, autonomia_km=-1.0), record(None)])
+    reported = [record(1), record(5, autonomia_km=1e308), record(6, autonomia_km=-1.0), record(None)]
+    records = records_frame(spark, reported)
     specs = [spec(5, 90), spec(5, 250, marca="Other"), spec(6, None)]
     assert rows_of(predict_power_classes(records, specs_frame(spark, [*specs, spec(1, 150)]))) == [
         (1, "train", "Media", "Media"),

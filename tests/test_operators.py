@@ -5,6 +5,7 @@ from bisect import bisect_left
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from carstrata.operators.components import component_roots
 from carstrata.operators.enrich import attach_specs
@@ -48,12 +49,12 @@ def test_the_join_is_exact_and_repeats_multiply(spark):
     ]
 
 
-def test_only_a_table_too_large_to_broadcast_is_narrowed(spark):
-    specs, batch = specs_frame(spark, [spec(1), spec(1), spec(2)]), records_frame(spark, [record(1), record(1)])
-    assert narrowed_to(specs, batch) is specs
-    with settings(spark, AS_IF_LARGE):
-        assert rows_of(narrowed_to(specs, batch), "id") == [(1,), (1,)]
-        assert narrowed_to(specs, spark.range(5_000_000)) is specs
+def test_a_table_is_narrowed_only_to_a_batch_that_is_far_smaller_and_safe_to_broadcast(spark):
+    table, batch = spark.range(1000).selectExpr("id div 2 AS id"), spark.range(2).selectExpr("1L AS id")
+    assert rows_of(narrowed_to(table, batch)) == [(1,), (1,)]
+    assert narrowed_to(table, spark.range(500)) is table
+    huge = spark.range(10**12)
+    assert narrowed_to(huge, spark.range(5_000_000)) is huge
 
 
 def test_totals_of_a_join_with_ten_billion_rows_need_none_of_them(spark):
@@ -61,14 +62,16 @@ def test_totals_of_a_join_with_ten_billion_rows_need_none_of_them(spark):
     records = spark.range(100_000).selectExpr(*key, "2D AS autonomia_km")
     specs = spark.range(100_000).selectExpr(*key, "if(id < 25000, 50D, 150D) AS potenza_cv")
     totals = silver_totals(records, specs, measures=["autonomia_km", "potenza_cv"])
-    assert rows_of(totals, "classe_potenza", "n_veicoli", "autonomia_km_units", "potenza_cv_units") == [
+    units = totals.withColumns({"range": F.col("autonomia_km.units"), "power": F.col("potenza_cv.units")})
+    assert rows_of(units, "classe_potenza", "n_veicoli", "range", "power") == [
         ("Lenta", 2.5e9, 2 * 2.5e9, 50 * 2.5e9),
         ("Media", 7.5e9, 2 * 7.5e9, 150 * 7.5e9),
     ]
 
 
 def test_ranks_are_global_and_no_task_gets_the_hot_key_whole(spark):
-    keys = spark.range(9000, numPartitions=8).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id > 99 THEN id div 2 END AS k")
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id > 99 THEN id div 2 END AS k"
+    keys = spark.range(9000, numPartitions=8).selectExpr(key)
     with settings(spark, AS_IF_LARGE):
         rows = ranked(keys, ["k"]).selectExpr("coalesce(k, -1)", "rank", "spark_partition_id()").collect()
     found, ranks, tasks = map(list, zip(*rows, strict=True))
@@ -81,8 +84,10 @@ def test_ranks_are_global_and_no_task_gets_the_hot_key_whole(spark):
 def test_each_row_sees_the_one_before_it_across_ranges(spark):
     draw = random.Random(4)
     instants = [at("2025-04-05T14:30") + timedelta(microseconds=n) for n in range(50)]
-    keys = sorted({(draw.choice([7, 7, n]), draw.choice(instants), draw.choice(['a"', "à", "z\n"])) for n in range(2000)})
-    rows = frame(spark, {"id": "bigint", "t": "timestamp", "s": "string", "n": "bigint"}, [(*k, n) for n, k in enumerate(keys)])
+    texts = ['a"', "à", "z\n"]
+    keys = sorted({(draw.choice([7, 7, n]), draw.choice(instants), draw.choice(texts)) for n in range(2000)})
+    types = {"id": "bigint", "t": "timestamp", "s": "string", "n": "bigint"}
+    rows = frame(spark, types, [(*key, n) for n, key in enumerate(keys)])
     paired = with_previous(rows.repartition(5), ["id", "t", "s"], ["n"]).selectExpr("n", "previous.n AS before")
     assert rows_of(paired) == [(n, n - 1 if n else None) for n in range(len(keys))]
 
@@ -98,7 +103,8 @@ def test_values_at_positions_are_exact(spark):
     ]
     types = {"g": "bigint", "value": "double", "weight": "bigint"}
     values = frame(spark, types, [(g, *pair) for g, group in enumerate(groups) for pair in group])
-    found = values_at_positions(values, ["g"], {"least": "1", "third": "(n + 2) div 3", "greatest": "n"})
+    positions = {"least": F.lit(1), "third": F.ceil(F.col("n") / 3), "greatest": F.col("n")}
+    found = values_at_positions(values, ["g"], positions)
     ordered = [sorted(value for value, weight in group for _ in range(weight)) for group in groups]
     assert rows_of(found) == [(g, len(v), v[0], v[(len(v) + 2) // 3 - 1], v[-1]) for g, v in enumerate(ordered)]
 
@@ -110,4 +116,5 @@ def test_components_follow_long_chains_stars_and_cycles(spark, spread):
     edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle), (5000, 5000)]
     with settings(spark, spread):
         roots = component_roots(frame(spark, {"a": "bigint", "b": "bigint"}, edges * 2))
-    assert rows_of(roots) == sorted((node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part))
+    parts = (chain, star, cycle)
+    assert rows_of(roots) == sorted((node, min(part)) for part in parts for node in part if node != min(part))

@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from carstrata.analytics import market
+from carstrata.analytics.ranges import longest_ranges
 from carstrata.operators.enrich import attach_specs
 from carstrata.operators.joins import lookup_table
 from carstrata.operators.totals import silver_totals
@@ -37,7 +39,8 @@ def final_plan_of(rows) -> str:
 
 def flooded_feed(spark):
     """Records of which a third are of one vehicle."""
-    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS id", *NAMES, "xxhash64(id) AS load")
+    numbers = spark.range(60_000, numPartitions=8)
+    return numbers.selectExpr("if(id % 3 = 0, 7, id) AS id", *NAMES, "xxhash64(id) AS load")
 
 
 def test_a_flooding_vehicle_is_split_when_the_catalogue_is_too_large_to_broadcast(spark):
@@ -49,13 +52,13 @@ def test_a_flooding_vehicle_is_split_when_the_catalogue_is_too_large_to_broadcas
 def test_a_hot_key_is_split_when_it_is_joined_to_a_lookup_table(spark):
     feed = flooded_feed(spark)
     with settings(spark, SMALL_THRESHOLDS):
-        joined = feed.join(lookup_table(feed, ["id"], "count(*) AS n"), "id", "left")
+        joined = feed.join(lookup_table(feed, ["id"], F.count("*").alias("n")), "id", "left")
         assert "skew=true" in final_plan_of(joined.selectExpr("bit_xor(load)", "sum(n)"))
 
 
 def test_a_small_batch_filters_a_large_catalogue_in_its_scan(spark, warehouse, tmp_path):
     inbox, plans = Inbox(spark, tmp_path / "inbox"), []
-    enrich = current_catalogue(lambda: specs_frame(spark, [spec(1), spec(2)]))
+    enrich = current_catalogue(lambda: specs_frame(spark, [spec(1), *map(spec, range(100, 5000))]))
 
     def enrich_and_note_plan(batch):
         joined = enrich(batch)
@@ -101,10 +104,10 @@ def test_ranking_and_ordering_the_landed_table_take_one_shuffle(spark, odd_archi
 
 
 def test_each_line_is_parsed_once(spark, odd_archive):
-    assert plan_of(feed_rescued_values(spark, odd_archive)).count("from_json(ArrayType") == 1
+    assert plan_of(feed_rescued_values(spark, odd_archive)).count("from_json(StructField(pair") == 1
 
 
-@pytest.mark.parametrize("analysis", [market.cube, market.makes_by_vehicle, market.fuel_mix, market.longest_ranges])
+@pytest.mark.parametrize("analysis", [market.cube, market.makes_by_vehicle, market.makes_cleaned, market.fuel_mix])
 def test_analyses_need_no_single_task_and_no_broadcast(spark, odd_archive, analysis):
     with settings(spark, SMALL_THRESHOLDS):
         plan = plan_of(analysis(*records_and_specs(spark, odd_archive)))
@@ -112,4 +115,7 @@ def test_analyses_need_no_single_task_and_no_broadcast(spark, odd_archive, analy
 
 
 def test_the_ranking_is_cut_to_its_top_before_the_shuffle(spark, odd_archive):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(market.longest_ranges(*records_and_specs(spark, odd_archive))))
+    with settings(spark, SMALL_THRESHOLDS):
+        plan = plan_of(longest_ranges(*records_and_specs(spark, odd_archive)))
+    assert re.search("WindowGroupLimit.*Partial", plan)
+    assert not re.search("SinglePartition|Cartesian|Broadcast", plan)

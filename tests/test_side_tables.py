@@ -70,8 +70,11 @@ def test_late_records_correct_their_day_and_no_other(inbox, warehouse):
     first = [sent("2025-03-01T12:00", 100.0), sent("2025-03-05", None), sent(None, 5.0)]
     second = [sent("2025-03-01T11:59:59.999999", 0.0)]
     job = run_with_a_stop(lambda: DailyFuelJob(inbox.stream, warehouse), inbox, first, second)
-    assert rows_of(job.days()) == [(date(2025, 3, 1), "Termico", 2, 1, 1, 50.0), (date(2025, 3, 5), "Termico", 1, 0, 0, None)]
-    assert warehouse.spark.read.parquet(job.table.last_write().path).count() == 1
+    assert rows_of(job.table.read()) == [
+        (date(2025, 3, 1), "Termico", 2, 1, 1, 50.0),
+        (date(2025, 3, 5), "Termico", 1, 0, 0, None),
+    ]
+    assert warehouse.spark.read.parquet(job.table.last_write().folder.path).count() == 1
 
 
 def test_flips_are_found_within_and_across_batches(inbox, warehouse):

@@ -24,12 +24,17 @@ def test_a_batch_is_stored_once_and_only_as_a_whole(spark, warehouse):
     assert rows_of(table.read()) == []
 
     first = table.append(spark.range(2), 0, lambda: {"attempt": 1})
-    assert table.append(spark.range(5), 0, lambda: {"attempt": 2}) == first
+    assert table.append(spark.range(5), 0, lambda: {"attempt": 2}).notes == first.notes
     table.register()
     table.append(spark.range(1).selectExpr("id", "'x' AS added"), 1)
     table.register()
     assert rows_of(table.read()) == rows_of(spark.table(table.entry.name)) == [(0, None), (0, "x"), (1, None)]
 
+    table.append(spark.range(9, 10), 2)
+    assert rows_of(table.read().where("id != 1")) == [(0, None), (0, "x"), (9, None)]
+    with pytest.raises(ValueError, match="set back"):
+        table.append(spark.range(1), 1)
+
 
 def test_readers_keep_the_old_content_until_a_replacement_is_complete(spark, warehouse):
     table = SnapshotTable(*warehouse.place("numbers", "The team's numbers"))
@@ -44,19 +49,21 @@ def test_readers_keep_the_old_content_until_a_replacement_is_complete(spark, war
     assert rows_of(earlier) == [(0,), (1,)]
     assert rows_of(table.read()) == rows_of(spark.table(table.entry.name)) == [(10,), (11,)]
     assert spark.catalog.getTable(table.entry.name).description == "The team's numbers"
-    assert [folder.path for folder in superseded_folders(warehouse)] == [first.path]
+    assert [folder.path for folder in superseded_folders(warehouse)] == [first.folder.path]
 
 
 def test_upserts_keep_the_newest_row_before_and_after_a_fold(spark, warehouse):
     types = {"id": "bigint", "text": "string", "version": "bigint"}
-    table = UpsertTable(*warehouse.place("notes", "Notes"), columns=types, key=["id"], newest_by=["version"], fold_every=2)
+    place = warehouse.place("notes", "It's a view\\")
+    table = UpsertTable(*place, columns=types, key=["id"], newest_by=["version"], fold_every=2)
     batches = [[(1, "a", 5), (2, "b", None)], [(1, "late", 4), (2, None, 1)], [(3, "c", 1)], [(3, "d", 2)]]
     for batch_id, rows in enumerate(batches):
         table.upsert(frame(spark, types, rows), batch_id)
     table.upsert(frame(spark, types, [(3, "repeat", 9)]), 3)
     table.register()
     assert rows_of(table.read()) == rows_of(spark.table(table.entry.name)) == [(1, "a", 5), (2, None, 1), (3, "d", 2)]
-    assert [folder.name for folder in superseded_folders(warehouse)] == ["batch-0000000000", "batch-0000000001"]
+    assert spark.catalog.getTable(table.entry.name).description == "It's a view\\"
+    assert [folder.name for folder in superseded_folders(warehouse)] == ["append-0000000000", "append-0000000001"]
 
 
 def test_a_second_writer_cannot_replace_what_the_first_has_published(spark, tmp_path):

@@ -14,7 +14,8 @@ from tests.builders import at, frame, record, records_frame, rows_of, spec
 def test_compaction_keeps_every_row_in_one_file_per_small_month(spark, tmp_path):
     last, first = at("2025-01-31T23:59:59"), at("2025-02-01")
     copy = record(1, arrived_at=last, line_no=1)
-    records = records_frame(spark, [copy, copy, record(None, arrived_at=first), record(2, arrived_at=first, file_path="b")])
+    february = [record(None, arrived_at=first), record(2, arrived_at=first, file_path="b")]
+    records = records_frame(spark, [copy, copy, *february])
     records.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "small"))
     target = Location(spark, str(tmp_path / "monthly"))
     compact(spark.read.parquet(str(tmp_path / "small")), target)
@@ -26,11 +27,12 @@ def test_compaction_keeps_every_row_in_one_file_per_small_month(spark, tmp_path)
 
 
 def test_a_large_month_is_split_by_its_compacted_size_not_by_its_bloated_source(spark, tmp_path):
-    rows = spark.range(200_000, numPartitions=2).selectExpr("id", "TIMESTAMP '2025-03-10' AS arrived_at", "repeat('x', 99) AS text")
+    columns = ("id", "TIMESTAMP '2025-03-10' AS arrived_at", "repeat('x', 99) AS text")
+    rows = spark.range(200_000, numPartitions=2).selectExpr(*columns)
     rows.write.option("parquet.enable.dictionary", "false").parquet(str(tmp_path / "bloated"), compression="none")
     target, file_bytes = Location(spark, str(tmp_path / "monthly")), 250_000
     compact(spark.read.parquet(str(tmp_path / "bloated")), target, file_bytes=file_bytes)
-    sizes = monthly_table(target).last_write().file_sizes("*/*.parquet")
+    sizes = [file.size() for file in monthly_table(target).last_write().folder.children("*/*.parquet")]
     assert 1 < len(sizes) <= sum(sizes) / file_bytes
     assert monthly_table(target).read().selectExpr("count(DISTINCT id)", "count(*)").first() == (200_000, 200_000)
 
