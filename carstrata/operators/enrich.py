@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.functions.classify import fuel_type, power_class, zero_emission
+from carstrata.operators.joins import skewed_left_join
 from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
 
 
 def attach_specs(records: DataFrame, specs: DataFrame, key: Sequence[str] = VEHICLE_KEY) -> DataFrame:
     """One row per record and matching specification, or one with nulls and ``has_specs`` false.
 
-    Keys are compared exactly and nulls match nothing. Where both sides have a column, the catalogue's is
-    kept. Spark broadcasts the catalogue only if it is small; otherwise both sides are shuffled, and
-    adaptive execution spreads a vehicle that floods the feed over many tasks.
+    Keys are compared exactly and nulls match nothing. Where both sides have a column, the catalogue's is kept.
     """
     listed = [column for column in specs.columns if column not in key]
-    joined = records.drop(*listed).join(specs.withColumn("has_specs", F.lit(True)), list(key), "left")
-    return joined.withColumn("has_specs", F.isnotnull("has_specs"))
+    return skewed_left_join(records.drop(*listed), specs, key, "has_specs")
 
 
 def classified(rows: DataFrame) -> DataFrame:

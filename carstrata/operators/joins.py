@@ -1,15 +1,66 @@
-"""Help for joins in which one side is far larger than the other, or one key has a large share of the rows."""
+"""Joins in which one side is far larger than the other, or one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carstrata.session import broadcast_limit, estimated_bytes, shuffle_partitions
+
 # At 8 bytes each, this many ids are safe to send to every executor.
 MAX_BROADCAST_IDS = 4_000_000
 # Narrowing takes two more passes over the batch, which pays only for a table this many times larger.
 _NARROWING_RATIO = 8
 
+# A key is hot if the join gives it more rows than this. It is then cut into parts of about this size.
+HOT_KEY_ROWS = 50_000
+# This bounds the broadcast of hot keys. A key beyond them has under 1/10,000 of the rows and is joined unsalted.
+MAX_HOT_KEYS = 10_000
+# A hot key shows in the sample a hundred times or so.
+_SAMPLE_RATE = 100 / HOT_KEY_ROWS
+
+_HASH_RANGE = 2**32
+_GOLDEN_STEP = round(_HASH_RANGE * (5**0.5 - 1) / 2)
+
+
+def salt(n_parts: Column) -> Column:
+    """A number from 0 to below ``n_parts`` that deals rows out evenly, and that a retried task would give again.
+
+    It follows from the row's content and its task. Steps by the golden ratio keep tasks far apart, so
+    even exact copies are spread.
+    """
+    point = F.pmod(F.hash("*") + F.spark_partition_id() * _GOLDEN_STEP, F.lit(_HASH_RANGE))
+    return F.floor(point / _HASH_RANGE * n_parts)
+
+
+def left_join(left: DataFrame, right: DataFrame, key: Sequence[str], matched: str) -> DataFrame:
+    """The left join on ``key``, with a boolean column named ``matched`` that tells the rows with a partner."""
+    joined = left.join(right.withColumn(matched, F.lit(True)), list(key), "left")
+    return joined.withColumn(matched, F.isnotnull(matched))
+
+
+def skewed_left_join(left: DataFrame, right: DataFrame, key: Sequence[str], matched: str) -> DataFrame:
+    """The same rows as ``left_join``, computed so that no task gets all rows of a hot key.
+
+    A right side within the session's broadcast limit is broadcast, and nothing is shuffled. Otherwise a sample
+    finds the hot keys of both sides. Each side cuts such a key's rows into parts, and repeats them once per part
+    of the other side, so that every pair meets in exactly one task. Adaptive execution alone wouldn't do: it
+    never splits the right side of a left join, and goes by the bytes that enter a task, not the rows that leave it.
+    """
+    if estimated_bytes(right) <= broadcast_limit(right.sparkSession):
+        return left_join(left, F.broadcast(right), key, matched)
+    right = right.dropna(subset=list(key))
+    hot_keys = _hot_keys(left, right, key)
+    if hot_keys is None:
+        return left_join(left, right, key, matched)
+    salts = ("_left_part", "_right_part")
+    salted_left = _salted(left, hot_keys, key, cut="_left_part", repeat="_right_part")
+    salted_right = _salted(right, hot_keys, key, cut="_right_part", repeat="_left_part").drop("_is_repeated")
+    joined = left_join(salted_left, salted_right, [*key, *salts], matched)
+    # A left row is repeated only for a key that the right side has, so a repeat without a partner is a leftover.
+    return joined.where(F.col(matched) | ~F.col("_is_repeated")).drop(*salts, "_is_repeated")
+
 
 def narrowed_to(table: DataFrame, batch: DataFrame) -> DataFrame:
     """A table with an ``id``, cut down to a batch's ids if the table is large and they are few.
@@ -32,6 +83,56 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates).select("_key.*", "*").drop("_key")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the rows' size, which takes no job. PySpark has no call of its own for it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def counts_side_by_side(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Per value of ``key``, null included, the number of rows in each table, in a column of the table's name.
+
+    This shows where two copies of the same data, or a table before and after a restart, have come to differ.
+    """
+    marked = reduce(DataFrame.union, (rows.select(key, F.lit(name).alias("_table")) for name, rows in tables.items()))
+    return lookup_table(marked, [key], *(F.count_if(F.col("_table") == name).alias(name) for name in tables))
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """Each ``_hot_key`` with its numbers of ``_left_parts`` and ``_right_parts``; None if there is none.
+
+    The sample decides only how the work is shared out. It is drawn once, so both sides and all retries agree.
+    """
+    spark = left.sparkSession
+
+    def sampled(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*key).sample(_SAMPLE_RATE, seed=0).withColumn("_side", F.lit(side))
+
+    def n_rows(side: str) -> Column:
+        # Any key may be drawn once by chance, so the first draw is no evidence.
+        return F.greatest((F.count_if(F.col("_side") == side) - 1) / _SAMPLE_RATE, F.lit(1))
+
+    def n_parts(rows: Column) -> Column:
+        return F.least(F.ceil(rows / HOT_KEY_ROWS), F.lit(shuffle_partitions(spark))).cast("int")
+
+    n_joined = F.col("n_left") * F.col("n_right")
+    found = (
+        sampled(left, "left")
+        .union(sampled(right, "right"))
+        .groupBy(F.struct(*key).alias("_hot_key"))
+        .agg(n_rows("left").alias("n_left"), n_rows("right").alias("n_right"))
+        .where(n_joined > HOT_KEY_ROWS)
+        .orderBy(n_joined.desc())
+        .limit(MAX_HOT_KEYS)
+        .withColumn("_right_parts", n_parts(F.col("n_right")))
+        .select("_hot_key", n_parts(n_joined / F.col("_right_parts")).alias("_left_parts"), "_right_parts")
+        .toArrow()
+    )
+    return spark.createDataFrame(found) if found.num_rows else None
+
+
+def _salted(rows: DataFrame, hot_keys: DataFrame, key: Sequence[str], cut: str, repeat: str) -> DataFrame:
+    """Put each row in one part of the column ``cut`` and in every part of ``repeat``. Other keys have just part 0."""
+    n_cuts, n_repeats = F.col(f"{cut}s"), F.coalesce(f"{repeat}s", F.lit(1))
+    return (
+        # Structs are equal even where their fields are null, so a flood of null keys is spread too.
+        rows.join(F.broadcast(hot_keys), F.struct(*key) == F.col("_hot_key"), "left")
+        .withColumn(cut, F.when(n_cuts > 1, salt(n_cuts).cast("int")).otherwise(0))
+        .withColumn(repeat, F.explode(F.sequence(F.lit(0), n_repeats - 1)))
+        .withColumn("_is_repeated", n_repeats > 1)
+        .drop(*hot_keys.columns)
+    )

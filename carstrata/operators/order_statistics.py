@@ -45,6 +45,9 @@ def values_at_positions(values: DataFrame, groups: Sequence[str], positions: Map
 
 
 def _band(value: Column) -> Column:
-    """A number that never falls as the value rises."""
+    """A number that never falls as the value rises.
+
+    Spark can see that it is never null, so it adds no filter for the join, and both uses share one scan.
+    """
     steps_from_zero = F.ceil((F.ln(F.abs(value)) - _LEAST_LOG) * _BANDS_PER_LOG_UNIT)
-    return F.when(value > 0, steps_from_zero).when(value < 0, -steps_from_zero).otherwise(0)
+    return F.zeroifnull(F.when(value < 0, -steps_from_zero).otherwise(steps_from_zero))

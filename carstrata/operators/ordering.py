@@ -2,86 +2,92 @@
 
 A small sample gives boundary keys that cut the order into ranges of similar size, one per shuffle partition.
 Each range is a window of its own, and only what it needs to know about the ranges before it is handed over.
-The sample affects the balance of the tasks, never the result. Drawing it takes a count of the rows, which a
-caller who knows it can pass as ``n_rows``.
+The sample affects the balance of the tasks, never the result.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from carstrata.operators.joins import salt
 from carstrata.session import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 64
+# Once all cores are busy, more tasks pay only if each still gets this many rows.
+_LEAST_TASK_ROWS = 500_000
 # Instants travel with all their digits and an offset, so each boundary equals the key that it came from.
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+class _Ranges:
+    """The ascending order of some columns, cut after each key of the array ``boundaries``.
+
+    The array is a constant in the plan, so it is the same for every task and every retry.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], n_rows: int):
+        self.key = F.struct(*order).alias("_key")
+        sample_size = _SAMPLES_PER_RANGE * shuffle_partitions(rows.sparkSession)
+        sample = rows.select(*order).sample(min(1.0, sample_size / max(n_rows, 1)), seed=0).select(self.key)
+        in_order = F.sort_array(F.collect_list("_key"))
+        chosen = F.array_distinct(F.filter(in_order, lambda key, i: i % _SAMPLES_PER_RANGE == _SAMPLES_PER_RANGE // 2))
+        as_json, self.n_boundaries = sample.agg(F.to_json(chosen, _EXACT_JSON), F.size(chosen)).first()
+        self.boundaries = F.from_json(F.lit(as_json), ArrayType(sample.schema["_key"].dataType), _EXACT_JSON)
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_key``, and its ``_range``: the number of boundaries below it, by binary search."""
+        located = rows.select("*", self.key, F.lit(0).alias("_range"))
+        for power in reversed(range(self.n_boundaries.bit_length())):
+            further = F.col("_range") + 2**power
+            is_beyond = F.get(self.boundaries, further - 1) < F.col("_key")
+            located = located.withColumn("_range", F.when(is_beyond, further).otherwise(F.col("_range")))
+        return located
+
+
 def ranked(rows: DataFrame, order: Sequence[str], rank: str = "rank", n_rows: int | None = None) -> DataFrame:
-    """The rows in ascending order of the columns, nulls first, with their rank.
+    """The rows in ascending order of the columns, nulls first, with their rank. Knowing ``n_rows`` saves a count.
 
     Equal keys share a rank: 1 plus the number of rows before them. A key with a large share of the rows is
     sure to be a boundary. Each boundary gets a slot to itself, in which all rows have the same rank, so its
-    rows can stay spread over many tasks.
+    rows can be dealt out to many tasks.
     """
-    is_boundary = F.col("_is_boundary")
-    slotted = _with_ranges(rows, order, n_rows).withColumns(
-        {
-            "_slot": 2 * F.col("_range") + is_boundary.cast("int"),
-            "_spread": F.when(is_boundary, F.spark_partition_id()).otherwise(0),
-        }
-    )
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+    ranges = _Ranges(rows, order, n_rows)
+    is_boundary = F.get(ranges.boundaries, "_range").eqNullSafe(F.col("_key"))
+    slotted = ranges.locate(rows).withColumn("_slot", 2 * F.col("_range") + is_boundary.cast("int")).drop("_key")
+
     sizes = dict(slotted.groupBy("_slot").count().collect())
-    starts = accumulate((sizes.get(slot, 0) for slot in range(max(sizes, default=0))), initial=0)
-    rows_before_slot = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_slot")]
+    starts = accumulate((sizes.get(slot, 0) for slot in range(2 * ranges.n_boundaries + 1)), initial=0)
+    rows_before, slot = F.from_json(F.lit(str(list(starts))), "array<bigint>"), F.col("_slot")
+    place_in_slot = F.when(slot % 2 == 1, salt(rows_before[slot + 1] - rows_before[slot])).otherwise(0)
+
+    # Tasks take equal stretches of the order in turn, so one shuffle serves both the window and the final order.
+    n_tasks = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, n_rows // _LEAST_TASK_ROWS))
+    task = F.floor((rows_before[slot] + place_in_slot) / (sum(sizes.values()) // n_tasks + 1)).cast("int")
     return (
-        # This one shuffle serves both the window and the final order.
-        slotted.repartitionByRange("_slot", "_spread")
-        .withColumn(rank, rows_before_slot + F.rank().over(Window.partitionBy("_slot", "_spread").orderBy(*order)))
-        .orderBy("_slot", "_spread", *order)
+        slotted.withColumn("_task", task)
+        .repartitionById(n_tasks, "_task")
+        .withColumn(rank, rows_before[slot] + F.rank().over(Window.partitionBy("_task", "_slot").orderBy(*order)))
+        .sortWithinPartitions("_task", "_slot", *order)
         .select(*rows.columns, rank)
     )
 
 
-def with_previous(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``previous``: a struct of the columns of the row just before, null for the first row.
+def with_previous(
+    rows: DataFrame, order: Sequence[str], columns: Sequence[str], sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Add ``previous``: a struct with the ``order`` and ``columns`` of the row just before, null for the first row.
 
     No two rows may be equal in ``order``. To look back within groups, start ``order`` with the group's
     key and compare it with that of ``previous``; a large group is then split like any other stretch.
+    ``sample_from`` may name a part of the rows that is cheaper to scan, to draw the boundaries from.
     """
-    home = F.col("_range")
-    # The last row of a range also opens the next one, as a guest that is there only to be looked back at.
-    windows = F.when(F.col("_is_boundary"), F.array(home, home + 1)).otherwise(F.array(home))
-    return (
-        _with_ranges(rows, order)
-        .withColumn("_window", F.explode(windows))
-        .withColumn("previous", F.lag(F.struct(*columns)).over(Window.partitionBy("_window").orderBy(*order)))
-        .where(F.col("_window") == home)
-        .select(*rows.columns, "previous")
-    )
-
-
-def _with_ranges(rows: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """Add ``_range`` and ``_is_boundary``. A boundary key is the last of its range."""
-    keyed = rows.withColumn("_key", F.struct(*order))
-    boundaries, n_boundaries = _boundaries(keyed.select("_key"), rows.count() if n_rows is None else n_rows)
-    # A binary search for the number of boundaries below the key.
-    steps = F.lit([2**power for power in reversed(range(max(n_boundaries, 1).bit_length()))])
-    n_below = F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(boundaries, n + step - 1) < F.col("_key"), n + step).otherwise(n)
-    )
-    is_boundary = F.get(boundaries, "_range").eqNullSafe(F.col("_key"))
-    return keyed.withColumn("_range", n_below).withColumn("_is_boundary", is_boundary).drop("_key")
-
-
-def _boundaries(keys: DataFrame, n_keys: int) -> tuple[Column, int]:
-    """An ascending array of keys and its length. As a constant it is the same for every task and every retry."""
-    sample_size = _SAMPLES_PER_RANGE * shuffle_partitions(keys.sparkSession)
-    sample = keys.sample(min(1.0, sample_size / max(n_keys, 1)), seed=0)
-    in_order = F.sort_array(F.collect_list("_key"))
-    chosen = F.array_distinct(F.filter(in_order, lambda key, i: i % _SAMPLES_PER_RANGE == _SAMPLES_PER_RANGE // 2))
-    as_json, n_chosen = sample.agg(F.to_json(chosen, _EXACT_JSON), F.size(chosen)).first()
-    return F.from_json(F.lit(as_json), ArrayType(keys.schema["_key"].dataType), _EXACT_JSON), n_chosen
+    drawn = rows if sample_from is None else sample_from
+    ranges = _Ranges(drawn, list(dict.fromkeys([*order, *columns])), drawn.count())
+    within_range = F.lag(ranges.key).over(Window.partitionBy("_range").orderBy(*order))
+    # The row before the first of a range is the boundary that closes the range before.
+    previous = F.coalesce(within_range, F.get(ranges.boundaries, F.col("_range") - 1))
+    return ranges.locate(rows).select(*rows.columns, previous.alias("previous"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from carstrata.functions.aggregates import sum_if
 from carstrata.functions.dates import utc_day
-from carstrata.operators.enrich import attach_specs
-from carstrata.operators.joins import lookup_table
+from carstrata.operators.joins import left_join, lookup_table
 from carstrata.operators.rules import HAS_ID, HAS_MAKE, Rule, all_met, broken_rules
 from carstrata.schemas import VEHICLE_KEY
 
@@ -68,10 +67,8 @@ def failure_combinations(records: DataFrame, specs: DataFrame, rules: Sequence[R
     late = [rule for rule in rules if _mentioned([*listed, "has_specs"], [rule])]
     verdicts = {rule: f"meets_{number}" for number, rule in enumerate(rules) if rule not in late}
     judged = records.withColumns({verdict: rule.is_met() for rule, verdict in verdicts.items()})
-    joined = attach_specs(
-        _merged(judged, [*verdicts.values(), *_mentioned(records.columns, late)], "n_records"),
-        _merged(specs, _mentioned(listed, late), "n_specs"),
-    )
+    reported = _merged(judged, [*verdicts.values(), *_mentioned(records.drop(*listed).columns, late)], "n_records")
+    joined = left_join(reported, _merged(specs, _mentioned(listed, late), "n_specs"), VEHICLE_KEY, "has_specs")
     names = broken_rules([Rule(rule.name, verdicts.get(rule, rule.condition)) for rule in rules])
     label = F.when(F.size("names") == 0, "none").otherwise(F.array_join("names", ","))
     return (

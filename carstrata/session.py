@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Without these a vehicle that floods the feed would stay in one task of a join, so streams always run with them.
 SKEW_HANDLING = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
@@ -17,6 +17,8 @@ TUNING = SKEW_HANDLING | {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Senders' files are many and small. This packs more of them into a task, and lets a small batch use more cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Silver has two partitions per batch; an open writer for each saves sorting the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the legacy default, this encoding is quick to write and has statistics that let readers skip data.
@@ -42,6 +44,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it broadcasts nothing."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which takes no job. PySpark has no call of its own for it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and restore the earlier ones after it."""

@@ -40,24 +40,20 @@ class FuelFlipJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.last_types.has_batch(batch_id):
             return
-        new = batch.distinct().withColumn("is_new", F.lit(True))
-        remembered = narrowed_to(self.last_types.candidates(), batch).withColumn("is_new", F.lit(False))
-        history = new.unionByName(remembered).persist()
-        try:
-            # The alerts come first: they need the remembered types as they were before this batch.
-            self.table.append(_flips(history), batch_id)
-            self.last_types.upsert(history.where("is_new"), batch_id)
-        finally:
-            history.unpersist()
+        # The alerts come first: they need the remembered types as they were before this batch.
+        self.table.append(_flips(batch, narrowed_to(self.last_types.candidates(), batch)), batch_id)
+        self.last_types.upsert(batch, batch_id)
 
     def register(self) -> None:
         super().register()
         self.last_types.register()
 
 
-def _flips(history: DataFrame) -> DataFrame:
-    # A window per id would put all records of a vehicle that floods the feed into one task.
-    paired = with_previous(history, ["id", *ARRIVAL_ORDER, "is_new"], ["id", "arrived_at", "fuel_type"])
+def _flips(batch: DataFrame, remembered: DataFrame) -> DataFrame:
+    new = batch.withColumn("is_new", F.lit(True))
+    history = new.distinct().unionByName(remembered.withColumn("is_new", F.lit(False)))
+    # A window or a state function per id would put all records of a vehicle that floods the feed into one task.
+    paired = with_previous(history, ["id", *ARRIVAL_ORDER, "is_new"], ["fuel_type"], sample_from=new)
     has_flipped = (F.col("previous.id") == F.col("id")) & (F.col("previous.fuel_type") != F.col("fuel_type"))
     return paired.where(F.col("is_new") & has_flipped).select(
         *_RECORD_TYPES,
