@@ -1,11 +1,11 @@
-"""Market analyses of an archive."""
+"""Market analyses of a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carstrata.analytics import market, sketches
 from carstrata.analytics.families import families
 from carstrata.analytics.ranges import longest_ranges
-from carstrata.sources.archive import read_table, records_and_specs
+from carstrata.sources.datasets import read_table, records_and_specs
 
 __all__ = [
     "distinct_vehicles_approx",
@@ -21,51 +21,51 @@ __all__ = [
 ]
 
 
-def gold_cube(spark: SparkSession, archive: str) -> DataFrame:
+def gold_cube(spark: SparkSession, dataset: str) -> DataFrame:
     """Give the gold measures for every crossing of fuel type, make and power class, with all subtotals."""
-    return market.cube(*records_and_specs(spark, archive))
+    return market.cube(*records_and_specs(spark, dataset))
 
 
-def gold_by_make_per_vehicle(spark: SparkSession, archive: str) -> DataFrame:
+def gold_by_make_per_vehicle(spark: SparkSession, dataset: str) -> DataFrame:
     """Compare makes with each vehicle weighing once."""
-    return market.makes_by_vehicle(*records_and_specs(spark, archive))
+    return market.makes_by_vehicle(*records_and_specs(spark, dataset))
 
 
-def gold_by_make_cleaned(spark: SparkSession, archive: str) -> DataFrame:
+def gold_by_make_cleaned(spark: SparkSession, dataset: str) -> DataFrame:
     """Compare makes without resent or corrected reports, repeated catalogue keys and split spellings."""
-    return market.makes_cleaned(*records_and_specs(spark, archive))
+    return market.makes_cleaned(*records_and_specs(spark, dataset))
 
 
-def fuel_mix_by_make(spark: SparkSession, archive: str) -> DataFrame:
+def fuel_mix_by_make(spark: SparkSession, dataset: str) -> DataFrame:
     """Show each make's mix of fuel types and its share of zero-emission rows."""
-    return market.fuel_mix(*records_and_specs(spark, archive))
+    return market.fuel_mix(*records_and_specs(spark, dataset))
 
 
-def make_co2_monthly_trend(spark: SparkSession, archive: str) -> DataFrame:
+def make_co2_monthly_trend(spark: SparkSession, dataset: str) -> DataFrame:
     """Follow each make's mean CO2 month by month."""
-    return market.monthly_co2(read_table(spark, archive, "feed_records"))
+    return market.monthly_co2(read_table(spark, dataset, "feed_records"))
 
 
-def top_range_vehicles(spark: SparkSession, archive: str) -> DataFrame:
+def top_range_vehicles(spark: SparkSession, dataset: str) -> DataFrame:
     """Rank the ten vehicles with the longest range in each fuel type and power class."""
-    return longest_ranges(*records_and_specs(spark, archive))
+    return longest_ranges(*records_and_specs(spark, dataset))
 
 
-def distinct_vehicles_approx(spark: SparkSession, archive: str) -> DataFrame:
+def distinct_vehicles_approx(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimate how many different vehicles stand behind each make's records, per month and overall."""
-    return sketches.vehicles_per_month(read_table(spark, archive, "feed_records"))
+    return sketches.vehicles_per_month(read_table(spark, dataset, "feed_records"))
 
 
-def measure_quantiles_approx(spark: SparkSession, archive: str) -> DataFrame:
+def measure_quantiles_approx(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimate the median and spread of each measure per fuel type, which the gold means hide."""
-    return sketches.measure_quantiles(read_table(spark, archive, "feed_records"))
+    return sketches.measure_quantiles(read_table(spark, dataset, "feed_records"))
 
 
-def frequent_vehicles_approx(spark: SparkSession, archive: str) -> DataFrame:
+def frequent_vehicles_approx(spark: SparkSession, dataset: str) -> DataFrame:
     """Find the few vehicles that flood the feed and dominate the gold means."""
-    return sketches.frequent_ids(read_table(spark, archive, "feed_records"))
+    return sketches.frequent_ids(read_table(spark, dataset, "feed_records"))
 
 
-def model_families(spark: SparkSession, archive: str) -> DataFrame:
+def model_families(spark: SparkSession, dataset: str) -> DataFrame:
     """Group vehicle ids into model families across renamings."""
-    return families(*records_and_specs(spark, archive))
+    return families(*records_and_specs(spark, dataset))

@@ -1,11 +1,11 @@
-"""Reports on an archive's catalogue."""
+"""Reports on a dataset's catalogue."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carstrata.catalogue.editions import edition_changes, price_index
 from carstrata.catalogue.history import SpecHistory
 from carstrata.catalogue.lines import faulty_lines, inferred_types
-from carstrata.sources.archive import read_table
+from carstrata.sources.datasets import read_table
 from carstrata.storage.warehouse import Warehouse
 
 __all__ = [
@@ -17,28 +17,28 @@ __all__ = [
 ]
 
 
-def specs_schema_inference(spark: SparkSession, archive: str) -> DataFrame:
+def specs_schema_inference(spark: SparkSession, dataset: str) -> DataFrame:
     """Infer the types of the CSV catalogue's columns from all their values."""
-    return inferred_types(read_table(spark, archive, "spec_lines"))
+    return inferred_types(read_table(spark, dataset, "spec_lines"))
 
 
-def spec_faulty_lines(spark: SparkSession, archive: str) -> DataFrame:
+def spec_faulty_lines(spark: SparkSession, dataset: str) -> DataFrame:
     """List the CSV lines with a wrong number of fields, unreadable numbers or an incomplete key."""
-    return faulty_lines(read_table(spark, archive, "spec_lines"))
+    return faulty_lines(read_table(spark, dataset, "spec_lines"))
 
 
-def spec_edition_changes(spark: SparkSession, archive: str) -> DataFrame:
+def spec_edition_changes(spark: SparkSession, dataset: str) -> DataFrame:
     """Show what each edition of the catalogue adds, removes and changes."""
-    return edition_changes(read_table(spark, archive, "spec_editions"))
+    return edition_changes(read_table(spark, dataset, "spec_editions"))
 
 
-def spec_price_index(spark: SparkSession, archive: str) -> DataFrame:
+def spec_price_index(spark: SparkSession, dataset: str) -> DataFrame:
     """Follow each make's list prices from edition to edition, comparing only the same vehicles."""
-    return price_index(read_table(spark, archive, "spec_editions"))
+    return price_index(read_table(spark, dataset, "spec_editions"))
 
 
-def spec_history_merge(spark: SparkSession, archive: str) -> DataFrame:
+def spec_history_merge(spark: SparkSession, dataset: str) -> DataFrame:
     """Merge the editions into a history with periods of validity."""
     history = SpecHistory(Warehouse.scratch(spark))
-    history.merge(read_table(spark, archive, "spec_editions"))
+    history.merge(read_table(spark, dataset, "spec_editions"))
     return history.table.read()

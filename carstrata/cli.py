@@ -6,21 +6,26 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carstrata.analytics import queries as analytics
 from carstrata.catalogue import queries as catalogue
+from carstrata.catalogue.history import keep_edition
 from carstrata.models import queries as models
+from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans import queries as plans
 from carstrata.plans.compaction import compact
 from carstrata.plans.gold import GOLDS, GoldLayer
 from carstrata.plans.landed import check_landed, fuel_analysis, land_and_report
-from carstrata.plans.medallion import BRONZE_FEED, Medallion, load_specs
+from carstrata.plans.medallion import Medallion
 from carstrata.plans.repair import repair_silver
 from carstrata.quality import queries as quality
 from carstrata.session import build_session
-from carstrata.sources.bronze import BronzeTable
+from carstrata.sources.bronze import BRONZE_FEED, BronzeTable, load_specs
+from carstrata.sources.files import BatchLimit, read_catalogue
 from carstrata.storage.location import Location
 from carstrata.storage.retention import superseded_folders
 from carstrata.storage.silver import SilverStore
@@ -52,14 +57,14 @@ Options = argparse.Namespace
 
 def update(spark: SparkSession, options: Options) -> DataFrame:
     """Bring bronze, silver and gold up to date with the feed and the catalogue, then stop."""
-    medallion = Medallion(_warehouse(spark, options), options.feed, options.catalogue)
+    medallion = _medallion(spark, options)
     medallion.update(options.full_refresh)
     return medallion.table_sizes()
 
 
 def watch(spark: SparkSession, options: Options) -> None:
     """Keep all layers up to date until interrupted, taking up a changed catalogue on the way."""
-    medallion = Medallion(_warehouse(spark, options), options.feed, options.catalogue)
+    medallion = _medallion(spark, options)
     asked_to_stop = threading.Event()
     for signal_number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(signal_number, lambda *_: asked_to_stop.set())
@@ -73,6 +78,16 @@ def gold(spark: SparkSession, options: Options) -> DataFrame:
     return GoldLayer(_warehouse(spark, options)).read(next(table for table in GOLDS if table.name == options.gold))
 
 
+def metrics(spark: SparkSession, options: Options) -> DataFrame:
+    """Show what each rule of silver passed and dropped per batch, newest first. The job may be running."""
+    return SilverStore(_warehouse(spark, options)).metrics.read().orderBy(F.desc("batch_id"), "rule_name")
+
+
+def edition(spark: SparkSession, options: Options) -> None:
+    """Keep the present catalogue as an edition, and merge it into the history of specifications."""
+    keep_edition(_warehouse(spark, options), read_catalogue(spark, options.catalogue), options.published_at)
+
+
 def repair(spark: SparkSession, options: Options) -> None:
     """Give silver's rows without specifications those of the present catalogue, and rebuild gold."""
     warehouse = _warehouse(spark, options)
@@ -120,8 +135,8 @@ def monthly(spark: SparkSession, options: Options) -> None:
 
 
 def report(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a report, an analysis or a model on an archive."""
-    return REPORTS[options.report](spark, options.archive)
+    """Run a report, an analysis or a model on a warehouse or an archive."""
+    return REPORTS[options.report](spark, options.dataset)
 
 
 _ARGUMENTS = {
@@ -130,21 +145,26 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder that holds the tables"},
     "--database": {"default": DEFAULT_DATABASE, "help": "database under which the catalog lists the tables"},
     "--full-refresh": {"action": "store_true", "help": "rebuild silver and gold from all landed records"},
+    "--rule": {"action": "append", "default": [], "type": Rule.parse, "help": "a further rule: NAME=SQL condition"},
+    "--max-files": {"type": int, "help": "take at most this many files per batch, instead of at most a terabyte"},
     "--poll-seconds": {"type": float, "default": DEFAULT_POLL_SECONDS, "help": "how often to look for new files"},
     "--table": {"required": True, "help": "folder of the landed table"},
     "--progress": {"required": True, "help": "folder in which to record the files that have been read"},
     "--schema": {"required": True, "help": "folder in which to remember the feed's columns"},
     "--target": {"required": True, "help": "folder of the compacted table"},
-    "--archive": {"required": True, "help": "folder with feed_records.parquet and the other archive tables"},
+    "--dataset": {"required": True, "help": "the --output of the jobs, or a folder with feed_records.parquet etc."},
+    "--published-at": {"required": True, "type": datetime.fromisoformat, "help": "ISO instant; UTC if it has no zone"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
     "gold": {"choices": [table.name for table in GOLDS]},
     "job": {"choices": FOLLOWERS},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
 }
 _COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
-    update: "--feed --catalogue --output --database --full-refresh",
-    watch: "--feed --catalogue --output --database --poll-seconds",
+    update: "--feed --catalogue --output --database --rule --max-files --full-refresh",
+    watch: "--feed --catalogue --output --database --rule --max-files --poll-seconds",
     gold: "gold --output --database --save",
+    metrics: "--output --database --save",
+    edition: "--catalogue --published-at --output --database",
     repair: "--catalogue --output --database",
     follow: "job --output --database",
     superseded: "--output --database",
@@ -153,7 +173,7 @@ _COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     fuel: "--table --save",
     land: "--feed --output --database --save",
     monthly: "--table --target",
-    report: "report --archive --save",
+    report: "report --dataset --save",
 }
 _ROWS_SHOWN = 50
 
@@ -185,3 +205,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.output, options.database)
+
+
+def _medallion(spark: SparkSession, options: Options) -> Medallion:
+    rules, limit = [*SILVER_RULES, *options.rule], BatchLimit(max_files=options.max_files)
+    return Medallion(_warehouse(spark, options), options.feed, options.catalogue, rules, limit)

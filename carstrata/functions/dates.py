@@ -1,6 +1,6 @@
 """Calendar periods in UTC and spans of time, whatever the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,9 @@ def utc_month(instant: Column | str) -> Column:
 def arrived_later_than(delay: timedelta) -> Column:
     """Whether a record took strictly longer than the delay from ``sent_at`` to ``arrived_at``."""
     return F.unix_micros("arrived_at") - F.unix_micros("sent_at") > delay // timedelta(microseconds=1)
+
+
+def epoch_micros(instant: datetime) -> int:
+    """The microseconds from the epoch to an instant, which is taken as UTC if it names no zone."""
+    zoned = instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+    return (zoned - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)

@@ -1,4 +1,4 @@
-"""The models, learnt from an archive and applied to it."""
+"""The models, learnt from a dataset and applied to it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,26 +6,26 @@ from carstrata.models.co2_fit import co2_lines
 from carstrata.models.power_classes import predict_power_classes
 from carstrata.models.prices import estimate_prices
 from carstrata.models.segments import segment_vehicles
-from carstrata.sources.archive import read_table, records_and_specs
+from carstrata.sources.datasets import read_table, records_and_specs
 
 __all__ = ["co2_consumption_robust_fit", "power_class_prediction", "price_estimate", "vehicle_segments"]
 
 
-def co2_consumption_robust_fit(spark: SparkSession, archive: str) -> DataFrame:
+def co2_consumption_robust_fit(spark: SparkSession, dataset: str) -> DataFrame:
     """Fit CO2 against fuel use per fuel type, to check or fill in reported emissions."""
-    return co2_lines(read_table(spark, archive, "feed_records"))
+    return co2_lines(read_table(spark, dataset, "feed_records"))
 
 
-def vehicle_segments(spark: SparkSession, archive: str) -> DataFrame:
+def vehicle_segments(spark: SparkSession, dataset: str) -> DataFrame:
     """Learn five market segments from power, top speed and price."""
-    return segment_vehicles(read_table(spark, archive, "vehicle_specs"))
+    return segment_vehicles(read_table(spark, dataset, "vehicle_specs"))
 
 
-def price_estimate(spark: SparkSession, archive: str) -> DataFrame:
+def price_estimate(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimate every vehicle's list price, to fill in those missing from the catalogue."""
-    return estimate_prices(read_table(spark, archive, "vehicle_specs"))
+    return estimate_prices(read_table(spark, dataset, "vehicle_specs"))
 
 
-def power_class_prediction(spark: SparkSession, archive: str) -> DataFrame:
+def power_class_prediction(spark: SparkSession, dataset: str) -> DataFrame:
     """Predict the power class of every reported vehicle, instead of calling the unlisted ones fast."""
-    return predict_power_classes(*records_and_specs(spark, archive))
+    return predict_power_classes(*records_and_specs(spark, dataset))

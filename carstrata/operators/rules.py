@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ class Rule:
     name: str
     condition: str
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """The rule written as ``name=condition``."""
+        name, _, condition = map(str.strip, text.partition("="))
+        if not name or not condition:
+            raise ValueError(f"{text!r} isn't of the form name=condition")
+        return cls(name, condition)
+
     def is_met(self) -> Column:
         """The condition, never null."""
         return F.expr(self.condition).eqNullSafe(True)

@@ -14,9 +14,9 @@ from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans.gold import GOLDS, GoldLayer
 from carstrata.schemas import REPORT_TYPES, SILVER_TYPES, SPEC_TYPES
 from carstrata.session import run_together
-from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, folder_fingerprint, read_catalogue
+from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS, load_specs, specs_table
+from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, folder_fingerprint
 from carstrata.storage.silver import FILING_COLUMNS, SILVER, SilverStore
-from carstrata.storage.tables import SnapshotTable
 from carstrata.storage.warehouse import DEFAULT_DATABASE, Warehouse
 from carstrata.streaming.ingest import FeedIngest, IngestReport
 from carstrata.streaming.job import DEFAULT_POLL_SECONDS, AfterBatch, stop_between_batches
@@ -24,21 +24,6 @@ from carstrata.streaming.silver import SilverJob, current_catalogue
 
 log = logging.getLogger(__name__)
 
-BRONZE_FEED = "bronze_consumi"
-BRONZE_SPECS = "bronze_specifiche"
-
-
-def specs_table(warehouse: Warehouse) -> SnapshotTable:
-    """The stored catalogue."""
-    return SnapshotTable(*warehouse.place(BRONZE_SPECS, "Technical specifications, as the catalogue lists them"))
-
-
-def load_specs(warehouse: Warehouse, catalogue: str) -> DataFrame:
-    """Replace the stored catalogue by the CSV files at a location, and return it."""
-    table = specs_table(warehouse)
-    table.replace(read_catalogue(warehouse.spark, catalogue))
-    return table.read()
-
 
 class Refinery:
     """The upper two layers: from a stream of landed records and a catalogue to silver and gold.

@@ -1,4 +1,4 @@
-"""The layers' tables and their upkeep, computed for an archive in a scratch warehouse."""
+"""The layers' tables and their upkeep, computed for a dataset in a scratch warehouse."""
 
 from functools import reduce
 
@@ -13,7 +13,7 @@ from carstrata.plans.landed import check_landed, fuel_analysis
 from carstrata.plans.medallion import Refinery
 from carstrata.plans.repair import repair_silver
 from carstrata.schemas import SPEC_MEASURES
-from carstrata.sources.archive import read_table, records_and_specs, stream_records, table_path
+from carstrata.sources.datasets import landed_path, read_table, records_and_specs, stream_records
 from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.queries import build_silver
 
@@ -28,59 +28,59 @@ __all__ = [
 ]
 
 
-def bronze_table_check(spark: SparkSession, archive: str) -> DataFrame:
+def bronze_table_check(spark: SparkSession, dataset: str) -> DataFrame:
     """Count the landed records and list them all in id order."""
-    return check_landed(spark, table_path(archive, "feed_records"))
+    return check_landed(spark, landed_path(spark, dataset))
 
 
-def raw_fuel_analysis(spark: SparkSession, archive: str) -> DataFrame:
+def raw_fuel_analysis(spark: SparkSession, dataset: str) -> DataFrame:
     """Compare CO2, acceleration and range by fuel type, before any validation."""
-    return fuel_analysis(spark, table_path(archive, "feed_records"))
+    return fuel_analysis(spark, landed_path(spark, dataset))
 
 
-def gold_by_fuel_type(spark: SparkSession, archive: str) -> DataFrame:
+def gold_by_fuel_type(spark: SparkSession, dataset: str) -> DataFrame:
     """Build the gold table per fuel type, cheapest first."""
-    return _build_gold(spark, archive, GOLD_BY_FUEL_TYPE, fuel_type())
+    return _build_gold(spark, dataset, GOLD_BY_FUEL_TYPE, fuel_type())
 
 
-def gold_by_make(spark: SparkSession, archive: str) -> DataFrame:
+def gold_by_make(spark: SparkSession, dataset: str) -> DataFrame:
     """Build the gold table per make, most powerful first."""
-    return _build_gold(spark, archive, GOLD_BY_MAKE)
+    return _build_gold(spark, dataset, GOLD_BY_MAKE)
 
 
-def gold_by_power_class(spark: SparkSession, archive: str) -> DataFrame:
+def gold_by_power_class(spark: SparkSession, dataset: str) -> DataFrame:
     """Build the gold table per power class, most powerful first."""
-    return _build_gold(spark, archive, GOLD_BY_POWER_CLASS)
+    return _build_gold(spark, dataset, GOLD_BY_POWER_CLASS)
 
 
-def medallion_full_refresh(spark: SparkSession, archive: str) -> DataFrame:
+def medallion_full_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     """Show the power classes before the newest catalogue, after an update with it, and after a full refresh."""
     warehouse = Warehouse.scratch(spark)
-    records = stream_records(spark, archive)
+    records = stream_records(spark, dataset)
 
     def run(stage: str, specs: DataFrame, full_refresh: bool = False) -> DataFrame:
         Refinery(warehouse, records, lambda: specs, full_refresh=full_refresh).update()
         gold = GoldLayer(warehouse).read(GOLD_BY_POWER_CLASS)
         return gold.select(F.lit(stage).alias("stage"), "*").drop("media_0_100_s", "media_velocita_max")
 
-    newest = newest_edition(read_table(spark, archive, "spec_editions"))
+    newest = newest_edition(read_table(spark, dataset, "spec_editions"))
     stages = [
-        run("first_run", read_table(spark, archive, "vehicle_specs")),
+        run("first_run", read_table(spark, dataset, "vehicle_specs")),
         run("update", newest),
         run("full_refresh", newest, full_refresh=True),
     ]
     return reduce(DataFrame.union, stages)
 
 
-def silver_late_spec_repair(spark: SparkSession, archive: str) -> DataFrame:
+def silver_late_spec_repair(spark: SparkSession, dataset: str) -> DataFrame:
     """Build silver, then repair its rows without specifications from the newest catalogue."""
-    silver = build_silver(spark, archive).table
-    repair_silver(silver, newest_edition(read_table(spark, archive, "spec_editions")))
+    silver = build_silver(spark, dataset).table
+    repair_silver(silver, newest_edition(read_table(spark, dataset, "spec_editions")))
     return silver.read().select("file_path", "line_no", "id", *SPEC_MEASURES, "classe_potenza", "repaired")
 
 
-def _build_gold(spark: SparkSession, archive: str, gold: Gold, *by: Column) -> DataFrame:
+def _build_gold(spark: SparkSession, dataset: str, gold: Gold, *by: Column) -> DataFrame:
     """Build one gold table straight from the records and the catalogue, without storing silver on the way."""
     layer = GoldLayer(Warehouse.scratch(spark), [gold])
-    layer.replace(silver_totals(*records_and_specs(spark, archive), by, layer.measures))
+    layer.replace(silver_totals(*records_and_specs(spark, dataset), by, layer.measures))
     return layer.read(gold)

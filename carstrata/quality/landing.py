@@ -10,7 +10,7 @@ from carstrata.functions.dates import utc_day
 from carstrata.functions.json_lines import field_text, member_kinds, with_fields
 from carstrata.functions.numbers import finite_number, whole_number
 from carstrata.functions.text import not_blank
-from carstrata.operators.joins import lookup_table
+from carstrata.operators.joins import counts_side_by_side
 from carstrata.schemas import FEED_MEASURES
 from carstrata.storage.scratch import materialize
 from carstrata.storage.tables import SnapshotTable
@@ -46,7 +46,7 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     records = lines.where(not_blank("line_text"))
     # The few broken lines are needed twice; stored, they save parsing all lines a second time.
     broken = materialize(with_fields(records).where(F.isnull("fields")).drop("fields"))
-    per_file = _counts_per_file({"n_broken_in_file": broken, "n_records_in_file": records})
+    per_file = counts_side_by_side({"n_broken_in_file": broken, "n_records_in_file": records}, "file_path")
     return broken.join(per_file.where(F.col("n_broken_in_file") > 0), "file_path", "left")
 
 
@@ -93,15 +93,7 @@ def consumer_backlog(lines: DataFrame, stored: Mapping[str, DataFrame]) -> DataF
     files = lines.groupBy("file_path").agg(F.count_if(not_blank("line_text")).alias("n_records"))
     holdings = {f"n_in_{name}": records for name, records in stored.items()}
     return (
-        files.join(_counts_per_file(holdings), "file_path", "left")
+        files.join(counts_side_by_side(holdings, "file_path"), "file_path", "left")
         .fillna(0)
         .withColumn("n_backlog", F.col("n_records") - F.array_min(F.array(*holdings)))
     )
-
-
-def _counts_per_file(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``file_path``, the number of rows that each table has, in a column of the table's name."""
-    marked, *others = (rows.select("file_path", F.lit(name).alias("table")) for name, rows in tables.items())
-    for rows in others:
-        marked = marked.union(rows)
-    return lookup_table(marked, ["file_path"], *(F.count_if(F.col("table") == name).alias(name) for name in tables))

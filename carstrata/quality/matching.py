@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.functions.aggregates import sum_if, sums
-from carstrata.functions.classify import fuel_type, zero_emission
+from carstrata.functions.classify import fuel_type, power_class, zero_emission
 from carstrata.functions.means import value_count
 from carstrata.functions.text import folded
+from carstrata.operators.enrich import one_spec_per
 from carstrata.operators.joins import lookup_table
 from carstrata.operators.rules import accepted, all_met
 from carstrata.operators.totals import silver_totals
@@ -107,6 +108,19 @@ def reconciliation(records: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def class_moves(records: DataFrame, old_specs: DataFrame, new_specs: DataFrame) -> DataFrame:
+    """How many valid records and vehicles a change of catalogue takes from each power class to each other.
+
+    A key counts with its greatest power, and as 'unlisted' in a catalogue that lacks it.
+    """
+    reported = accepted(records).groupBy(*_KEY).agg(F.count("*").alias("n_records"))
+    catalogues = {"old_class": old_specs, "new_class": new_specs}
+    for name, specs in catalogues.items():
+        reported = reported.join(one_spec_per(specs, _KEY).select(*_KEY, power_class().alias(name)), _KEY, "left")
+    moves = reported.fillna("unlisted", list(catalogues)).groupBy(*catalogues)
+    return moves.agg(*sums("n_records"), F.count_distinct("id").alias("n_vehicles"))
+
+
 def class_conflicts(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Per make, the silver rows and vehicles whose classes contradict their other values or rest on a null."""
     is_electric = fuel_type() == "Elettrico"

@@ -1,10 +1,11 @@
-"""Data quality reports on an archive."""
+"""Data quality reports on a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carstrata.catalogue.editions import newest_edition
 from carstrata.operators.rules import SILVER_RULES, Rule
-from carstrata.quality import delivery, landing, matching, records, validation
-from carstrata.sources.archive import read_table, records_and_specs
+from carstrata.quality import delivery, figures, landing, matching, records, validation
+from carstrata.sources.datasets import read_table, records_and_specs
 from carstrata.storage.warehouse import Warehouse
 
 __all__ = [
@@ -20,12 +21,15 @@ __all__ = [
     "landing_daily_volume",
     "layer_reconciliation",
     "make_spelling_variants",
+    "measure_decimal_slips",
+    "measure_monthly_drift",
     "measure_outliers",
     "quarantine_key_recovery",
     "rule_failures_daily",
     "rule_set_trial",
     "spec_key_conflicts",
     "spec_match_audit",
+    "spec_swap_preview",
     "specs_never_reported",
 ]
 
@@ -36,96 +40,112 @@ PROPOSED_RULES = (
 )
 
 
-def feed_schema_discovery(spark: SparkSession, archive: str) -> DataFrame:
+def feed_schema_discovery(spark: SparkSession, dataset: str) -> DataFrame:
     """Discover which keys the JSON feed has, with which kinds of value, and since when."""
-    return landing.discover_schema(read_table(spark, archive, "feed_lines"), Warehouse.scratch(spark))
+    return landing.discover_schema(read_table(spark, dataset, "feed_lines"), Warehouse.scratch(spark))
 
 
-def feed_broken_lines(spark: SparkSession, archive: str) -> DataFrame:
+def feed_broken_lines(spark: SparkSession, dataset: str) -> DataFrame:
     """Find the lines that can't be read as a record, for their senders to fix."""
-    return landing.broken_lines(read_table(spark, archive, "feed_lines"))
+    return landing.broken_lines(read_table(spark, dataset, "feed_lines"))
 
 
-def feed_rescued_values(spark: SparkSession, archive: str) -> DataFrame:
+def feed_rescued_values(spark: SparkSession, dataset: str) -> DataFrame:
     """List the values that typing loses, each of which can drop a record or change its fuel type."""
-    return landing.unreadable_values(read_table(spark, archive, "feed_lines"))
+    return landing.unreadable_values(read_table(spark, dataset, "feed_lines"))
 
 
-def landing_daily_volume(spark: SparkSession, archive: str) -> DataFrame:
+def landing_daily_volume(spark: SparkSession, dataset: str) -> DataFrame:
     """Show the landing folder's files, records and bytes per day, silent days included."""
-    return landing.daily_volume(read_table(spark, archive, "feed_lines"))
+    return landing.daily_volume(read_table(spark, dataset, "feed_lines"))
 
 
-def feed_column_profile(spark: SparkSession, archive: str) -> DataFrame:
+def feed_column_profile(spark: SparkSession, dataset: str) -> DataFrame:
     """Profile each column of the landed records."""
-    return records.column_profile(read_table(spark, archive, "feed_records"))
+    return records.column_profile(read_table(spark, dataset, "feed_records"))
 
 
-def rule_failures_daily(spark: SparkSession, archive: str) -> DataFrame:
+def rule_failures_daily(spark: SparkSession, dataset: str) -> DataFrame:
     """Follow the daily share of dropped records against the week before, to spot a sender gone wrong."""
-    return validation.daily_failures(read_table(spark, archive, "feed_records"))
+    return validation.daily_failures(read_table(spark, dataset, "feed_records"))
 
 
-def feed_faulty_files(spark: SparkSession, archive: str) -> DataFrame:
+def feed_faulty_files(spark: SparkSession, dataset: str) -> DataFrame:
     """Name the files that lose far more records to validation than chance explains, so that they can be resent."""
-    return validation.faulty_files(read_table(spark, archive, "feed_records"))
+    return validation.faulty_files(read_table(spark, dataset, "feed_records"))
 
 
-def rule_set_trial(spark: SparkSession, archive: str, rules: tuple[Rule, ...] = PROPOSED_RULES) -> DataFrame:
+def rule_set_trial(spark: SparkSession, dataset: str, rules: tuple[Rule, ...] = PROPOSED_RULES) -> DataFrame:
     """Show how many joined rows each combination of rules would drop, before the rules are adopted."""
-    return validation.failure_combinations(*records_and_specs(spark, archive), rules)
+    return validation.failure_combinations(*records_and_specs(spark, dataset), rules)
 
 
-def measure_outliers(spark: SparkSession, archive: str) -> DataFrame:
+def measure_outliers(spark: SparkSession, dataset: str) -> DataFrame:
     """Find figures far outside the usual range of their fuel type, which distort the gold means."""
-    return records.outliers(read_table(spark, archive, "feed_records"))
+    return figures.outliers(read_table(spark, dataset, "feed_records"))
 
 
-def make_spelling_variants(spark: SparkSession, archive: str) -> DataFrame:
+def measure_decimal_slips(spark: SparkSession, dataset: str) -> DataFrame:
+    """Find figures whose decimal point has slipped, judged by the same vehicle's other reports, and correct them."""
+    return figures.decimal_slips(read_table(spark, dataset, "feed_records"))
+
+
+def measure_monthly_drift(spark: SparkSession, dataset: str) -> DataFrame:
+    """Show the months in which a measure's distribution departs from its usual one, as after a change of unit."""
+    return figures.monthly_drift(read_table(spark, dataset, "feed_records"))
+
+
+def make_spelling_variants(spark: SparkSession, dataset: str) -> DataFrame:
     """Map the spellings that split one make over several gold rows to its commonest spelling."""
-    return records.spelling_variants(read_table(spark, archive, "feed_records"))
+    return records.spelling_variants(read_table(spark, dataset, "feed_records"))
 
 
-def fuel_type_consensus(spark: SparkSession, archive: str) -> DataFrame:
+def fuel_type_consensus(spark: SparkSession, dataset: str) -> DataFrame:
     """Settle by majority the fuel type of vehicles whose records disagree on it."""
-    return records.fuel_consensus(read_table(spark, archive, "feed_records"))
+    return records.fuel_consensus(read_table(spark, dataset, "feed_records"))
 
 
-def feed_late_arrivals(spark: SparkSession, archive: str) -> DataFrame:
+def feed_late_arrivals(spark: SparkSession, dataset: str) -> DataFrame:
     """Show per month how many records each length of wait would lose, to choose a watermark or a closing date."""
-    return delivery.late_shares(read_table(spark, archive, "feed_records"))
+    return delivery.late_shares(read_table(spark, dataset, "feed_records"))
 
 
-def feed_corrections(spark: SparkSession, archive: str) -> DataFrame:
+def feed_corrections(spark: SparkSession, dataset: str) -> DataFrame:
     """List the reports that senders corrected later, of which silver and gold still count every version."""
-    return delivery.corrections(read_table(spark, archive, "feed_records"))
+    return delivery.corrections(read_table(spark, dataset, "feed_records"))
 
 
-def quarantine_key_recovery(spark: SparkSession, archive: str) -> DataFrame:
+def quarantine_key_recovery(spark: SparkSession, dataset: str) -> DataFrame:
     """Recover dropped records by filling in their missing id or make from the catalogue."""
-    return matching.recovered_keys(*records_and_specs(spark, archive))
+    return matching.recovered_keys(*records_and_specs(spark, dataset))
 
 
-def spec_match_audit(spark: SparkSession, archive: str) -> DataFrame:
+def spec_match_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """Explain, per make, why valid records find no specifications."""
-    return matching.match_outcomes(*records_and_specs(spark, archive))
+    return matching.match_outcomes(*records_and_specs(spark, dataset))
 
 
-def spec_key_conflicts(spark: SparkSession, archive: str) -> DataFrame:
+def spec_key_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
     """Find repeated catalogue keys and count the extra silver rows that they cause."""
-    return matching.repeated_keys(*records_and_specs(spark, archive))
+    return matching.repeated_keys(*records_and_specs(spark, dataset))
 
 
-def specs_never_reported(spark: SparkSession, archive: str) -> DataFrame:
+def specs_never_reported(spark: SparkSession, dataset: str) -> DataFrame:
     """List catalogue entries that no record matches, and that therefore reach no gold table."""
-    return matching.unreported_specs(*records_and_specs(spark, archive))
+    return matching.unreported_specs(*records_and_specs(spark, dataset))
+
+
+def spec_swap_preview(spark: SparkSession, dataset: str) -> DataFrame:
+    """Show how the newest edition would move records between power classes, before paying for a full refresh."""
+    newest = newest_edition(read_table(spark, dataset, "spec_editions"))
+    return matching.class_moves(*records_and_specs(spark, dataset), newest)
 
 
-def layer_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
     """Account for the difference between the raw fuel analysis and the gold one."""
-    return matching.reconciliation(*records_and_specs(spark, archive))
+    return matching.reconciliation(*records_and_specs(spark, dataset))
 
 
-def classification_conflicts(spark: SparkSession, archive: str) -> DataFrame:
+def classification_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
     """Count, per make, silver rows whose classes contradict their other values or rest on a null."""
-    return matching.class_conflicts(*records_and_specs(spark, archive))
+    return matching.class_conflicts(*records_and_specs(spark, dataset))

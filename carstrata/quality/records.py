@@ -1,4 +1,4 @@
-"""Checks on the values of landed records."""
+"""Checks on the columns, makes and fuel types of landed records."""
 
 from functools import partial, reduce
 
@@ -9,13 +9,8 @@ from carstrata.functions.aggregates import commonest, sum_if, weighted_mean
 from carstrata.functions.classify import FUEL_TYPES, fuel_type
 from carstrata.functions.text import canonical
 from carstrata.operators.joins import lookup_table
-from carstrata.operators.order_statistics import values_at_positions
 from carstrata.operators.rules import accepted
-from carstrata.schemas import FEED_MEASURES, FEED_TYPES
-
-# Tukey's outer fences: this many interquartile ranges beyond the quartiles, plus room for rounding.
-FENCE_WIDTH = 3
-FENCE_SLACK = 1e-9
+from carstrata.schemas import FEED_TYPES
 
 
 def column_profile(records: DataFrame) -> DataFrame:
@@ -48,26 +43,6 @@ def column_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def outliers(records: DataFrame) -> DataFrame:
-    """The valid records' figures that lie beyond the outer fences of their fuel type and measure."""
-    origin, groups = ["file_path", "line_no", "id"], ["tipo_di_alimentazione", "measure_name"]
-    n, value, q1, q3 = map(F.col, ("n", "value", "q1", "q3"))
-    figures = (
-        accepted(records)
-        .select(*origin, fuel_type(), *FEED_MEASURES)
-        .unpivot([*origin, "tipo_di_alimentazione"], FEED_MEASURES, "measure_name", "value")
-        .where(value.isNotNull())
-    )
-    positions = {"q1": F.ceil(n / 4), "q3": F.ceil(3 * n / 4)}
-    quartiles = values_at_positions(figures.withColumn("weight", F.lit(1)), groups, positions)
-    # There is one row of quartiles per fuel type and measure, 24 at most.
-    return (
-        figures.join(F.broadcast(quartiles), groups)
-        .where(F.greatest(q1 - value, value - q3) > FENCE_WIDTH * (q3 - q1) + FENCE_SLACK)
-        .select(*origin, *groups, value.alias("measure_value"), q1, q3)
-    )
-
-
 def spelling_variants(records: DataFrame) -> DataFrame:
     """Each spelling of a make in the valid records, mapped to the make's commonest spelling.
 

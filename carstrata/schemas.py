@@ -28,6 +28,7 @@ RECORD_TYPES = REPORT_TYPES | ARRIVAL_TYPES
 SPEC_MEASURES = ("potenza_cv", "velocita_max_kmh", "prezzo_base_eur")
 SPEC_TYPES = VEHICLE_KEY_TYPES | dict.fromkeys(SPEC_MEASURES, "double")
 SPEC_COLUMNS = tuple(SPEC_TYPES)
+EDITION_TYPES = {"published_at": "timestamp"} | SPEC_TYPES
 
 # What silver works out for each row.
 DERIVED_TYPES = {

@@ -1 +1 @@
-"""Where rows come from: the landing folder, the CSV catalogue and Parquet archives."""
+"""Where rows come from: the landing folder, the CSV catalogue, the bronze tables and whole datasets."""

@@ -1,7 +1,7 @@
-"""The bronze table of the feed, and its typed view.
+"""The bronze tables: the feed and the catalogue as they were delivered.
 
-Bronze has one row per non-blank line and one text column per key that senders have used. Being text, a
-column loses no value and can't change type from one batch to the next. The ingest's own columns start
+The feed's table has one row per non-blank line and one text column per key that senders have used. Being text,
+a column loses no value and can't change type from one batch to the next. The ingest's own columns start
 with "@", which no sender's column can.
 """
 
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from carstrata.functions.numbers import typed_columns
 from carstrata.schemas import RECORD_TYPES, REPORT_TYPES, ddl
-from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, stream_parquet
+from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, read_catalogue, stream_parquet
 from carstrata.storage.location import Location
-from carstrata.storage.tables import AppendTable
-from carstrata.storage.warehouse import CatalogEntry
+from carstrata.storage.tables import AppendTable, SnapshotTable
+from carstrata.storage.warehouse import CatalogEntry, Warehouse
+
+BRONZE_FEED = "bronze_consumi"
+BRONZE_SPECS = "bronze_specifiche"
+BRONZE_EDITIONS = "spec_editions"
 
 OWN_TYPES = {
     "@arrived_at": "timestamp",
@@ -33,6 +37,10 @@ class BronzeTable(AppendTable):
     def __init__(self, folder: Location, entry: CatalogEntry | None = None):
         super().__init__(folder, entry, OWN_TYPES)
 
+    def row_count(self) -> int:
+        """The number of stored rows. Each write notes it, so no file has to be opened."""
+        return self.notes().get("n_rows", 0)
+
     def records(self, types: dict[str, str] = REPORT_TYPES) -> DataFrame:
         """The table as landed records, with ``is_broken``. Keys that no sender has used yet are null."""
         self.folder.make_folder()
@@ -62,6 +70,18 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return bronze.records() if bronze.last_write() else spark.read.schema(ddl(RECORD_TYPES)).parquet(path)
 
 
+def specs_table(warehouse: Warehouse) -> SnapshotTable:
+    """The stored catalogue."""
+    return SnapshotTable(*warehouse.place(BRONZE_SPECS, "Technical specifications, as the catalogue lists them"))
+
+
+def load_specs(warehouse: Warehouse, catalogue: str) -> DataFrame:
+    """Replace the stored catalogue by the CSV files at a location, and return it."""
+    table = specs_table(warehouse)
+    table.replace(read_catalogue(warehouse.spark, catalogue), {"source": Location(warehouse.spark, catalogue).path})
+    return table.read()
+
+
 def _text_schema(types: dict[str, str]) -> str:
     return ddl(dict.fromkeys(types, "string") | OWN_TYPES)
 

@@ -2,16 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carstrata.functions.csv_lines import CSV_DIALECT
 from carstrata.functions.numbers import typed_columns
 from carstrata.schemas import SPEC_TYPES, ddl
+from carstrata.storage.scratch import materialize
 
 # Spark would otherwise pass over any file stamped more than a week before the newest one, such as a
 # late delivery that was copied with its original time.
 _FOLLOW_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# The lower bits of monotonically_increasing_id() count the rows of a task.
+_ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ DEFAULT_LIMIT = BatchLimit()
 
 
 def stream_lines(spark: SparkSession, folder: str, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
-    """The lines of all files under a folder, present and future, with each line's file and arrival."""
+    """The lines of all files under a folder, present and future, with each line's file, arrival and split."""
     return _with_origin(spark.readStream.options(**_FOLLOW_EVERY_FILE, **limit.options()).text(folder))
 
 
@@ -44,6 +47,30 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_lines``, with each line's ``line_no`` in its file, counted from 1.
+
+    A large file is read by many tasks, each of which can number only the lines of its own split. The splits'
+    counts then tell where each one starts. The lines are stored in between, so that both steps see the same splits.
+    """
+    lines = materialize(read_lines(spark, folder).withColumn("position", line_position()))
+    split = ["file_path", "split_start"]
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
+        .select(*split, (last_line_no - F.col("last_position")).alias("shift"))
+    )
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, split).select("file_path", line_no, "arrived_at", "line_text")
+
+
+def line_position() -> Column:
+    """For lines as they are read, a number that grows along each file. It may start anywhere and skip."""
+    # A task has fewer rows than a split has bytes, so these numbers never reach those of the next split.
+    return F.col("split_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
     """The rows of a Parquet file, or of all such files under a folder, as a stream."""
     return spark.readStream.schema(schema).options(**_FOLLOW_EVERY_FILE, **limit.options()).parquet(path)
@@ -57,7 +84,7 @@ def read_catalogue(spark: SparkSession, path: str, infer_types: bool = False) ->
     Any further columns are text, unless ``infer_types`` asks for the extra pass that types them.
     """
     options = CSV_DIALECT | {"header": True, "recursiveFileLookup": True}
-    found = dict(spark.read.csv(path, inferSchema=infer_types, **options).dtypes)
+    found = dict(spark.read.csv(path, inferSchema=infer_types, **options).dtypes) or SPEC_TYPES
     known = {name: SPEC_TYPES[name] for name in found if name in SPEC_TYPES}
     # Unless the schema is enforced, Spark refuses a file whose header differs instead of mixing up its columns.
     fields = spark.read.csv(path, schema=ddl(found | dict.fromkeys(known, "string")), enforceSchema=False, **options)

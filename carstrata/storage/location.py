@@ -9,6 +9,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_STAGING = ".staging-"
+
 
 class Location:
     """A file or folder, with the few operations that the jobs need besides reading and writing rows."""
@@ -78,10 +80,15 @@ class Location:
     @contextmanager
     def staged(self) -> Iterator[Location]:
         """A hidden place to write to, which becomes this location if the block succeeds."""
-        staging = self.parent / f"_staging-{uuid.uuid4().hex}"
+        staging = self.parent / f"_{self.name}{_STAGING}{uuid.uuid4().hex}"
         yield staging
         staging.rename_to(self)
 
+    def abandoned_attempts(self) -> list[Location]:
+        """What stopped runs had staged in this folder for places that a later run has filled."""
+        attempts = self.children(f"_*{_STAGING}*")
+        return [attempt for attempt in attempts if (self / attempt.name[1:].partition(_STAGING)[0]).exists()]
+
     def _at(self, path: str) -> Location:
         other = copy.copy(self)
         other.path = path

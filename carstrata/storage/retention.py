@@ -11,7 +11,7 @@ from carstrata.storage.warehouse import Warehouse
 
 
 def superseded_folders(warehouse: Warehouse) -> list[Location]:
-    """Replaced versions and generations of the warehouse's tables, and upserts folded into a later one."""
+    """Replaced versions and generations of tables, upserts folded into a later one, and stopped writes."""
     found = []
     for table in warehouse.root.children("[!_]*"):
         if table.name == SILVER:
@@ -19,5 +19,5 @@ def superseded_folders(warehouse: Warehouse) -> list[Location]:
         else:
             first_live = numbered(AppendTable.prefix, AppendTable(table).notes().get("first_live", 0))
             found += [write for write in table.children(f"{AppendTable.prefix}*") if write.name < first_live]
-            found += table.children(f"{SnapshotTable.prefix}*")[:-1]
+            found += table.children(f"{SnapshotTable.prefix}*")[:-1] + table.abandoned_attempts()
     return found

@@ -1,17 +1,16 @@
 """How silver is stored: its rows, its rule counts and its progress, together as one generation."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carstrata.operators.rules import RULE_COUNTS
-from carstrata.schemas import SILVER_TYPES, ddl
+from carstrata.schemas import SILVER_TYPES
 from carstrata.storage.location import Location, numbered
+from carstrata.storage.logs import LogTable
 from carstrata.storage.tables import AppendTable, Notes, Write, next_number
-from carstrata.storage.warehouse import CatalogEntry, Warehouse
+from carstrata.storage.warehouse import Warehouse
 
 SILVER = "silver_veicoli"
 
@@ -76,29 +75,6 @@ def _is_live(last: Write) -> str:
     return f"write_no <= {last.number} AND (has_specs OR write_no >= {last_repair(last)})"
 
 
-class MetricsTable:
-    """One row per batch and rule. A batch's few rows are a file of JSON lines, which takes no Spark job."""
-
-    def __init__(self, folder: Location, entry: CatalogEntry):
-        self.folder = folder
-        self.entry = entry
-
-    def record(self, batch_id: int, rows: list[dict]) -> None:
-        """Store a batch's rows, unless they are stored already."""
-        target = self.folder / f"{numbered('batch-', batch_id)}.json"
-        if not target.exists():
-            with target.staged() as staging:
-                staging.write_text("".join(json.dumps({"batch_id": batch_id, **row}) + "\n" for row in rows))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        return self.folder.spark.read.schema(ddl(METRIC_TYPES)).json(self.folder.path)
-
-    def register(self) -> None:
-        """Bring the table's catalog entry up to date."""
-        self.entry.point_to(self.folder, StructType.fromDDL(ddl(METRIC_TYPES)), "json")
-
-
 class SilverStore:
     """The newest generation of a warehouse's silver, or with ``anew`` an empty one that follows it.
 
@@ -113,12 +89,13 @@ class SilverStore:
         folder = self._generations / numbered(_GENERATION, number)
         self.rows = SilverTable(folder / "rows", warehouse)
         self.progress = folder / "progress"
-        self.metrics = MetricsTable(
+        self.metrics = LogTable(
             folder / "metrics",
             warehouse.entry(f"{SILVER}_metrics", "Rows that each rule of silver passed and dropped, per batch"),
+            METRIC_TYPES,
         )
-        self.metrics.folder.make_folder()
 
     def superseded(self) -> list[Location]:
-        """The earlier generations, and the parts of this one that repairs have replaced."""
-        return self._generations.children(f"{_GENERATION}*")[:-1] + self.rows.superseded()
+        """The earlier generations, and in this one the stopped writes and what repairs have replaced."""
+        earlier = self._generations.children(f"{_GENERATION}*")[:-1]
+        return earlier + self.rows.folder.abandoned_attempts() + self.rows.superseded()

@@ -18,6 +18,9 @@ from carstrata.storage.warehouse import CatalogEntry
 
 Notes = dict[str, Any]
 
+# A write's folder appears only when it is complete, so it needs no marker file.
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Write:
@@ -60,11 +63,18 @@ class Table(ABC):
         self.entry = entry
         self.columns = columns
         self.partition_by = list(partition_by)
+        self._last: Write | None = None
 
     def last_write(self) -> Write | None:
-        """The newest write, if there is any."""
-        folder = self.folder.last_child(f"{self.prefix}*")
-        return Write.load(folder) if folder else None
+        """The newest write, if there is any.
+
+        A stream asks for this at every batch, so the ever longer folder is listed only if someone else has written.
+        """
+        known = self._last
+        if known is None or self._folder_of(known.number + 1).exists() or not known.folder.exists():
+            folder = self.folder.last_child(f"{self.prefix}*")
+            self._last = Write.load(folder) if folder else None
+        return self._last
 
     def notes(self) -> Notes:
         """What the writers have noted. A note stands until a later write gives another of the same name."""
@@ -87,13 +97,17 @@ class Table(ABC):
     def _publish(self, rows: DataFrame, schema: StructType, last: Write | None, notes: Callable[[], Notes]) -> Write:
         """Store the rows as the write after ``last``, which fails if another job has got there first."""
         number = next_number(last)
-        folder = self.folder / numbered(self.prefix, number)
+        folder = self._folder_of(number)
         with folder.staged() as staging:
-            rows.write.parquet(staging.path, partitionBy=self.partition_by)
+            rows.write.options(**_NO_SUCCESS_MARKER).parquet(staging.path, partitionBy=self.partition_by)
             write = Write(folder, number, schema.toNullable(), (last.notes if last else {}) | notes())
             write.save_receipt(staging)
+        self._last = write
         return write
 
+    def _folder_of(self, number: int) -> Location:
+        return self.folder / numbered(self.prefix, number)
+
     @abstractmethod
     def _read(self, last: Write) -> DataFrame: ...
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carstrata.functions.aggregates import sums
 from carstrata.functions.json_lines import field_text, keys_other_than, with_fields
 from carstrata.functions.text import not_blank
 from carstrata.schemas import FEED_TYPES, REPORT_TYPES, SPEC_TYPES
 from carstrata.sources.bronze import BronzeTable
-from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, stream_lines
+from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, line_position, stream_lines
 from carstrata.storage.location import Location, numbered
+from carstrata.storage.logs import LogTable, now
 from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.job import AfterBatch, StreamJob
 
@@ -26,15 +28,22 @@ COLUMN_KEY = r"^[a-z0-9_]+\z"
 MAX_COLUMNS = 2000
 # The keys that silver reads get a column even then.
 _NEEDED_KEYS = list(REPORT_TYPES | SPEC_TYPES)
-# The lower bits of monotonically_increasing_id() count the rows of a task.
-_ROWS_PER_TASK = 2**33
+
+RUN_TYPES = {
+    "run_no": "int",
+    "n_processed": "bigint",
+    "n_total": "bigint",
+    "new_columns": "array<string>",
+    "finished_at": "timestamp",
+}
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What one run did: the records it stored, over all its batches, and the columns it added."""
+    """The records that one run stored over all its batches, the table's rows after it, and the columns it added."""
 
     n_processed: int
+    n_total: int
     new_columns: tuple[str, ...]
 
 
@@ -71,39 +80,53 @@ class FeedIngest(StreamJob):
 
     The files stay where they are, so several ingests can consume one folder independently. A quick pass turns
     a batch's new keys into columns before the batch is written: no restart is needed and no first value is lost.
+
+    Each finished run is entered in the log ``runs``, if one is given.
     """
 
     table: BronzeTable
 
     def __init__(
-        self, source: str, table: BronzeTable, progress: Location, schema: Location, limit: BatchLimit = DEFAULT_LIMIT
+        self,
+        source: str,
+        table: BronzeTable,
+        progress: Location,
+        schema: Location,
+        limit: BatchLimit = DEFAULT_LIMIT,
+        runs: LogTable | None = None,
     ):
         super().__init__(stream_lines(table.spark, source, limit).where(not_blank("line_text")), table, progress)
+        self.source = Location(table.spark, source).path
         self.schema = FeedSchema(schema)
-        self._n_stored = 0
+        self.runs = runs
         table.folder.make_folder()
 
     @classmethod
     def into(cls, warehouse: Warehouse, name: str, source: str, limit: BatchLimit = DEFAULT_LIMIT) -> FeedIngest:
-        """An ingest into the named table of a warehouse, with progress and schema of its own."""
+        """An ingest into the named table of a warehouse, with progress, schema and log of runs of its own."""
         table = BronzeTable(*warehouse.place(name, "Consumption and performance reports, as the senders wrote them"))
-        return cls(source, table, warehouse.progress(name), warehouse.root / "_schema" / name, limit)
+        runs = LogTable(*warehouse.place(f"{name}_runs", f"What each run of the ingest added to {name}"), RUN_TYPES)
+        return cls(source, table, warehouse.progress(name), warehouse.root / "_schema" / name, limit, runs)
 
     def run(self, after_batch: AfterBatch | None = None) -> IngestReport:
         """Store the files that are available now, wait until that is done, and report."""
-        n_stored_before, n_columns_before = self._n_stored, len(self.schema.columns())
+        n_rows_before, n_columns_before = self.table.row_count(), len(self.schema.columns())
         self.drain(after_batch)
-        report = IngestReport(self._n_stored - n_stored_before, tuple(self.schema.columns()[n_columns_before:]))
-        log.info("stored %d records in %s", report.n_processed, self.table.folder)
+        n_total = self.table.row_count()
+        report = IngestReport(n_total - n_rows_before, n_total, tuple(self.schema.columns()[n_columns_before:]))
+        log.info("stored %d records in %s, which now holds %d", report.n_processed, self.table.folder, n_total)
+        if self.runs:
+            run_no = (self.runs.last_number() or 0) + 1
+            self.runs.record(run_no, [{"run_no": run_no, "finished_at": now()} | asdict(report)])
+            self.runs.register()
         return report
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        written = Observation()
+        n_before, written = self.table.row_count(), Observation()
         rows = _bronze_rows(batch, self.schema.widen(batch)).observe(written, F.count("*").alias("n_rows"))
-        self.table.append(rows, batch_id)
-        self._n_stored += written.get["n_rows"]
+        self.table.append(rows, batch_id, lambda: {"source": self.source, "n_rows": n_before + written.get["n_rows"]})
 
 
 def ingest_feed(
@@ -114,23 +137,31 @@ def ingest_feed(
     return FeedIngest(source, bronze, Location(spark, progress), Location(spark, schema), limit).run()
 
 
+def column_history(table: BronzeTable, runs: DataFrame) -> DataFrame:
+    """Each column that came from the senders, with the run that added it and how many rows fill it.
+
+    ``added_in_run`` is null for a column that a continuous job or a stopped run added.
+    """
+    added = runs.select(F.explode("new_columns").alias("column_name"), F.col("run_no").alias("added_in_run"))
+    return added.join(table.column_fill(), "column_name", "right")
+
+
 def _new_keys(lines: DataFrame, known: list[str]) -> DataFrame:
     """Each ``key`` that could be a column and isn't, with its ``count`` of valid lines."""
     # As a rule few lines have an unknown key, and only those are parsed in full.
     suspects = lines.select("line_text", F.explode(F.array(keys_other_than(known))).alias("keys"))
     valid = with_fields(suspects.where(F.size("keys") > 0)).where(F.isnotnull("fields"))
-    return valid.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("key").rlike(COLUMN_KEY))
+    shapes = valid.groupBy("keys").count().withColumn("key", F.explode("keys"))
+    return shapes.where(F.col("key").rlike(COLUMN_KEY)).groupBy("key").agg(*sums("count"))
 
 
 def _bronze_rows(lines: DataFrame, columns: list[str]) -> DataFrame:
-    # A task has fewer rows than a split has bytes, so these numbers never reach those of the next split.
-    line_no = F.col("split_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
     is_broken = F.isnull("fields")
     has_more_than_columns = is_broken | ~F.size(keys_other_than(columns)).eqNullSafe(0)
     return with_fields(lines, columns).select(
         F.col("arrived_at").alias("@arrived_at"),
         F.col("file_path").alias("@file_path"),
-        line_no.alias("@line_no"),
+        line_position().alias("@line_no"),
         is_broken.alias("@is_broken"),
         F.when(has_more_than_columns, F.col("line_text")).alias("@line_text"),
         *map(_text_column, columns),

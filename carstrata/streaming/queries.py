@@ -1,9 +1,9 @@
-"""The streaming jobs, run once over an archive's landed records in a scratch warehouse."""
+"""The streaming jobs, run once over a dataset's landed records in a scratch warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carstrata.schemas import DERIVED_TYPES, FEED_COLUMNS, SPEC_MEASURES
-from carstrata.sources.archive import read_table, stream_records
+from carstrata.sources.datasets import read_table, stream_records
 from carstrata.storage.silver import SilverStore
 from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.quarantine import QuarantineJob
@@ -12,26 +12,26 @@ from carstrata.streaming.silver import SilverJob, current_catalogue
 __all__ = ["silver_quarantine", "silver_rule_metrics", "silver_vehicles"]
 
 
-def build_silver(spark: SparkSession, archive: str) -> SilverJob:
-    """Run the silver job until all of the archive's records are stored."""
-    enrich = current_catalogue(lambda: read_table(spark, archive, "vehicle_specs"))
-    job = SilverJob(stream_records(spark, archive), enrich, SilverStore(Warehouse.scratch(spark)))
+def build_silver(spark: SparkSession, dataset: str) -> SilverJob:
+    """Run the silver job until all of the dataset's records are stored."""
+    enrich = current_catalogue(lambda: read_table(spark, dataset, "vehicle_specs"))
+    job = SilverJob(stream_records(spark, dataset), enrich, SilverStore(Warehouse.scratch(spark)))
     job.drain()
     return job
 
 
-def silver_vehicles(spark: SparkSession, archive: str) -> DataFrame:
+def silver_vehicles(spark: SparkSession, dataset: str) -> DataFrame:
     """Build silver: the valid records with their specifications and classes."""
-    return build_silver(spark, archive).table.read().select(*FEED_COLUMNS, *SPEC_MEASURES, *DERIVED_TYPES)
+    return build_silver(spark, dataset).table.read().select(*FEED_COLUMNS, *SPEC_MEASURES, *DERIVED_TYPES)
 
 
-def silver_rule_metrics(spark: SparkSession, archive: str) -> DataFrame:
+def silver_rule_metrics(spark: SparkSession, dataset: str) -> DataFrame:
     """Tell how many rows each of silver's rules passed and dropped."""
-    return build_silver(spark, archive).rule_totals()
+    return build_silver(spark, dataset).rule_totals()
 
 
-def silver_quarantine(spark: SparkSession, archive: str) -> DataFrame:
+def silver_quarantine(spark: SparkSession, dataset: str) -> DataFrame:
     """Keep the records that silver drops, with the rules they break."""
-    job = QuarantineJob(stream_records(spark, archive), Warehouse.scratch(spark))
+    job = QuarantineJob(stream_records(spark, dataset), Warehouse.scratch(spark))
     job.drain()
     return job.table.read().select("file_path", "line_no", *FEED_COLUMNS, "failed_rules")

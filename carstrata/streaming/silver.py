@@ -3,7 +3,6 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from carstrata.functions.aggregates import sums
 from carstrata.operators.enrich import attach_specs, classified
 from carstrata.operators.joins import narrowed_to
 from carstrata.operators.rules import RULE_COUNTS, SILVER_RULES, Rule, enforce
+from carstrata.storage.logs import now
 from carstrata.storage.silver import SilverStore, SilverTable
 from carstrata.storage.tables import Notes
 from carstrata.streaming.job import StreamJob
@@ -52,13 +52,13 @@ class SilverJob(StreamJob):
 
         def measured() -> Notes:
             pace = _pace(read.get.get("n_read", 0), time.monotonic() - started)
-            return {"metrics": [counts | pace for counts in rule_counts()]}
+            return {"metrics": [{"batch_id": batch_id} | counts | pace for counts in rule_counts()]}
 
         # The counts are stored with the rows and copied from there, so the two agree after any stop.
         metrics = self.table.append(kept.withColumn("repaired", F.lit(False)), batch_id, measured).notes["metrics"]
         self.metrics.record(batch_id, metrics)
         for row in metrics:
-            log.info("silver batch %d: %s", batch_id, row)
+            log.info("silver: %s", row)
 
     def register(self) -> None:
         super().register()
@@ -72,9 +72,4 @@ class SilverJob(StreamJob):
 
 
 def _pace(n_read: int, seconds: float) -> dict:
-    return {
-        "n_read": n_read,
-        "finished_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
-        "duration_seconds": seconds,
-        "rows_per_second": n_read / seconds,
-    }
+    return {"n_read": n_read, "finished_at": now(), "duration_seconds": seconds, "rows_per_second": n_read / seconds}

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from carstrata.schemas import RECORD_TYPES, SPEC_COLUMNS, SPEC_TYPES, ddl
-from carstrata.sources.archive import ARCHIVE_TABLES
+from carstrata.sources.datasets import DATASET_TABLES
 from carstrata.sources.files import BatchLimit, stream_parquet
 
 CSV_HEADER = ",".join(SPEC_COLUMNS)
@@ -85,7 +85,7 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 def write_archive(folder: Path, **tables: Iterable[Mapping]) -> str:
     """An archive with the given rows; the tables left out are empty."""
     folder.mkdir(exist_ok=True)
-    for name, types in ARCHIVE_TABLES.items():
+    for name, types in DATASET_TABLES.items():
         pq.write_table(arrow_table(types, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

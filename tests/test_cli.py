@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from carstrata.cli import main
-from tests.builders import CSV_HEADER, rows_of, write_lines
+from tests.builders import CSV_HEADER, at, rows_of, write_lines
 
 
 @pytest.fixture
@@ -44,4 +44,27 @@ def test_the_warehouse_commands(spark, tmp_path, run):
 
 
 def test_a_report_is_run_by_name(run, odd_archive):
-    assert "potenza_valida" in run(f"report rule_set_trial --archive {odd_archive}")
+    assert "potenza_valida" in run(f"report rule_set_trial --dataset {odd_archive}")
+
+
+def test_further_rules_are_given_as_options_and_show_in_the_metrics(spark, tmp_path, run):
+    database = f"test_{uuid.uuid4().hex}"
+    run(f"update --database {database} --rule odd=id%2=1 --max-files 1", "feed", "catalogue", "output")
+    run(f"metrics --database {database}", "output", "save")
+    metrics = rows_of(spark.read.parquet(str(tmp_path / "save")), "rule_name", "n_failed", "n_kept")
+    assert metrics == [("id_valido", 0, 0), ("marca valida", 1, 0), ("odd", 1, 0)]
+    with pytest.raises(SystemExit):
+        run("update --rule nameless", "feed", "catalogue", "output")
+
+
+def test_editions_are_kept_and_merged_into_the_history(spark, tmp_path, run):
+    database = f"test_{uuid.uuid4().hex}"
+    for published_at, price in [("2025-01-01", 20_000), ("2025-04-01T02:00+02:00", 21_000), ("2025-04-01", 99)]:
+        write_lines(tmp_path / "catalogue" / "a.csv", CSV_HEADER, f"2,Alba,Uno,90,180,{price}")
+        run(f"edition --database {database} --published-at {published_at}", "catalogue", "output")
+    assert rows_of(spark.table(f"{database}.spec_history"), "valid_from", "valid_to", "prezzo_base_eur") == [
+        (at("2025-01-01"), at("2025-04-01"), 20_000),
+        (at("2025-04-01"), None, 21_000),
+    ]
+    with pytest.raises(ValueError, match="newer than"):
+        run(f"edition --database {database} --published-at 2025-02-01", "catalogue", "output")

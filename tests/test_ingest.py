@@ -5,13 +5,12 @@ import os
 import pytest
 
 from carstrata.plans.landed import check_landed, land_and_report
-from carstrata.plans.medallion import load_specs
 from carstrata.quality.landing import consumer_backlog
 from carstrata.session import settings
-from carstrata.sources.bronze import read_landed
-from carstrata.sources.files import BatchLimit, read_catalogue, read_lines
+from carstrata.sources.bronze import load_specs, read_landed
+from carstrata.sources.files import BatchLimit, read_catalogue, read_lines, read_numbered_lines
 from carstrata.streaming import ingest as ingest_module
-from carstrata.streaming.ingest import FeedIngest, IngestReport, ingest_feed
+from carstrata.streaming.ingest import FeedIngest, IngestReport, column_history, ingest_feed
 from tests.builders import CSV_HEADER, ELECTRIC, rows_of, stop_after_first_batch, write_lines
 
 
@@ -51,17 +50,17 @@ def test_runs_store_each_file_once_and_take_on_new_columns(spark, warehouse, fee
     def new_run():
         return FeedIngest.into(warehouse, "landed", str(feed), BatchLimit(max_files=1))
 
-    assert new_run().run() == IngestReport(0, ())
+    assert new_run().run() == IngestReport(0, 0, ())
     write_lines(feed / "a.json", {"id": 1}, {"id": 1})
     write_lines(feed / "b.json", {"id": 2})
     write_lines(feed / "blank.json", "")
-    assert new_run().run() == IngestReport(3, ("id",))
+    assert new_run().run() == IngestReport(3, 3, ("id",))
     files_before = set(new_run().table.read().inputFiles())
 
     write_lines(feed / "c.json", {"id": 3, "ricarica": {"kw": 11}, "lotto": None})
     os.utime(feed / "c.json", (1e9, 1e9))
     stop_after_first_batch(new_run().run)
-    assert new_run().run().n_processed == 0
+    assert new_run().run() == IngestReport(0, 4, ())
 
     table = new_run().table
     assert rows_of(spark.table(table.entry.name), "id", "ricarica") == [
@@ -74,6 +73,29 @@ def test_runs_store_each_file_once_and_take_on_new_columns(spark, warehouse, fee
     assert files_before < set(table.read().inputFiles())
 
 
+def test_the_log_tells_what_each_run_added(spark, warehouse, feed):
+    ingest = FeedIngest.into(warehouse, "landed", str(feed))
+    write_lines(feed / "a.json", {"id": 1}, "broken")
+    ingest.run()
+    write_lines(feed / "b.json", {"id": 2, "classe_euro": "6e"}, '{"only_here": 1} junk')
+    ingest.run()
+    ingest.run()
+    runs = spark.table(f"{warehouse.database}.landed_runs").where("finished_at IS NOT NULL")
+    assert rows_of(runs.drop("finished_at")) == [(1, 2, 2, ["id"]), (2, 2, 4, ["classe_euro"]), (3, 0, 4, [])]
+    assert rows_of(column_history(ingest.table, runs)) == [("classe_euro", 2, 1, 3), ("id", 1, 2, 2)]
+
+
+def test_lines_get_their_true_numbers_across_splits_and_packed_files(spark, feed):
+    lengths = {"long.json": 3000, "short.json": 3, "shorter.json": 2}
+    for name, n_lines in lengths.items():
+        write_lines(feed / name, *(str(n) if n % 7 else "" for n in range(1, n_lines + 1)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+        found = rows_of(read_numbered_lines(spark, str(feed)), "file_path", "line_no", "line_text")
+    assert [(path.rpartition("/")[2], number, text) for path, number, text in found] == [
+        (name, n, str(n) if n % 7 else "") for name, n_lines in lengths.items() for n in range(1, n_lines + 1)
+    ]
+
+
 def test_keys_beyond_the_column_limit_are_kept_aside_but_known_ones_never(warehouse, feed, monkeypatch):
     monkeypatch.setattr(ingest_module, "MAX_COLUMNS", 1)
     ingest = FeedIngest.into(warehouse, "landed", str(feed))

@@ -6,10 +6,11 @@ from pyspark.errors import SparkRuntimeException
 from carstrata.catalogue.editions import edition_in_force
 from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans.gold import GOLD_BY_POWER_CLASS, GOLDS, GoldLayer
-from carstrata.plans.medallion import BRONZE_FEED, BRONZE_SPECS, Medallion, Refinery, class_counts
+from carstrata.plans.medallion import Medallion, Refinery, class_counts
 from carstrata.plans.repair import repair_silver
 from carstrata.session import settings
-from carstrata.sources.archive import ARCHIVE_TABLES
+from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS
+from carstrata.sources.datasets import DATASET_TABLES
 from carstrata.storage.retention import superseded_folders
 from carstrata.storage.silver import SILVER, SilverStore
 from carstrata.streaming.silver import SilverJob
@@ -151,7 +152,7 @@ def test_records_get_the_edition_in_force_when_they_arrived(spark, warehouse, tm
     first, second = at("2025-02-01"), at("2025-06-01")
     editions = [spec(1, 90) | {"published_at": first}, spec(2, 90) | {"published_at": first}]
     inbox = Inbox(spark, tmp_path / "inbox")
-    enrich = edition_in_force(lambda: frame(spark, ARCHIVE_TABLES["spec_editions"], editions))
+    enrich = edition_in_force(lambda: frame(spark, DATASET_TABLES["spec_editions"], editions))
     job = SilverJob(inbox.stream, enrich, SilverStore(warehouse))
     with settings(spark, join_settings):
         inbox.deliver(record(1, arrived_at=at("2025-01-31")), record(1, arrived_at=first))

@@ -13,7 +13,7 @@ from carstrata.models.power_classes import predict_power_classes
 from carstrata.models.prices import estimate_prices
 from carstrata.models.segments import segment_vehicles
 from carstrata.schemas import SPEC_MEASURES
-from carstrata.sources.archive import read_table, records_and_specs
+from carstrata.sources.datasets import read_table, records_and_specs
 from tests.builders import HYBRID, PETROL, PLUG_IN, record, records_frame, rows_of, spec, specs_frame
 from tests.compare import run_sql
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from carstrata.analytics import market
 from carstrata.analytics.ranges import longest_ranges
 from carstrata.operators.enrich import attach_specs
-from carstrata.operators.joins import lookup_table
+from carstrata.operators.joins import left_join, lookup_table, skewed_left_join
 from carstrata.operators.totals import silver_totals
 from carstrata.plans.queries import bronze_table_check
-from carstrata.quality.queries import feed_rescued_values
+from carstrata.quality.queries import feed_rescued_values, measure_outliers
 from carstrata.session import settings
-from carstrata.sources.archive import records_and_specs
+from carstrata.sources.datasets import records_and_specs
 from carstrata.storage.silver import SilverStore
 from carstrata.streaming.silver import SilverJob, current_catalogue
 from tests.builders import Inbox, record, rows_of, spec, specs_frame
@@ -25,6 +25,11 @@ SMALL_THRESHOLDS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+WITHOUT_HELP = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
 NAMES = ("'Alba' AS marca", "'Uno' AS modello")
 
 
@@ -49,6 +54,42 @@ def test_a_flooding_vehicle_is_split_when_the_catalogue_is_too_large_to_broadcas
         assert "skew=true" in final_plan_of(joined.selectExpr("bit_xor(load)", "count_if(has_specs)"))
 
 
+@pytest.mark.parametrize(
+    ("left_key", "right_key"),
+    [
+        ("if(id % 3 = 0, 7, id)", "id"),
+        ("if(id % 3 = 0, -7, id)", "id"),
+        ("if(id % 3 = 0, NULL, id)", "if(id % 3 = 0, NULL, id)"),
+        ("id", "if(id % 3 = 0, 7, id)"),
+        ("if(id % 3 = 0, 7, id)", "if(id % 3 = 0, 8, id)"),
+    ],
+    ids=["on the left", "without a partner", "null", "on the right", "one on each side"],
+)
+def test_a_hot_key_is_spread_without_adaptive_execution_and_changes_no_row(spark, left_key, right_key):
+    numbers = spark.range(900_000, numPartitions=16)
+    # The hot rows are exact copies, so nothing in them can serve as a salt.
+    left = numbers.selectExpr(f"{left_key} AS k", f"hash({left_key}) AS `left load`")
+    right = numbers.selectExpr(f"{right_key} AS k", f"hash({right_key}, 1) AS `right.load`")
+
+    def per_task(rows):
+        marked = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("checksum"))
+        return marked.groupBy("task").agg(F.count("*").alias("n"), F.sum("checksum").alias("checksum")).toPandas()
+
+    with settings(spark, WITHOUT_HELP):
+        plain, spread = (per_task(join(left, right, ["k"], "matched")) for join in (left_join, skewed_left_join))
+    assert (spread.n.sum(), spread.checksum.sum()) == (plain.n.sum(), plain.checksum.sum())
+    assert spread.n.max() < 200_000 < 300_000 < plain.n.max()
+
+
+def test_a_key_that_is_hot_only_in_its_pairs_is_spread_too(spark):
+    left, right = (spark.range(3000).selectExpr("7 AS k", f"id AS {side}") for side in ("l", "r"))
+    with settings(spark, WITHOUT_HELP):
+        joined = skewed_left_join(left, right, ["k"], "matched")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000**2
+    assert max(sizes) < 3000**2 / 4
+
+
 def test_a_hot_key_is_split_when_it_is_joined_to_a_lookup_table(spark):
     feed = flooded_feed(spark)
     with settings(spark, SMALL_THRESHOLDS):
@@ -100,7 +141,12 @@ def test_rules_and_column_choice_reach_the_scan(spark, odd_archive):
 
 
 def test_ranking_and_ordering_the_landed_table_take_one_shuffle(spark, odd_archive):
-    assert re.findall(r"Exchange (\w+)", plan_of(bronze_table_check(spark, odd_archive))) == ["rangepartitioning"]
+    shuffles = re.findall(r"Exchange (\w+)", plan_of(bronze_table_check(spark, odd_archive)))
+    assert shuffles == ["shufflepartitionidpassthrough"]
+
+
+def test_quartiles_take_one_scan_and_the_outliers_another(spark, odd_archive):
+    assert final_plan_of(measure_outliers(spark, odd_archive)).count("FileScan") == 2
 
 
 def test_each_line_is_parsed_once(spark, odd_archive):

@@ -44,12 +44,22 @@ def test_readers_keep_the_old_content_until_a_replacement_is_complete(spark, war
     with pytest.raises(SparkRuntimeException, match="disk full"):
         table.replace(failing_half_way(spark))
     earlier = table.read()
+    assert superseded_folders(warehouse) == []
 
     table.replace(earlier.selectExpr("id + 10 AS id"))
     assert rows_of(earlier) == [(0,), (1,)]
     assert rows_of(table.read()) == rows_of(spark.table(table.entry.name)) == [(10,), (11,)]
     assert spark.catalog.getTable(table.entry.name).description == "The team's numbers"
-    assert [folder.path for folder in superseded_folders(warehouse)] == [first.folder.path]
+    replaced, stopped = superseded_folders(warehouse)
+    assert replaced.path == first.folder.path
+    assert stopped.name.startswith("_version-0000000001")
+
+
+def test_a_table_notices_the_writes_of_another_job(spark, warehouse):
+    reader, writer = (SnapshotTable(warehouse.root / "numbers") for _ in range(2))
+    for n_rows in (1, 2):
+        writer.replace(spark.range(n_rows))
+        assert reader.read().count() == n_rows
 
 
 def test_upserts_keep_the_newest_row_before_and_after_a_fold(spark, warehouse):

@@ -6,7 +6,7 @@ import pytest
 
 from carstrata.catalogue.history import SpecHistory
 from carstrata.plans.compaction import compact, month_summary, monthly_table
-from carstrata.sources.archive import ARCHIVE_TABLES
+from carstrata.sources.datasets import DATASET_TABLES
 from carstrata.storage.location import Location
 from tests.builders import at, frame, record, records_frame, rows_of, spec
 
@@ -41,7 +41,7 @@ def test_history_opens_and_closes_periods_and_takes_each_edition_once(spark, war
     january, april, july = at("2025-01-01"), at("2025-04-01"), at("2025-07-01")
 
     def edition(published_at, *specs):
-        return frame(spark, ARCHIVE_TABLES["spec_editions"], [row | {"published_at": published_at} for row in specs])
+        return frame(spark, DATASET_TABLES["spec_editions"], [row | {"published_at": published_at} for row in specs])
 
     unknown = spec(3, None, None, None)
     first_two = edition(january, spec(1, 90), spec(2), unknown).union(edition(april, spec(1, 80), spec(1, 95), unknown))
