@@ -36,4 +36,7 @@ def _anchored_names(keys: DataFrame) -> DataFrame:
     """The distinct pairs of ``id`` and ``name``, with the name's ``anchor``. Both are null for a row without a name."""
     name = F.when(not_blank("marca") & not_blank("modello"), F.array(folded("marca"), folded("modello")))
     names = keys.where(F.isnotnull("id")).distinct().select("id", name.alias("name"))
-    return names.join(lookup_table(names, ["name"], F.min("id").alias("anchor")), "name", "left").distinct()
+    anchor = F.min(F.when(F.isnotnull("name"), F.col("id"))).alias("anchor")
+    anchors = lookup_table(names, ["name"], anchor).withColumnRenamed("name", "anchored_name")
+    # With a null-safe condition Spark adds no filter to either side, so both come from one scan of the feed.
+    return names.join(anchors, F.col("name").eqNullSafe(F.col("anchored_name"))).drop("anchored_name").distinct()

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carstrata.operators.enrich import attach_specs
-from carstrata.operators.joins import narrowed_to
 from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
 
 
@@ -48,7 +47,7 @@ def edition_in_force(read_editions: Callable[[], DataFrame]) -> Callable[[DataFr
         published_by_then = [F.when(F.col("arrived_at") >= published, published) for published in newest_first]
         dated = records.withColumn("edition_at", F.coalesce(*published_by_then, F.lit(None).cast("timestamp")))
         specs = editions_at(editions, instants).withColumnRenamed("published_at", "edition_at")
-        return attach_specs(dated, narrowed_to(specs, records), (*VEHICLE_KEY, "edition_at"))
+        return attach_specs(dated, specs, (*VEHICLE_KEY, "edition_at"))
 
     return enrich
 

@@ -25,10 +25,20 @@ TUNING = SKEW_HANDLING | {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings for an application that runs nothing but these jobs. They take effect only when it starts.
+AT_START = {
+    # Each stream runs in a session of its own. With these, a stream reuses the code that earlier ones have compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting where in Python each column was built takes several calls to the JVM, at every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
-def build_session(name: str = "carstrata") -> SparkSession:
-    """A session in UTC with the recommended settings. Master, resources and overrides come from spark-submit."""
-    spark = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+def build_session(name: str = "carstrata", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session in UTC with the recommended settings. Master and resources usually come from spark-submit."""
+    given = AT_START | {"spark.sql.session.timeZone": "UTC"} | dict(overrides or {})
+    spark = SparkSession.builder.appName(name).config(map=given).getOrCreate()
     for key, value in missing_tuning(spark).items():
         spark.conf.set(key, value)
     return spark

@@ -4,12 +4,12 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carstrata.functions.aggregates import sums
 from carstrata.operators.enrich import attach_specs, classified
-from carstrata.operators.joins import narrowed_to
 from carstrata.operators.rules import RULE_COUNTS, SILVER_RULES, Rule, enforce
 from carstrata.storage.logs import now
 from carstrata.storage.silver import SilverStore, SilverTable
@@ -24,7 +24,7 @@ Enrichment = Callable[[DataFrame], DataFrame]
 
 def current_catalogue(read_specs: Callable[[], DataFrame]) -> Enrichment:
     """Enrich each batch with the catalogue as it is at that moment, so a replaced one needs no restart."""
-    return lambda records: attach_specs(records, narrowed_to(read_specs(), records))
+    return lambda records: attach_specs(records, read_specs())
 
 
 class SilverJob(StreamJob):
@@ -51,7 +51,7 @@ class SilverJob(StreamJob):
         kept, rule_counts = enforce(classified(joined), self.rules)
 
         def measured() -> Notes:
-            pace = _pace(read.get.get("n_read", 0), time.monotonic() - started)
+            pace = _pace(_n_read(read, batch), time.monotonic() - started)
             return {"metrics": [{"batch_id": batch_id} | counts | pace for counts in rule_counts()]}
 
         # The counts are stored with the rows and copied from there, so the two agree after any stop.
@@ -71,5 +71,14 @@ class SilverJob(StreamJob):
         return batches.groupBy("rule_name").agg(*sums(*RULE_COUNTS)).fillna(0)
 
 
+def _n_read(read: Observation, batch: DataFrame) -> int:
+    """The batch's number of rows, as a rule without a pass of its own."""
+    try:
+        return read.get["n_read"]
+    except (KeyError, Py4JJavaError):
+        # When a shuffle turns out empty, adaptive execution drops all steps before it, and their observations too.
+        return batch.count()
+
+
 def _pace(n_read: int, seconds: float) -> dict:
     return {"n_read": n_read, "finished_at": now(), "duration_seconds": seconds, "rows_per_second": n_read / seconds}

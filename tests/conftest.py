@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
+from carstrata.session import AT_START
 from carstrata.storage.warehouse import Warehouse
 from tests.builders import write_archive
 from tests.odd_archive import odd_tables
@@ -29,11 +30,11 @@ def spark(tmp_path_factory):
     session = (
         # Each task gets two attempts, as it would get several on a cluster.
         SparkSession.builder.master("local[*,2]")
+        .config(map=AT_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("spark-warehouse")))
         # Far from UTC, so that a result which depends on the session's time zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

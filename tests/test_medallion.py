@@ -170,6 +170,17 @@ def test_records_get_the_edition_in_force_when_they_arrived(spark, warehouse, tm
     assert rows_of(job.metrics.read().where("rows_per_second > 0"), "n_read") == [(2,), (2,), (3,), (3,)]
 
 
+@pytest.mark.parametrize(("n_records", "n_specs"), [(0, 3), (3, 0), (3000, 3)])
+def test_counts_are_right_when_a_step_of_a_shuffled_join_is_empty(spark, warehouse, tmp_path, n_records, n_specs):
+    inbox, specs = Inbox(spark, tmp_path / "inbox"), specs_frame(spark, map(spec, range(n_specs)))
+    inbox.deliver(*map(record, range(n_records)))
+    refinery = Refinery(warehouse, inbox.stream, lambda: specs)
+    with settings(spark, NO_BROADCAST):
+        refinery.update()
+    assert rows_of(refinery.silver.metrics.read(), "n_read", "n_kept") == [(n_records, n_records)] * 2
+    assert sum(n_rows for _, n_rows, _ in power_classes(warehouse)) == n_records
+
+
 def test_a_repair_replaces_only_rows_without_specifications(spark, warehouse, tmp_path):
     inbox, old = Inbox(spark, tmp_path / "inbox"), specs_frame(spark, [spec(1, None)])
     refinery = Refinery(warehouse, inbox.stream, lambda: old)

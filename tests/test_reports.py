@@ -5,6 +5,7 @@ import pytest
 from carstrata.cli import REPORTS
 from carstrata.crosscheck import crosscheck_sql, with_views
 from carstrata.plans import queries as plans
+from carstrata.session import settings
 from carstrata.streaming.queries import silver_vehicles
 from tests.compare import assert_same_rows, run_sql
 
@@ -22,8 +23,10 @@ def test_report_equals_its_statement(spark, archive, name):
     assert_same_rows(REPORTS[name](spark, archive), run_sql(archive, crosscheck_sql(REPORTS[name])))
 
 
-def test_silver_equals_its_view_but_for_the_time_of_processing(spark, archive):
-    silver = silver_vehicles(spark, archive).toArrow()
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_silver_equals_its_view_but_for_the_time_of_processing(spark, archive, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        silver = silver_vehicles(spark, archive).toArrow()
     assert silver["ingested_at"].null_count == 0
     fixed = silver.drop_columns("ingested_at")
     assert_same_rows(fixed, run_sql(archive, with_views(f"SELECT {', '.join(fixed.column_names)} FROM silver")))
