@@ -21,7 +21,7 @@ def is_digits(text: Column) -> Column:
 def finite_number(text: Column) -> Column:
     """The value of a finite decimal number with optional sign, exponent and outer spaces."""
     # Of the texts made of these characters alone, a cast takes exactly the decimal numbers.
-    value = F.when(F.ltrim(text, F.lit(_DECIMAL_CHARACTERS)) == "", text.try_cast("double"))
+    value = F.when(F.btrim(text, F.lit(_DECIMAL_CHARACTERS)) == "", text.try_cast("double"))
     # An overflow gives infinity, and infinity times 0 is NaN. A second condition would parse the text twice.
     return F.nanvl(value + value * 0, F.lit(None))
 

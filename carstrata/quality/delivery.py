@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from carstrata.functions.aggregates import sums
 from carstrata.functions.dates import arrived_later_than, utc_month
 from carstrata.operators.rules import accepted
-from carstrata.schemas import ARRIVAL_ORDER, FEED_COLUMNS, REPORT_TYPES
+from carstrata.schemas import ARRIVAL_ORDER, FEED_COLUMNS
 
 # An hour, a day, a week, a month and a quarter.
 WAITING_HOURS = (1, 24, 168, 720, 2160)
 
-# A report is known by its vehicle and the sender's stamp; the other columns are what it says.
-_REPORT_KEY = ("id", "sent_at")
+# A report is known by the sender's stamp and its vehicle; the other columns are what it says.
+# The stamp comes first because it tells most rows apart, which makes sorting them quick.
+_REPORT_KEY = ("sent_at", "id")
 _CONTENT = [name for name in FEED_COLUMNS if name not in _REPORT_KEY]
 
 
@@ -55,7 +56,7 @@ def corrections(records: DataFrame) -> DataFrame:
         )
         .where(F.col("n_versions") > 1)
         .withColumns({"corrected_at": F.col("last.arrival.arrived_at"), "changed_columns": F.concat_ws(",", *changed)})
-        .drop("first", "last")
+        .select("id", "sent_at", "n_versions", "n_records", "corrected_at", "changed_columns")
     )
 
 
@@ -73,4 +74,4 @@ def current_reports(records: DataFrame) -> DataFrame:
 def _versions(records: DataFrame) -> DataFrame:
     """The distinct valid reports. Each dates from its first ``arrival``, so resending it undoes no correction."""
     first_arrival = F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival")
-    return accepted(records).groupBy(*REPORT_TYPES).agg(first_arrival, F.count("*").alias("n_records"))
+    return accepted(records).groupBy(*_REPORT_KEY, *_CONTENT).agg(first_arrival, F.count("*").alias("n_records"))

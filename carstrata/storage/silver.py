@@ -36,12 +36,11 @@ class SilverTable(AppendTable):
     def __init__(self, folder: Location, warehouse: Warehouse):
         entry = warehouse.entry(SILVER, "Valid reports with their specifications and classes")
         super().__init__(folder, entry, SILVER_TYPES, partition_by=["matched"])
-        self._files = warehouse.entry(f"{SILVER}_files", f"The files behind {SILVER}, superseded ones included")
+        self._files = entry.for_files()
 
     def read_writes(self, first: int, last: Write) -> DataFrame:
         """The rows that the writes from number ``first`` up to ``last`` hold, less those superseded by then."""
-        files = self._scan(self._writes_since(first, last) if first else self.folder, last)
-        return files.where(_is_live(last)).drop(*FILING_COLUMNS)
+        return self._scan(first, last).where(_is_live(last)).drop(*FILING_COLUMNS)
 
     def replace_unmatched(self, rows: DataFrame, last: Write) -> None:
         """In one step, put the rows in place of all rows without specifications up to the write ``last``."""

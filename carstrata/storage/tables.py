@@ -164,15 +164,14 @@ class AppendTable(Table):
         widened = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
         return self._publish(rows, widened, last, notes)
 
-    def _writes_since(self, first: int, last: Write) -> Location:
-        """A glob pattern for the folders of some writes."""
-        return self.folder / ("{" + ",".join(numbered(self.prefix, n) for n in range(first, last.number + 1)) + "}")
-
-    def _scan(self, place: Location, last: Write) -> DataFrame:
-        return self.spark.read.schema(last.schema).parquet(place.path, recursiveFileLookup=True)
+    def _scan(self, first: int, last: Write) -> DataFrame:
+        """The rows of the writes from number ``first`` on. Unless that is all of them, no other folder is listed."""
+        folders = map(self._folder_of, range(first, last.number + 1)) if first else [self.folder]
+        paths = [folder.path for folder in folders]
+        return self.spark.read.schema(last.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _read(self, last: Write) -> DataFrame:
-        return self._scan(self.folder, last)
+        return self._scan(0, last)
 
     def _register(self, last: Write) -> None:
         self.entry.point_to(self.folder, last.schema)
@@ -214,21 +213,21 @@ class UpsertTable(AppendTable):
     def candidates(self) -> DataFrame:
         """The stored rows among which a reader picks: at most ``fold_every`` per key."""
         last = self.last_write()
-        return self._scan(self._live_writes(last), last) if last else self.read()
+        return self._scan(last.notes["first_live"], last) if last else self.read()
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """The newest row of each key. Tasks pick their own winners first, so a busy key costs no more."""
         return rows.groupBy(*self.key).agg(F.expr(self._winner)).select(*self._unpacked)
 
-    def _live_writes(self, last: Write) -> Location:
-        return self._writes_since(last.notes["first_live"], last)
-
     def _read(self, last: Write) -> DataFrame:
-        return self._winners(self._scan(self._live_writes(last), last))
+        return self._winners(self._scan(last.notes["first_live"], last))
 
     def _register(self, last: Write) -> None:
-        key = ", ".join(self.key)
-        picked = f"SELECT {key}, {self._winner} FROM parquet.`{self._live_writes(last).path}` GROUP BY {key}"
+        files, key = self.entry.for_files(), ", ".join(self.key)
+        files.point_to(self.folder, last.schema)
+        first_live = self._folder_of(last.notes["first_live"]).name
+        live = f"{files.name} WHERE substring_index(_metadata.file_path, '/', -2) >= '{first_live}'"
+        picked = f"SELECT {key}, {self._winner} FROM {live} GROUP BY {key}"
         self.entry.define_as(f"SELECT {', '.join(self._unpacked)} FROM ({picked})")
 
 

@@ -39,6 +39,10 @@ class CatalogEntry:
         """Let the name stand for the result of a statement."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {_quoted(self.description)} AS {select}")
 
+    def for_files(self) -> CatalogEntry:
+        """A second entry, for the files from which a name that is defined as a statement selects."""
+        return CatalogEntry(self.spark, f"{self.name}_files", f"The files behind {self.name}, superseded ones included")
+
     def _add_missing_columns(self, schema: StructType) -> None:
         if self._listed_columns.issuperset(schema.names):
             return
