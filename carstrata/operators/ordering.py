@@ -8,9 +8,9 @@ The sample affects the balance of the tasks, never the result.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from carstrata.operators.joins import salt
 from carstrata.session import shuffle_partitions
@@ -18,14 +18,12 @@ from carstrata.session import shuffle_partitions
 _SAMPLES_PER_RANGE = 64
 # Once all cores are busy, more tasks pay only if each still gets this many rows.
 _LEAST_TASK_ROWS = 500_000
-# Instants travel with all their digits and an offset, so each boundary equals the key that it came from.
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 class _Ranges:
     """The ascending order of some columns, cut after each key of the array ``boundaries``.
 
-    The array is a constant in the plan, so it is the same for every task and every retry.
+    The array is worked out once, so it is the same for every task and every retry.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], n_rows: int):
@@ -34,8 +32,9 @@ class _Ranges:
         sample = rows.select(*order).sample(min(1.0, sample_size / max(n_rows, 1)), seed=0).select(self.key)
         in_order = F.sort_array(F.collect_list("_key"))
         chosen = F.array_distinct(F.filter(in_order, lambda key, i: i % _SAMPLES_PER_RANGE == _SAMPLES_PER_RANGE // 2))
-        as_json, self.n_boundaries = sample.agg(F.to_json(chosen, _EXACT_JSON), F.size(chosen)).first()
-        self.boundaries = F.from_json(F.lit(as_json), ArrayType(sample.schema["_key"].dataType), _EXACT_JSON)
+        found = sample.agg(chosen.alias("boundaries")).toArrow()
+        self.n_boundaries = len(found["boundaries"][0])
+        self.boundaries = _constant(rows.sparkSession, found)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_key``, and its ``_range``: the number of boundaries below it, by binary search."""
@@ -61,7 +60,7 @@ def ranked(rows: DataFrame, order: Sequence[str], rank: str = "rank", n_rows: in
 
     sizes = dict(slotted.groupBy("_slot").count().collect())
     starts = accumulate((sizes.get(slot, 0) for slot in range(2 * ranges.n_boundaries + 1)), initial=0)
-    rows_before, slot = F.from_json(F.lit(str(list(starts))), "array<bigint>"), F.col("_slot")
+    rows_before, slot = _constant(spark, pa.table({"starts": [list(starts)]})), F.col("_slot")
     place_in_slot = F.when(slot % 2 == 1, salt(rows_before[slot + 1] - rows_before[slot])).otherwise(0)
 
     # Tasks take equal stretches of the order in turn, so one shuffle serves both the window and the final order.
@@ -91,3 +90,8 @@ def with_previous(
     # The row before the first of a range is the boundary that closes the range before.
     previous = F.coalesce(within_range, F.get(ranges.boundaries, F.col("_range") - 1))
     return ranges.locate(rows).select(*rows.columns, previous.alias("previous"))
+
+
+def _constant(spark: SparkSession, value: pa.Table) -> Column:
+    """The one value of a table. Unlike a literal, a long array isn't spelt out wherever the plan uses it."""
+    return spark.createDataFrame(value).scalar()
