@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carstrata.functions.classify import fuel_type
+from carstrata.operators.joins import skewed_join
 from carstrata.operators.order_statistics import values_at_positions
 from carstrata.operators.rules import accepted
 from carstrata.operators.totals import with_spec_totals
@@ -26,7 +27,7 @@ def longest_ranges(records: DataFrame, specs: DataFrame, top: int = 10) -> DataF
         .select(*VEHICLE_KEY, fuel_type(), F.col("autonomia_km").alias("value"))
         .where(F.isnotnull("value"))
     )
-    reports = ranges.join(materialize(_contenders(ranges, specs, top)), _same_source(ranges))
+    reports = skewed_join(ranges.select(_source(), "value"), materialize(_contenders(ranges, specs, top)), ["source"])
     n = F.col("n")
     middles = values_at_positions(reports, _ENTRANT, {"low": F.floor((n + 1) / 2), "high": F.floor(n / 2) + 1})
     medians = middles.withColumn("median_range_km", F.col("low") / 2 + F.col("high") / 2)
@@ -47,14 +48,13 @@ def _contenders(ranges: DataFrame, specs: DataFrame, top: int) -> DataFrame:
     bars = _best(entrants, "shortest", top).groupBy(*_CLASSES).agg(F.min("shortest").alias("bar"))
     # There is one bar per fuel type and power class, twelve at most.
     still_in = entrants.join(F.broadcast(bars), _CLASSES).where(F.col("longest") >= F.col("bar"))
-    return sources.join(still_in, _ENTRANT, "left_semi").select(
-        F.struct(*_SOURCE).alias("source"), "classe_potenza", F.col("n_copies").alias("weight")
-    )
+    contenders = sources.join(still_in, _ENTRANT, "left_semi")
+    return contenders.select(_source(), *_ENTRANT, F.col("n_copies").alias("weight"))
 
 
-def _same_source(ranges: DataFrame) -> list[Column]:
-    """The condition for joining reports to contenders; a missing model name is a source like any other."""
-    return [ranges[name].eqNullSafe(F.col("source")[name]) for name in _SOURCE]
+def _source() -> Column:
+    """What decides the classes in which a report counts. In a struct, a missing model name equals another."""
+    return F.struct(*_SOURCE).alias("source")
 
 
 def _best(entrants: DataFrame, by: str, top: int) -> DataFrame:

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.functions.classify import fuel_type, power_class, zero_emission
-from carstrata.operators.joins import left_join, narrowed_to, skewed_left_join
+from carstrata.operators.joins import narrowed_to, skewed_left_join
 from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
-from carstrata.session import broadcast_limit, estimated_bytes
+from carstrata.session import can_broadcast
 
 
 def attach_specs(records: DataFrame, specs: DataFrame, key: Sequence[str] = VEHICLE_KEY) -> DataFrame:
     """One row per record and matching specification, or one with nulls and ``has_specs`` false.
 
     Keys are compared exactly and nulls match nothing. Where both sides have a column, the catalogue's is kept.
-    A catalogue within the session's broadcast limit goes to every executor, and then no record is shuffled.
     """
-    records = records.drop(*(column for column in specs.columns if column not in key))
-    if estimated_bytes(specs) <= broadcast_limit(records.sparkSession):
-        return left_join(records, F.broadcast(specs), key, "has_specs")
-    return skewed_left_join(records, narrowed_to(specs, records), key, "has_specs")
+    listed = [column for column in specs.columns if column not in key]
+    needed = specs if can_broadcast(specs) else narrowed_to(specs, records)
+    return skewed_left_join(records.drop(*listed), needed, key, "has_specs")
 
 
 def classified(rows: DataFrame) -> DataFrame:

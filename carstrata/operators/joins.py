@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carstrata.session import estimated_bytes, shuffle_partitions
+from carstrata.session import can_broadcast, estimated_bytes, shuffle_partitions
 
 # At 8 bytes each, this many ids are safe to send to every executor.
 MAX_BROADCAST_IDS = 4_000_000
@@ -43,10 +43,13 @@ def left_join(left: DataFrame, right: DataFrame, key: Sequence[str], matched: st
 def skewed_left_join(left: DataFrame, right: DataFrame, key: Sequence[str], matched: str) -> DataFrame:
     """The same rows as ``left_join``, computed so that no task gets all rows of a hot key.
 
-    A sample finds the hot keys of both sides. Each side cuts such a key's rows into parts, and repeats them once
-    per part of the other side, so that every pair meets in exactly one task. Adaptive execution alone wouldn't do:
-    it never splits the right side of a left join, and goes by the bytes that enter a task, not the rows that leave it.
+    A right side within the session's broadcast limit is broadcast, and nothing is shuffled. Otherwise a sample
+    finds the hot keys of both sides. Each side cuts such a key's rows into parts, and repeats them once per part
+    of the other side, so that every pair meets in exactly one task. Adaptive execution alone wouldn't do: it
+    never splits the right side of a left join, and goes by the bytes that enter a task, not the rows that leave it.
     """
+    if can_broadcast(right):
+        return left_join(left, F.broadcast(right), key, matched)
     right = right.dropna(subset=list(key))
     hot_keys = _hot_keys(left, right, key)
     if hot_keys is None:
@@ -59,6 +62,11 @@ def skewed_left_join(left: DataFrame, right: DataFrame, key: Sequence[str], matc
     return joined.where(F.col(matched) | ~F.col("_is_repeated")).drop(*salts, "_is_repeated")
 
 
+def skewed_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inner join, computed like ``skewed_left_join``."""
+    return skewed_left_join(left, right, key, "_is_matched").where("_is_matched").drop("_is_matched")
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame) -> DataFrame:
     """A table with an ``id``, cut down to a batch's ids if they are few and the table is far larger.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carstrata.functions.aggregates import sum_if, sums
 from carstrata.functions.classify import fuel_type
 from carstrata.functions.dates import utc_month
+from carstrata.operators.joins import skewed_join
 from carstrata.operators.order_statistics import values_at_positions
 from carstrata.operators.rules import accepted
 from carstrata.schemas import FEED_MEASURES
@@ -44,13 +45,12 @@ def decimal_slips(records: DataFrame) -> DataFrame:
     """
     value, usual = F.col("value"), F.col("usual_value")
     figures = _figures(records, *_PLACE).where(value > 0)
-    suspect = materialize(figures.join(_widely_varying(records), _VEHICLE_AND_MEASURE, "left_semi"))
+    suspect = materialize(skewed_join(figures, materialize(_widely_varying(records)), _VEHICLE_AND_MEASURE))
     medians = values_at_positions(suspect, _VEHICLE_AND_MEASURE, {"usual_value": F.ceil(F.col("n") / 2)})
     proposed = F.when((value / usual).between(*SLIP_FACTORS), value / 10)
     proposed = proposed.when((usual / value).between(*SLIP_FACTORS), value * 10)
     return (
-        # Read back from storage, both sides come straight from a shuffle, so Spark can split a busy vehicle.
-        suspect.join(materialize(medians), _VEHICLE_AND_MEASURE)
+        skewed_join(suspect, materialize(medians), _VEHICLE_AND_MEASURE)
         .select(*_PLACE, "measure_name", value.alias("measure_value"), usual, proposed.alias("proposed_value"))
         .where(F.isnotnull("proposed_value"))
     )

@@ -10,7 +10,7 @@ from carstrata.functions.dates import utc_day
 from carstrata.functions.json_lines import field_text, member_kinds, with_fields
 from carstrata.functions.numbers import finite_number, whole_number
 from carstrata.functions.text import not_blank
-from carstrata.operators.joins import counts_side_by_side
+from carstrata.operators.joins import counts_side_by_side, skewed_join
 from carstrata.schemas import FEED_MEASURES
 from carstrata.storage.scratch import materialize
 from carstrata.storage.tables import SnapshotTable
@@ -47,7 +47,8 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     # The few broken lines are needed twice; stored, they save parsing all lines a second time.
     broken = materialize(with_fields(records).where(F.isnull("fields")).drop("fields"))
     per_file = counts_side_by_side({"n_broken_in_file": broken, "n_records_in_file": records}, "file_path")
-    return broken.join(per_file.where(F.col("n_broken_in_file") > 0), "file_path", "left")
+    # All lines of a huge file may be broken, say by a wrong encoding.
+    return skewed_join(broken, materialize(per_file.where(F.col("n_broken_in_file") > 0)), ["file_path"])
 
 
 def unreadable_values(lines: DataFrame) -> DataFrame:

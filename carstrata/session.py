@@ -54,9 +54,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it broadcasts nothing."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -1,4 +1,4 @@
-"""The three-layer job and the upkeep of its tables."""
+"""The three-layer job and the upkeep of its tables. The corrupted lines and files are made up."""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
