@@ -47,12 +47,12 @@ def field_text(key: str, every_digit: bool) -> Column:
     return F.when(was_altered, F.from_json(numbers_quoted, ddl({key: "string"}), _STANDARD_JSON)[key]).otherwise(text)
 
 
-def keys_other_than(known: Sequence[str]) -> Column:
+def keys_other_than(known: Sequence[str], line: str = "line_text") -> Column:
     """The line's top-level keys that aren't among the known ones, which hold no comma.
 
     This skips the values, so it is quick, but it may also find keys in a line that ``with_fields`` refuses.
     """
-    keys = F.json_object_keys("line_text")
+    keys = F.json_object_keys(line)
     return F.array_except(keys, F.split(F.lit(",".join(known)), ",")) if known else keys
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def skewed_left_join(left: DataFrame, right: DataFrame, key: Sequence[str], matc
     """
     if can_broadcast(right):
         return left_join(left, F.broadcast(right), key, matched)
-    right = right.dropna(subset=list(key))
+    right = right.where(reduce(and_, map(F.isnotnull, key)))
     hot_keys = _hot_keys(left, right, key)
     if hot_keys is None:
         return left_join(left, right, key, matched)

@@ -150,7 +150,8 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, batch_id: int, notes: Callable[[], Notes] = dict) -> Write:
         """Store a batch. If it repeats the last one, that stays as it is.
 
-        ``notes`` is called after the rows are written. What it returns becomes visible together with them.
+        ``notes`` is called after the rows are written. What it returns becomes visible together with them,
+        and if it raises an error, neither does.
         """
         last = self.last_write()
         if last and last.notes["batch_id"] == batch_id:

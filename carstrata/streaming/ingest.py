@@ -17,6 +17,7 @@ from carstrata.sources.bronze import BronzeTable
 from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, line_position, stream_lines
 from carstrata.storage.location import Location, numbered
 from carstrata.storage.logs import LogTable, now
+from carstrata.storage.tables import Notes
 from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.job import AfterBatch, StreamJob
 
@@ -59,7 +60,7 @@ class FeedSchema:
         return json.loads(last.read_text()) if last else []
 
     def widen(self, lines: DataFrame) -> list[str]:
-        """Take on the keys that are new in the valid lines, commonest first, and return all columns."""
+        """Take on the keys that are new in the valid lines, commonest first, and return them."""
         known = self.columns()
         candidates = (
             _new_keys(lines, known)
@@ -72,16 +73,18 @@ class FeedSchema:
             with (self.folder / f"{numbered('columns-', len(known + added))}.json").staged() as staging:
                 staging.write_text(json.dumps(known + added))
             log.info("new feed columns: %s", ", ".join(added))
-        return known + added
+        return added
 
 
 class FeedIngest(StreamJob):
     """Appends each file under ``source`` to a bronze table once, those already there included.
 
-    The files stay where they are, so several ingests can consume one folder independently. A quick pass turns
-    a batch's new keys into columns before the batch is written: no restart is needed and no first value is lost.
+    The files stay where they are, so several ingests can consume one folder independently. Each finished run is
+    entered in the log ``runs``, if one is given.
 
-    Each finished run is entered in the log ``runs``, if one is given.
+    New keys become columns before their batch is published, so no restart is needed and no first value is lost.
+    Finding them takes a pass of its own. Once a batch has brought none, the next is written without that pass,
+    and written again only if it turns out to have some.
     """
 
     table: BronzeTable
@@ -124,9 +127,32 @@ class FeedIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        n_before, written = self.table.row_count(), Observation()
-        rows = _bronze_rows(batch, self.schema.widen(batch)).observe(written, F.count("*").alias("n_rows"))
-        self.table.append(rows, batch_id, lambda: {"source": self.source, "n_rows": n_before + written.get["n_rows"]})
+        known = self.schema.columns()
+        if self.table.notes().get("keys_are_settled"):
+            try:
+                self._append(batch, batch_id, known, added=None)
+                return
+            except _UnexpectedKeys:
+                log.info("batch %d has new keys and is written again", batch_id)
+        self._append(batch, batch_id, known, added=self.schema.widen(batch))
+
+    def _append(self, batch: DataFrame, batch_id: int, known: list[str], added: list[str] | None) -> None:
+        """Write a batch with the known and the added columns; ``added`` is None if nobody has looked for any."""
+        columns, n_before, written = known + (added or []), self.table.row_count(), Observation()
+        counts = [F.count("*").alias("n_rows"), F.count_if(_lacks_a_column(columns)).alias("n_lacking")]
+
+        def notes() -> Notes:
+            seen = written.get
+            if seen["n_lacking"] and added is None:
+                raise _UnexpectedKeys
+            settled = not added and not seen["n_lacking"]
+            return {"source": self.source, "n_rows": n_before + seen["n_rows"], "keys_are_settled": settled}
+
+        self.table.append(_bronze_rows(batch, columns).observe(written, *counts), batch_id, notes)
+
+
+class _UnexpectedKeys(Exception):
+    """Keeps a batch from being published without the columns that it needs."""
 
 
 def ingest_feed(
@@ -168,6 +194,11 @@ def _bronze_rows(lines: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def _lacks_a_column(columns: list[str]) -> Column:
+    """Whether a bronze row has a key that could be a column and isn't. Only the few lines kept whole are looked at."""
+    return ~F.col("@is_broken") & F.exists(keys_other_than(columns, "@line_text"), lambda key: key.rlike(COLUMN_KEY))
+
+
 def _text_column(name: str) -> Column:
     if name not in FEED_TYPES:
         return F.col(f"fields.{name}")

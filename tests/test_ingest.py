@@ -1,6 +1,7 @@
 """Landing JSON files and reading the CSV catalogue. The corrupted lines are made up."""
 
 import os
+from unittest.mock import Mock
 
 import pytest
 
@@ -85,6 +86,26 @@ def test_the_log_tells_what_each_run_added(spark, warehouse, feed):
     assert rows_of(column_history(ingest.table, runs)) == [("classe_euro", 2, 1, 3), ("id", 1, 2, 2)]
 
 
+def test_a_settled_feed_is_read_in_one_pass_and_still_loses_no_new_key(warehouse, feed, monkeypatch):
+    ingest = FeedIngest.into(warehouse, "landed", str(feed))
+    search = Mock(wraps=ingest.schema.widen)
+    monkeypatch.setattr(ingest.schema, "widen", search)
+    deliveries = [
+        [{"id": 1}],
+        [{"id": 2}],
+        [{"id": 3, "Marca": "can't be a column"}, '{"in_a_broken_line": 1} junk'],
+        [{"id": 4}, {"id": 5, "classe_euro": "6e"}],
+    ]
+    searches = []
+    for number, lines in enumerate(deliveries):
+        write_lines(feed / f"{number}.json", *lines)
+        report = ingest.run()
+        searches.append(search.call_count)
+    assert searches == [1, 2, 2, 3]
+    assert report == IngestReport(2, 6, ("classe_euro",))
+    assert rows_of(ingest.table.read().where("id > 3"), "id", "classe_euro") == [("4", None), ("5", "6e")]
+
+
 def test_lines_get_their_true_numbers_across_splits_and_packed_files(spark, feed):
     lengths = {"long.json": 3000, "short.json": 3, "shorter.json": 2}
     for name, n_lines in lengths.items():
