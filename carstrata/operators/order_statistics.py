@@ -1,4 +1,10 @@
-"""Exact quantiles per group, for groups too large to sort in one task."""
+"""Exact quantiles per group, for groups too large to sort in one task.
+
+A group's values are counted per coarse band, which shows the band that each wanted position falls in. The values
+of those bands are counted per fine band in the same way, and only the distinct values of the fine bands that remain
+are sorted. Whatever the data, no window has more than ten million rows: that is more than there are coarse bands,
+fine bands in a coarse one, or doubles in a fine one.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -9,8 +15,8 @@ from pyspark.sql import functions as F
 
 from carstrata.functions.aggregates import sums
 
-# A band spans a thousandth of its values' natural logarithm, which is 0.1% of their size.
-_BANDS_PER_LOG_UNIT = 1000
+# How much of the natural logarithm a coarse and a fine band span, which is about that share of their values' size.
+_BAND_WIDTHS = (1e-3, 1e-9)
 # Below the logarithm of the smallest double.
 _LEAST_LOG = -746
 
@@ -20,34 +26,42 @@ def values_at_positions(values: DataFrame, groups: Sequence[str], positions: Map
 
     ``values`` has the non-null group columns, a finite ``value`` and its ``weight``: how many times it
     occurs. ``positions`` maps each result column to an expression in ``n``, counted from 1.
-
-    No task sees a group's values together. They are counted per band first, which shows the band that
-    each position falls in, and only the distinct values of those bands are sorted.
     """
-    group = Window.partitionBy(*groups)
-    distinct = values.groupBy(*groups, "value").agg(*sums("weight")).withColumn("band", _band(F.col("value")))
-    bands = (
-        distinct.groupBy(*groups, "band")
-        .agg(F.sum("weight").alias("in_band"))
-        .withColumn("before_band", F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"))
-        .withColumn("n", F.sum("in_band").over(group))
-    )
-    holds = [(position - F.col("before_band")).between(1, F.col("in_band")) for position in positions.values()]
-    within_band = Window.partitionBy(*groups, "band").orderBy("value")
-    placed = distinct.join(bands.where(reduce(or_, holds)), [*groups, "band"]).withColumn(
-        "last_position", F.col("before_band") + F.sum("weight").over(within_band)
-    )
+    distinct = values.groupBy(*groups, "value").agg(*sums("weight"))
+    candidates = distinct.withColumns({"n": F.lit(None).cast("bigint"), "n_below": F.lit(0).cast("bigint")})
+    for width in _BAND_WIDTHS:
+        candidates = _in_wanted_bands(candidates.withColumn("band", _band(width)), groups, positions)
+    last_position = F.col("n_below") + F.sum("weight").over(Window.partitionBy(*groups, "n_below").orderBy("value"))
     picks = [
         F.min(F.when(F.col("last_position") >= position, F.col("value"))).alias(name)
         for name, position in positions.items()
     ]
-    return placed.groupBy(*groups).agg(F.max("n").alias("n"), *picks)
+    return candidates.withColumn("last_position", last_position).groupBy(*groups).agg(F.max("n").alias("n"), *picks)
+
+
+def _in_wanted_bands(candidates: DataFrame, groups: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
+    """The candidates whose ``band`` holds one of the positions.
+
+    Candidates come in unbroken stretches of their group's order, each known by ``n_below``: the number of values
+    before it. At first the whole group is one stretch and ``n`` is unknown; in the result each band is one.
+    """
+    stretch = [*groups, "n_below"]
+    within, in_band = Window.partitionBy(*stretch), F.col("in_band")
+    bands = (
+        candidates.groupBy(*stretch, "band")
+        .agg(F.sum("weight").alias("in_band"), F.max("n").alias("n"))
+        .withColumn("n", F.coalesce("n", F.sum(in_band).over(within)))
+        .withColumn("below_band", F.col("n_below") + F.sum(in_band).over(within.orderBy("band")) - in_band)
+    )
+    holds = [(position - F.col("below_band")).between(1, in_band) for position in positions.values()]
+    kept = candidates.drop("n").join(bands.where(reduce(or_, holds)), [*stretch, "band"])
+    return kept.select(*groups, "value", "weight", "n", F.col("below_band").alias("n_below"))
 
 
-def _band(value: Column) -> Column:
-    """A number that never falls as the value rises.
+def _band(width: float) -> Column:
+    """A number that never falls as ``value`` rises.
 
-    Spark can see that it is never null, so it adds no filter for the join, and both uses share one scan.
+    Spark can see that it is never null, so it adds no filter for the join, and all uses of the values share one scan.
     """
-    steps_from_zero = F.ceil((F.ln(F.abs(value)) - _LEAST_LOG) * _BANDS_PER_LOG_UNIT)
-    return F.zeroifnull(F.when(value < 0, -steps_from_zero).otherwise(steps_from_zero))
+    steps_from_zero = F.ceil((F.ln(F.abs("value")) - _LEAST_LOG) / width)
+    return F.zeroifnull(F.when(F.col("value") < 0, -steps_from_zero).otherwise(steps_from_zero))

@@ -98,6 +98,7 @@ def test_values_at_positions_are_exact(spark):
         [(5.0, 1)],
         [(-1.7e308, 1), (-5e-324, 1), (-0.0, 1), (0.0, 1), (5e-324, 1), (1.7e308, 2)],
         [(1 + n * 1e-12, 1) for n in range(100)],
+        [(draw.uniform(-5.00001, -5), draw.randint(1, 5)) for _ in range(3000)],
         [(draw.gauss(0, 100), draw.randint(1, 5)) for _ in range(1000)],
         [(float(draw.randint(-2, 2)), draw.randint(1, 5)) for _ in range(50)],
     ]

@@ -12,7 +12,8 @@ from carstrata.operators.enrich import attach_specs
 from carstrata.operators.joins import left_join, lookup_table, skewed_left_join
 from carstrata.operators.totals import silver_totals
 from carstrata.plans.queries import bronze_table_check
-from carstrata.quality.queries import feed_rescued_values, measure_outliers
+from carstrata.quality.figures import outliers
+from carstrata.quality.queries import feed_rescued_values
 from carstrata.session import settings
 from carstrata.sources.datasets import records_and_specs
 from carstrata.storage.silver import SilverStore
@@ -146,7 +147,15 @@ def test_ranking_and_ordering_the_landed_table_take_one_shuffle(spark, odd_archi
 
 
 def test_quartiles_take_one_scan_and_the_outliers_another(spark, odd_archive):
-    assert final_plan_of(measure_outliers(spark, odd_archive)).count("FileScan") == 2
+    records, n_read = records_and_specs(spark, odd_archive)[0], spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    assert outliers(records.mapInArrow(count_rows, records.schema)).collect()
+    assert n_read.value == 2 * records.count()
 
 
 def test_each_line_is_parsed_once(spark, odd_archive):
