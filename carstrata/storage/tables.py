@@ -168,8 +168,10 @@ class AppendTable(Table):
     def _scan(self, first: int, last: Write) -> DataFrame:
         """The rows of the writes from number ``first`` on. Unless that is all of them, no other folder is listed."""
         folders = map(self._folder_of, range(first, last.number + 1)) if first else [self.folder]
-        paths = [folder.path for folder in folders]
-        return self.spark.read.schema(last.schema).parquet(*paths, recursiveFileLookup=True)
+        # Spark takes scans of one folder for equal, whatever files each has listed, and may use the result of one
+        # for both. The option, which it otherwise ignores, keeps the table's states apart.
+        reader = self.spark.read.schema(last.schema).option("asOfWrite", last.number)
+        return reader.parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
 
     def _read(self, last: Write) -> DataFrame:
         return self._scan(0, last)

@@ -36,6 +36,14 @@ def test_a_batch_is_stored_once_and_only_as_a_whole(spark, warehouse):
         table.append(spark.range(1), 1)
 
 
+def test_two_states_of_a_growing_table_can_meet_in_one_query(spark, warehouse):
+    table, sizes = AppendTable(warehouse.root / "numbers"), []
+    for batch_id in range(2):
+        table.append(spark.range(3), batch_id)
+        sizes.append(table.read().groupBy().count())
+    assert rows_of(sizes[0].union(sizes[1])) == [(3,), (6,)]
+
+
 def test_readers_keep_the_old_content_until_a_replacement_is_complete(spark, warehouse):
     table = SnapshotTable(*warehouse.place("numbers", "The team's numbers"))
     with pytest.raises(FileNotFoundError):
