@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from carstrata.catalogue.editions import as_timestamp, edition_instants, editions_at
 from carstrata.functions.dates import epoch_micros
 from carstrata.operators.enrich import one_spec_per
-from carstrata.schemas import EDITION_TYPES, SPEC_MEASURES, VEHICLE_KEY, VEHICLE_KEY_TYPES
-from carstrata.sources.bronze import BRONZE_EDITIONS
-from carstrata.storage.tables import AppendTable, SnapshotTable
+from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY, VEHICLE_KEY_TYPES
+from carstrata.sources.bronze import editions_table
+from carstrata.storage.tables import SnapshotTable
 from carstrata.storage.warehouse import Warehouse
 
 HISTORY = "spec_history"
@@ -50,8 +50,7 @@ class SpecHistory:
 
 def keep_edition(warehouse: Warehouse, specs: DataFrame, published_at: datetime) -> None:
     """Store a catalogue as the edition of that instant and merge it into the history. A repeat changes nothing."""
-    editions = AppendTable(*warehouse.place(BRONZE_EDITIONS, "Every edition of the catalogue"), EDITION_TYPES)
-    instant = epoch_micros(published_at)
+    editions, instant = editions_table(warehouse), epoch_micros(published_at)
     # The instant serves as the batch id, so the table itself recognises a repeat.
     if editions.has_batch(instant + 1):
         raise ValueError(f"an edition newer than {published_at} is stored already")

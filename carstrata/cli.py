@@ -19,13 +19,14 @@ from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans import queries as plans
 from carstrata.plans.compaction import compact
 from carstrata.plans.gold import GOLDS, GoldLayer
-from carstrata.plans.landed import check_landed, fuel_analysis, land_and_report
+from carstrata.plans.landed import LANDED, check_landed, fuel_analysis, land_and_report
 from carstrata.plans.medallion import Medallion
 from carstrata.plans.repair import repair_silver
 from carstrata.quality import queries as quality
+from carstrata.quality.landing import consumer_backlog
 from carstrata.session import build_session
 from carstrata.sources.bronze import BRONZE_FEED, BronzeTable, load_specs
-from carstrata.sources.files import BatchLimit, read_catalogue
+from carstrata.sources.files import BatchLimit, read_catalogue, read_lines
 from carstrata.storage.location import Location
 from carstrata.storage.retention import superseded_folders
 from carstrata.storage.silver import SilverStore
@@ -33,7 +34,7 @@ from carstrata.storage.warehouse import DEFAULT_DATABASE, Warehouse
 from carstrata.streaming import queries as streaming
 from carstrata.streaming.daily import DailyFuelJob
 from carstrata.streaming.flips import FuelFlipJob
-from carstrata.streaming.ingest import ingest_feed
+from carstrata.streaming.ingest import column_history, ingest_feed, run_log
 from carstrata.streaming.job import DEFAULT_POLL_SECONDS
 from carstrata.streaming.latest import LatestReportJob
 from carstrata.streaming.quarantine import QuarantineJob
@@ -83,6 +84,26 @@ def metrics(spark: SparkSession, options: Options) -> DataFrame:
     return SilverStore(_warehouse(spark, options)).metrics.read().orderBy(F.desc("batch_id"), "rule_name")
 
 
+def runs(spark: SparkSession, options: Options) -> DataFrame:
+    """Show how many records and which columns each update added to bronze, newest first."""
+    return run_log(_warehouse(spark, options), BRONZE_FEED).read().orderBy(F.desc("run_no"))
+
+
+def columns(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the columns that senders have given bronze, since when, and how many rows fill them."""
+    warehouse = _warehouse(spark, options)
+    history = column_history(BronzeTable(warehouse.root / BRONZE_FEED), run_log(warehouse, BRONZE_FEED).read())
+    return history.orderBy("added_in_run", "column_name")
+
+
+def backlog(spark: SparkSession, options: Options) -> DataFrame:
+    """List the files with records that bronze, or the short flow's table if there is one, still lacks."""
+    root = Location(spark, options.output)
+    names = [BRONZE_FEED, LANDED] if (root / LANDED).exists() else [BRONZE_FEED]
+    stored = {name: BronzeTable(root / name).records() for name in names}
+    return consumer_backlog(read_lines(spark, options.feed), stored).where("n_backlog > 0").orderBy("file_path")
+
+
 def edition(spark: SparkSession, options: Options) -> None:
     """Keep the present catalogue as an edition, and merge it into the history of specifications."""
     keep_edition(_warehouse(spark, options), read_catalogue(spark, options.catalogue), options.published_at)
@@ -147,6 +168,7 @@ _ARGUMENTS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild silver and gold from all landed records"},
     "--rule": {"action": "append", "default": [], "type": Rule.parse, "help": "a further rule: NAME=SQL condition"},
     "--max-files": {"type": int, "help": "take at most this many files per batch, instead of at most a terabyte"},
+    "--by-edition": {"action": "store_true", "help": "join each record to the kept edition in force at its arrival"},
     "--poll-seconds": {"type": float, "default": DEFAULT_POLL_SECONDS, "help": "how often to look for new files"},
     "--table": {"required": True, "help": "folder of the landed table"},
     "--progress": {"required": True, "help": "folder in which to record the files that have been read"},
@@ -160,10 +182,13 @@ _ARGUMENTS = {
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
 }
 _COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
-    update: "--feed --catalogue --output --database --rule --max-files --full-refresh",
-    watch: "--feed --catalogue --output --database --rule --max-files --poll-seconds",
+    update: "--feed --catalogue --output --database --rule --max-files --by-edition --full-refresh",
+    watch: "--feed --catalogue --output --database --rule --max-files --by-edition --poll-seconds",
     gold: "gold --output --database --save",
     metrics: "--output --database --save",
+    runs: "--output --database --save",
+    columns: "--output --database --save",
+    backlog: "--feed --output --save",
     edition: "--catalogue --published-at --output --database",
     repair: "--catalogue --output --database",
     follow: "job --output --database",
@@ -209,4 +234,4 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 def _medallion(spark: SparkSession, options: Options) -> Medallion:
     rules, limit = [*SILVER_RULES, *options.rule], BatchLimit(max_files=options.max_files)
-    return Medallion(_warehouse(spark, options), options.feed, options.catalogue, rules, limit)
+    return Medallion(_warehouse(spark, options), options.feed, options.catalogue, rules, limit, options.by_edition)

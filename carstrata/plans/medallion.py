@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carstrata.catalogue.editions import edition_in_force
 from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans.gold import GOLDS, GoldLayer
 from carstrata.schemas import REPORT_TYPES, SILVER_TYPES, SPEC_TYPES
 from carstrata.session import run_together
-from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS, load_specs, specs_table
+from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS, editions_table, load_specs, specs_table
 from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, folder_fingerprint
 from carstrata.storage.silver import FILING_COLUMNS, SILVER, SilverStore
 from carstrata.storage.warehouse import DEFAULT_DATABASE, Warehouse
@@ -30,6 +31,7 @@ class Refinery:
 
     Stored silver rows keep the specifications they were written with. ``full_refresh`` starts silver, its
     progress and its rule counts anew, so that the present catalogue and rules reach every landed record.
+    With ``by_edition``, ``read_specs`` gives dated editions, and each record gets the one in force at its arrival.
     """
 
     def __init__(
@@ -39,9 +41,10 @@ class Refinery:
         read_specs: Callable[[], DataFrame],
         rules: Sequence[Rule] = SILVER_RULES,
         full_refresh: bool = False,
+        by_edition: bool = False,
     ):
-        store = SilverStore(warehouse, anew=full_refresh)
-        self.silver = SilverJob(records, current_catalogue(read_specs), store, rules)
+        enrich = edition_in_force(read_specs) if by_edition else current_catalogue(read_specs)
+        self.silver = SilverJob(records, enrich, SilverStore(warehouse, anew=full_refresh), rules)
         self.gold = GoldLayer(warehouse)
 
     def update(self, after_silver_batch: AfterBatch | None = None) -> None:
@@ -71,7 +74,8 @@ class Medallion:
     """All six tables of a warehouse, fed from a folder of JSON files and the location of the CSV catalogue.
 
     Bronze and silver each keep their own progress, so after a stop anywhere the next run carries on
-    without losing or repeating a row.
+    without losing or repeating a row. With ``by_edition``, silver takes its specifications from the
+    warehouse's stored editions instead of the present catalogue.
     """
 
     def __init__(
@@ -81,11 +85,13 @@ class Medallion:
         catalogue: str,
         rules: Sequence[Rule] = SILVER_RULES,
         limit: BatchLimit = DEFAULT_LIMIT,
+        by_edition: bool = False,
     ):
         self.warehouse = warehouse
         self.catalogue = catalogue
         self.rules = rules
         self.limit = limit
+        self.by_edition = by_edition
         self.ingest = FeedIngest.into(warehouse, BRONZE_FEED, feed, limit)
         self._loaded_fingerprint: int | None = None
 
@@ -135,7 +141,8 @@ class Medallion:
         added = {name: "string" for name in self.ingest.schema.columns() if name not in taken and name[0] != "_"}
         # Power, top speed and price are taken from the feed if the catalogue has no such column.
         records = self.ingest.table.record_stream(REPORT_TYPES | SPEC_TYPES | added, self.limit).drop("is_broken")
-        return Refinery(self.warehouse, records, specs_table(self.warehouse).read, self.rules, full_refresh)
+        specs = editions_table(self.warehouse) if self.by_edition else specs_table(self.warehouse)
+        return Refinery(self.warehouse, records, specs.read, self.rules, full_refresh, self.by_edition)
 
 
 class RunningMedallion:

@@ -7,9 +7,10 @@ with "@", which no sender's column can.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carstrata.functions.numbers import typed_columns
-from carstrata.schemas import RECORD_TYPES, REPORT_TYPES, ddl
+from carstrata.schemas import EDITION_TYPES, RECORD_TYPES, REPORT_TYPES, ddl
 from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, read_catalogue, stream_parquet
 from carstrata.storage.location import Location
 from carstrata.storage.tables import AppendTable, SnapshotTable
@@ -43,9 +44,7 @@ class BronzeTable(AppendTable):
 
     def records(self, types: dict[str, str] = REPORT_TYPES) -> DataFrame:
         """The table as landed records, with ``is_broken``. Keys that no sender has used yet are null."""
-        self.folder.make_folder()
-        text = self.spark.read.schema(_text_schema(types)).parquet(self.folder.path, recursiveFileLookup=True)
-        return _as_records(text, types)
+        return _as_records(self.read().to(StructType.fromDDL(_text_schema(types))), types)
 
     def record_stream(self, types: dict[str, str] = REPORT_TYPES, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
         """``records`` as a stream, which delivers each stored row once."""
@@ -75,6 +74,11 @@ def specs_table(warehouse: Warehouse) -> SnapshotTable:
     return SnapshotTable(*warehouse.place(BRONZE_SPECS, "Technical specifications, as the catalogue lists them"))
 
 
+def editions_table(warehouse: Warehouse) -> AppendTable:
+    """The stored editions of the catalogue."""
+    return AppendTable(*warehouse.place(BRONZE_EDITIONS, "Every edition of the catalogue"), EDITION_TYPES)
+
+
 def load_specs(warehouse: Warehouse, catalogue: str) -> DataFrame:
     """Replace the stored catalogue by the CSV files at a location, and return it."""
     table = specs_table(warehouse)

@@ -108,8 +108,8 @@ class FeedIngest(StreamJob):
     def into(cls, warehouse: Warehouse, name: str, source: str, limit: BatchLimit = DEFAULT_LIMIT) -> FeedIngest:
         """An ingest into the named table of a warehouse, with progress, schema and log of runs of its own."""
         table = BronzeTable(*warehouse.place(name, "Consumption and performance reports, as the senders wrote them"))
-        runs = LogTable(*warehouse.place(f"{name}_runs", f"What each run of the ingest added to {name}"), RUN_TYPES)
-        return cls(source, table, warehouse.progress(name), warehouse.root / "_schema" / name, limit, runs)
+        schema = warehouse.root / "_schema" / name
+        return cls(source, table, warehouse.progress(name), schema, limit, run_log(warehouse, name))
 
     def run(self, after_batch: AfterBatch | None = None) -> IngestReport:
         """Store the files that are available now, wait until that is done, and report."""
@@ -163,6 +163,11 @@ def ingest_feed(
     return FeedIngest(source, bronze, Location(spark, progress), Location(spark, schema), limit).run()
 
 
+def run_log(warehouse: Warehouse, name: str) -> LogTable:
+    """The log of the runs that have filled one of a warehouse's bronze tables."""
+    return LogTable(*warehouse.place(f"{name}_runs", f"What each run of the ingest added to {name}"), RUN_TYPES)
+
+
 def column_history(table: BronzeTable, runs: DataFrame) -> DataFrame:
     """Each column that came from the senders, with the run that added it and how many rows fill it.
 

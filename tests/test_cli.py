@@ -1,5 +1,6 @@
 """The command line, from files to tables."""
 
+import os
 import uuid
 
 import pytest
@@ -41,6 +42,11 @@ def test_the_warehouse_commands(spark, tmp_path, run):
     run(f"follow quarantine --database {database}", "output")
     assert rows_of(spark.table(f"{database}.silver_quarantine"), "id", "failed_rules") == [(1, "marca valida")]
     assert len(run(f"superseded --database {database}", "output").splitlines()) == 3
+    assert "[id, marca, modello]" in run(f"runs --database {database}", "output")
+    assert "modello" in run(f"columns --database {database}", "output")
+    write_lines(tmp_path / "feed" / "b.json", {"id": 3})
+    run("backlog", "feed", "output", "save")
+    assert rows_of(spark.read.parquet(str(tmp_path / "save")), "n_records", "n_in_bronze_consumi") == [(1, 0)]
 
 
 def test_a_report_is_run_by_name(run, odd_archive):
@@ -68,3 +74,9 @@ def test_editions_are_kept_and_merged_into_the_history(spark, tmp_path, run):
     ]
     with pytest.raises(ValueError, match="newer than"):
         run(f"edition --database {database} --published-at 2025-02-01", "catalogue", "output")
+
+    in_march = at("2025-03-01").timestamp()
+    os.utime(tmp_path / "feed" / "a.json", (in_march, in_march))
+    run(f"update --database {database} --by-edition", "feed", "catalogue", "output")
+    silver = spark.table(f"{database}.silver_veicoli")
+    assert rows_of(silver, "edition_at", "prezzo_base_eur") == [(at("2025-01-01"), 20_000)]
