@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from carstrata.functions.aggregates import sums, weighted_mean
+from carstrata.functions.aggregates import sums
 from carstrata.functions.classify import fuel_type
 from carstrata.operators.rules import accepted
 from carstrata.storage.scratch import materialize
@@ -46,21 +46,22 @@ def co2_lines(records: DataFrame) -> DataFrame:
         *sums("n"), F.min("x").alias("min_x"), F.max("x").alias("max_x"), F.max("y").alias("max_y")
     )
     searches = {row.tipo_di_alimentazione: _Search(row) for row in extents.collect() if row.min_x < row.max_x}
-    while trials := [(fuel, *line) for fuel, search in searches.items() for line in search.next_trials()]:
+    while trials := [(fuel, s.n_records, *line) for fuel, s in searches.items() for line in s.next_trials()]:
         for outcome in _try_lines(points, trials):
             searches[outcome.tipo_di_alimentazione].learn(outcome)
-    fits = [search.best.asDict() | {"n_records": search.n_records} for search in searches.values()]
+    fits = [search.best.asDict() for search in searches.values()]
     return records.sparkSession.createDataFrame(pa.Table.from_pylist(fits, _RESULT_SCHEMA))
 
 
-def _try_lines(points: DataFrame, trials: list[tuple[str, float, float]]) -> list[Row]:
+def _try_lines(points: DataFrame, trials: list[tuple[str, int, float, float]]) -> list[Row]:
     """Each line's mean absolute error, and the means of its residuals' signs, alone and times x and y."""
-    names = ["tipo_di_alimentazione", "intercept", "slope"]
+    names = ["tipo_di_alimentazione", "n_records", "intercept", "slope"]
     lines = points.sparkSession.createDataFrame(pa.table(list(zip(*trials, strict=True)), names))
     residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
     sign = F.signum(residual)
     terms = {"mean_abs_error": F.abs(residual), "sign": sign, "sign_x": sign * F.col("x"), "sign_y": sign * F.col("y")}
-    means = [weighted_mean(term, "n").alias(name) for name, term in terms.items()]
+    # Dividing first keeps the sums of absurdly large figures finite.
+    means = [F.sum(F.col("n") / F.col("n_records") * term).alias(name) for name, term in terms.items()]
     # There are a few lines per corner of each fuel type's polygon, however many points there are.
     return sorted(points.join(F.broadcast(lines), "tipo_di_alimentazione").groupBy(*names).agg(*means).collect())
 

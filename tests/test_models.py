@@ -58,6 +58,15 @@ def test_no_line_is_fitted_through_a_single_fuel_use(spark):
     assert co2_lines(co2_records(spark, [(PETROL, [(5.0, 100.0), (5.0, 120.0)])])).collect() == []
 
 
+@pytest.mark.parametrize("absurd", [(5.0, 1.7e308), (1e30, 120.0)])
+def test_absurd_figures_do_not_derail_the_fit(spark, absurd):
+    points = [(4.0, 90.0), (5.0, 113.0), (6.0, 136.0), (7.0, 159.0), (8.0, 182.0), absurd, absurd]
+    [fit] = co2_lines(co2_records(spark, [(PETROL, points)])).collect()
+    lines_to_beat = [(-2.0, 23.0), (136.0, -16e-30)]
+    least = min(sum(abs(y - a - b * x) / len(points) for x, y in points) for a, b in lines_to_beat)
+    assert fit.mean_abs_error <= 1.01 * least
+
+
 def test_co2_lines_of_the_sample(spark, sample_archive):
     statement = """SELECT tipo_di_alimentazione AS fuel, consumo_misto_wltp_l100km AS x, emissioni_co2_gkm AS y
         FROM valid_records WHERE x > 0 AND y > 0"""
