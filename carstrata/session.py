@@ -80,6 +80,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Fill in the recommended settings inside the block. They are unset after it, even if blocks overlap."""
+    missing = missing_tuning(spark)
+    try:
+        for key, value in missing.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from carstrata.session import SKEW_HANDLING, missing_tuning, settings
+from carstrata.session import SKEW_HANDLING, missing_tuning, settings, tuned
 from carstrata.storage.location import Location
 from carstrata.storage.tables import AppendTable
 
@@ -47,11 +47,13 @@ class StreamJob(ABC):
 
     def drain(self, after_batch: AfterBatch | None = None) -> None:
         """Store everything that is available now, and return when that is done."""
-        query = self._start({"availableNow": True}, after_batch)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        # The file source cuts a batch into tasks by this session's settings, not by the stream's copy of them.
+        with tuned(self.spark):
+            query = self._start({"availableNow": True}, after_batch)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         self.register()
 
     def start(

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from carstrata.session import TUNING, missing_tuning
 from carstrata.streaming.daily import DailyFuelJob
 from carstrata.streaming.flips import FuelFlipJob
 from carstrata.streaming.latest import LatestReportJob
@@ -61,6 +62,7 @@ def test_resends_are_dropped_however_late_and_corrections_stay(inbox, warehouse)
     job.drain()
     assert rows_of(job.table.read(), "id", "autonomia_km") == [(None, None), (1, 700), (1, 710)]
     assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert missing_tuning(warehouse.spark) == TUNING
 
 
 def test_late_records_correct_their_day_and_no_other(inbox, warehouse):
