@@ -5,12 +5,15 @@ and Beyond" (2014), so their number grows with the logarithm of a chain's length
 task also joins up the edges that it holds, which settles most components far sooner.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.operators.joins import lookup_table
+from carstrata.shipping import ship_package
 from carstrata.storage.scratch import materialize
 
 
@@ -25,6 +28,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links
 
 
+def as_stars(edges: np.ndarray) -> np.ndarray:
+    """For edges in memory, as two rows of ids, the fewest that connect the same nodes: each node with its root."""
+    ids, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(2, -1)
+    parent = np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([ids, ids[parent]])[:, ids[parent] != ids]
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
     joined = links.join(_smallest_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
@@ -50,24 +67,12 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _settled(links: DataFrame) -> DataFrame:
     """The links, stored, after each task has replaced those it holds by stars that connect the same nodes."""
-
-    # Being local, this function travels to the executors by value, so they needn't have the package installed.
-    def join_up(batches):
-        pairs = [np.stack([batch["node"], batch["root"]]) for batch in batches]
-        if not pairs:
-            return
-        ids, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        parent = np.arange(len(ids))
-        while ends.size:
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            ends = parent[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        has_root = ids[parent] != ids
-        yield pa.record_batch({"node": ids[has_root], "root": ids[parent][has_root]})
-
+    ship_package(links.sparkSession)
     # Rebalancing bounds what a task holds by the session's advisory partition size, also for a huge star.
     spread = links.where(F.col("node") != F.col("root")).hint("rebalance", "root")
-    return materialize(spread.mapInArrow(join_up, "node bigint, root bigint"))
+    return materialize(spread.mapInArrow(_join_up, "node bigint, root bigint"))
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := [np.stack([batch["node"], batch["root"]]) for batch in batches]:
+        yield pa.record_batch(list(as_stars(np.concatenate(edges, axis=1))), ["node", "root"])

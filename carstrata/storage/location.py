@@ -60,15 +60,23 @@ class Location:
         """The bytes of this file, or of all files under this folder."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._hadoop_path(self.path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; it is an error if one exists."""
+        with closing(self._files.create(self._hadoop_path(self.path), False)) as stream:
+            stream.write(content)
+
     def read_text(self) -> str:
         """The content of a small text file."""
-        with closing(self._files.open(self._hadoop_path(self.path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        return self.read_bytes().decode()
 
     def write_text(self, text: str) -> None:
         """Create a small text file; it is an error if one exists."""
-        with closing(self._files.create(self._hadoop_path(self.path), False)) as stream:
-            stream.write(text.encode())
+        self.write_bytes(text.encode())
 
     def rename_to(self, target: Location) -> None:
         """Move this file or folder to a place that is still free."""
