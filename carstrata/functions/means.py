@@ -3,30 +3,36 @@
 A floating-point sum depends on the order of the rows, so a mean of exactly 7.25 may be rounded up in one run and
 down in the next. Summing decimals avoids that but is several times slower and overflows on absurd values.
 
-Here a measure is summed into a *total* instead: a struct with the number ``n`` of its values, their whole ``units``
-and their remaining ``millionths``. For figures of up to six decimals both sums are integers, which doubles add
-exactly up to 2**53 and to sixteen digits beyond that. A total takes the name of its measure.
+Here a measure is summed into a *total* instead: a struct with the number ``n`` of its values, their whole ``units``,
+their whole ``millionths`` and their remaining ``trillionths``. For figures of up to twelve decimals all these sums
+are integers, which doubles add exactly up to 2**53; six further decimals survive as fractions. Only the rare figure
+that has any trillionths is read as a decimal. A total takes the name of its measure.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TOTAL_PARTS = ("n", "units", "millionths", "trillionths")
+
 # These are SQL so that statements can use them too.
-TOTAL_SQL = """named_struct(
-    'n', count({measure}),
-    'units', sum(rint({measure})),
-    'millionths', sum(CASE
-        WHEN rint({measure} * 1e6) / 1e6 = {measure} THEN rint(({measure} - rint({measure})) * 1e6)
-        ELSE ({measure} - rint({measure})) * 1e6
+_MILLIONTHS_SQL = "rint(({measure} - rint({measure})) * 1e6)"
+_FRACTION_SQL = "try_cast({measure} AS decimal(34, 18)) - try_cast(rint({measure}) AS decimal(17, 0))"
+TOTAL_SQL = f"""named_struct(
+    'n', count({{measure}}),
+    'units', sum(rint({{measure}})),
+    'millionths', sum({_MILLIONTHS_SQL}),
+    'trillionths', sum(CASE
+        WHEN abs({{measure}}) >= 1e9 OR rint({{measure}} * 1e6) / 1e6 <> {{measure}}
+        THEN double(try_cast({_FRACTION_SQL} AS decimal(18, 18)) * 1e12BD - bigint({_MILLIONTHS_SQL}) * 1000000)
+        ELSE 0d
     END))"""
-MEAN_SQL = "try_divide({total}.units + {total}.millionths / 1e6, {total}.n)"
+MEAN_SQL = "try_divide({total}.units + {total}.millionths / 1e6 + zeroifnull({total}.trillionths) / 1e12, {total}.n)"
 _DECIMAL_MEAN_SQL = """try_divide(
-    try_cast({total}.units AS decimal(37, 18)) + try_cast({total}.millionths AS decimal(30, 12)) * 0.000001,
+    try_cast({total}.units AS decimal(18, 0))
+        + try_cast({total}.millionths AS decimal(22, 0)) * 1e-6BD
+        + try_cast({total}.trillionths AS decimal(24, 6)) * 1e-12BD,
     {total}.n)"""
 ROUNDED_MEAN_SQL = f"coalesce(double(round({_DECIMAL_MEAN_SQL}, {{decimals}})), round({MEAN_SQL}, {{decimals}}))"
-_MERGED_SQL = "named_struct('n', sum({total}.n), 'units', sum({total}.units), 'millionths', sum({total}.millionths))"
-_REPEATED_SQL = """named_struct(
-    'n', {total}.n * {times}, 'units', {total}.units * {times}, 'millionths', {total}.millionths * {times})"""
 
 
 def total_of(measure: str) -> Column:
@@ -36,12 +42,12 @@ def total_of(measure: str) -> Column:
 
 def merged(total: str) -> Column:
     """The aggregate that adds up totals."""
-    return F.expr(_MERGED_SQL.format(total=total)).alias(total)
+    return _each_part(f"sum({total}.{{}})").alias(total)
 
 
 def repeated(total: str, times: str) -> Column:
     """The total that results if each value occurs as often as the column ``times`` says."""
-    return F.expr(_REPEATED_SQL.format(total=total, times=times))
+    return _each_part(f"{total}.{{}} * {times}")
 
 
 def value_count(total: str) -> Column:
@@ -57,3 +63,9 @@ def mean(total: str) -> Column:
 def rounded_mean(total: str, decimals: int) -> Column:
     """The decimal mean of the values behind a total, with halves rounded away from zero."""
     return F.expr(ROUNDED_MEAN_SQL.format(total=total, decimals=decimals))
+
+
+def _each_part(sql: str) -> Column:
+    """The total whose parts are this expression, with each part's name in its braces."""
+    parts = ", ".join(f"{sql.format(part)} AS {part}" for part in TOTAL_PARTS)
+    return F.expr(f"struct({parts})")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carstrata.functions.means import rounded_mean
+from carstrata.functions.means import TOTAL_PARTS, rounded_mean
 from carstrata.operators.totals import merge_totals, totals_of
 from carstrata.storage.silver import SilverTable, last_repair
 from carstrata.storage.tables import Notes, SnapshotTable
@@ -105,16 +105,20 @@ class GoldLayer:
         """All stored tables as one, by ``gold_table`` and ``group_value``; a mean that a table lacks is null."""
         return self.table.read().select(*_ROW_KEY, "n_veicoli", *self.means)
 
-    def refresh(self, silver: SilverTable) -> None:
-        """Replace the tables so that they cover all of silver. No row counts twice, however often this is called."""
+    def refresh(self, silver: SilverTable, anew: bool = False) -> None:
+        """Replace the tables so that they cover all of silver. No row counts twice, however often this is called.
+
+        ``anew`` sums up all of silver again, which is needed after rows have been taken out of it.
+        """
         last = silver.last_write()
         if last is None:
             self.replace(totals_of(silver.read(), self.keys, self.measures))
             return
         # The stored totals still hold if silver has only grown since, and the same tables are wanted.
-        basis = [silver.folder.path, last_repair(last), [[gold.name, *gold.columns] for gold in self.golds]]
+        wanted = [[gold.name, *gold.columns, *TOTAL_PARTS] for gold in self.golds]
+        basis = [silver.folder.path, last_repair(last), wanted]
         notes = self.table.notes()
-        n_covered = notes["n_covered"] if notes.get("basis") == basis else 0
+        n_covered = notes["n_covered"] if notes.get("basis") == basis and not anew else 0
         parts = [self.table.read().select(*_ROW_KEY, "n_veicoli", *self.measures)] if n_covered else []
         if n_covered <= last.number:
             parts.append(self._per_table(totals_of(silver.read_writes(n_covered, last), self.keys, self.measures)))

@@ -170,6 +170,10 @@ def test_means_are_rounded_as_exact_decimals(spark):
     draw = random.Random(3)
     groups = [[1.005], [2.675], [-2.5], [0.1, 0.2], [0.35] * 1000, [0.2499999999], [None], [1e15, 0.25, -1e15, 0.75]]
     groups += [[draw.randint(-2000, 2000) / 100 for _ in range(draw.choice([2, 4, 10]))] for _ in range(500)]
+    groups += [[8.1499999, 8.1500001], [5.1234567, 5.1765433], [0.1 + 0.2, 0.19999999999999996], [1e12 + 0.1, 0.2]]
+    for scale in (10**n_decimals for n_decimals in range(7, 13) for _ in range(60)):
+        tie, (a, b) = draw.randint(-999, 999) * scale // 10 + scale // 20, draw.choices(range(scale), k=2)
+        groups.append([(tie + gap) / scale for gap in (a, b, draw.choice([-1, 0, 0, 1]) - a - b)])
     values = frame(spark, {"g": "bigint", "x": "double"}, [(g, x) for g, group in enumerate(groups) for x in group])
     means = totals_of(values, ["g"], ["x"]).select("g", *(rounded_mean("x", decimals) for decimals in range(3)))
 
