@@ -13,8 +13,10 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "@fault",
 }
+_TEXT_MAP = "map<string,string>"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_NEXT_NUMBER = rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
 
@@ -22,6 +24,25 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++)*+)([-\d][-+.\deE]*+
 _PRINTED_DOUBLE = r"^-?\d++\.\d++(E-?\d++)?\z"
 _PRINTED_OVERFLOWS = ['"Infinity"', '"-Infinity"']
 
+# Spark can neither print a value that is nested deeper than this, nor list the keys of its line.
+_DEEP = 990
+# An object with each nested value turned into a string of its own text. The fold notes where the depth passes
+# between 1 and 2, so every other piece between these cuts is such a value.
+_FLATTENED_SQL = r"""aggregate(
+    regexp_extract_all({line}, r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{{}}]++|.', 0),
+    named_struct('depth', 0, 'at', 0, 'cuts', array(0)),
+    (so_far, token) -> named_struct(
+        'depth', so_far.depth + int(token IN ('[', '{{')) - int(token IN (']', '}}')),
+        'at', so_far.at + length(token),
+        'cuts', CASE
+            WHEN so_far.depth = 1 AND token IN ('[', '{{') THEN so_far.cuts || array(so_far.at)
+            WHEN so_far.depth = 2 AND token IN (']', '}}') THEN so_far.cuts || array(so_far.at + 1)
+            ELSE so_far.cuts
+        END),
+    done -> array_join(transform(
+        transform(done.cuts, (cut, i) -> substr({line}, cut + 1, coalesce(get(done.cuts, i + 1), done.at) - cut)),
+        (piece, i) -> if(i % 2 = 0, piece, btrim(to_json(array(piece)), '[]'))), ''))"""
+
 
 def with_fields(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``fields``: a struct with the given top-level keys, null unless the line is exactly one JSON object.
@@ -29,7 +50,8 @@ def with_fields(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     A string value is unescaped, JSON null is null like a missing key, and any other value is its JSON text.
     Of a repeated key the last value counts.
     """
-    return _with_object(lines, F.col("line_text"), f"struct<{ddl(dict.fromkeys([*keys, '@end'], 'string'))}>")
+    text = _shallow("line_text") if keys else F.col("line_text")
+    return _with_object(lines, text, f"struct<{ddl(dict.fromkeys([*keys, '@end'], 'string'))}>")
 
 
 def field_text(key: str, every_digit: bool) -> Column:
@@ -52,7 +74,9 @@ def keys_other_than(known: Sequence[str], line: str = "line_text") -> Column:
 
     This skips the values, so it is quick, but it may also find keys in a line that ``with_fields`` refuses.
     """
-    keys = F.json_object_keys(line)
+    # The quick way fails on lines that exceed one of the parser's limits, none of which can be lifted for it.
+    unlimited = F.map_keys(F.from_json(F.expr(_FLATTENED_SQL.format(line=f"`{line}`")), _TEXT_MAP, _STANDARD_JSON))
+    keys = F.coalesce(F.json_object_keys(line), F.when(F.octet_length(line) > _DEEP, unlimited))
     return F.array_except(keys, F.split(F.lit(",".join(known)), ",")) if known else keys
 
 
@@ -72,7 +96,7 @@ def member_kinds(lines: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     return (
-        _with_object(lines, marked, "map<string,string>")
+        _with_object(lines.withColumn("marked", marked), _shallow("marked"), _TEXT_MAP)
         .withColumn("keys_backwards", F.reverse(F.map_keys("fields")))
         .select(*lines.columns, "keys_backwards", F.posexplode("fields"))
         .where(F.array_position("keys_backwards", F.col("key")) + F.col("pos") == F.size("keys_backwards"))
@@ -80,6 +104,13 @@ def member_kinds(lines: DataFrame) -> DataFrame:
     )
 
 
+def _shallow(line: str) -> Column:
+    """The line, with its nested values as strings if it is sound and they may be too deep to be read as text."""
+    may_be_deep = (F.octet_length(line) > 2 * _DEEP) & (F.regexp_count(line, F.lit(r"[\[{]")) > _DEEP)
+    is_sound = F.from_json(line, "`@end` string, `@fault` string", _STANDARD_JSON)["@fault"].isNull()
+    return F.when(may_be_deep & is_sound, F.expr(_FLATTENED_SQL.format(line=line))).otherwise(F.col(line))
+
+
 def _with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
     # Spark stops reading after the first value and would accept '{"a": 1} junk'. So the text is read as
     # the first element of an array whose second element, a checksum of the line, must follow at once.

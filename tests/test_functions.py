@@ -133,6 +133,7 @@ def test_damaged_lines_are_broken_exactly_when_python_finds_so(spark):
     lines = [sound[:end] for end in range(len(sound) + 1)]
     lines += [sound + tail for tail in (" ", "\t", " x", "]", "}", ",", sound, f",{sound}", ',{"@end":"0"}]} x')]
     lines += ['{"a": "x\\q, "b": 1}', '{"a": "x\t, "b": 1}', '{"b": ["x\\q], "c": 1}', '{"@end": 1, "@fault": 2}']
+    lines += ['{"id": 1, "z": ' + "[" * 1100 + inner + "]" * 1100 + ', "a": "x"}' for inner in ('"]"', "1,", "]")]
     for _ in range(3000):
         start = draw.randrange(len(sound))
         damage = "".join(draw.choices("{}[]\",:\\' 01.-\tN", k=draw.randint(0, 2)))
