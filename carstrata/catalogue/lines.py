@@ -4,40 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.functions.csv_lines import csv_fields, field_count
-from carstrata.functions.numbers import finite_number, is_digits, typed_columns
+from carstrata.functions.numbers import WIDENING_TYPES, narrowest_type, type_width, typed_columns
 from carstrata.functions.text import not_blank
 from carstrata.schemas import SPEC_COLUMNS, SPEC_TYPES
 
-# Each type holds all values of those before it.
-_WIDENING_TYPES = ["int", "bigint", "double", "string"]
-_INT, _BIGINT, _DOUBLE, _STRING = range(len(_WIDENING_TYPES))
-
 
 def inferred_types(lines: DataFrame) -> DataFrame:
     """Per column, the narrowest of int, bigint, double and string that fits all of its values.
 
     The counts beside it show how few stray values it took to turn a number column into text.
     """
-    value, position = F.trim("field"), F.col("position")
-    width = (
-        F.when(is_digits(value) & value.try_cast("int").isNotNull(), _INT)
-        .when(is_digits(value) & value.try_cast("bigint").isNotNull(), _BIGINT)
-        .when(finite_number(value).isNotNull(), _DOUBLE)
-        .when(value != "", _STRING)
-    )
+    position = F.col("position")
     fields = _data_lines(lines).select("line_no", F.posexplode(F.array(*SPEC_COLUMNS)).alias("position", "field"))
     every_column = lines.sparkSession.range(len(SPEC_COLUMNS), numPartitions=1).toDF("position")
     return (
-        fields.withColumn("width", width)
+        fields.withColumn("width", type_width(F.col("field")))
         .unionByName(every_column, allowMissingColumns=True)
         .groupBy("position")
         .agg(
             (position + 1).cast("int").alias("column_no"),
             F.lit(list(SPEC_COLUMNS))[position].alias("column_name"),
-            F.lit(_WIDENING_TYPES)[F.coalesce(F.max("width"), F.lit(_STRING))].alias("inferred_type"),
+            narrowest_type(F.col("width")).alias("inferred_type"),
             F.count("width").alias("n_values"),
             (F.count("line_no") - F.count("width")).alias("n_missing"),
-            F.count_if(F.col("width") == _STRING).alias("n_non_numeric"),
+            F.count_if(F.col("width") == WIDENING_TYPES.index("string")).alias("n_non_numeric"),
         )
         .drop("position")
     )

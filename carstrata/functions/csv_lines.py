@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from carstrata.schemas import ddl
 
 # As in RFC 4180, a quote inside a quoted field is doubled and a backslash is an ordinary character.
-CSV_DIALECT = {"escape": '"'}
-
-_QUOTED_FIELD = '(^|,)"(?:[^"]++|"")*+"?'
+_DIALECT = {"escape": '"'}
+_QUOTED = '"(?:[^"]++|"")*+"?'
+# The parser needs room for every field of a line, so a line longer than this is cut after the fields that are wanted.
+_LONG_LINE = 2000
 
 
 def csv_fields(line: str, names: Sequence[str]) -> Column:
-    """A struct of the line's first fields as text; empty and missing fields are null."""
-    return F.from_csv(line, ddl(dict.fromkeys(names, "string")), CSV_DIALECT)
+    """A struct of the line's first fields as text, however many follow; empty and missing fields are null."""
+    wanted = F.regexp_extract(line, f"^(?:(?:{_QUOTED})?+[^,]*+,?+){{{len(names)}}}+", 0)
+    text = F.when(F.octet_length(line) > _LONG_LINE, wanted).otherwise(F.col(line))
+    room = {"maxColumns": str(_LONG_LINE + len(names) + 1)}
+    return F.from_csv(text, ddl(dict.fromkeys(names, "string")), _DIALECT | room)
 
 
 def field_count(line: str) -> Column:
     """The number of fields in the line, empty ones at its end included."""
-    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, "$1"), F.lit(",")) + 1
+    return F.regexp_count(F.regexp_replace(line, f"(^|,){_QUOTED}", "$1"), F.lit(",")) + 1

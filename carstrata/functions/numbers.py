@@ -7,11 +7,16 @@ numbers, and one such value spoils every mean that includes it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carstrata.functions.text import not_blank
+
 _DIGITS = r"^ *+[+-]?\d++ *+\z"
 _DECIMAL = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DECIMAL_CHARACTERS = "0123456789.+-eE "
 _BIGINT_DIGITS = 19
 
+# The types that can be inferred. Each holds all values of those before it.
+WIDENING_TYPES = ["int", "bigint", "double", "string"]
+
 
 def is_digits(text: Column) -> Column:
     """Whether the text is an optionally signed run of digits, outer spaces aside."""
@@ -41,6 +46,21 @@ def whole_number(text: Column) -> Column:
     )
 
 
+def type_width(text: Column) -> Column:
+    """The place in ``WIDENING_TYPES`` of the first that fits the text; null if that is null or only spaces."""
+    return (
+        F.when(is_digits(text) & text.try_cast("int").isNotNull(), 0)
+        .when(is_digits(text) & text.try_cast("bigint").isNotNull(), 1)
+        .when(finite_number(text).isNotNull(), 2)
+        .when(not_blank(text), 3)
+    )
+
+
+def narrowest_type(width: Column) -> Column:
+    """The aggregate that names the first type to fit texts of these widths; string if there are none."""
+    return F.lit(WIDENING_TYPES)[F.coalesce(F.max(width), F.lit(WIDENING_TYPES.index("string")))]
+
+
 def typed(text: Column, kind: str) -> Column:
     """The text as a value of the given SQL type, or null where it is none."""
     if kind == "bigint":

@@ -1,13 +1,16 @@
 """Folders of files, read as streams or as they are now."""
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carstrata.functions.csv_lines import CSV_DIALECT
-from carstrata.functions.numbers import typed_columns
-from carstrata.schemas import SPEC_TYPES, ddl
+from carstrata.functions.csv_lines import csv_fields
+from carstrata.functions.numbers import narrowest_type, type_width, typed
+from carstrata.functions.text import not_blank
+from carstrata.schemas import SPEC_TYPES
+from carstrata.storage.location import Location
 from carstrata.storage.scratch import materialize
 
 # Spark would otherwise pass over any file stamped more than a week before the newest one, such as a
@@ -65,6 +68,11 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(shifts, split).select("file_path", line_no, "arrived_at", "line_text")
 
 
+def recorded_path(spark: SparkSession, path: str) -> str:
+    """The ``file_path`` that a file's lines get: its full URL, percent-encoded. A URL is taken to be one already."""
+    return path if ":/" in path else Location(spark, path).url
+
+
 def line_position() -> Column:
     """For lines as they are read, a number that grows along each file. It may start anywhere and skip."""
     # A task has fewer rows than a split has bytes, so these numbers never reach those of the next split.
@@ -81,14 +89,20 @@ def read_catalogue(spark: SparkSession, path: str, infer_types: bool = False) ->
 
     Every line but headers and blank ones gives a row. The known columns have fixed types, and a value
     that doesn't fit is null; left to inference, one stray value would turn a price column into text.
-    Any further columns are text, unless ``infer_types`` asks for the extra pass that types them.
+    Any further columns are text, unless ``infer_types`` asks for the extra pass that gives each the first of int,
+    bigint, double and string that fits all of its values. A file with another header fails the read.
     """
-    options = CSV_DIALECT | {"header": True, "recursiveFileLookup": True}
-    found = dict(spark.read.csv(path, inferSchema=infer_types, **options).dtypes) or SPEC_TYPES
-    known = {name: SPEC_TYPES[name] for name in found if name in SPEC_TYPES}
-    # Unless the schema is enforced, Spark refuses a file whose header differs instead of mixing up its columns.
-    fields = spark.read.csv(path, schema=ddl(found | dict.fromkeys(known, "string")), enforceSchema=False, **options)
-    return fields.withColumns(typed_columns(known))
+    lines = read_lines(spark, path).select("file_path", "line_text").where(not_blank("line_text"))
+    header = first.line_text if (first := lines.first()) else ",".join(SPEC_TYPES)
+    names = [name or f"_c{i}" for i, name in enumerate(next(csv.reader([header])))]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"the header of {path} names a column twice")
+    # Until the end the columns go by their places, since a name may hold any character.
+    types = {f"field_{i}": SPEC_TYPES.get(name) for i, name in enumerate(names)}
+    fields = _without_headers(lines, header).select(F.inline(F.array(csv_fields("line_text", list(types)))))
+    if infer_types and (further := [place for place, kind in types.items() if kind is None]):
+        types |= zip(further, fields.agg(*(narrowest_type(type_width(F.col(place))) for place in further)).first())
+    return fields.select([typed(F.col(place), kind or "string") for place, kind in types.items()]).toDF(*names)
 
 
 def folder_fingerprint(spark: SparkSession, path: str) -> int:
@@ -97,6 +111,16 @@ def folder_fingerprint(spark: SparkSession, path: str) -> int:
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
+def _without_headers(lines: DataFrame, header: str) -> DataFrame:
+    """Each ``line_text`` but one header per file. Tasks can't tell a file's first line, so its copies are counted."""
+    is_header = F.replace("line_text", F.lit('"')) == header.replace('"', "")
+    n_headers = F.count_if(is_header).cast("int")
+    complaint = F.raise_error(F.concat("file_path", F.lit(f" lacks the header of the other files: {header}")))
+    copies = F.array_repeat(F.lit(header), F.when(n_headers == 0, complaint).otherwise(n_headers - 1))
+    further = lines.groupBy("file_path").agg(copies.alias("copies")).select(F.explode("copies"))
+    return lines.where(~is_header).select("line_text").union(further)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     origin = ("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_block_start")
     return text.select("value", *origin).toDF("line_text", "file_path", "arrived_at", "split_start")

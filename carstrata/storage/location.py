@@ -34,6 +34,11 @@ class Location:
         """The last element of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def url(self) -> str:
+        """The path with its special characters percent-encoded, as Spark reports it."""
+        return self._hadoop_path(self.path).toUri().toString()
+
     @property
     def parent(self) -> Location:
         """The folder that holds this location."""
