@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carstrata.functions.aggregates import sums
+from carstrata.storage.scratch import materialize
 
 # How much of the natural logarithm a coarse and a fine band span, which is about that share of their values' size.
 _BAND_WIDTHS = (1e-3, 1e-9)
@@ -27,7 +28,7 @@ def values_at_positions(values: DataFrame, groups: Sequence[str], positions: Map
     ``values`` has the non-null group columns, a finite ``value`` and its ``weight``: how many times it
     occurs. ``positions`` maps each result column to an expression in ``n``, counted from 1.
     """
-    distinct = values.groupBy(*groups, "value").agg(*sums("weight"))
+    distinct = materialize(values.groupBy(*groups, "value").agg(*sums("weight")))
     candidates = distinct.withColumns({"n": F.lit(None).cast("bigint"), "n_below": F.lit(0).cast("bigint")})
     for width in _BAND_WIDTHS:
         candidates = _in_wanted_bands(candidates.withColumn("band", _band(width)), groups, positions)
@@ -54,14 +55,12 @@ def _in_wanted_bands(candidates: DataFrame, groups: Sequence[str], positions: Ma
         .withColumn("below_band", F.col("n_below") + F.sum(in_band).over(within.orderBy("band")) - in_band)
     )
     holds = [(position - F.col("below_band")).between(1, in_band) for position in positions.values()]
-    kept = candidates.drop("n").join(bands.where(reduce(or_, holds)), [*stretch, "band"])
+    # Once stored, the few wanted bands are known to be small, so the candidates meet them without a shuffle.
+    kept = candidates.drop("n").join(materialize(bands.where(reduce(or_, holds))), [*stretch, "band"])
     return kept.select(*groups, "value", "weight", "n", F.col("below_band").alias("n_below"))
 
 
 def _band(width: float) -> Column:
-    """A number that never falls as ``value`` rises.
-
-    Spark can see that it is never null, so it adds no filter for the join, and all uses of the values share one scan.
-    """
+    """A number that never falls as ``value`` rises."""
     steps_from_zero = F.ceil((F.ln(F.abs("value")) - _LEAST_LOG) / width)
     return F.zeroifnull(F.when(F.col("value") < 0, -steps_from_zero).otherwise(steps_from_zero))

@@ -9,6 +9,7 @@ from carstrata.functions.aggregates import sums
 from carstrata.functions.dates import arrived_later_than, utc_month
 from carstrata.operators.rules import accepted
 from carstrata.schemas import ARRIVAL_ORDER, FEED_COLUMNS
+from carstrata.storage.scratch import materialize
 
 # An hour, a day, a week, a month and a quarter.
 WAITING_HOURS = (1, 24, 168, 720, 2160)
@@ -46,7 +47,7 @@ def corrections(records: DataFrame) -> DataFrame:
     version = F.struct("arrival", *_CONTENT)
     changed = [F.when(~F.col("first")[name].eqNullSafe(F.col("last")[name]), name) for name in _CONTENT]
     return (
-        _versions(records.where(F.isnotnull("sent_at")))
+        _versions(accepted(records).join(_corrected_keys(records), list(_REPORT_KEY), "left_semi"))
         .groupBy(*_REPORT_KEY)
         .agg(
             F.count("*").alias("n_versions"),
@@ -62,16 +63,25 @@ def corrections(records: DataFrame) -> DataFrame:
 
 def current_reports(records: DataFrame) -> DataFrame:
     """Each valid report once, in its last version. One without a stamp corrects no other."""
-    identity_without_stamp = F.when(F.isnull("sent_at"), F.col("arrival"))
-    return (
-        _versions(records)
-        .groupBy(*_REPORT_KEY, identity_without_stamp)
+    valid, corrected = accepted(records), _corrected_keys(records)
+    unchanged = valid.join(corrected, list(_REPORT_KEY), "left_anti").select(*_REPORT_KEY, *_CONTENT).distinct()
+    last_versions = (
+        _versions(valid.join(corrected, list(_REPORT_KEY), "left_semi"))
+        .groupBy(*_REPORT_KEY)
         .agg(F.max_by(F.struct(*_CONTENT), "arrival").alias("content"))
-        .select(*_REPORT_KEY, "content.*")
     )
+    return unchanged.union(last_versions.select(*_REPORT_KEY, "content.*"))
+
+
+def _corrected_keys(records: DataFrame) -> DataFrame:
+    """The keys of the stamped reports that came in several versions. Only their few records have to be sorted."""
+    stamped = accepted(records).where(F.isnotnull("sent_at"))
+    content = F.xxhash64(*_CONTENT, *map(F.isnull, _CONTENT))
+    keys = stamped.groupBy(*_REPORT_KEY).agg((F.min(content) < F.max(content)).alias("is_corrected"))
+    return materialize(keys.where("is_corrected").drop("is_corrected"))
 
 
 def _versions(records: DataFrame) -> DataFrame:
-    """The distinct valid reports. Each dates from its first ``arrival``, so resending it undoes no correction."""
+    """The distinct reports. Each dates from its first ``arrival``, so resending it undoes no correction."""
     first_arrival = F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival")
-    return accepted(records).groupBy(*_REPORT_KEY, *_CONTENT).agg(first_arrival, F.count("*").alias("n_records"))
+    return records.groupBy(*_REPORT_KEY, *_CONTENT).agg(first_arrival, F.count("*").alias("n_records"))
