@@ -7,17 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carstrata.sources.datasets import DATASET_TABLES, archive_path
-
 
 def run_sql(archive: str, sql: str) -> pa.Table:
     """The statement's result, with the archive's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in DATASET_TABLES:
-            path = archive_path(archive, name)
-            files = f"{path}/*.parquet" if Path(path).is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(archive).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

@@ -48,7 +48,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
-    """An archive of some 30,000 records."""
+    """An archive of some 30,000 records. The tests that need it are skipped where there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR isn't set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
