@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HYBRID_MARK = "Hybrid"
 # The fuel types with the evidence for each, in order of precedence: a plug-in whose engine text
 # says "Hybrid" is a PHEV. The engine text is case-sensitive.
 FUEL_TYPES = {
     "Elettrico": "isnull(consumo_misto_wltp_l100km) AND isnotnull(consumo_elettrico_kwh100km)",
     "PHEV": "isnotnull(autonomia_elettrica_km)",
-    "Ibrido": "contains(motorizzazione, 'Hybrid')",
+    "Ibrido": f"contains(motorizzazione, '{HYBRID_MARK}')",
     "Termico": "true",
 }
 # Being SQL, this one definition serves both DataFrames and the statement of the fuel analysis.

@@ -92,6 +92,33 @@ def with_previous(
     return ranges.locate(rows).select(*rows.columns, previous.alias("previous"))
 
 
+def with_last_known(
+    rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str], with_copies: DataFrame | None = None
+) -> DataFrame:
+    """Add ``known``: a struct with each column's last value that isn't null, up to the row, within its ``group``.
+
+    No two rows of a group may be equal in ``order``, and the group may not be null. A large group is split like any
+    other stretch. ``with_copies`` may name the same rows before repeats were dropped, if that is cheaper to scan.
+    """
+    scanned = rows if with_copies is None else with_copies
+    ranges = _Ranges(scanned, [group, *order], scanned.count())
+    # Only the group of a range's closing boundary can go on in the next range, so this has one row per boundary.
+    last_values = [F.max_by(name, F.when(F.isnotnull(name), F.col("_key"))).alias(name) for name in columns]
+    ranges_so_far = Window.partitionBy(group).orderBy("_range")
+    handed_on = F.struct(*(F.last(name, ignorenulls=True).over(ranges_so_far).alias(name) for name in columns))
+    carried = (
+        ranges.locate(scanned)
+        .where(F.col(group) == F.get(ranges.boundaries, "_range")[group])
+        .groupBy(group, "_range")
+        .agg(*last_values)
+        .select(group, (F.col("_range") + 1).alias("_range"), handed_on.alias("_carried"))
+    )
+    so_far = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    known = [F.coalesce(F.last(name, True).over(so_far), F.col("_carried")[name]).alias(name) for name in columns]
+    located = ranges.locate(rows).join(F.broadcast(carried), [group, "_range"], "left")
+    return located.select(*rows.columns, F.struct(*known).alias("known"))
+
+
 def _constant(spark: SparkSession, value: pa.Table) -> Column:
     """The one value of a table. Unlike a literal, a long array isn't spelt out wherever the plan uses it."""
     return spark.createDataFrame(value).scalar()

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carstrata.functions.aggregates import sum_if, sums
-from carstrata.functions.classify import fuel_type
+from carstrata.functions.classify import HYBRID_MARK, fuel_type
 from carstrata.functions.dates import utc_month
 from carstrata.operators.joins import skewed_join
 from carstrata.operators.order_statistics import values_at_positions
+from carstrata.operators.ordering import with_last_known
 from carstrata.operators.rules import accepted
-from carstrata.schemas import FEED_MEASURES
+from carstrata.schemas import ARRIVAL_ORDER, FEED_MEASURES
 from carstrata.storage.scratch import materialize
 
 # Tukey's outer fences: this many interquartile ranges beyond the quartiles, plus room for rounding.
@@ -37,6 +38,23 @@ def outliers(records: DataFrame) -> DataFrame:
     )
 
 
+def filled_gaps(records: DataFrame) -> DataFrame:
+    """The valid records, copies counted once, with each missing figure taken from the vehicle's last report of it.
+
+    ``n_filled`` counts those figures. The fuel type follows from the filled record, so a gap no longer changes it.
+    """
+    # Of the engine text, which may be long, only what the fuel type needs goes through the shuffles.
+    engine = F.when(F.col("motorizzazione").contains(HYBRID_MARK), HYBRID_MARK).alias("motorizzazione")
+    valid = accepted(records).select("id", *ARRIVAL_ORDER, *FEED_MEASURES, engine)
+    known = {measure: F.col("known")[measure] for measure in FEED_MEASURES}
+    n_filled = sum((F.isnull(measure) & value.isNotNull()).cast("int") for measure, value in known.items())
+    return (
+        with_last_known(valid.distinct(), "id", ARRIVAL_ORDER, FEED_MEASURES, with_copies=valid)
+        .withColumns({"n_filled": n_filled} | known)
+        .select(*_PLACE, *FEED_MEASURES, "n_filled", fuel_type())
+    )
+
+
 def decimal_slips(records: DataFrame) -> DataFrame:
     """The figures that are about ten times, or a tenth of, their own vehicle's ``usual_value``, with a correction.
 

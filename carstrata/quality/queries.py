@@ -22,6 +22,7 @@ __all__ = [
     "layer_reconciliation",
     "make_spelling_variants",
     "measure_decimal_slips",
+    "measure_gap_fill",
     "measure_monthly_drift",
     "measure_outliers",
     "quarantine_key_recovery",
@@ -85,6 +86,11 @@ def measure_outliers(spark: SparkSession, dataset: str) -> DataFrame:
     return figures.outliers(read_table(spark, dataset, "feed_records"))
 
 
+def measure_gap_fill(spark: SparkSession, dataset: str) -> DataFrame:
+    """Fill the figures missing from a report with the vehicle's last known ones."""
+    return figures.filled_gaps(read_table(spark, dataset, "feed_records"))
+
+
 def measure_decimal_slips(spark: SparkSession, dataset: str) -> DataFrame:
     """Find figures whose decimal point has slipped, judged by the same vehicle's other reports, and correct them."""
     return figures.decimal_slips(read_table(spark, dataset, "feed_records"))

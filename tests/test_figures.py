@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from carstrata.quality.figures import decimal_slips, monthly_drift, outliers
-from tests.builders import at, record, records_frame, rows_of
+from carstrata.quality.figures import decimal_slips, filled_gaps, monthly_drift, outliers
+from tests.builders import PLUG_IN, at, record, records_frame, rows_of
 
 
 def ranges(vehicle, *kilometres, **values):
@@ -31,3 +31,26 @@ def test_a_month_reported_in_miles_stands_out(spark):
     index = dict(rows_of(monthly_drift(records_frame(spark, records)), "arrival_month", "stability_index"))
     assert index.pop(date(2025, 12, 1)) > 0.25
     assert max(index.values()) < 0.1
+
+
+def test_a_gap_takes_the_last_earlier_figure_and_no_longer_changes_the_fuel_type(spark):
+    gap = record(1, line_no=9, **PLUG_IN | {"consumo_misto_wltp_l100km": None})
+    records = [record(1), record(1, **PLUG_IN, autonomia_km=0.0), gap, gap, record(1, marca=None), record(2)]
+    filled = filled_gaps(records_frame(spark, records))
+    assert rows_of(filled, "line_no", "autonomia_km", "n_filled", "tipo_di_alimentazione") == [
+        (1, None, 0, "Termico"),
+        (2, 0, 0, "PHEV"),
+        (6, None, 0, "Termico"),
+        (9, 0, 2, "PHEV"),
+    ]
+
+
+def test_a_figure_is_carried_through_all_the_ranges_of_a_flooding_vehicle(spark):
+    distances = [{10: 500.0, 4000: 600.0}.get(n) for n in range(6000)]
+    filled = filled_gaps(records_frame(spark, [*ranges(7, *distances), *ranges(8, *[None] * 2000)]))
+    assert rows_of(filled.groupBy("id", "autonomia_km").count()) == [
+        (7, None, 10),
+        (7, 500, 3990),
+        (7, 600, 2000),
+        (8, None, 2000),
+    ]
