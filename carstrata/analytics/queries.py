@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carstrata.analytics import market, sketches
+from carstrata.analytics.alternatives import closest_zero_emission
 from carstrata.analytics.families import families
 from carstrata.analytics.ranges import longest_ranges
 from carstrata.sources.datasets import read_table, records_and_specs
@@ -18,6 +19,7 @@ __all__ = [
     "measure_quantiles_approx",
     "model_families",
     "top_range_vehicles",
+    "zero_emission_alternatives",
 ]
 
 
@@ -51,6 +53,11 @@ def top_range_vehicles(spark: SparkSession, dataset: str) -> DataFrame:
     return longest_ranges(*records_and_specs(spark, dataset))
 
 
+def zero_emission_alternatives(spark: SparkSession, dataset: str) -> DataFrame:
+    """Find for every vehicle that emits CO2 the closest zero-emission one, and what the switch costs."""
+    return closest_zero_emission(*records_and_specs(spark, dataset))
+
+
 def distinct_vehicles_approx(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimate how many different vehicles stand behind each make's records, per month and overall."""
     return sketches.vehicles_per_month(read_table(spark, dataset, "feed_records"))
