@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carstrata.operators.joins import narrowed_to
 from carstrata.schemas import ddl
 from carstrata.storage.location import Location, numbered
 from carstrata.storage.warehouse import CatalogEntry
@@ -71,7 +72,7 @@ class Table(ABC):
         A stream asks for this at every batch, so the ever longer folder is listed only if someone else has written.
         """
         known = self._last
-        if known is None or self._folder_of(known.number + 1).exists() or not known.folder.exists():
+        if known is None or self.folder_of(known.number + 1).exists() or not known.folder.exists():
             folder = self.folder.last_child(f"{self.prefix}*")
             self._last = Write.load(folder) if folder else None
         return self._last
@@ -94,10 +95,14 @@ class Table(ABC):
         if self.entry and (last := self.last_write()):
             self._register(last)
 
+    def folder_of(self, number: int) -> Location:
+        """Where the write with this number lies, or will lie."""
+        return self.folder / numbered(self.prefix, number)
+
     def _publish(self, rows: DataFrame, schema: StructType, last: Write | None, notes: Callable[[], Notes]) -> Write:
         """Store the rows as the write after ``last``, which fails if another job has got there first."""
         number = next_number(last)
-        folder = self._folder_of(number)
+        folder = self.folder_of(number)
         with folder.staged() as staging:
             rows.write.options(**_NO_SUCCESS_MARKER).parquet(staging.path, partitionBy=self.partition_by)
             write = Write(folder, number, schema.toNullable(), (last.notes if last else {}) | notes())
@@ -105,9 +110,6 @@ class Table(ABC):
         self._last = write
         return write
 
-    def _folder_of(self, number: int) -> Location:
-        return self.folder / numbered(self.prefix, number)
-
     @abstractmethod
     def _read(self, last: Write) -> DataFrame: ...
 
@@ -167,7 +169,7 @@ class AppendTable(Table):
 
     def _scan(self, first: int, last: Write) -> DataFrame:
         """The rows of the writes from number ``first`` on. Unless that is all of them, no other folder is listed."""
-        folders = map(self._folder_of, range(first, last.number + 1)) if first else [self.folder]
+        folders = map(self.folder_of, range(first, last.number + 1)) if first else [self.folder]
         # Spark takes scans of one folder for equal, whatever files each has listed, and may use the result of one
         # for both. The option, which it otherwise ignores, keeps the table's states apart.
         reader = self.spark.read.schema(last.schema).option("asOfWrite", last.number)
@@ -218,6 +220,11 @@ class UpsertTable(AppendTable):
         last = self.last_write()
         return self._scan(last.notes["first_live"], last) if last else self.read()
 
+    def read_keys_of(self, batch: DataFrame) -> DataFrame:
+        """The table's rows for the keys that a batch has, and no others. The key must include ``id``."""
+        wanted = batch.select(*self.key).distinct()
+        return self._winners(narrowed_to(self.candidates(), batch).join(wanted, self.key, "left_semi"))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         """The newest row of each key. Tasks pick their own winners first, so a busy key costs no more."""
         return rows.groupBy(*self.key).agg(F.expr(self._winner)).select(*self._unpacked)
@@ -228,7 +235,7 @@ class UpsertTable(AppendTable):
     def _register(self, last: Write) -> None:
         files, key = self.entry.for_files(), ", ".join(self.key)
         files.point_to(self.folder, last.schema)
-        first_live = self._folder_of(last.notes["first_live"]).name
+        first_live = self.folder_of(last.notes["first_live"]).name
         live = f"{files.name} WHERE substring_index(_metadata.file_path, '/', -2) >= '{first_live}'"
         picked = f"SELECT {key}, {self._winner} FROM {live} GROUP BY {key}"
         self.entry.define_as(f"SELECT {', '.join(self._unpacked)} FROM ({picked})")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.functions.classify import fuel_type
-from carstrata.operators.joins import narrowed_to
 from carstrata.operators.ordering import with_previous
 from carstrata.operators.rules import accepted
 from carstrata.schemas import ARRIVAL_ORDER
@@ -41,7 +40,7 @@ class FuelFlipJob(StreamJob):
         if self.last_types.has_batch(batch_id):
             return
         # The alerts come first: they need the remembered types as they were before this batch.
-        self.table.append(_flips(batch, narrowed_to(self.last_types.candidates(), batch)), batch_id)
+        self.table.append(_flips(batch.persist(), self.last_types.read_keys_of(batch)), batch_id)
         self.last_types.upsert(batch, batch_id)
 
     def register(self) -> None:
@@ -50,6 +49,7 @@ class FuelFlipJob(StreamJob):
 
 
 def _flips(batch: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Only the batch's ids have a remembered row, and one each, so ranges that are even for the batch stay so."""
     new = batch.withColumn("is_new", F.lit(True))
     history = new.distinct().unionByName(remembered.withColumn("is_new", F.lit(False)))
     # A window or a state function per id would put all records of a vehicle that floods the feed into one task.
