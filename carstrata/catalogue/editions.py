@@ -4,13 +4,13 @@ There are a few editions a year, so their instants are handled as a plain list,
 """
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carstrata.operators.enrich import attach_specs
 from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
+from carstrata.session import can_broadcast
 
 
 def as_timestamp(instant: int) -> Column:
@@ -42,10 +42,11 @@ def edition_in_force(read_editions: Callable[[], DataFrame]) -> Callable[[DataFr
 
     def enrich(records: DataFrame) -> DataFrame:
         editions = read_editions()
-        instants = _in_force_during(edition_instants(editions), records)
-        newest_first = [as_timestamp(instant) for instant in reversed(instants)]
-        published_by_then = [F.when(F.col("arrived_at") >= published, published) for published in newest_first]
-        dated = records.withColumn("edition_at", F.coalesce(*published_by_then, F.lit(None).cast("timestamp")))
+        instants = edition_instants(editions)
+        if not can_broadcast(editions):
+            instants = _in_force_during(instants, records.persist())
+        published_by_then = F.filter(_timestamps(instants), lambda published: published <= F.col("arrived_at"))
+        dated = records.withColumn("edition_at", F.array_max(published_by_then))
         specs = editions_at(editions, instants).withColumnRenamed("published_at", "edition_at")
         return attach_specs(dated, specs, (*VEHICLE_KEY, "edition_at"))
 
@@ -88,9 +89,9 @@ def _compared_with_predecessors(editions: DataFrame) -> DataFrame:
     takes part in two comparisons, as the new side of its own edition and the old side of the next, so
     a single grouping compares all editions without a join.
     """
-    published, is_new = F.col("published_at"), F.col("is_new")
-    steps = pairwise(as_timestamp(instant) for instant in edition_instants(editions))
-    compared_at = [F.when(published == F.when(is_new, newer).otherwise(older), newer) for older, newer in steps]
+    in_order, is_new = _timestamps(edition_instants(editions)), F.col("is_new")
+    number = F.array_position(in_order, F.col("published_at")).cast("int")
+    compared_at = F.when(~is_new, F.get(in_order, number)).when(number > 1, F.col("published_at"))
     figures = {
         f"{side}_{measure}": F.max(F.when(is_side, F.col(measure)))
         for measure in SPEC_MEASURES
@@ -106,13 +107,17 @@ def _compared_with_predecessors(editions: DataFrame) -> DataFrame:
     return (
         editions.dropna(subset=list(VEHICLE_KEY))
         .withColumn("is_new", F.explode(F.lit([False, True])))
-        .withColumn("published_at", F.coalesce(*compared_at, F.lit(None).cast("timestamp")))
-        .where(published.isNotNull())
+        .withColumn("published_at", compared_at)
+        .where(F.isnotnull("published_at"))
         .groupBy("published_at", *VEHICLE_KEY)
         .agg(change_kind.alias("change_kind"), *(figure.alias(name) for name, figure in figures.items()))
     )
 
 
+def _timestamps(instants: Sequence[int]) -> Column:
+    return F.array([as_timestamp(instant) for instant in instants]).cast("array<timestamp>")
+
+
 def _in_force_during(instants: Sequence[int], records: DataFrame) -> list[int]:
     """The editions in force at some time between the records' first and last arrival; usually just one."""
     first, last = records.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()

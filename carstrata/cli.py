@@ -19,14 +19,15 @@ from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans import queries as plans
 from carstrata.plans.compaction import compact
 from carstrata.plans.gold import GOLDS, GoldLayer
-from carstrata.plans.landed import LANDED, check_landed, fuel_analysis, land_and_report
+from carstrata.plans.landed import LANDED, check_landed, fuel_analysis, land_and_report, landed_makes
 from carstrata.plans.medallion import Medallion
 from carstrata.plans.repair import repair_silver
+from carstrata.plans.withdrawal import withdraw_files
 from carstrata.quality import queries as quality
 from carstrata.quality.landing import consumer_backlog
 from carstrata.session import build_session
 from carstrata.sources.bronze import BRONZE_FEED, BronzeTable, load_specs
-from carstrata.sources.files import BatchLimit, read_catalogue, read_lines
+from carstrata.sources.files import BatchLimit, read_catalogue, read_lines, recorded_path
 from carstrata.storage.location import Location
 from carstrata.storage.retention import superseded_folders
 from carstrata.storage.silver import SilverStore
@@ -34,8 +35,8 @@ from carstrata.storage.warehouse import DEFAULT_DATABASE, Warehouse
 from carstrata.streaming import queries as streaming
 from carstrata.streaming.daily import DailyFuelJob
 from carstrata.streaming.flips import FuelFlipJob
-from carstrata.streaming.ingest import column_history, ingest_feed, run_log
-from carstrata.streaming.job import DEFAULT_POLL_SECONDS
+from carstrata.streaming.ingest import FeedIngest, column_history, ingest_feed, run_log, watch_feed
+from carstrata.streaming.job import DEFAULT_POLL_SECONDS, RunningJob
 from carstrata.streaming.latest import LatestReportJob
 from carstrata.streaming.quarantine import QuarantineJob
 from carstrata.streaming.resends import DropResendsJob
@@ -66,12 +67,7 @@ def update(spark: SparkSession, options: Options) -> DataFrame:
 def watch(spark: SparkSession, options: Options) -> None:
     """Keep all layers up to date until interrupted, taking up a changed catalogue on the way."""
     medallion = _medallion(spark, options)
-    asked_to_stop = threading.Event()
-    for signal_number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(signal_number, lambda *_: asked_to_stop.set())
-    with medallion.start(options.poll_seconds) as running:
-        while running.is_healthy() and not asked_to_stop.wait(options.poll_seconds):
-            medallion.load_specs_if_changed()
+    _keep_running(medallion.start(options.poll_seconds), options.poll_seconds, medallion.load_specs_if_changed)
 
 
 def gold(spark: SparkSession, options: Options) -> DataFrame:
@@ -113,10 +109,16 @@ def repair(spark: SparkSession, options: Options) -> None:
     """Give silver's rows without specifications those of the present catalogue, and rebuild gold."""
     warehouse = _warehouse(spark, options)
     silver = SilverStore(warehouse).rows
-    repair_silver(silver, load_specs(warehouse, options.catalogue))
+    repair_silver(silver, load_specs(warehouse, options.catalogue, options.infer_types))
     GoldLayer(warehouse).refresh(silver)
 
 
+def withdraw(spark: SparkSession, options: Options) -> None:
+    """Take the rows of some delivered files out of bronze and silver, and correct the rule counts and gold."""
+    files = spark.createDataFrame([(recorded_path(spark, path),) for path in options.files], "file_path string")
+    withdraw_files(_warehouse(spark, options), files, [*SILVER_RULES, *options.rule])
+
+
 def follow(spark: SparkSession, options: Options) -> None:
     """Bring one of the side tables up to date with the records in bronze, then stop."""
     warehouse = _warehouse(spark, options)
@@ -130,24 +132,37 @@ def superseded(spark: SparkSession, options: Options) -> None:
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
-    """Land a folder's new JSON files in a table of its own, then stop."""
-    done = ingest_feed(spark, options.feed, options.table, options.progress, options.schema)
+    """Land a folder's new JSON files in a table of its own, then stop, or with --watch keep doing so."""
+    places = (options.feed, options.table, options.progress, options.schema)
+    if options.watch:
+        _keep_running(watch_feed(spark, *places, options.poll_seconds), options.poll_seconds)
+        return
+    done = ingest_feed(spark, *places)
     print(f"{done.n_processed} records processed; new columns: {', '.join(done.new_columns) or 'none'}")
 
 
 def check(spark: SparkSession, options: Options) -> DataFrame:
     """Count a landed table's records and list them in id order."""
-    return check_landed(spark, options.table)
+    return check_landed(spark, options.table, options.format)
 
 
 def fuel(spark: SparkSession, options: Options) -> DataFrame:
     """Compare CO2, acceleration and range by fuel type on a landed table."""
-    return fuel_analysis(spark, options.table)
+    return fuel_analysis(spark, options.table, options.format)
+
+
+def makes(spark: SparkSession, options: Options) -> DataFrame:
+    """Count a landed table's rows, broken lines and vehicles per make. The ingest may be running."""
+    return landed_makes(spark, options.table, options.format).orderBy(F.desc("n_rows"), "marca")
 
 
 def land(spark: SparkSession, options: Options) -> DataFrame:
-    """Land a folder's new JSON files and report by fuel type, in one go."""
-    return land_and_report(_warehouse(spark, options), options.feed)
+    """Land a folder's new JSON files and report by fuel type. With --watch, land them until interrupted first."""
+    warehouse = _warehouse(spark, options)
+    if options.watch:
+        running = FeedIngest.into(warehouse, LANDED, options.feed).start(options.poll_seconds)
+        _keep_running(running, options.poll_seconds)
+    return land_and_report(warehouse, options.feed)
 
 
 def monthly(spark: SparkSession, options: Options) -> None:
@@ -169,34 +184,40 @@ _ARGUMENTS = {
     "--rule": {"action": "append", "default": [], "type": Rule.parse, "help": "a further rule: NAME=SQL condition"},
     "--max-files": {"type": int, "help": "take at most this many files per batch, instead of at most a terabyte"},
     "--by-edition": {"action": "store_true", "help": "join each record to the kept edition in force at its arrival"},
+    "--infer-types": {"action": "store_true", "help": "type the catalogue's further columns by their values"},
+    "--watch": {"action": "store_true", "help": "keep picking up new files until SIGINT or SIGTERM"},
     "--poll-seconds": {"type": float, "default": DEFAULT_POLL_SECONDS, "help": "how often to look for new files"},
     "--table": {"required": True, "help": "folder of the landed table"},
+    "--format": {"default": "parquet", "help": "storage format of the landed table, as Spark's reader names it"},
     "--progress": {"required": True, "help": "folder in which to record the files that have been read"},
     "--schema": {"required": True, "help": "folder in which to remember the feed's columns"},
     "--target": {"required": True, "help": "folder of the compacted table"},
     "--dataset": {"required": True, "help": "the --output of the jobs, or a folder with feed_records.parquet etc."},
     "--published-at": {"required": True, "type": datetime.fromisoformat, "help": "ISO instant; UTC if it has no zone"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
+    "files": {"nargs": "+", "help": "delivered files, by their paths or as the reports name them"},
     "gold": {"choices": [table.name for table in GOLDS]},
     "job": {"choices": FOLLOWERS},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
 }
 _COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
-    update: "--feed --catalogue --output --database --rule --max-files --by-edition --full-refresh",
-    watch: "--feed --catalogue --output --database --rule --max-files --by-edition --poll-seconds",
+    update: "--feed --catalogue --output --database --rule --max-files --by-edition --infer-types --full-refresh",
+    watch: "--feed --catalogue --output --database --rule --max-files --by-edition --infer-types --poll-seconds",
     gold: "gold --output --database --save",
     metrics: "--output --database --save",
     runs: "--output --database --save",
     columns: "--output --database --save",
     backlog: "--feed --output --save",
     edition: "--catalogue --published-at --output --database",
-    repair: "--catalogue --output --database",
+    repair: "--catalogue --output --database --infer-types",
+    withdraw: "files --output --database --rule",
     follow: "job --output --database",
     superseded: "--output --database",
-    ingest: "--feed --table --progress --schema",
-    check: "--table --save",
-    fuel: "--table --save",
-    land: "--feed --output --database --save",
+    ingest: "--feed --table --progress --schema --watch --poll-seconds",
+    check: "--table --format --save",
+    fuel: "--table --format --save",
+    makes: "--table --format --save",
+    land: "--feed --output --database --watch --poll-seconds --save",
     monthly: "--table --target",
     report: "report --dataset --save",
 }
@@ -234,4 +255,15 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 def _medallion(spark: SparkSession, options: Options) -> Medallion:
     rules, limit = [*SILVER_RULES, *options.rule], BatchLimit(max_files=options.max_files)
-    return Medallion(_warehouse(spark, options), options.feed, options.catalogue, rules, limit, options.by_edition)
+    warehouse = _warehouse(spark, options)
+    return Medallion(warehouse, options.feed, options.catalogue, rules, limit, options.by_edition, options.infer_types)
+
+
+def _keep_running(job: RunningJob, seconds: float, now_and_then: Callable[[], None] = lambda: None) -> None:
+    """Let a job run until it fails, or until SIGINT or SIGTERM asks for a clean stop."""
+    asked_to_stop = threading.Event()
+    for signal_number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(signal_number, lambda *_: asked_to_stop.set())
+    with job:
+        while job.is_healthy() and not asked_to_stop.wait(seconds):
+            now_and_then()

@@ -7,18 +7,29 @@ from pyspark.sql import functions as F
 
 from carstrata.functions.classify import fuel_type, power_class, zero_emission
 from carstrata.operators.joins import narrowed_to, skewed_left_join
-from carstrata.schemas import SPEC_MEASURES, VEHICLE_KEY
+from carstrata.schemas import DERIVED_TYPES, FILING_COLUMNS, MATCH_TYPES, SPEC_MEASURES, SPEC_TYPES, VEHICLE_KEY
 from carstrata.session import can_broadcast
 
 
 def attach_specs(records: DataFrame, specs: DataFrame, key: Sequence[str] = VEHICLE_KEY) -> DataFrame:
     """One row per record and matching specification, or one with nulls and ``has_specs`` false.
 
-    Keys are compared exactly and nulls match nothing. Where both sides have a column, the catalogue's is kept.
+    Keys are compared exactly and nulls match nothing. Power, top speed and price may come from either side:
+    a record's own figure stands where the catalogue gives none. Any other column on both sides is an error.
+    Unless the catalogue can be broadcast the records are read several times, so persist them if that is dear.
     """
-    listed = [column for column in specs.columns if column not in key]
+    check_spec_columns(specs.drop(*key).columns, records.columns)
+    reported = {name: f"@{name}" for name in SPEC_MEASURES if name in records.columns and name in specs.columns}
     needed = specs if can_broadcast(specs) else narrowed_to(specs, records)
-    return skewed_left_join(records.drop(*listed), needed, key, "has_specs")
+    joined = skewed_left_join(records.withColumnsRenamed(reported), needed, key, "has_specs")
+    return joined.withColumns({name: F.coalesce(name, own) for name, own in reported.items()}).drop(*reported.values())
+
+
+def check_spec_columns(listed: Sequence[str], reported: Sequence[str]) -> None:
+    """Refuse further columns of the catalogue that are named like a column of the feed, or one that silver adds."""
+    taken = {*reported, *DERIVED_TYPES, *MATCH_TYPES, *FILING_COLUMNS}
+    if clashes := [name for name in listed if name.lower() in taken and name not in SPEC_TYPES]:
+        raise ValueError(f"the catalogue's columns {', '.join(clashes)} clash with those of the feed or of silver")
 
 
 def classified(rows: DataFrame) -> DataFrame:

@@ -25,13 +25,24 @@ _FUEL_MEANS = {
 }
 
 
-def check_landed(spark: SparkSession, path: str) -> DataFrame:
+def check_landed(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """Every record of the landed table at a path in id order, with its ``id_rank`` and ``total_rows``."""
-    records = read_landed(spark, path).select(*FEED_COLUMNS)
+    records = read_landed(spark, path, table_format).select(*FEED_COLUMNS)
     total = _logged_count(records, path)
     return ranked(records, ["id"], "id_rank", total).withColumn("total_rows", F.lit(total).cast("bigint"))
 
 
+def landed_makes(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
+    """Per make, null included, the rows, broken lines and distinct vehicles that a landed table holds just now."""
+    records = read_landed(spark, path, table_format)
+    is_broken = F.col("is_broken") if "is_broken" in records.columns else F.lit(False)
+    return records.groupBy("marca").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_broken).alias("n_broken"),
+        F.count_distinct("id").alias("n_vehicles"),
+    )
+
+
 def fuel_analysis_statement(table: str) -> str:
     """The Spark SQL statement that compares CO2, acceleration and range by fuel type on a table of records."""
     totals, means = [], []
@@ -47,9 +58,9 @@ def fuel_analysis_statement(table: str) -> str:
     """
 
 
-def fuel_analysis(spark: SparkSession, path: str) -> DataFrame:
+def fuel_analysis(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """Run that statement on the landed table at a path. Records that silver would drop count too."""
-    return spark.sql(fuel_analysis_statement("{landed}"), landed=read_landed(spark, path))
+    return spark.sql(fuel_analysis_statement("{landed}"), landed=read_landed(spark, path, table_format))
 
 
 def land_and_report(warehouse: Warehouse, feed: str) -> DataFrame:

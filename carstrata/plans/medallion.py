@@ -1,33 +1,34 @@
 """The three-layer job: JSON files and the CSV catalogue, through bronze and silver, to the gold tables."""
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from carstrata.catalogue.editions import edition_in_force
+from carstrata.operators.enrich import check_spec_columns
 from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans.gold import GOLDS, GoldLayer
-from carstrata.schemas import REPORT_TYPES, SILVER_TYPES, SPEC_TYPES
+from carstrata.plans.withdrawal import finish_withdrawal
+from carstrata.schemas import RECORD_TYPES, quoted
 from carstrata.session import run_together
-from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS, editions_table, load_specs, specs_table
+from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS, BronzeRecords, editions_table, load_specs, specs_table
 from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, folder_fingerprint
-from carstrata.storage.silver import FILING_COLUMNS, SILVER, SilverStore
+from carstrata.storage.silver import SILVER, SilverStore, SilverTable
 from carstrata.storage.warehouse import DEFAULT_DATABASE, Warehouse
 from carstrata.streaming.ingest import FeedIngest, IngestReport
-from carstrata.streaming.job import DEFAULT_POLL_SECONDS, AfterBatch, stop_between_batches
-from carstrata.streaming.silver import SilverJob, current_catalogue
+from carstrata.streaming.job import DEFAULT_POLL_SECONDS, AfterBatch, RunningJob
+from carstrata.streaming.silver import BronzeToSilver, SilverJob, current_catalogue
 
 log = logging.getLogger(__name__)
 
+_SUMMARY = "struct<column_name: string, stored_type: string, n_filled: bigint, n_null: bigint, value_sum: double>"
+
 
 class Refinery:
-    """The upper two layers: from a stream of landed records and a catalogue to silver and gold.
+    """The upper two layers: from landed records, as a stream or in bronze, and a catalogue to silver and gold.
 
     Stored silver rows keep the specifications they were written with. ``full_refresh`` starts silver, its
     progress and its rule counts anew, so that the present catalogue and rules reach every landed record.
@@ -37,14 +38,15 @@ class Refinery:
     def __init__(
         self,
         warehouse: Warehouse,
-        records: DataFrame,
+        records: DataFrame | BronzeRecords,
         read_specs: Callable[[], DataFrame],
         rules: Sequence[Rule] = SILVER_RULES,
         full_refresh: bool = False,
         by_edition: bool = False,
     ):
         enrich = edition_in_force(read_specs) if by_edition else current_catalogue(read_specs)
-        self.silver = SilverJob(records, enrich, SilverStore(warehouse, anew=full_refresh), rules)
+        job = BronzeToSilver if isinstance(records, BronzeRecords) else SilverJob
+        self.silver = job(records, enrich, SilverStore(warehouse, anew=full_refresh), rules)
         self.gold = GoldLayer(warehouse)
 
     def update(self, after_silver_batch: AfterBatch | None = None) -> None:
@@ -58,13 +60,6 @@ class Refinery:
         if not self.gold.table.last_write():
             self.gold.refresh(self.silver.table)
 
-    def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS) -> StreamingQuery:
-        """Keep updating batch by batch in the background."""
-        if self.silver.table.last_write():
-            # An earlier update may have been stopped between silver and gold.
-            self.gold.refresh(self.silver.table)
-        return self.silver.start(poll_seconds, self._merge_batch)
-
     def _merge_batch(self, batch_id: int) -> None:
         self.gold.refresh(self.silver.table)
         log.info("gold covers silver up to batch %d", batch_id)
@@ -75,7 +70,8 @@ class Medallion:
 
     Bronze and silver each keep their own progress, so after a stop anywhere the next run carries on
     without losing or repeating a row. With ``by_edition``, silver takes its specifications from the
-    warehouse's stored editions instead of the present catalogue.
+    warehouse's stored editions instead of the present catalogue. With ``infer_types``, the catalogue's
+    further columns are typed by their values instead of being text.
     """
 
     def __init__(
@@ -86,39 +82,38 @@ class Medallion:
         rules: Sequence[Rule] = SILVER_RULES,
         limit: BatchLimit = DEFAULT_LIMIT,
         by_edition: bool = False,
+        infer_types: bool = False,
     ):
         self.warehouse = warehouse
         self.catalogue = catalogue
         self.rules = rules
         self.limit = limit
         self.by_edition = by_edition
+        self.infer_types = infer_types
         self.ingest = FeedIngest.into(warehouse, BRONZE_FEED, feed, limit)
         self._loaded_fingerprint: int | None = None
 
     def update(self, full_refresh: bool = False, after_silver_batch: AfterBatch | None = None) -> IngestReport:
         """Process the files that are new since the last run, then stop."""
-        load_catalogue = partial(load_specs, self.warehouse, self.catalogue)
-        report, _ = run_together(self.warehouse.spark, self.ingest.run, load_catalogue)
+        finish_withdrawal(self.warehouse)
+        report, _ = run_together(self.warehouse.spark, self.ingest.run, self._load_specs)
         self._refinery(full_refresh).update(after_silver_batch)
         return report
 
-    def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS) -> RunningMedallion:
-        """Keep all layers running, picking up new files at the given interval."""
+    def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS) -> RunningJob:
+        """Keep running: look for new files at the given interval, and take each batch through all layers."""
+        finish_withdrawal(self.warehouse)
         self.load_specs_if_changed()
-        running = RunningMedallion()
-        try:
-            running.streams.append(self.ingest.start(poll_seconds))
-            running.streams.append(self._refinery(full_refresh=False).start(poll_seconds))
-        except BaseException:
-            running.stop()
-            raise
-        return running
+        if self.ingest.table.last_write():
+            # An earlier run may have been stopped between two layers.
+            self._refinery().update()
+        return self.ingest.start(poll_seconds, lambda batch_id: self._refinery().update())
 
     def load_specs_if_changed(self) -> None:
         """Load the catalogue unless its files are those of the last call. A running job uses it from its next batch."""
         fingerprint = folder_fingerprint(self.warehouse.spark, self.catalogue)
         if fingerprint != self._loaded_fingerprint:
-            load_specs(self.warehouse, self.catalogue)
+            self._load_specs()
             self._loaded_fingerprint = fingerprint
 
     def table_sizes(self) -> DataFrame:
@@ -135,48 +130,16 @@ class Medallion:
         named = [size.select(F.lit(name).alias("table_name"), "*") for name, size in sizes.items()]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
-    def _refinery(self, full_refresh: bool) -> Refinery:
-        # Columns that senders have added go on to silver as text, unless silver has its own of that name.
-        taken = {*SILVER_TYPES, *FILING_COLUMNS, "is_broken"}
-        added = {name: "string" for name in self.ingest.schema.columns() if name not in taken and name[0] != "_"}
-        # Power, top speed and price are taken from the feed if the catalogue has no such column.
-        records = self.ingest.table.record_stream(REPORT_TYPES | SPEC_TYPES | added, self.limit).drop("is_broken")
+    def _load_specs(self) -> None:
+        listed = load_specs(self.warehouse, self.catalogue, self.infer_types).columns
+        check_spec_columns(listed, [*RECORD_TYPES, *self.ingest.schema.columns()])
+
+    def _refinery(self, full_refresh: bool = False) -> Refinery:
+        records = BronzeRecords.for_silver(self.ingest.table, self.limit)
         specs = editions_table(self.warehouse) if self.by_edition else specs_table(self.warehouse)
         return Refinery(self.warehouse, records, specs.read, self.rules, full_refresh, self.by_edition)
 
 
-class RunningMedallion:
-    """The streams of a running job, in the order of the layers. Leaving a ``with`` block stops them."""
-
-    def __init__(self) -> None:
-        self.streams: list[StreamingQuery] = []
-
-    def __enter__(self) -> RunningMedallion:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self.stop()
-
-    def catch_up(self) -> None:
-        """Wait until every file that has arrived so far has gone through all layers."""
-        for stream in self.streams:
-            # The first wait may be ended by a look at the folder that began before the newest files came.
-            stream.processAllAvailable()
-            stream.processAllAvailable()
-
-    def is_healthy(self) -> bool:
-        """Whether every stream is still running; raises the error of one that has failed."""
-        for stream in self.streams:
-            if error := stream.exception():
-                raise error
-        return all(stream.isActive for stream in self.streams)
-
-    def stop(self) -> None:
-        """Stop every stream between two batches. A later run resumes from there."""
-        for stream in self.streams:
-            stop_between_batches(stream)
-
-
 def run_medallion(
     spark: SparkSession,
     feed: str,
@@ -184,12 +147,26 @@ def run_medallion(
     output: str,
     database: str = DEFAULT_DATABASE,
     full_refresh: bool = False,
+    infer_types: bool = False,
 ) -> IngestReport:
     """Bring the six tables under ``output`` up to date with the JSON feed and the CSV catalogue."""
-    return Medallion(Warehouse(spark, output, database), feed, catalogue).update(full_refresh)
+    return Medallion(Warehouse(spark, output, database), feed, catalogue, infer_types=infer_types).update(full_refresh)
 
 
 def class_counts(silver: DataFrame) -> DataFrame:
     """The number of silver rows per fuel type, power class and zero-emission flag."""
     classes = silver.groupBy("tipo_di_alimentazione", "classe_potenza", "zero_emissioni")
     return classes.count().withColumnRenamed("count", "n_rows")
+
+
+def further_column_summary(silver: SilverTable) -> DataFrame:
+    """Per further column that the catalogue has given silver: its type, how many rows fill it, and their sum."""
+    rows, names = silver.read(), silver.notes().get("further_columns", [])
+
+    def summary(name: str) -> Column:
+        value, kind = F.col(quoted(name)), rows.schema[name].dataType.simpleString()
+        total = F.lit(None) if kind == "string" else F.sum(value.cast("double"))
+        return F.struct(F.lit(name), F.lit(kind), F.count(value), F.count_if(value.isNull()), total).cast(_SUMMARY)
+
+    summaries = F.array([summary(name) for name in names]).cast(f"array<{_SUMMARY}>")
+    return rows.agg(summaries.alias("summaries")).select(F.inline("summaries"))

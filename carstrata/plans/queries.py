@@ -1,6 +1,7 @@
 """The layers' tables and their upkeep, computed for a dataset in a scratch warehouse."""
 
-from functools import reduce
+from fractions import Fraction
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from carstrata.plans.gold import GOLD_BY_FUEL_TYPE, GOLD_BY_MAKE, GOLD_BY_POWER_
 from carstrata.plans.landed import check_landed, fuel_analysis
 from carstrata.plans.medallion import Refinery
 from carstrata.plans.repair import repair_silver
+from carstrata.plans.withdrawal import withdraw_files
+from carstrata.quality.validation import files_dropping_over
 from carstrata.schemas import SPEC_MEASURES
+from carstrata.session import run_together
+from carstrata.sources.bronze import BRONZE_FEED, BronzeRecords, feed_table, specs_table
 from carstrata.sources.datasets import landed_path, read_table, records_and_specs, stream_records
 from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.queries import build_silver
@@ -23,6 +28,7 @@ __all__ = [
     "gold_by_make",
     "gold_by_power_class",
     "medallion_full_refresh",
+    "medallion_withdraw_files",
     "raw_fuel_analysis",
     "silver_late_spec_repair",
 ]
@@ -72,6 +78,21 @@ def medallion_full_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     return reduce(DataFrame.union, stages)
 
 
+def medallion_withdraw_files(spark: SparkSession, dataset: str) -> DataFrame:
+    """Build all layers, withdraw the files in which over a fifth of the records are invalid, and show the golds."""
+    warehouse, (records, specs) = Warehouse.scratch(spark), records_and_specs(spark, dataset)
+    bronze, catalogue = feed_table(warehouse, BRONZE_FEED), specs_table(warehouse)
+    run_together(spark, partial(bronze.backfill, records), partial(catalogue.replace, specs))
+    refinery = Refinery(warehouse, BronzeRecords.for_silver(bronze), catalogue.read)
+    refinery.update()
+    before = refinery.gold.stacked().select("gold_table", "group_value", F.col("n_veicoli").alias("n_before"))
+    withdraw_files(warehouse, files_dropping_over(records, Fraction(1, 5)))
+    groups = before.join(refinery.gold.stacked(), ["gold_table", "group_value"], "left").fillna({"n_veicoli": 0})
+    n_withdrawn = (F.col("n_before") - F.col("n_veicoli")).alias("n_withdrawn")
+    means = ("potenza_media_cv", "media_0_100_s", "media_prezzo_eur")
+    return groups.select("gold_table", "group_value", n_withdrawn, "n_veicoli", *means)
+
+
 def silver_late_spec_repair(spark: SparkSession, dataset: str) -> DataFrame:
     """Build silver, then repair its rows without specifications from the newest catalogue."""
     silver = build_silver(spark, dataset).table

@@ -18,7 +18,7 @@ def repair_silver(silver: SilverTable, specs: DataFrame) -> None:
     last = silver.last_write()
     if last is None:
         return
-    unmatched = silver.read_writes(0, last).where(~F.col("has_specs")).drop("has_specs")
-    rejoined = attach_specs(unmatched, specs)
+    unmatched = silver.read_writes(0, last).where(~F.col("has_specs"))
+    rejoined = attach_specs(unmatched.drop("has_specs", *last.notes.get("further_columns", [])), specs)
     changes = {"classe_potenza": power_class(), "repaired": F.col("has_specs")}
     silver.replace_unmatched(rejoined.withColumns(changes), last)

@@ -1,6 +1,7 @@
 """What row rules drop: when, from which files, and what other rules would drop."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,12 @@ def faulty_files(records: DataFrame) -> DataFrame:
     )
 
 
+def files_dropping_over(records: DataFrame, share: Fraction) -> DataFrame:
+    """Each ``file_path`` of whose records silver drops more than the given share."""
+    files = records.groupBy("file_path").agg(*_failure_counts())
+    return files.where(files.n_dropped * share.denominator > files.n_records * share.numerator).select("file_path")
+
+
 def failure_combinations(records: DataFrame, specs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many rows of the records' left join to the catalogue break each combination of rules.
 

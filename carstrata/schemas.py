@@ -40,8 +40,15 @@ DERIVED_TYPES = {
 # Whether a silver row found specifications, whether only a repair did, and in which edition if there are several.
 MATCH_TYPES = {"has_specs": "boolean", "repaired": "boolean", "edition_at": "timestamp"}
 SILVER_TYPES = RECORD_TYPES | SPEC_TYPES | DERIVED_TYPES | MATCH_TYPES
+# Columns of silver's files that readers of the table don't get.
+FILING_COLUMNS = ("write_no", "matched")
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark's parser needs it, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def ddl(types: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
-    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())

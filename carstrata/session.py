@@ -1,5 +1,6 @@
 """Creating a Spark session for the jobs, and running work on it."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -80,17 +81,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Fill in the recommended settings inside the block. They are unset after it, even if blocks overlap."""
-    missing = missing_tuning(spark)
+def in_own_session(rows: DataFrame, values: Mapping[str, str] | None = None) -> DataFrame:
+    """The same rows or stream in a copy of their session, with the recommended settings and the given ones.
+
+    The caller's session stays as it is. The copy has its views, functions and stream listeners.
+    """
+    spark, view = rows.sparkSession, f"carstrata_{uuid.uuid4().hex}"
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in (missing_tuning(spark) | SKEW_HANDLING | dict(values or {})).items():
+        own.conf.set(key, value)
+    for listener in spark._jsparkSession.streams().listListeners():
+        own._jsparkSession.streams().addListener(listener)
+    rows.createGlobalTempView(view)
     try:
-        for key, value in missing.items():
-            spark.conf.set(key, value)
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

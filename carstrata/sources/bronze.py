@@ -5,15 +5,28 @@ a column loses no value and can't change type from one batch to the next. The in
 with "@", which no sender's column can.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carstrata.functions.numbers import typed_columns
-from carstrata.schemas import EDITION_TYPES, RECORD_TYPES, REPORT_TYPES, ddl
+from carstrata.schemas import (
+    ARRIVAL_TYPES,
+    EDITION_TYPES,
+    FILING_COLUMNS,
+    RECORD_TYPES,
+    REPORT_TYPES,
+    SILVER_TYPES,
+    SPEC_TYPES,
+    ddl,
+)
 from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, read_catalogue, stream_parquet
 from carstrata.storage.location import Location
-from carstrata.storage.tables import AppendTable, SnapshotTable
+from carstrata.storage.tables import AppendTable, SnapshotTable, next_number
 from carstrata.storage.warehouse import CatalogEntry, Warehouse
 
 BRONZE_FEED = "bronze_consumi"
@@ -51,22 +64,91 @@ class BronzeTable(AppendTable):
         self.folder.make_folder()
         return _as_records(stream_parquet(self.spark, self.folder.path, _text_schema(types), limit), types)
 
+    def backfill(self, records: DataFrame) -> None:
+        """Start an empty table with records that were landed elsewhere. An ingest may then carry it on."""
+        if self.last_write():
+            raise ValueError(f"{self.folder} isn't empty")
+        as_text = {name: F.col(name).cast("string") for name in REPORT_TYPES}
+        as_text["sent_at"] = F.date_format("sent_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
+        rows = records.select(
+            *(F.col(name).alias(f"@{name}") for name in ARRIVAL_TYPES),
+            F.lit(False).alias("@is_broken"),
+            F.lit(None).cast("string").alias("@line_text"),
+            *(text.alias(name) for name, text in as_text.items()),
+        )
+        self.append(rows, -1, lambda: {"n_rows": records.count()})
+
+    def recount(self) -> None:
+        """Note the number of rows anew, by a write without any, if some have been taken out."""
+        if (n_rows := self.read().count()) != self.row_count():
+            self._add(self.read().limit(0), self.last_write(), lambda: {"n_rows": n_rows})
+
     def column_fill(self) -> DataFrame:
         """For each column that came from the senders, how many rows hold a value and how many don't."""
         stored = self.read()
         names = [name for name in stored.columns if name not in OWN_TYPES]
-        filled = F.map_from_arrays(F.lit(names), F.array(*map(F.count, names))).cast("map<string,bigint>")
+        # One aggregate per column would take long to compile for a table of thousands.
+        is_filled = F.expr("array(" + ", ".join(f"isnotnull(`{name}`)" for name in names) + ")").cast("array<boolean>")
         return (
-            stored.agg(F.count("*").alias("n_rows"), filled.alias("filled"))
-            .select(F.explode("filled").alias("column_name", "n_filled"), "n_rows")
-            .select("column_name", "n_filled", (F.col("n_rows") - F.col("n_filled")).alias("n_null"))
+            stored.select(F.posexplode(is_filled).alias("place", "is_filled"))
+            .groupBy("place")
+            .agg(F.count_if("is_filled").alias("n_filled"), F.count_if(~F.col("is_filled")).alias("n_null"))
+            .select(F.split(F.lit(",".join(names)), ",")[F.col("place")].alias("column_name"), "n_filled", "n_null")
         )
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed records at a path, which holds a bronze table or Parquet files of typed records."""
+@dataclass(frozen=True)
+class BronzeRecords:
+    """A bronze table as the source of the next layer: the ``types`` of the columns to take, and how much at a time."""
+
+    table: BronzeTable
+    types: dict[str, str]
+    limit: BatchLimit = DEFAULT_LIMIT
+
+    @classmethod
+    def for_silver(cls, table: BronzeTable, limit: BatchLimit = DEFAULT_LIMIT) -> Self:
+        """The known columns typed, and those that senders have added as text, unless silver has its own of that name.
+
+        Power, top speed and price are among them, for records that the catalogue gives none.
+        """
+        last, taken = table.last_write(), {*SILVER_TYPES, *FILING_COLUMNS, *OWN_TYPES, "is_broken"}
+        added = {name: "string" for name in (last.schema.names if last else []) if name not in taken and name[0] != "_"}
+        return cls(table, REPORT_TYPES | SPEC_TYPES | added, limit)
+
+    def of_writes(self, numbers: range) -> DataFrame:
+        """The records of these writes. No other is listed or opened."""
+        folders = [self.table.folder_of(number).path for number in numbers]
+        text = self.table.spark.read.schema(_text_schema(self.types)).parquet(*folders)
+        return _as_records(text, self.types).drop("is_broken")
+
+    def batches_from(self, first: int) -> Iterator[tuple[DataFrame, int]]:
+        """The records of the writes from number ``first`` on, in batches, each with the number of the next write.
+
+        A batch ends with the write that reaches the limit.
+        """
+        end, taken = next_number(self.table.last_write()), 0
+        for number in range(first, end):
+            folder = self.table.folder_of(number)
+            taken += len(folder.children("*.parquet")) if self.limit.max_files else folder.size()
+            if taken >= (self.limit.max_files or self.limit.max_bytes) or number + 1 == end:
+                yield self.of_writes(range(first, number + 1)), number + 1
+                first, taken = number + 1, 0
+
+
+def read_landed(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
+    """The landed records at a path, which holds a bronze table, or typed records in any format that Spark can read."""
     bronze = BronzeTable(Location(spark, path))
-    return bronze.records() if bronze.last_write() else spark.read.schema(ddl(RECORD_TYPES)).parquet(path)
+    if table_format == "parquet" and (bronze.last_write() or (bronze.folder.exists() and not bronze.folder.size())):
+        return bronze.records()
+    reader = spark.read.format(table_format)
+    # Spark's own file formats take a schema, which spares a look at the files. Table formats have theirs.
+    reader = reader.schema(ddl(RECORD_TYPES)) if table_format in ("csv", "json", "orc", "parquet") else reader
+    return reader.load(path)
+
+
+def feed_table(warehouse: Warehouse, name: str) -> BronzeTable:
+    """One of a warehouse's tables of landed lines."""
+    return BronzeTable(*warehouse.place(name, "Consumption and performance reports, as the senders wrote them"))
 
 
 def specs_table(warehouse: Warehouse) -> SnapshotTable:
@@ -79,10 +161,10 @@ def editions_table(warehouse: Warehouse) -> AppendTable:
     return AppendTable(*warehouse.place(BRONZE_EDITIONS, "Every edition of the catalogue"), EDITION_TYPES)
 
 
-def load_specs(warehouse: Warehouse, catalogue: str) -> DataFrame:
-    """Replace the stored catalogue by the CSV files at a location, and return it."""
-    table = specs_table(warehouse)
-    table.replace(read_catalogue(warehouse.spark, catalogue), {"source": Location(warehouse.spark, catalogue).path})
+def load_specs(warehouse: Warehouse, catalogue: str, infer_types: bool = False) -> DataFrame:
+    """Replace the stored catalogue by the CSV files at a location, as ``read_catalogue`` reads them, and return it."""
+    table, source = specs_table(warehouse), Location(warehouse.spark, catalogue).path
+    table.replace(read_catalogue(warehouse.spark, catalogue, infer_types), {"source": source})
     return table.read()
 
 

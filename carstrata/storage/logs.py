@@ -28,9 +28,9 @@ class LogTable:
         last = self.folder.last_child(f"{_ENTRY}*.json")
         return int(last.name.removeprefix(_ENTRY).removesuffix(".json")) if last else None
 
-    def record(self, number: int, rows: Sequence[Mapping]) -> None:
-        """Store an entry, unless one of that number is stored already."""
-        target = self.folder / f"{numbered(_ENTRY, number)}.json"
+    def record(self, number: int, rows: Sequence[Mapping], series: str = _ENTRY) -> None:
+        """Store an entry, unless its series has one of that number already."""
+        target = self.folder / f"{numbered(series, number)}.json"
         if not target.exists():
             with target.staged() as staging:
                 staging.write_text("".join(json.dumps(row) + "\n" for row in rows))

@@ -4,9 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from carstrata.functions.numbers import WIDENING_TYPES
 from carstrata.operators.rules import RULE_COUNTS
-from carstrata.schemas import SILVER_TYPES
+from carstrata.schemas import FILING_COLUMNS, SILVER_TYPES, quoted
 from carstrata.storage.location import Location, numbered
 from carstrata.storage.logs import LogTable
 from carstrata.storage.tables import AppendTable, Notes, Write, next_number
@@ -14,9 +16,6 @@ from carstrata.storage.warehouse import Warehouse
 
 SILVER = "silver_veicoli"
 
-# Columns of silver's files that readers of the table don't get.
-FILING_COLUMNS = ("write_no", "matched")
-
 METRIC_TYPES = (
     {"batch_id": "bigint", "rule_name": "string", "n_read": "bigint"}
     | dict.fromkeys(RULE_COUNTS, "bigint")
@@ -42,6 +41,13 @@ class SilverTable(AppendTable):
         """The rows that the writes from number ``first`` up to ``last`` hold, less those superseded by then."""
         return self._scan(first, last).where(_is_live(last)).drop(*FILING_COLUMNS)
 
+    def n_bronze_writes(self) -> int:
+        """How many of the bronze table's writes have gone into silver."""
+        notes = self.notes()
+        if notes and "n_bronze_writes" not in notes:
+            raise ValueError(f"{self.folder} was filled from a stream and not from bronze; run a full refresh")
+        return notes.get("n_bronze_writes", 0)
+
     def replace_unmatched(self, rows: DataFrame, last: Write) -> None:
         """In one step, put the rows in place of all rows without specifications up to the write ``last``."""
         self._register(self._add(rows, last, lambda: {"last_repair": next_number(last)}))
@@ -52,6 +58,7 @@ class SilverTable(AppendTable):
         return [rows for rows in self.folder.children(f"{self.prefix}*/matched=false") if rows.parent.name < repair]
 
     def _add(self, rows: DataFrame, last: Write | None, notes: Callable[[], Notes]) -> Write:
+        rows = _in_stored_types(rows, last.schema) if last else rows
         filed = rows.withColumns({"write_no": F.lit(next_number(last)), "matched": F.col("has_specs")})
         return super()._add(filed, last, notes)
 
@@ -70,6 +77,17 @@ def last_repair(write: Write) -> int:
     return write.notes.get("last_repair", 0)
 
 
+def _in_stored_types(rows: DataFrame, stored: StructType) -> DataFrame:
+    """The rows with the types that silver has. An inferred type may differ in a later load of the catalogue."""
+    casts = {}
+    for name, kind in rows.dtypes:
+        if name in stored.names and kind != (wanted := stored[name].dataType.simpleString()):
+            if [known for known in WIDENING_TYPES if known in (kind, wanted)] != [kind, wanted]:
+                raise ValueError(f"silver stores {name} as {wanted}, but it is now {kind}; run a full refresh")
+            casts[name] = F.col(quoted(name)).cast(wanted)
+    return rows.withColumns(casts)
+
+
 def _is_live(last: Write) -> str:
     return f"write_no <= {last.number} AND (has_specs OR write_no >= {last_repair(last)})"
 

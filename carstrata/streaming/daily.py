@@ -10,7 +10,7 @@ from carstrata.functions.dates import arrived_later_than, utc_day
 from carstrata.operators.rules import accepted
 from carstrata.storage.tables import UpsertTable
 from carstrata.storage.warehouse import Warehouse
-from carstrata.streaming.job import AggregationJob
+from carstrata.streaming.job import StatefulJob
 
 DAILY = "fuel_daily"
 LATE_AFTER = timedelta(hours=24)
@@ -19,7 +19,7 @@ LATE_AFTER = timedelta(hours=24)
 _STATE_PARTITIONS = 4
 
 
-class DailyFuelJob(AggregationJob):
+class DailyFuelJob(StatefulJob):
     """Updates the UTC days that each batch touches, and leaves the other days as they are.
 
     A late record still counts in its own day, however old, so there is no watermark.

@@ -12,23 +12,19 @@ from pyspark.sql import functions as F
 from carstrata.functions.aggregates import sums
 from carstrata.functions.json_lines import field_text, keys_other_than, with_fields
 from carstrata.functions.text import not_blank
-from carstrata.schemas import FEED_TYPES, REPORT_TYPES, SPEC_TYPES
-from carstrata.sources.bronze import BronzeTable
+from carstrata.schemas import FEED_TYPES
+from carstrata.sources.bronze import OWN_TYPES, BronzeTable, feed_table
 from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, line_position, stream_lines
 from carstrata.storage.location import Location, numbered
 from carstrata.storage.logs import LogTable, now
 from carstrata.storage.tables import Notes
 from carstrata.storage.warehouse import Warehouse
-from carstrata.streaming.job import AfterBatch, StreamJob
+from carstrata.streaming.job import DEFAULT_POLL_SECONDS, AfterBatch, RunningJob, StreamJob
 
 log = logging.getLogger(__name__)
 
 # The keys that can become columns. Spark ignores the case of names, so it couldn't tell "Marca" from "marca".
 COLUMN_KEY = r"^[a-z0-9_]+\z"
-# A sender that uses data as keys mustn't widen the table without end. A line with a further key is kept whole.
-MAX_COLUMNS = 2000
-# The keys that silver reads get a column even then.
-_NEEDED_KEYS = list(REPORT_TYPES | SPEC_TYPES)
 
 RUN_TYPES = {
     "run_no": "int",
@@ -62,13 +58,7 @@ class FeedSchema:
     def widen(self, lines: DataFrame) -> list[str]:
         """Take on the keys that are new in the valid lines, commonest first, and return them."""
         known = self.columns()
-        candidates = (
-            _new_keys(lines, known)
-            .withColumn("is_needed", F.col("key").isin(_NEEDED_KEYS))
-            .orderBy(F.desc("is_needed"), F.desc("count"), "key")
-            .take(MAX_COLUMNS + len(_NEEDED_KEYS))
-        )
-        added = [row.key for i, row in enumerate(candidates) if row.is_needed or len(known) + i < MAX_COLUMNS]
+        added = [row.key for row in sorted(_new_keys(lines, known).collect(), key=lambda row: (-row["count"], row.key))]
         if added:
             with (self.folder / f"{numbered('columns-', len(known + added))}.json").staged() as staging:
                 staging.write_text(json.dumps(known + added))
@@ -107,10 +97,17 @@ class FeedIngest(StreamJob):
     @classmethod
     def into(cls, warehouse: Warehouse, name: str, source: str, limit: BatchLimit = DEFAULT_LIMIT) -> FeedIngest:
         """An ingest into the named table of a warehouse, with progress, schema and log of runs of its own."""
-        table = BronzeTable(*warehouse.place(name, "Consumption and performance reports, as the senders wrote them"))
-        schema = warehouse.root / "_schema" / name
+        table, schema = feed_table(warehouse, name), warehouse.root / "_schema" / name
         return cls(source, table, warehouse.progress(name), schema, limit, run_log(warehouse, name))
 
+    @classmethod
+    def at(
+        cls, spark: SparkSession, source: str, table: str, progress: str, schema: str, limit: BatchLimit = DEFAULT_LIMIT
+    ) -> FeedIngest:
+        """An ingest by itself, with its table, progress and schema at the given locations."""
+        bronze = BronzeTable(Location(spark, table))
+        return cls(source, bronze, Location(spark, progress), Location(spark, schema), limit)
+
     def run(self, after_batch: AfterBatch | None = None) -> IngestReport:
         """Store the files that are available now, wait until that is done, and report."""
         n_rows_before, n_columns_before = self.table.row_count(), len(self.schema.columns())
@@ -159,8 +156,14 @@ def ingest_feed(
     spark: SparkSession, source: str, table: str, progress: str, schema: str, limit: BatchLimit = DEFAULT_LIMIT
 ) -> IngestReport:
     """Land the JSON files under ``source`` that earlier runs haven't, then stop."""
-    bronze = BronzeTable(Location(spark, table))
-    return FeedIngest(source, bronze, Location(spark, progress), Location(spark, schema), limit).run()
+    return FeedIngest.at(spark, source, table, progress, schema, limit).run()
+
+
+def watch_feed(
+    spark: SparkSession, source: str, table: str, progress: str, schema: str, poll_seconds: float = DEFAULT_POLL_SECONDS
+) -> RunningJob:
+    """Like ``ingest_feed``, but keep landing new files in the background. Others may read the table meanwhile."""
+    return FeedIngest.at(spark, source, table, progress, schema).start(poll_seconds)
 
 
 def run_log(warehouse: Warehouse, name: str) -> LogTable:
@@ -189,23 +192,21 @@ def _new_keys(lines: DataFrame, known: list[str]) -> DataFrame:
 def _bronze_rows(lines: DataFrame, columns: list[str]) -> DataFrame:
     is_broken = F.isnull("fields")
     has_more_than_columns = is_broken | ~F.size(keys_other_than(columns)).eqNullSafe(0)
-    return with_fields(lines, columns).select(
+    stored = with_fields(lines, columns).select(
         F.col("arrived_at").alias("@arrived_at"),
         F.col("file_path").alias("@file_path"),
         line_position().alias("@line_no"),
         is_broken.alias("@is_broken"),
         F.when(has_more_than_columns, F.col("line_text")).alias("@line_text"),
-        *map(_text_column, columns),
+        F.col("fields").alias("@fields"),
+        # A measure ends up as a double anyway, so only ids and names need their every digit.
+        *(field_text(name, FEED_TYPES[name] != "double").alias(name) for name in columns if name in FEED_TYPES),
     )
+    # Names pass to the JVM far more quickly than Column objects, and there may be thousands.
+    from_senders = [name if name in FEED_TYPES else f"`@fields`.`{name}`" for name in columns]
+    return stored.selectExpr(*(f"`{name}`" for name in OWN_TYPES), *from_senders)
 
 
 def _lacks_a_column(columns: list[str]) -> Column:
     """Whether a bronze row has a key that could be a column and isn't. Only the few lines kept whole are looked at."""
     return ~F.col("@is_broken") & F.exists(keys_other_than(columns, "@line_text"), lambda key: key.rlike(COLUMN_KEY))
-
-
-def _text_column(name: str) -> Column:
-    if name not in FEED_TYPES:
-        return F.col(f"fields.{name}")
-    # A measure ends up as a double anyway, so only ids and names need their every digit.
-    return field_text(name, every_digit=FEED_TYPES[name] != "double").alias(name)

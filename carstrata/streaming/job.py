@@ -1,14 +1,16 @@
 """What all streaming jobs share: progress, triggers and stopping."""
 
-import threading
+from __future__ import annotations
+
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from carstrata.session import SKEW_HANDLING, missing_tuning, settings, tuned
+from carstrata.session import in_own_session
 from carstrata.storage.location import Location
 from carstrata.storage.tables import AppendTable
 
@@ -16,9 +18,6 @@ DEFAULT_POLL_SECONDS = 30.0
 
 AfterBatch = Callable[[int], None]
 
-# A stream copies the session's settings as it starts, so streams that need different ones start in turn.
-_STARTING = threading.Lock()
-
 
 class StreamJob(ABC):
     """Stores a stream in ``table`` batch by batch, and records under ``progress`` how far it has come.
@@ -26,6 +25,7 @@ class StreamJob(ABC):
     Spark records a batch as done only after it is stored, so a stop in between makes the next run
     repeat that batch. The tables recognise a repeated batch, which makes every job exactly-once.
 
+    Each run has a session of its own, so its settings never reach the caller's or another job's.
     ``after_batch`` is called with each batch's id once it is stored and before it is recorded as done.
     """
 
@@ -39,7 +39,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch. Doing so twice must leave the same table as doing it once."""
+        """Write one batch. Doing so twice must leave the same table as doing it once.
+
+        Each action on the batch reads its source again, unless the batch is persisted. It is released afterwards.
+        """
 
     def register(self) -> None:
         """Bring the catalog entries of the job's tables up to date."""
@@ -47,18 +50,14 @@ class StreamJob(ABC):
 
     def drain(self, after_batch: AfterBatch | None = None) -> None:
         """Store everything that is available now, and return when that is done."""
-        # The file source cuts a batch into tasks by this session's settings, not by the stream's copy of them.
-        with tuned(self.spark):
-            query = self._start({"availableNow": True}, after_batch)
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+        query = self._start({"availableNow": True}, after_batch)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         self.register()
 
-    def start(
-        self, poll_seconds: float = DEFAULT_POLL_SECONDS, after_batch: AfterBatch | None = None
-    ) -> StreamingQuery:
+    def start(self, poll_seconds: float = DEFAULT_POLL_SECONDS, after_batch: AfterBatch | None = None) -> RunningJob:
         """Keep running in the background, looking for new input at the given interval."""
 
         def publish(batch_id: int) -> None:
@@ -67,33 +66,35 @@ class StreamJob(ABC):
                 after_batch(batch_id)
 
         self.register()
-        return self._start({"processingTime": f"{round(poll_seconds * 1000)} milliseconds"}, publish)
+        return RunningJob(self._start({"processingTime": f"{round(poll_seconds * 1000)} milliseconds"}, publish))
 
     def _start(self, trigger: dict, after_batch: AfterBatch | None) -> StreamingQuery:
-        if not self.progress.exists() and self.table.last_write():
+        if not self.progress.exists() and self.table.has_batch(0):
             # Batch ids would start again from 0, and the table would take new batches for repeated ones.
             raise ValueError(f"{self.table.folder} was filled under other progress than {self.progress}")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._take(batch, batch_id)
+            try:
+                self._take(batch, batch_id)
+            finally:
+                batch.unpersist()
             if after_batch:
                 after_batch(batch_id)
 
-        writer = self.stream.writeStream.foreachBatch(handle).outputMode(self.output_mode).trigger(**trigger)
-        with _STARTING, settings(self.spark, self._settings()):
-            return writer.start(checkpointLocation=self.progress.path)
+        writer = in_own_session(self.stream, self._settings()).writeStream.foreachBatch(handle).trigger(**trigger)
+        return writer.start(outputMode=self.output_mode, checkpointLocation=self.progress.path)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
 
     def _settings(self) -> dict[str, str]:
-        return missing_tuning(self.spark) | SKEW_HANDLING
+        return {}
 
 
-class AggregationJob(StreamJob):
-    """A job whose stream is an aggregation. Spark keeps the groups as state; a batch holds those it has touched.
+class StatefulJob(StreamJob):
+    """A job for whose stream Spark keeps state by key. A batch holds the keys that it has added or changed.
 
-    ``state_partitions`` is fixed by the first run, so choose it for the final number of groups.
+    ``state_partitions`` is fixed by the first run, so choose it for the final number of keys.
     """
 
     output_mode = "update"
@@ -109,17 +110,40 @@ class AggregationJob(StreamJob):
         super()._take(batch, batch_id)
 
     def _settings(self) -> dict[str, str]:
-        return super()._settings() | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        return {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+
+
+class RunningJob:
+    """A job that runs in the background. Leaving a ``with`` block stops it."""
+
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.stop()
 
+    def catch_up(self) -> None:
+        """Wait until all input that has arrived so far is stored."""
+        # The first wait may be ended by a look at the folder that began before the newest files came.
+        self.query.processAllAvailable()
+        self.query.processAllAvailable()
 
-def stop_between_batches(query: StreamingQuery, patience_seconds: float = 60.0) -> None:
-    """Stop a stream once its present batch is done. A batch that takes longer is redone by the next run."""
-    deadline = time.monotonic() + patience_seconds
-    while query.isActive and _is_storing(query) and time.monotonic() < deadline:
-        time.sleep(0.02)
-    query.stop()
+    def is_healthy(self) -> bool:
+        """Whether the job is still running; raises its error if it has failed."""
+        if error := self.query.exception():
+            raise error
+        return self.query.isActive
 
+    def stop(self, patience_seconds: float = 60.0) -> None:
+        """Stop once the present batch is done. A later run resumes from there, and redoes a batch that took longer."""
+        deadline = time.monotonic() + patience_seconds
+        while self.query.isActive and self._is_storing() and time.monotonic() < deadline:
+            time.sleep(0.02)
+        self.query.stop()
 
-def _is_storing(query: StreamingQuery) -> bool:
-    status = query.status
-    return status["isTriggerActive"] and status["isDataAvailable"]
+    def _is_storing(self) -> bool:
+        status = self.query.status
+        return status["isTriggerActive"] and status["isDataAvailable"]

@@ -1,16 +1,24 @@
 """Storing each report once, however often and however late it is resent."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.schemas import REPORT_TYPES
 from carstrata.session import shuffle_partitions
+from carstrata.shipping import ship_package
 from carstrata.storage.tables import AppendTable
 from carstrata.storage.warehouse import Warehouse
-from carstrata.streaming.job import AggregationJob
+from carstrata.streaming.job import StatefulJob
 
 REPORTS = "distinct_reports"
 
+# The digests of this many reports make a state store of about a gigabyte.
+_STORE_REPORTS = 20_000_000
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,30 +28,44 @@ _STATE_ON_DISK = {
 }
 
 
-class DropResendsJob(AggregationJob):
+class DropResendsJob(StatefulJob):
     """Appends the reports not seen before. A report is what the sender wrote, whatever file it came in.
 
-    No watermark can apply, since a resend may come at any time. Every report is therefore remembered, in
-    Spark's on-disk state store, where a batch looks up only its own reports; comparing it with the stored table
-    would read all history each time. ``state_partitions`` defaults to the session's number of shuffle partitions.
+    No watermark can apply, since a resend may come at any time. A 32-byte digest of every report is therefore
+    remembered, in Spark's on-disk state store, where a batch looks up only its own reports; comparing it with the
+    stored table would read all history each time.
+
+    The first run fixes the state's partitions. They are sized for the ``expected_reports`` of the table's whole
+    life, but are no fewer than the cores. Without that figure they are the session's shuffle partitions.
     """
 
-    def __init__(self, records: DataFrame, warehouse: Warehouse, state_partitions: int | None = None):
-        # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle, so a report
-        # resent endlessly doesn't flood one task. A batch has one timestamp and keeps it when repeated.
-        new_reports = (
-            records.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*REPORT_TYPES)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
+    def __init__(self, records: DataFrame, warehouse: Warehouse, expected_reports: int | None = None):
+        spark = warehouse.spark
+        ship_package(spark)
+        reports = records.select(*REPORT_TYPES, _digest())
+        new_reports = reports.mapInArrow(_thin_out, reports.schema).dropDuplicates(["digest"]).drop("digest")
+        if expected_reports is None:
+            n_partitions = shuffle_partitions(spark)
+        else:
+            n_partitions = max(spark.sparkContext.defaultParallelism, math.ceil(expected_reports / _STORE_REPORTS))
         table = AppendTable(*warehouse.place(REPORTS, "Each report once, without its resends"), REPORT_TYPES)
-        state_partitions = state_partitions or shuffle_partitions(warehouse.spark)
-        super().__init__(new_reports, table, warehouse.progress(REPORTS), state_partitions)
+        super().__init__(new_reports, table, warehouse.progress(REPORTS), n_partitions)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch, batch_id)
 
     def _settings(self) -> dict[str, str]:
         return super()._settings() | _STATE_ON_DISK
+
+
+def _digest() -> Column:
+    """The SHA-256 of a report as JSON, which names each value that isn't null. Adding 0 turns -0.0 into 0.0."""
+    plain = {"double": "{0} + 0d AS {0}", "timestamp": "unix_micros({0}) AS {0}"}
+    values = ", ".join(plain.get(kind, "{0}").format(name) for name, kind in REPORT_TYPES.items())
+    return F.expr(f"unhex(sha2(to_json(struct({values})), 256))").alias("digest")
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle, which a stream doesn't, so that a report resent endlessly floods no task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))

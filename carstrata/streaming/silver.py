@@ -11,70 +11,123 @@ from pyspark.sql import functions as F
 from carstrata.functions.aggregates import sums
 from carstrata.operators.enrich import attach_specs, classified
 from carstrata.operators.rules import RULE_COUNTS, SILVER_RULES, Rule, enforce
+from carstrata.schemas import SILVER_TYPES
+from carstrata.session import can_broadcast, in_own_session
+from carstrata.sources.bronze import BronzeRecords
 from carstrata.storage.logs import now
 from carstrata.storage.silver import SilverStore, SilverTable
 from carstrata.storage.tables import Notes
-from carstrata.streaming.job import StreamJob
+from carstrata.streaming.job import AfterBatch, StreamJob
 
 log = logging.getLogger(__name__)
 
 # Joins one batch of records to specifications, adding their columns and has_specs.
+# If that takes more than one look at the batch it persists it, and the caller releases it.
 Enrichment = Callable[[DataFrame], DataFrame]
 
 
 def current_catalogue(read_specs: Callable[[], DataFrame]) -> Enrichment:
     """Enrich each batch with the catalogue as it is at that moment, so a replaced one needs no restart."""
-    return lambda records: attach_specs(records, read_specs())
 
+    def enrich(records: DataFrame) -> DataFrame:
+        specs = read_specs()
+        return attach_specs(records if can_broadcast(specs) else records.persist(), specs)
 
-class SilverJob(StreamJob):
-    """Appends new records to silver, joined and classified, without those that break a rule.
+    return enrich
 
-    Rules are judged on the joined rows. Each batch's counts, duration and throughput go to the metrics
-    table and the log as soon as the batch is stored, so a running job can be watched.
-    """
 
-    table: SilverTable
+class SilverWriter:
+    """Appends batches of records to silver, joined and classified, without those that break a rule.
 
-    def __init__(
-        self, records: DataFrame, enrich: Enrichment, silver: SilverStore, rules: Sequence[Rule] = SILVER_RULES
-    ):
-        super().__init__(records, silver.rows, silver.progress)
+    Each batch is read from its source once. Rules are judged on the joined rows. Each batch's counts, duration and
+    throughput go to the metrics table and the log as soon as the batch is stored, so a running job can be watched.
+    """
+
+    def __init__(self, enrich: Enrichment, silver: SilverStore, rules: Sequence[Rule]):
         self.enrich = enrich
+        self.table: SilverTable = silver.rows
         self.metrics = silver.metrics
         self.rules = rules
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        read = Observation()
-        joined = self.enrich(batch.observe(read, F.count("*").alias("n_read")))
-        kept, rule_counts = enforce(classified(joined), self.rules)
-
-        def measured() -> Notes:
-            pace = _pace(_n_read(read, batch), time.monotonic() - started)
-            return {"metrics": [{"batch_id": batch_id} | counts | pace for counts in rule_counts()]}
-
-        # The counts are stored with the rows and copied from there, so the two agree after any stop.
-        metrics = self.table.append(kept.withColumn("repaired", F.lit(False)), batch_id, measured).notes["metrics"]
-        self.metrics.record(batch_id, metrics)
-        for row in metrics:
+    def store(self, batch: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
+        """Write one batch, with any further notes. If it repeats the last one, that stays as it is."""
+        started, read = time.monotonic(), Observation()
+        records = batch.observe(read, F.count("*").alias("n_read"))
+        try:
+            kept, rule_counts = enforce(classified(self.enrich(records)), self.rules)
+            # A repair has to tell the catalogue's further columns from those of the senders.
+            further = {*kept.columns, *self.table.notes().get("further_columns", [])} - {*batch.columns, *SILVER_TYPES}
+
+            def measured() -> Notes:
+                pace = _pace(_n_read(read, records), time.monotonic() - started)
+                metrics = [{"batch_id": batch_id} | counts | pace for counts in rule_counts()]
+                return {"metrics": metrics, "further_columns": sorted(further)} | (notes or {})
+
+            write = self.table.append(kept.withColumn("repaired", F.lit(False)), batch_id, measured)
+        finally:
+            records.unpersist()
+        self._publish_metrics()
+        for row in write.notes["metrics"]:
             log.info("silver: %s", row)
 
     def register(self) -> None:
-        super().register()
+        """Bring the catalog entries of silver and its metrics up to date."""
+        self.table.register()
         self.metrics.register()
 
     def rule_totals(self) -> DataFrame:
         """Each rule's counts over all batches so far; zeros before the first."""
-        every_rule = self.spark.range(1).select(F.explode(F.lit([rule.name for rule in self.rules])).alias("rule_name"))
-        batches = self.metrics.read().unionByName(every_rule, allowMissingColumns=True)
+        names = F.explode(F.lit([rule.name for rule in self.rules])).alias("rule_name")
+        batches = self.metrics.read().unionByName(self.table.spark.range(1).select(names), allowMissingColumns=True)
         return batches.groupBy("rule_name").agg(*sums(*RULE_COUNTS)).fillna(0)
 
+    def _publish_metrics(self) -> None:
+        """The counts are stored with the rows and copied from there, so the two agree after any stop."""
+        if notes := self.table.notes():
+            self.metrics.record(notes["batch_id"], notes["metrics"])
+
+
+class SilverJob(SilverWriter, StreamJob):
+    """Fills silver from any stream of landed records."""
+
+    def __init__(
+        self, records: DataFrame, enrich: Enrichment, silver: SilverStore, rules: Sequence[Rule] = SILVER_RULES
+    ):
+        StreamJob.__init__(self, records, silver.rows, silver.progress)
+        SilverWriter.__init__(self, enrich, silver, rules)
+
+
+class BronzeToSilver(SilverWriter):
+    """Fills silver from a bronze table, at a cost that doesn't grow with the table's age.
+
+    A file stream would list all of bronze at each trigger, and remember every file. Instead each write of silver
+    notes how many of bronze's it covers, and only the later ones are looked at.
+    """
+
+    def __init__(
+        self, records: BronzeRecords, enrich: Enrichment, silver: SilverStore, rules: Sequence[Rule] = SILVER_RULES
+    ):
+        super().__init__(enrich, silver, rules)
+        self.records = records
+
+    def drain(self, after_batch: AfterBatch | None = None) -> None:
+        """Store what bronze has gained, and call ``after_batch`` with the id of each batch."""
+        self._publish_metrics()
+        batches = self.records.batches_from(self.table.n_bronze_writes())
+        if not self.table.last_write() and not self.records.table.last_write():
+            # Silver gets its columns, those of the catalogue too, even before any record has come.
+            batches = [(self.records.of_writes(range(0)), 0)]
+        for batch_id, (batch, n_writes) in enumerate(batches, start=self.table.notes().get("batch_id", -1) + 1):
+            self.store(in_own_session(batch), batch_id, {"n_bronze_writes": n_writes})
+            if after_batch:
+                after_batch(batch_id)
+        self.register()
+
 
 def _n_read(read: Observation, batch: DataFrame) -> int:
-    """The batch's number of rows, as a rule without a pass of its own."""
+    """The batch's number of rows, as a rule without another pass over its source."""
     try:
-        return read.get["n_read"]
+        return batch.count() if batch.is_cached else read.get["n_read"]
     except (KeyError, Py4JJavaError):
         # When a shuffle turns out empty, adaptive execution drops all steps before it, and their observations too.
         return batch.count()

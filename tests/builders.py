@@ -120,5 +120,5 @@ def stop_after_first_batch(run) -> None:
     def fail(batch_id: int) -> None:
         raise RuntimeError("power cut")
 
-    with pytest.raises(StreamingQueryException, match="power cut"):
+    with pytest.raises((StreamingQueryException, RuntimeError), match="power cut"):
         run(fail)

@@ -1,12 +1,14 @@
 """The command line, from files to tables."""
 
 import os
+import signal
 import uuid
 
 import pytest
 
 from carstrata.cli import main
-from tests.builders import CSV_HEADER, at, rows_of, write_lines
+from carstrata.streaming.job import RunningJob
+from tests.builders import CSV_HEADER, at, record, records_frame, rows_of, write_lines
 
 
 @pytest.fixture
@@ -80,3 +82,32 @@ def test_editions_are_kept_and_merged_into_the_history(spark, tmp_path, run):
     run(f"update --database {database} --by-edition", "feed", "catalogue", "output")
     silver = spark.table(f"{database}.silver_veicoli")
     assert rows_of(silver, "edition_at", "prezzo_base_eur") == [(at("2025-01-01"), 20_000)]
+
+
+def test_the_ingest_keeps_watching_until_it_is_asked_to_stop(tmp_path, run, monkeypatch):
+    handlers = {}
+
+    def deliver_and_ask_to_stop(job):
+        write_lines(tmp_path / "feed" / "b.json", {"id": 3, "marca": "Borea"})
+        job.catch_up()
+        handlers[signal.SIGTERM]()
+        return True
+
+    monkeypatch.setattr(signal, "signal", handlers.__setitem__)
+    monkeypatch.setattr(RunningJob, "is_healthy", deliver_and_ask_to_stop)
+    run("ingest --watch --poll-seconds 0.1", "feed", "table", "progress", "schema")
+    assert "Borea" in run("makes", "table")
+
+
+def test_the_format_of_a_landed_table_is_an_option(spark, tmp_path, run):
+    records_frame(spark, [record(1)]).write.orc(str(tmp_path / "table"))
+    assert "Termico" in run("fuel --format orc", "table")
+
+
+def test_types_are_inferred_and_files_withdrawn_on_request(spark, tmp_path, run):
+    database = f"test_{uuid.uuid4().hex}"
+    write_lines(tmp_path / "catalogue" / "a.csv", f"{CSV_HEADER},posti", "2,Alba,Uno,90,180,20000,5")
+    write_lines(tmp_path / "feed" / "50%.json", {"id": 3, "marca": "Alba"})
+    run(f"update --database {database} --infer-types", "feed", "catalogue", "output")
+    run(f"withdraw {tmp_path}/feed/50%.json --database {database}", "output")
+    assert rows_of(spark.table(f"{database}.silver_veicoli"), "id", "posti") == [(2, 5)]

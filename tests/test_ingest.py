@@ -5,14 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from carstrata.plans.landed import check_landed, land_and_report
+from carstrata.catalogue.lines import faulty_lines, inferred_types
+from carstrata.plans.landed import check_landed, fuel_analysis, land_and_report, landed_makes
 from carstrata.quality.landing import consumer_backlog
 from carstrata.session import settings
 from carstrata.sources.bronze import load_specs, read_landed
 from carstrata.sources.files import BatchLimit, read_catalogue, read_lines, read_numbered_lines
-from carstrata.streaming import ingest as ingest_module
-from carstrata.streaming.ingest import FeedIngest, IngestReport, column_history, ingest_feed
-from tests.builders import CSV_HEADER, ELECTRIC, rows_of, stop_after_first_batch, write_lines
+from carstrata.streaming.ingest import FeedIngest, IngestReport, column_history, ingest_feed, watch_feed
+from tests.builders import CSV_HEADER, ELECTRIC, record, records_frame, rows_of, stop_after_first_batch, write_lines
 
 
 @pytest.fixture
@@ -117,20 +117,49 @@ def test_lines_get_their_true_numbers_across_splits_and_packed_files(spark, feed
     ]
 
 
-def test_keys_beyond_the_column_limit_are_kept_aside_but_known_ones_never(warehouse, feed, monkeypatch):
-    monkeypatch.setattr(ingest_module, "MAX_COLUMNS", 1)
+def test_every_key_becomes_a_column_however_many_there_are(warehouse, feed):
+    ingest, first_new = FeedIngest.into(warehouse, "landed", str(feed)), 1500
+    for name, numbers in {"a.json": range(first_new), "b.json": range(first_new, 2100)}.items():
+        write_lines(feed / name, *({"id": n, f"key_{n:04}": n} for n in numbers))
+        ingest.run()
+    assert rows_of(column_history(ingest.table, ingest.runs.read())) == [
+        ("id", 1, 2100, 0),
+        *((f"key_{n:04}", 1 if n < first_new else 2, 1, 2099) for n in range(2100)),
+    ]
+
+
+@pytest.mark.parametrize("depth", [1200, 50_000])
+def test_deep_nesting_does_not_break_a_line(warehouse, feed, depth):
+    deep = '[{"a":' * depth + '"]\\"é"' + "}]" * depth
+    lines = [f'{{"id": 1, "extra": {deep}, "marca": "Alba", "n": {"9" * 1500}}}', f'{{"id": 2, "other": [{deep},]}}']
+    write_lines(feed / "a.json", *lines)
     ingest = FeedIngest.into(warehouse, "landed", str(feed))
-    write_lines(feed / "a.json", {"common": 1, "rare": 2}, {"common": 3})
-    assert ingest.run().new_columns == ("common",)
-    write_lines(feed / "b.json", {"id": 4})
-    assert ingest.run().new_columns == ("id",)
-    assert rows_of(ingest.table.read(), "common", "id", "@line_text") == [
-        (None, "4", None),
-        ("1", None, '{"common": 1, "rare": 2}'),
-        ("3", None, None),
+    assert ingest.run().new_columns == ("extra", "id", "marca", "n")
+    assert rows_of(ingest.table.read(), "id", "marca", "extra", "@is_broken") == [
+        (None, None, None, True),
+        ("1", "Alba", deep, False),
     ]
 
 
+def test_a_running_ingest_can_be_read_by_path_stopped_and_resumed(spark, tmp_path, feed):
+    table, *state = (str(tmp_path / name) for name in ("table", "progress", "schema"))
+    with watch_feed(spark, str(feed), table, *state, poll_seconds=0.1) as running:
+        assert rows_of(landed_makes(spark, table)) == []
+        write_lines(feed / "a.json", {"id": 1, "marca": "Alba"}, {"id": 1, "marca": "Alba"}, "broken")
+        running.catch_up()
+        assert rows_of(landed_makes(spark, table)) == [(None, 1, 1, 0), ("Alba", 2, 0, 1)]
+    write_lines(feed / "b.json", {"id": 2})
+    assert ingest_feed(spark, str(feed), table, *state) == IngestReport(1, 4, ())
+
+
+@pytest.mark.parametrize("table_format", ["orc", "json"])
+def test_a_landed_table_is_read_in_the_format_that_the_caller_names(spark, tmp_path, table_format):
+    path = str(tmp_path / "table")
+    records_frame(spark, [record(2, **ELECTRIC), record(1)]).write.save(path, table_format)
+    assert rows_of(check_landed(spark, path, table_format), "id", "id_rank") == [(1, 1), (2, 2)]
+    assert rows_of(fuel_analysis(spark, path, table_format), "tipo_alimentazione") == [("Elettrico",), ("Termico",)]
+
+
 def test_line_numbers_follow_a_file_that_is_read_in_several_splits(spark, tmp_path, feed):
     write_lines(feed / "a.json", *({"id": n} for n in range(1000)))
     table, progress, schema = (str(tmp_path / name) for name in ("table", "progress", "schema"))
@@ -193,5 +222,28 @@ def test_catalogue_columns_go_by_the_header(spark, tmp_path):
     assert rows_of(catalogue) == [(2, 90.0, 2), (5, None, 1)]
 
     write_lines(folder / "b.csv", "id,potenza_cv,posti a sedere", "3,90,5")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(Exception, match="lacks the header of the other files"):
         read_catalogue(spark, str(folder)).collect()
+
+
+def test_lines_of_tabs_very_wide_lines_and_repeated_headers_give_rows(spark, tmp_path):
+    path, wide = tmp_path / "specs.csv", '1,Alba,"Uno, ""S""",90,180,20000' + ",spare" * 20_994
+    write_lines(path, CSV_HEADER, "\t", " \t ", wide, CSV_HEADER)
+    assert rows_of(read_catalogue(spark, str(path)), "id", "modello", "prezzo_base_eur") == [
+        (None, None, None),
+        (None, None, None),
+        (None, "modello", None),
+        (1, 'Uno, "S"', 20_000),
+    ]
+    lines = read_numbered_lines(spark, str(path))
+    assert rows_of(faulty_lines(lines), "line_no", "n_fields") == [(2, 1), (3, 1), (4, 21_000), (5, 6)]
+    assert rows_of(inferred_types(lines.where("line_no = 4")), "column_no", "inferred_type")[-1] == (6, "int")
+
+
+def test_further_columns_get_the_narrowest_type_that_fits_all_files(spark, tmp_path):
+    header = "id,small,large,real,text,day,empty"
+    write_lines(tmp_path / "specs" / "a.csv", header, "1, 5 ,1,1,1,2025-01-01, ", "2,,2,2,2,2025-01-02")
+    write_lines(tmp_path / "specs" / "b.csv", header, "3,-7,5000000000,1e3,NaN,2025-01-03,")
+    catalogue = read_catalogue(spark, str(tmp_path / "specs"), infer_types=True)
+    assert [kind for _, kind in catalogue.dtypes[1:]] == ["int", "bigint", "double", "string", "string", "string"]
+    assert rows_of(catalogue, "small", "large", "real") == [(None, 2, 2), (-7, 5_000_000_000, 1000), (5, 1, 1)]

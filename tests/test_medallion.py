@@ -6,14 +6,14 @@ from pyspark.errors import SparkRuntimeException
 from carstrata.catalogue.editions import edition_in_force
 from carstrata.operators.rules import SILVER_RULES, Rule
 from carstrata.plans.gold import GOLD_BY_POWER_CLASS, GOLDS, GoldLayer
-from carstrata.plans.medallion import Medallion, Refinery, class_counts
+from carstrata.plans.medallion import Medallion, Refinery, class_counts, further_column_summary
 from carstrata.plans.repair import repair_silver
 from carstrata.session import settings
-from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS
+from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS, load_specs
 from carstrata.sources.datasets import DATASET_TABLES
 from carstrata.storage.retention import superseded_folders
 from carstrata.storage.silver import SILVER, SilverStore
-from carstrata.streaming.silver import SilverJob
+from carstrata.streaming.silver import BronzeToSilver, SilverJob
 from tests.builders import (
     CSV_HEADER,
     ELECTRIC,
@@ -129,6 +129,61 @@ def test_power_may_come_from_the_feed_and_rules_are_a_parameter(warehouse, tmp_p
     assert rows_of(silver, "id", "classe_potenza", "prezzo_base_eur", "posti") == [(1, "Media", 20000, "5")]
 
 
+def test_a_record_keeps_its_own_power_where_the_catalogue_gives_none(warehouse, inputs):
+    feed, catalogue = inputs
+    write_lines(feed / "b.json", line(1, potenza_cv=300), line(3, potenza_cv=150))
+    Medallion(warehouse, str(feed), str(catalogue)).update()
+    assert rows_of(named(warehouse, SILVER), "id", "potenza_cv") == [(1, 90), (1, 90), (2, None), (3, 150)]
+
+
+@pytest.mark.parametrize("name", ["motorizzazione", "Classe_Euro", "classe_potenza"])
+def test_a_catalogue_column_may_not_hide_one_of_the_feed_or_of_silver(warehouse, inputs, name):
+    feed, catalogue = inputs
+    write_lines(feed / "b.json", line(1, classe_euro="6e"))
+    write_lines(catalogue, f"{CSV_HEADER},{name}", "1,Alba,Uno,90,180,20000,x")
+    with pytest.raises(ValueError, match=f"{name} clash"):
+        Medallion(warehouse, str(feed), str(catalogue)).update()
+
+
+def test_inferred_types_reach_silver_and_only_a_full_refresh_widens_them(warehouse, inputs):
+    feed, catalogue = inputs
+    medallion = Medallion(warehouse, str(feed), str(catalogue), infer_types=True)
+
+    def update_with(number, value, **options):
+        write_lines(feed / f"{number}.json", line(1))
+        write_lines(catalogue, f"n. posti,{CSV_HEADER}", f"{value},1,Alba,Uno,90,180,20000")
+        medallion.update(**options)
+        return rows_of(further_column_summary(SilverStore(warehouse).rows))
+
+    assert update_with(1, "4.5") == [("n. posti", "double", 2, 1, 9.0)]
+    assert update_with(2, "5") == [("n. posti", "double", 3, 1, 14.0)]
+    with pytest.raises(ValueError, match="run a full refresh"):
+        update_with(3, "n/d")
+    assert update_with(3, "n/d", full_refresh=True) == [("n. posti", "string", 4, 1, None)]
+
+    write_lines(catalogue, f"n. posti,{CSV_HEADER}", "2,2,Alba,Uno,90,180,20000")
+    repair_silver(SilverStore(warehouse).rows, load_specs(warehouse, str(catalogue), infer_types=True))
+    assert rows_of(further_column_summary(SilverStore(warehouse).rows)) == [("n. posti", "string", 5, 0, None)]
+
+
+def test_silver_looks_only_at_the_writes_that_bronze_has_gained(warehouse, inputs, monkeypatch):
+    feed, catalogue = inputs
+    medallion, scanned = Medallion(warehouse, str(feed), str(catalogue)), []
+    medallion.update()
+    store = BronzeToSilver.store
+
+    def note_and_store(job, batch, *arguments):
+        scanned.extend(batch.inputFiles())
+        store(job, batch, *arguments)
+
+    monkeypatch.setattr(BronzeToSilver, "store", note_and_store)
+    write_lines(feed / "b.json", line(1))
+    medallion.update()
+    medallion.update()
+    assert [path.split("/")[-2] for path in scanned] == ["append-0000000001"]
+    assert power_classes(warehouse) == [("Lenta", 2, 90.0), ("Veloce", 1, None)]
+
+
 def test_gold_merges_each_batch_once_without_reading_earlier_ones(spark, warehouse, tmp_path):
     inbox, specs = Inbox(spark, tmp_path / "inbox"), specs_frame(spark, [spec(1, 90.1), spec(2, 90.2)])
     refinery = Refinery(warehouse, inbox.stream, lambda: specs)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carstrata.analytics import market
 from carstrata.analytics.ranges import longest_ranges
+from carstrata.catalogue.editions import edition_in_force
 from carstrata.operators.enrich import attach_specs
 from carstrata.operators.joins import left_join, lookup_table, skewed_left_join
 from carstrata.operators.totals import silver_totals
@@ -18,7 +19,7 @@ from carstrata.session import settings
 from carstrata.sources.datasets import records_and_specs
 from carstrata.storage.silver import SilverStore
 from carstrata.streaming.silver import SilverJob, current_catalogue
-from tests.builders import Inbox, record, rows_of, spec, specs_frame
+from tests.builders import Inbox, at, record, rows_of, spec, specs_frame
 
 SMALL_THRESHOLDS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -115,6 +116,21 @@ def test_a_small_batch_filters_a_large_catalogue_in_its_scan(spark, warehouse, t
     assert rows_of(job.table.read(), "id", "has_specs") == [(1, True), (3, False)]
 
 
+@pytest.mark.parametrize(("n_records", "n_specs"), [(5000, 50), (20, 20_000)], ids=["large batch", "small batch"])
+@pytest.mark.parametrize("enrichment", [current_catalogue, edition_in_force])
+def test_a_batch_is_read_once_even_without_a_broadcast(spark, warehouse, tmp_path, n_records, n_specs, enrichment):
+    inbox, specs = Inbox(spark, tmp_path / "inbox"), specs_frame(spark, map(spec, range(n_specs)))
+    if enrichment is edition_in_force:
+        specs = specs.withColumn("published_at", F.lit(at("2025-01-01")))
+    inbox.deliver(*map(record, range(n_records)))
+    job = SilverJob(inbox.stream, enrichment(lambda: specs), SilverStore(warehouse))
+    with settings(spark, SMALL_THRESHOLDS), job.start(poll_seconds=0.1) as running:
+        running.catch_up()
+    assert sum(progress.numInputRows for progress in running.query.recentProgress) == n_records
+    assert job.table.read().where("has_specs").count() == min(n_records, n_specs)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_task_that_fails_after_writing_is_stored_and_counted_once(spark, warehouse, tmp_path):
     inbox, specs = Inbox(spark, tmp_path / "inbox"), specs_frame(spark, [spec(1)])
 

@@ -3,8 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from carstrata.operators.ordering import _Ranges, with_previous
 from carstrata.session import TUNING, missing_tuning
+from carstrata.storage.warehouse import Warehouse
+from carstrata.streaming import flips
 from carstrata.streaming.daily import DailyFuelJob
 from carstrata.streaming.flips import FuelFlipJob
 from carstrata.streaming.latest import LatestReportJob
@@ -57,7 +61,7 @@ def test_resends_are_dropped_however_late_and_corrections_stay(inbox, warehouse)
     report = record(1, sent_at=at("2025-01-01"), autonomia_km=700.0)
     first = [report, report, record(None, marca=None)]
     second = [report | {"arrived_at": at("2035-01-01")}, report | {"autonomia_km": 710.0}, record(None, marca=None)]
-    job = run_with_a_stop(lambda: DropResendsJob(inbox.stream, warehouse, state_partitions=2), inbox, first, second)
+    job = run_with_a_stop(lambda: DropResendsJob(inbox.stream, warehouse, expected_reports=9), inbox, first, second)
     inbox.deliver(*second)
     job.drain()
     assert rows_of(job.table.read(), "id", "autonomia_km") == [(None, None), (1, 700), (1, 710)]
@@ -65,6 +69,30 @@ def test_resends_are_dropped_however_late_and_corrections_stay(inbox, warehouse)
     assert missing_tuning(warehouse.spark) == TUNING
 
 
+def test_resends_are_remembered_by_a_digest_that_tells_nulls_and_instants_apart(spark, inbox):
+    stamp = at("2025-01-01")
+    inbox.deliver(
+        record(1, motorizzazione="long " * 5000),
+        *(record(2, **{name: 1.0}) for name in ("autonomia_km", "emissioni_co2_gkm")),
+        *(record(3, marca=make, modello=model) for make, model in [(None, "x"), ("x", None), ("", "x")]),
+        *(record(4, sent_at=stamp.replace(microsecond=n)) for n in (1, 2)),
+        *(record(5, emissioni_co2_gkm=zero) for zero in (0.0, -0.0)),
+    )
+    job = DropResendsJob(inbox.stream, Warehouse.scratch(spark))
+    job.drain()
+    assert rows_of(job.table.read().groupBy("id").count()) == [(1, 1), (2, 2), (3, 3), (4, 2), (5, 1)]
+    state = spark.read.format("statestore").load(job.progress.path)
+    assert state.schema["key"].dataType.names == ["digest"]
+    assert rows_of(state.select(F.length("key.digest"))) == [(32,)] * 9
+
+
+def test_a_running_job_leaves_the_settings_of_its_caller_alone(spark, inbox, warehouse):
+    inbox.deliver(record(1, sent_at=at("2025-01-01")))
+    seen = []
+    DailyFuelJob(inbox.stream, warehouse).drain(lambda batch_id: seen.append(spark.conf.getAll))
+    assert seen == [spark.conf.getAll]
+
+
 def test_late_records_correct_their_day_and_no_other(inbox, warehouse):
     def sent(instant, co2):
         return record(1, sent_at=instant and at(instant), arrived_at=at("2025-03-02T12:00"), emissioni_co2_gkm=co2)
@@ -104,3 +132,21 @@ def test_a_stop_between_alerts_and_remembered_types_repeats_no_alert(inbox, ware
     job = FuelFlipJob(inbox.stream, warehouse)
     job.drain()
     assert rows_of(job.table.read(), "file_path", "new_type") == [("1.json", "Ibrido"), ("2.json", "Termico")]
+
+
+def test_remembered_vehicles_outside_a_batch_reach_no_window(spark, inbox, warehouse, monkeypatch):
+    job, range_sizes = FuelFlipJob(inbox.stream, warehouse), []
+    inbox.deliver(*(record(vehicle, **PETROL) for vehicle in range(20_000)))
+    job.drain()
+
+    def note_ranges(rows, order, columns, sample_from):
+        ranges = _Ranges(sample_from, order, sample_from.count())
+        range_sizes.extend(row["count"] for row in ranges.locate(rows).groupBy("_range").count().collect())
+        return with_previous(rows, order, columns, sample_from)
+
+    monkeypatch.setattr(flips, "with_previous", note_ranges)
+    inbox.deliver(*(record(vehicle, arrived_at=at("2025-04-01"), **HYBRID) for vehicle in range(19_999, 24_000)))
+    job.drain()
+    assert sum(range_sizes) == 4002
+    assert max(range_sizes) < 3 * sum(range_sizes) / len(range_sizes)
+    assert rows_of(job.table.read(), "id", "previous_type", "new_type") == [(19_999, "Termico", "Ibrido")]
