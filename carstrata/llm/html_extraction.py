@@ -10,7 +10,9 @@ declares to be such *furniture* therefore add nothing to a sum, and give no text
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +44,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _PARAGRAPHS = frozenset("blockquote dl figure ol p pre table ul".split())
 _FLOW = INLINE | HEADINGS | _PARAGRAPHS | {"dd", "dt", "figcaption", "li", "tbody", "thead", "tr"}
 _LEAST_PART_SHARE = 0.2
+_BYLINE_CHARS = 60
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.75
 
 
@@ -128,15 +131,26 @@ class _Densities:
         return is_content
 
     def _candidates(self) -> list[Element]:
-        """Where the article may be: in the ``article`` or ``main`` around a headline, or else anywhere."""
+        """Where the article may be: anywhere, unless the surroundings of a headline say otherwise."""
         shown = [element for element in self.elements if not self.is_furniture[element.number]]
         headline = next((element for element in shown if element.tag == "h1"), None)
-        frame = next((element for element in _up_from(headline) if element.tag in ("article", "main")), None)
-        if frame is None or not self.sums[frame.number]:
-            return shown
-        inside = {frame: None}
-        inside.update((element, None) for element in shown if element.parent in inside)
-        return list(inside)
+        around = list(_up_from(headline))
+        frame = next((element for element in around if element.tag in ("article", "main")), None)
+        if frame and self.sums[frame.number]:
+            shown = _within({frame}, shown)
+        if headline and any(element.tag == "p" and element.parent is headline.parent for element in shown):
+            replies = set(_within(self._threads() - set(around), shown))
+            shown = [element for element in shown if element not in replies]
+        return shown
+
+    def _threads(self) -> set[Element]:
+        """The elements that consist of posts: boxes that open with a few words, such as a name, but no heading."""
+        posts = defaultdict(list)
+        for element, first in pairwise(self.elements):
+            is_box = element.tag in ("article", "div") and first.parent is element and first.tag not in HEADINGS
+            if is_box and 0 < self.chars[first.number] < min(_BYLINE_CHARS, self.chars[element.number]):
+                posts[element.parent].append(self.chars[element.number])
+        return {one for one, sizes in posts.items() if len(sizes) > 1 and 2 * sum(sizes) > self.chars[one.number]}
 
     def _continues(self, element: Element, article: Element, threshold: float) -> bool:
         """Whether an element outside the densest one is its headline, a paragraph beside it or a part like it."""
@@ -198,6 +212,15 @@ def _is_marked(element: Element, in_article: bool) -> bool:
     return not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not in_article)
 
 
+def _within(roots: set[Element], elements: list[Element]) -> list[Element]:
+    """Those of the elements, which are in page order, that are among the roots or below one."""
+    inside = {}
+    for element in elements:
+        if element in roots or element.parent in inside:
+            inside[element] = None
+    return list(inside)
+
+
 def _up_from(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
