@@ -126,9 +126,10 @@ def _with_targets(sources: DataFrame, schedules: DataFrame, settings: MixSetting
 def _validated(schedules: DataFrame) -> tuple[DataFrame, int]:
     """The schedules, stored, and their common number of moments."""
     schedules = materialize(schedules.select(_source(), F.col("weights").cast("array<double>")).distinct())
-    is_usable = F.forall("weights", lambda weight: (weight >= 0) & (weight < math.inf)) & (F.size("weights") >= 2)
+    n_moments = F.size("weights")
+    is_usable = F.forall("weights", lambda weight: (weight >= 0) & (weight < math.inf)) & (n_moments >= 2)
     n_rows, n_usable, fewest, most = schedules.agg(
-        F.count("*"), F.count_distinct(F.when(is_usable, F.col("source"))), *(f(F.size("weights")) for f in (F.min, F.max))
+        F.count("*"), F.count_distinct(F.when(is_usable, F.col("source"))), F.min(n_moments), F.max(n_moments)
     ).first()
     if n_usable < n_rows or fewest != most:
         raise ValueError("each source needs one schedule, all equally long, of two or more finite weights from zero up")

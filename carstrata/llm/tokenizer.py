@@ -27,7 +27,7 @@ from carstrata.storage.location import Location
 # A text's first pre-token is marked with a byte that UTF-8 lacks, since some tokenizers put a space before it.
 _TEXT_START = b"\xff"
 # Characters that a tokenizer may join to the white space after them: Unicode's own, and SentencePiece's sign for it.
-_SPACE_LIKE = [character.encode() for character in map(chr, range(0x80, 0x3001)) if character.isspace()] + ["▁".encode()]
+_SPACE_LIKE = [space.encode() for space in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]]
 _PROBE = " It's  a\ttest,\n\n of 12 345 wörds.\r\n    Ünïcode 字 \n x\n"
 _CALL_SIZE = 8192
 

@@ -4,6 +4,8 @@ import re
 from collections import Counter
 
 import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 
 def words_of(text: str | None) -> list[str]:
@@ -58,3 +60,11 @@ def targets(sizes: dict, weights: dict, budget: float, max_epochs: float) -> dic
         if not over:
             return full | shares
         full |= over
+
+
+def library_ids(path: str, texts: list[str | None]) -> list[list[int]]:
+    """What a tokenizer's own library makes of each whole text."""
+    whole = [text or "" for text in texts]
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode(whole)
+    return [found.ids for found in Tokenizer.from_file(path).encode_batch(whole, add_special_tokens=False)]
