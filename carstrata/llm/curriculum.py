@@ -39,7 +39,7 @@ class MixSettings:
 
 
 def schedules_in_turn(documents: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
-    """Each ``source`` with its ``weights``: the schedules are dealt round in code point order, null last."""
+    """Each ``source`` with its ``weights``: the schedules are given out in turn, by code point, null last."""
     sources = materialize(documents.select(F.col("source").cast("string")).distinct())
     in_order = ranked(sources.withColumn("is_null", F.isnull("source")), ["is_null", "source"])
     choices = F.array([F.lit([float(weight) for weight in weights]) for weights in schedules])
@@ -137,7 +137,7 @@ def _validated(schedules: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _words_per_weight(sources: DataFrame, settings: MixSettings) -> float:
-    """The level at which the targets use up the budget. Each round reshares what the exhausted sources lack."""
+    """The level at which the targets use up the budget. Each step reshares what the exhausted sources lack."""
     level = 0.0
     while True:
         is_exhausted = F.col("supply") <= F.col("weight") * level

@@ -122,7 +122,7 @@ def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
 def _passes(items: DataFrame, settings: LeakSettings) -> Iterator[list[_Item]]:
     """The items in lists of bounded size. They come by length, so that few window sizes recur in another pass."""
     taken, n_words = [], 0
-    for row in items.orderBy(F.size("weights")).toLocalIterator():
+    for row in items.orderBy(F.size("weights"), "fingerprint", "item_id").toLocalIterator():
         taken.append(_Item(*row))
         n_words += len(row.weights) + settings.shingle_words - 1
         if n_words >= settings.words_per_pass:

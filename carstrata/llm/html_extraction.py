@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(markup: str) -> str:
-    """The article's blocks in page order, with references decoded and all white space as single spaces."""
+    """The article's blocks in page order, with entities decoded and all white space as single spaces."""
     page = Page(markup)
     is_content = _Densities(page).content()
     kept = (text for element, text in page.pieces if element is None or is_content[element.number])

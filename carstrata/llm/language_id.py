@@ -60,12 +60,12 @@ class LanguageModel:
 
 def fit_language_model(documents: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter; there may be none."""
-    text = F.col("text")
-    labelled = documents.select(doc_id(), text_or_empty(), F.col("lang").cast("string").alias("label"))
-    sample = balanced_sample(labelled.where(F.isnotnull("label")), F.struct("doc_id", text), training.max_documents)
-    start = 1 + F.pmod("draw", F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1)))
-    excerpt = F.substr(text, start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("text")
-    table = sample.where(_has_letter(text)).select("label", excerpt).toArrow()
+    text = text_or_empty()
+    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1)))
+    excerpt, label = F.substr(text, start, F.lit(_EXCERPT_CHARS)), F.col("lang").cast("string")
+    labelled = documents.where(label.isNotNull()).select(doc_id(), excerpt.alias("text"), label.alias("label"))
+    sample = balanced_sample(labelled, F.struct("doc_id", "text"), training.max_documents)
+    table = sample.where(_has_letter(F.col("text"))).select("label", "text").toArrow()
     table = table.sort_by([("label", "ascending"), ("text", "ascending")])
     return _train(as_strings(table["text"].combine_chunks()), table["label"].to_pylist(), training)
 

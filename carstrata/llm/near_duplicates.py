@@ -3,7 +3,7 @@
 Copies share a fingerprint, so only distinct fingerprints are compared. They are dealt into tiles of equal
 population count. Two fingerprints differ in at least as many bits as their counts do, so only tiles whose counts
 lie within the radius meet. Such a pair is compared in full, by exclusive-or and bit count, and gives just enough
-links to connect what it found. No link is missed, and neither fingerprints nor links reach the driver.
+links to connect what it found. No link is missed, and neither fingerprints nor links are ever collected.
 
 Comparing all tiles takes time by the square of their number. A corpus of more than ``max_group`` fingerprints is
 therefore first split into groups that are tiled one by one, in a way that keeps every close pair together.
