@@ -39,12 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, schedules_in_turn(docs, MIX_SCHEDULES), MIX)
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, in the order in which they are stored, into a new folder of the working space.
+def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Encode every row, in the order in which they are stored, into ``output`` or a new folder of the working space.
 
     The result is read back from the files: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and that ``folder``.
     """
-    folder = scratch_folder(spark).path
+    folder = output or scratch_folder(spark).path
     write_tokens(docs, folder, tokenizer_path(TRAINING_TOKENIZER), TRAINING_LAYOUT, _stored_order(docs))
     return read_checksums(spark, folder).withColumn("folder", F.lit(folder))
 
@@ -58,11 +58,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the corpus's documents. Each result is stored as Parquet, and the next stage reads that."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        target = {"output": output} if stage is write_token_files else {}
+        docs = materialize(stage(spark, docs, sf_dir, **target))
     return docs
 
 
