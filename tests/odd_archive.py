@@ -50,7 +50,7 @@ _JSON_LINES = [
     '{"id": 12345678.5, "marca": "Z\\u00e9ro", "ricarica": {"id": "P1", "kw": 11}}',
     '{"id": "9223372036854775808", "marca": "Alba", "emissioni_co2_gkm": "NaN", "autonomia_km": "7,1"}',
     '{"id": " 2 ", "marca": "Alba", "emissioni_co2_gkm": " 0.0 ", "autonomia_km": 7.1e2, "file_path": "x"}',
-    '{"id": "", "marca": "", "accelerazione_0_100_s": false, "autonomia_km": "", "codice": null, "2wd": true}',
+    '{"id": "", "marca": "", "accelerazione_0_100_s": false, "autonomia_km": "", "codice_lotto": null, "2wd": true}',
 ]
 _CSV_LINES = [
     "",
