@@ -104,10 +104,11 @@ class Medallion:
         """Keep running: look for new files at the given interval, and take each batch through all layers."""
         finish_withdrawal(self.warehouse)
         self.load_specs_if_changed()
+        refinery = self._refinery(full_refresh=False)
         if self.ingest.table.last_write():
             # An earlier run may have been stopped between two layers.
-            self._refinery().update()
-        return self.ingest.start(poll_seconds, lambda batch_id: self._refinery().update())
+            refinery.update()
+        return self.ingest.start(poll_seconds, lambda batch_id: refinery.update())
 
     def load_specs_if_changed(self) -> None:
         """Load the catalogue unless its files are those of the last call. A running job uses it from its next batch."""
@@ -134,8 +135,8 @@ class Medallion:
         listed = load_specs(self.warehouse, self.catalogue, self.infer_types).columns
         check_spec_columns(listed, [*RECORD_TYPES, *self.ingest.schema.columns()])
 
-    def _refinery(self, full_refresh: bool = False) -> Refinery:
-        records = BronzeRecords.for_silver(self.ingest.table, self.limit)
+    def _refinery(self, full_refresh: bool) -> Refinery:
+        records = BronzeRecords(self.ingest.table, self.limit)
         specs = editions_table(self.warehouse) if self.by_edition else specs_table(self.warehouse)
         return Refinery(self.warehouse, records, specs.read, self.rules, full_refresh, self.by_edition)
 

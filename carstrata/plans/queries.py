@@ -83,7 +83,7 @@ def medallion_withdraw_files(spark: SparkSession, dataset: str) -> DataFrame:
     warehouse, (records, specs) = Warehouse.scratch(spark), records_and_specs(spark, dataset)
     bronze, catalogue = feed_table(warehouse, BRONZE_FEED), specs_table(warehouse)
     run_together(spark, partial(bronze.backfill, records), partial(catalogue.replace, specs))
-    refinery = Refinery(warehouse, BronzeRecords.for_silver(bronze), catalogue.read)
+    refinery = Refinery(warehouse, BronzeRecords(bronze), catalogue.read)
     refinery.update()
     before = refinery.gold.stacked().select("gold_table", "group_value", F.col("n_veicoli").alias("n_before"))
     withdraw_files(warehouse, files_dropping_over(records, Fraction(1, 5)))

@@ -121,7 +121,7 @@ def _corrections(
     """
     if not (n_writes := silver.n_bronze_writes()):
         return []
-    read = BronzeRecords.for_silver(bronze).of_writes(range(n_writes))
+    read = BronzeRecords(bronze).of_writes(range(n_writes))
     records = materialize(read.join(files, "file_path", "left_semi"))
     failures = (F.count_if(~met) for met in (all_met(rules), *(rule.is_met() for rule in rules)))
     n_dropped, *n_failed = classified(attach_specs(records, specs)).agg(*failures).first()

@@ -7,7 +7,6 @@ with "@", which no sender's column can.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,27 +98,22 @@ class BronzeTable(AppendTable):
 
 @dataclass(frozen=True)
 class BronzeRecords:
-    """A bronze table as the source of the next layer: the ``types`` of the columns to take, and how much at a time."""
+    """A bronze table as the source of silver, and how much of it to take at a time."""
 
     table: BronzeTable
-    types: dict[str, str]
     limit: BatchLimit = DEFAULT_LIMIT
 
-    @classmethod
-    def for_silver(cls, table: BronzeTable, limit: BatchLimit = DEFAULT_LIMIT) -> Self:
-        """The known columns typed, and those that senders have added as text, unless silver has its own of that name.
+    def of_writes(self, numbers: range) -> DataFrame:
+        """The records of these writes. No other is listed or opened.
 
-        Power, top speed and price are among them, for records that the catalogue gives none.
+        They have power, top speed and price too, for vehicles that the catalogue gives none. Columns that senders
+        have added are text, and are left out only if silver has its own of that name.
         """
-        last, taken = table.last_write(), {*SILVER_TYPES, *FILING_COLUMNS, *OWN_TYPES, "is_broken"}
-        added = {name: "string" for name in (last.schema.names if last else []) if name not in taken and name[0] != "_"}
-        return cls(table, REPORT_TYPES | SPEC_TYPES | added, limit)
-
-    def of_writes(self, numbers: range) -> DataFrame:
-        """The records of these writes. No other is listed or opened."""
+        last, taken = self.table.last_write(), {*SILVER_TYPES, *FILING_COLUMNS, *OWN_TYPES, "is_broken"}
+        added = [name for name in (last.schema.names if last else []) if name not in taken and name[0] != "_"]
+        types = REPORT_TYPES | SPEC_TYPES | dict.fromkeys(added, "string")
         folders = [self.table.folder_of(number).path for number in numbers]
-        text = self.table.spark.read.schema(_text_schema(self.types)).parquet(*folders)
-        return _as_records(text, self.types).drop("is_broken")
+        return _as_records(self.table.spark.read.schema(_text_schema(types)).parquet(*folders), types).drop("is_broken")
 
     def batches_from(self, first: int) -> Iterator[tuple[DataFrame, int]]:
         """The records of the writes from number ``first`` on, in batches, each with the number of the next write.
@@ -138,7 +132,7 @@ class BronzeRecords:
 def read_landed(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """The landed records at a path, which holds a bronze table, or typed records in any format that Spark can read."""
     bronze = BronzeTable(Location(spark, path))
-    if table_format == "parquet" and (bronze.last_write() or (bronze.folder.exists() and not bronze.folder.size())):
+    if table_format == "parquet" and bronze.last_write():
         return bronze.records()
     reader = spark.read.format(table_format)
     # Spark's own file formats take a schema, which spares a look at the files. Table formats have theirs.

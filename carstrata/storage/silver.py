@@ -39,7 +39,7 @@ class SilverTable(AppendTable):
 
     def read_writes(self, first: int, last: Write) -> DataFrame:
         """The rows that the writes from number ``first`` up to ``last`` hold, less those superseded by then."""
-        return self._scan(first, last).where(_is_live(last)).drop(*FILING_COLUMNS)
+        return self._scan(first, last).where(_is_live(last, ends_there=True)).drop(*FILING_COLUMNS)
 
     def n_bronze_writes(self) -> int:
         """How many of the bronze table's writes have gone into silver."""
@@ -50,6 +50,8 @@ class SilverTable(AppendTable):
 
     def replace_unmatched(self, rows: DataFrame, last: Write) -> None:
         """In one step, put the rows in place of all rows without specifications up to the write ``last``."""
+        # Until the view knows of the repair, it mustn't show the new rows beside those that they replace.
+        self._register(last, ends_there=True)
         self._register(self._add(rows, last, lambda: {"last_repair": next_number(last)}))
 
     def superseded(self) -> list[Location]:
@@ -65,11 +67,10 @@ class SilverTable(AppendTable):
     def _read(self, last: Write) -> DataFrame:
         return self.read_writes(0, last)
 
-    def _register(self, last: Write) -> None:
+    def _register(self, last: Write, ends_there: bool = False) -> None:
         self._files.point_to(self.folder, last.schema)
-        self.entry.define_as(
-            f"SELECT * EXCEPT ({', '.join(FILING_COLUMNS)}) FROM {self._files.name} WHERE {_is_live(last)}"
-        )
+        columns = ", ".join(quoted(name) for name in last.schema.names if name not in FILING_COLUMNS)
+        self.entry.define_as(f"SELECT {columns} FROM {self._files.name} WHERE {_is_live(last, ends_there)}")
 
 
 def last_repair(write: Write) -> int:
@@ -88,8 +89,10 @@ def _in_stored_types(rows: DataFrame, stored: StructType) -> DataFrame:
     return rows.withColumns(casts)
 
 
-def _is_live(last: Write) -> str:
-    return f"write_no <= {last.number} AND (has_specs OR write_no >= {last_repair(last)})"
+def _is_live(last: Write, ends_there: bool) -> str:
+    """The condition on rows that no repair up to a write has superseded; with ``ends_there``, not on later rows."""
+    condition = f"(has_specs OR write_no >= {last_repair(last)})"
+    return f"write_no <= {last.number} AND {condition}" if ends_there else condition
 
 
 class SilverStore:

@@ -15,6 +15,7 @@ class CatalogEntry:
     """The name and description under which SQL users find a table.
 
     Entries are external: dropping one leaves the data in place, and the next run restores it.
+    Altering one makes Spark list all files behind it, so a job that merely adds files leaves it as it is.
     """
 
     def __init__(self, spark: SparkSession, name: str, description: str):
@@ -22,27 +23,38 @@ class CatalogEntry:
         self.name = name
         self.description = description
         self._listed_columns: set[str] = set()
+        self._target: str | None = None
 
     def point_to(self, folder: Location, schema: StructType, file_format: str = "parquet") -> None:
         """Let the name stand for all files under the folder, taking on any columns that it lacks."""
         catalog = self.spark.catalog
-        if catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder.path)}")
-            self._add_missing_columns(schema)
-        else:
+        if not catalog.tableExists(self.name):
             catalog.createTable(
                 self.name, folder.path, file_format, schema, self.description, recursiveFileLookup="true"
             )
-        self._listed_columns = set(schema.names)
+        else:
+            if folder.path == self._target:
+                self._forget_listing()
+            else:
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder.path)}")
+            self._add_missing_columns(schema)
+        self._target, self._listed_columns = folder.path, set(schema.names)
 
     def define_as(self, select: str) -> None:
         """Let the name stand for the result of a statement."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {_quoted(self.description)} AS {select}")
+        if select != self._target or not self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {_quoted(self.description)} AS {select}")
+        self._target = select
 
     def for_files(self) -> CatalogEntry:
         """A second entry, for the files from which a name that is defined as a statement selects."""
         return CatalogEntry(self.spark, f"{self.name}_files", f"The files behind {self.name}, superseded ones included")
 
+    def _forget_listing(self) -> None:
+        """Make this session's next reader list the files anew. PySpark's ``refreshTable`` would list them at once."""
+        state = self.spark._jsparkSession.sessionState()
+        state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(self.name))
+
     def _add_missing_columns(self, schema: StructType) -> None:
         if self._listed_columns.issuperset(schema.names):
             return

@@ -9,11 +9,12 @@ from carstrata.plans.gold import GOLD_BY_POWER_CLASS, GOLDS, GoldLayer
 from carstrata.plans.medallion import Medallion, Refinery, class_counts, further_column_summary
 from carstrata.plans.repair import repair_silver
 from carstrata.session import settings
-from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS, load_specs
+from carstrata.sources.bronze import BRONZE_FEED, BRONZE_SPECS, BronzeRecords, load_specs
 from carstrata.sources.datasets import DATASET_TABLES
 from carstrata.storage.retention import superseded_folders
 from carstrata.storage.silver import SILVER, SilverStore
-from carstrata.streaming.silver import BronzeToSilver, SilverJob
+from carstrata.streaming.ingest import FeedIngest
+from carstrata.streaming.silver import SilverJob
 from tests.builders import (
     CSV_HEADER,
     ELECTRIC,
@@ -166,22 +167,21 @@ def test_inferred_types_reach_silver_and_only_a_full_refresh_widens_them(warehou
     assert rows_of(further_column_summary(SilverStore(warehouse).rows)) == [("n. posti", "string", 5, 0, None)]
 
 
-def test_silver_looks_only_at_the_writes_that_bronze_has_gained(warehouse, inputs, monkeypatch):
+def test_a_running_job_lists_no_more_files_as_its_tables_grow(spark, warehouse, inputs):
     feed, catalogue = inputs
-    medallion, scanned = Medallion(warehouse, str(feed), str(catalogue)), []
-    medallion.update()
-    store = BronzeToSilver.store
-
-    def note_and_store(job, batch, *arguments):
-        scanned.extend(batch.inputFiles())
-        store(job, batch, *arguments)
-
-    monkeypatch.setattr(BronzeToSilver, "store", note_and_store)
-    write_lines(feed / "b.json", line(1))
-    medallion.update()
-    medallion.update()
-    assert [path.split("/")[-2] for path in scanned] == ["append-0000000001"]
-    assert power_classes(warehouse) == [("Lenta", 2, 90.0), ("Veloce", 1, None)]
+    discovered, counts = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED(), []
+    ingest = FeedIngest.into(warehouse, BRONZE_FEED, str(feed))
+    specs = load_specs(warehouse, str(catalogue))
+    refinery = Refinery(warehouse, BronzeRecords(ingest.table), lambda: specs)
+    for number in range(4):
+        write_lines(feed / f"{number}.json", line(1))
+        ingest.drain()
+        before = discovered.getCount()
+        ingest.register()
+        refinery.update()
+        counts.append(discovered.getCount() - before)
+        assert named(warehouse, SILVER).count() == 3 + number
+    assert counts[-2] == counts[-1] > 0
 
 
 def test_gold_merges_each_batch_once_without_reading_earlier_ones(spark, warehouse, tmp_path):
