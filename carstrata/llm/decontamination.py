@@ -1,16 +1,16 @@
 """Finding the documents in which a benchmark's items have leaked.
 
-For every length that an item has, every window of that many words in every document gets a SimHash of its word
-pairs. A multi-index table gives all items of that length whose own fingerprint lies within the radius. Each such
-candidate is then verified on the words themselves, by the weighted share of the item's shingles that the window
-has. A shingle weighs by its rarity among the items, so a preamble that many items share counts for little.
+Windows of the items' sizes slide over every word of every document, and each gets a SimHash of its word pairs.
+A multi-index table gives all items of that size whose own fingerprint lies within the radius. Each such candidate
+is then verified on the words themselves, by the weighted share of the item's shingles that the document has there.
+A shingle weighs by its rarity among the items, so a preamble that many items share counts for little.
 
 Case, punctuation and spacing are ignored. The items go to the documents, and no document is shuffled.
 """
 
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -33,7 +33,7 @@ from carstrata.storage.scratch import materialize
 _LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: bigint, n_words: bigint>>"
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
 _CHUNK_BYTES = 2**20
-_FINGERPRINTS_PER_STEP = 3 * 2**20
+_FINGERPRINTS_PER_STEP = 2**20
 _SEPARATOR, _LETTER, _IDEOGRAPH = range(3)
 
 
@@ -42,18 +42,28 @@ class LeakSettings:
     """A window leaks an item if their fingerprints are within ``radius`` bits and it reaches ``min_similarity``.
 
     Items of fewer than ``shingle_words`` words can't be told from ordinary text and match nothing.
+    Items of nearly equal length share a window size: their number of word pairs, cut to ``size_digits`` leading binary
+    digits. With four, a fingerprint covers over 8/9 of its item, and each doubling of length adds only eight sizes.
+    Verification always covers the whole item.
     ``words_per_pass`` bounds what is broadcast: a larger benchmark takes more passes, with the same result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 11
+    size_digits: int = 4
     words_per_pass: int = 500_000
 
     def __post_init__(self) -> None:
         if self.shingle_words < 2:
             raise ValueError("a shingle needs at least two words")
 
+    def window_size(self, n_words: int) -> int:
+        """The number of word pairs, from the first on, behind the fingerprint of an item of this length."""
+        n_pairs = max(n_words - 1, 0)
+        n_cut = max(n_pairs.bit_length() - self.size_digits, 0)
+        return n_pairs >> n_cut << n_cut
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Per row, ``doc_id`` and its ``leaks`` of the benchmark's items ``(item_id, text)``, in order of place.
@@ -100,7 +110,8 @@ def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     def split(texts: pa.Array) -> pa.Array:
         words = _Words(as_strings(texts))
         lists = pa.array(list(map(words.between, words.offsets[:-1], words.offsets[1:])), pa.list_(pa.string()))
-        fingerprints = words.fingerprints(range(len(texts))).view(np.int64)
+        sizes = map(settings.window_size, np.diff(words.offsets).tolist())
+        fingerprints = words.fingerprints(words.offsets[:-1], sizes).view(np.int64)
         return pa.StructArray.from_arrays([lists, fingerprints], ["words", "fingerprint"])
 
     size = settings.shingle_words
@@ -167,10 +178,10 @@ class _Words:
         spans = zip(self._starts[first:end].tolist(), self._ends[first:end].tolist(), strict=True)
         return [self._text[start:stop] for start, stop in spans]
 
-    def fingerprints(self, texts: Sequence[int]) -> np.ndarray:
-        """The fingerprint of each of these whole texts."""
-        spans = (self.offsets[text : text + 2] for text in texts)
-        return np.array([simhash(self.pairs[first : max(first, end - 1)]) for first, end in spans], np.uint64)
+    def fingerprints(self, firsts: Iterable[int], sizes: Iterable[int]) -> np.ndarray:
+        """The fingerprints of a few windows, given by their first words and their numbers of pairs."""
+        windows = zip(firsts, sizes, strict=True)
+        return np.array([simhash(self.pairs[first : first + size]) for first, size in windows], np.uint64)
 
 
 @cache
@@ -184,65 +195,66 @@ def _character_kinds() -> np.ndarray:
 
 
 class _Search:
-    """One pass's items, with an index of their fingerprints for each length."""
+    """One pass's items, with an index of their fingerprints for each window size."""
 
     def __init__(self, items: Sequence[_Item], settings: LeakSettings):
         self.settings = settings
         self.items: dict[int, list[_Item]] = defaultdict(list)
         for item in items:
-            self.items[len(item.weights) + settings.shingle_words - 1].append(item)
+            self.items[settings.window_size(len(item.weights) + settings.shingle_words - 1)].append(item)
         self.indexes = {
-            length: HammingIndex(np.array([item.fingerprint for item in alike]).view(np.uint64), settings.radius)
-            for length, alike in sorted(self.items.items())
+            size: HammingIndex(np.array([item.fingerprint for item in alike]).view(np.uint64), settings.radius)
+            for size, alike in sorted(self.items.items())
         }
 
     def leaks(self, words: _Words) -> list[list[tuple]]:
         """Per text, the best verified window of each item that has one."""
         leaks = [[] for _ in words.offsets[1:]]
         windows = defaultdict(list)
-        for text, length, entry, first in (*self._close_windows(words), *self._close_short_texts(words)):
-            windows[text, length, entry].append(first)
-        for (text, length, entry), firsts in windows.items():
-            item, (start, end) = self.items[length][entry], words.offsets[text : text + 2].tolist()
-            n_words = min(length, end - start)
-            similarity, first = self._best_window(item, words, sorted(firsts), n_words)
+        for text, size, entry, first in (*self._close_windows(words), *self._close_short_texts(words)):
+            windows[text, size, entry].append(first)
+        for (text, size, entry), firsts in windows.items():
+            item, (start, end) = self.items[size][entry], words.offsets[text : text + 2].tolist()
+            similarity, first, n_words = self._best_window(item, words, sorted(firsts), end)
             if similarity >= self.settings.min_similarity:
                 leaks[text].append((item.item_id, similarity, first - start, n_words))
         return leaks
 
     def _close_windows(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, the item's length and entry, and the first word of each window within the radius of an item."""
-        sizes = [length - 1 for length in self.indexes]
+        """The text, the item's size and entry, and the first word of each window within the radius of an item."""
+        sizes = list(self.indexes)
         n_windows = _FINGERPRINTS_PER_STEP // len(sizes)
         for step in range(0, len(words.pairs), n_windows):
             fingerprints = window_simhashes(words.pairs[step:], sizes, min(n_windows, len(words.pairs) - step))
-            for (length, index), of_length in zip(self.indexes.items(), fingerprints, strict=True):
-                for window, entry in index.search(of_length):
+            for (size, index), of_size in zip(self.indexes.items(), fingerprints, strict=True):
+                for window, entry in index.search(of_size):
                     first = step + window
                     text = int(words.offsets.searchsorted(first, "right")) - 1
-                    if first + length <= words.offsets[text + 1]:
-                        yield text, length, entry, first
+                    if first + size < words.offsets[text + 1]:
+                        yield text, size, entry, first
 
     def _close_short_texts(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
-        """The same for whole texts that are shorter than the item."""
-        counts = np.diff(words.offsets)
-        texts = np.flatnonzero((counts >= self.settings.shingle_words) & (counts < max(self.indexes))).tolist()
-        fingerprints = words.fingerprints(texts)
-        for length, index in self.indexes.items():
+        """The same for whole texts that are shorter than the window."""
+        n_pairs = np.diff(words.offsets) - 1
+        texts = np.flatnonzero((n_pairs >= self.settings.shingle_words - 1) & (n_pairs < max(self.indexes)))
+        fingerprints = words.fingerprints(words.offsets[texts], n_pairs[texts])
+        for size, index in self.indexes.items():
             for query, entry in index.search(fingerprints):
-                if counts[text := texts[query]] < length:
-                    yield text, length, entry, int(words.offsets[text])
+                if n_pairs[text := int(texts[query])] < size:
+                    yield text, size, entry, int(words.offsets[text])
 
-    def _best_window(self, item: _Item, words: _Words, firsts: Sequence[int], n_words: int) -> tuple[float, int]:
-        """The highest similarity of these windows to the item, and the first word of the window that has it."""
-        shingles = self._shingles(item.words.split(" "))
+    def _best_window(self, item: _Item, words: _Words, firsts: Sequence[int], end: int) -> tuple[float, int, int]:
+        """The similarity, first word and length of the best of these windows, in a text that stops before ``end``."""
+        item_words = item.words.split(" ")
+        shingles = self._shingles(item_words)
         wanted, weights = Counter(shingles), dict(zip(shingles, item.weights, strict=True))
-        best = (-1.0, 0)
+        best = (-1.0, 0, 0)
         for first in firsts:
-            shared = wanted & Counter(self._shingles(words.between(first, first + n_words)))
+            window = words.between(first, min(first + len(item_words), end))
+            shared = wanted & Counter(self._shingles(window))
             similarity = round(sum(weights[shingle] * n for shingle, n in shared.items()) / sum(item.weights), 12)
             if similarity > best[0]:
-                best = (similarity, first)
+                best = (similarity, first, len(window))
             if similarity == 1:
                 break
         return best
