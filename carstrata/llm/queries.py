@@ -93,8 +93,8 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan how often and when training sees every document."""
+    """Plan how often and when training sees every document, and list them in the order in which it first does."""
     documents = corpus_table(spark, folder, "documents")
     plan = plan_mix(documents, schedules_in_turn(documents, MIX_SCHEDULES), MIX)
     span = {"first_position": F.array_min("positions"), "last_position": F.array_max("positions")}
-    return plan.withColumns(span).drop("positions")
+    return plan.withColumns(span).drop("positions").orderBy(F.asc_nulls_last("first_position"), "doc_id")
