@@ -5,6 +5,7 @@ has few documents, so it is shrunk towards that of the corpus, by a beta prior f
 documents mostly fail loses the others too. The verdicts are broadcast if they are small, and else joined with salt.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -120,8 +121,9 @@ def _measured(documents: DataFrame) -> DataFrame:
     split = (
         documents.select(document_key("text", "source"), _host(text_or_empty("source")).alias("host"), text_or_empty())
         .withColumns({"words": words(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
-        .withColumn("windows", _sorted_windows(F.col("words")))
-        .withColumn("repeats", _starts_of_repeats(F.col("windows")))
+        .withColumn("hashes", _window_hashes(F.col("words")))
+        .withColumn("windows", _suspect_windows(F.col("words"), F.col("hashes")))
+        .withColumn("repeats", F.sort_array(_repeated(F.col("windows"), lambda window: window["text"])["start"]))
     )
     measures = {
         "n_words": F.size("words"),
@@ -139,22 +141,30 @@ def _host(source: Column) -> Column:
     return F.nullif(F.regexp_replace(name, r"^www\.", ""), F.lit(""))
 
 
-def _sorted_windows(all_words: Column) -> Column:
-    """The ``text`` and ``start`` of every window, sorted so that equal windows are neighbours."""
+def _window_hashes(all_words: Column) -> Column:
+    """Per window, one number with a hash of its words in the upper half and its start in the lower; sorted."""
 
-    def window(first: Column, start: Column) -> Column:
+    def packed(first: Column, start: Column) -> Column:
         following = (all_words[start + step] for step in range(1, _WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", first, *following).alias("text"), start.alias("start"))
+        return F.shiftleft(F.hash(first, *following).cast("bigint"), 32).bitwiseOR(start)
 
     n_windows = F.greatest(F.size(all_words) - _WINDOW_WORDS + 1, F.lit(0))
-    return F.sort_array(F.transform(F.slice(all_words, 1, n_windows), window))
+    return F.sort_array(F.transform(F.slice(all_words, 1, n_windows), packed))
 
 
-def _starts_of_repeats(windows: Column) -> Column:
-    def is_repeated(window: Column, i: Column) -> Column:
-        return (window["text"] == F.get(windows, i - 1)["text"]) | (window["text"] == F.get(windows, i + 1)["text"])
+def _suspect_windows(all_words: Column, hashes: Column) -> Column:
+    """The ``text`` and ``start`` of the windows whose hash recurs, sorted. Only these few are compared as text."""
 
-    return F.sort_array(F.filter(windows, is_repeated)["start"])
+    def window(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int").alias("start")
+        return F.struct(F.array_join(F.slice(all_words, start + 1, _WINDOW_WORDS), " ").alias("text"), start)
+
+    return F.sort_array(F.transform(_repeated(hashes, lambda packed: F.shiftright(packed, 32)), window))
+
+
+def _repeated(in_order: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same key as a neighbour."""
+    return F.filter(in_order, lambda one, i: key(one).isin(key(F.get(in_order, i - 1)), key(F.get(in_order, i + 1))))
 
 
 def _words_covered(starts: Column) -> Column:
