@@ -1,16 +1,18 @@
 """Public tokenizers, applied once per distinct pre-token instead of once per occurrence.
 
-A *pre-token* is a word with the white space before it. Common tokenizers never merge across the start of one, so
-a text's ids are those of its pre-tokens in turn. ``Encoder`` checks that this holds for its vocabulary, and
-otherwise takes each whole text as one pre-token. Either way the ids are exactly those of the library.
+A *pre-token* is a word with the white space before it, or the punctuation that follows a word. Common tokenizers never
+merge across the start of one, so a text's ids are those of its pre-tokens in turn. ``Encoder`` checks that this holds
+for its vocabulary, and otherwise makes fewer cuts or none. Either way the ids are exactly those of the library.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +30,7 @@ from carstrata.storage.location import Location
 _TEXT_START = b"\xff"
 # Characters that a tokenizer may join to the white space after them: Unicode's own, and SentencePiece's sign for it.
 _SPACE_LIKE = [space.encode() for space in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]]
-_PROBE = " It's  a\ttest,\n\n of 12 345 wörds.\r\n    Ünïcode 字 \n x\n"
+_PROBE = " It's  a\ttest,\n\n of 12 345 wörds.\r\n    Ünïcode 字 \n x" + "s the".join(string.punctuation) + "\n"
 _CALL_SIZE = 8192
 
 
@@ -73,17 +75,16 @@ class Encoder:
             self.n_ids = max(tokenizer.get_vocab().values()) + 1
             pieces = tokenizer.decode_batch([[i] for i in range(self.n_ids)], skip_special_tokens=False)
             pieces += [f"{added.content} " for added in tokenizer.get_added_tokens_decoder().values() if added.rstrip]
-        spans_words = any(map(regex.compile(r"\S[ \n]").search, pieces))
-        self._lead = None if spans_words else next(filter(self._passes_probe, ("", "a")), None)
+        self._marks, self._lead = self._safe_cuts(pieces)
 
     def split(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all texts in turn, and the offsets of each text's own, of which it has at least one."""
-        pre_tokens, offsets = _pre_tokens(texts, at_words=self._lead is not None)
+        pre_tokens, offsets = _pre_tokens(texts, self._marks)
         return pre_tokens.dictionary_encode(), offsets
 
     def encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
         """The ids of each pre-token."""
-        return self._encode_after(self._lead or "", pre_tokens)
+        return self._encode_after(self._lead, pre_tokens)
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of pieces of each pre-token."""
@@ -98,9 +99,17 @@ class Encoder:
             for pre_token, ids in zip(some, self._encode(texts), strict=True):
                 yield ids[n_lead:] if n_lead and pre_token[:1] != _TEXT_START else ids
 
-    def _passes_probe(self, lead: str) -> bool:
-        pre_tokens, _ = _pre_tokens(Texts.of(pa.array([_PROBE])), at_words=True)
-        return [i for ids in self._encode_after(lead, as_bytes(pre_tokens)) for i in ids] == self._encode([_PROBE])[0]
+    def _safe_cuts(self, pieces: Sequence[str]) -> tuple[bytes | None, str]:
+        """The ``marks`` for the finest cuts that no piece spans and that leave a probe's ids alone, and the lead."""
+        all_pieces = "\0".join(pieces)
+        if not regex.search(r"[^\s\0][ \n]", all_pieces):
+            merged = set(regex.findall(r"(?<=[A-Za-z])[^A-Za-z]", all_pieces))
+            unmerged = "".join(mark for mark in string.punctuation if mark not in merged).encode()
+            for marks, lead in product((unmerged, b""), ("", "a")):
+                pre_tokens, _ = _pre_tokens(Texts.of(pa.array([_PROBE])), marks)
+                if list(chain(*self._encode_after(lead, as_bytes(pre_tokens)))) == self._encode([_PROBE])[0]:
+                    return marks, lead
+        return None, ""
 
 
 @lru_cache(maxsize=2)
@@ -109,13 +118,16 @@ def encoder_for(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _pre_tokens(texts: Texts, at_words: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts at their starts and, if asked, before each space or line feed that ends a word."""
+def _pre_tokens(texts: Texts, marks: bytes | None) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space or line feed that ends a word, and between an ASCII letter and one of the ``marks``.
+
+    If these are None, the texts stay whole.
+    """
     start, nothing = (pa.scalar(value, pa.large_binary()) for value in (_TEXT_START, b""))
     marked = Texts.of(pc.binary_join_element_wise(start, texts.to_arrow(), nothing))
     data = marked.data
     is_cut = np.zeros(len(data) + 1, bool)
-    if at_words:
+    if marks is not None:
         before, here = data[:-1], data[1:]
         is_cut[1:-1] = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" ")) & (before != _TEXT_START[0])
         doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
@@ -123,6 +135,9 @@ def _pre_tokens(texts: Texts, at_words: bool) -> tuple[pa.Array, np.ndarray]:
             ending = sum(data.take(doubtful - 1 - i, mode="clip").astype(np.int32) << 8 * i for i in range(n_bytes))
             spaces = [int.from_bytes(space) for space in _SPACE_LIKE if len(space) == n_bytes]
             is_cut[doubtful[np.isin(ending, spaces)]] = False
+        is_letter = (data | 0x20) - ord("a") < len(string.ascii_lowercase)
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (here > ord(" "))) + 1
+        is_cut[after_letters[np.isin(data[after_letters], list(marks))]] = True
     is_cut[marked.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Texts(data, cuts).to_arrow(), np.searchsorted(cuts, marked.offsets)
