@@ -41,14 +41,13 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, max_common: int = 25
     vocabulary = Vocabulary.read(spark, tokenizer_file)
     texts = documents.select(doc_id(), text_or_empty())
     common = spark.sparkContext.broadcast(_common_pieces(texts.select("text"), vocabulary, max_common))
-    is_first_row = F.isnull("pre_token")
     return (
         texts.withColumn("digest", F.hash("text"))
         .mapInArrow(partial(_join_common, vocabulary, common), _FREQUENCIES)
-        .withColumn("route", F.when(is_first_row, F.hash("doc_id", "digest")).otherwise(F.hash("pre_token")))
-        .hint("rebalance", "route")
-        .sortWithinPartitions("route")
-        .drop("route")
+        .withColumn("spread", F.when(F.isnull("pre_token"), F.hash("doc_id", "digest")))
+        .hint("rebalance", "pre_token", "spread")
+        .drop("spread")
+        .sortWithinPartitions("pre_token")
         .mapInArrow(partial(_join_rare, vocabulary), "doc_id bigint, digest int, n_bytes bigint, n bigint")
         .groupBy("doc_id", "digest")
         .agg(F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n"), F.count("n_bytes").alias("n_rows"))
@@ -71,7 +70,7 @@ def _common_pieces(texts: DataFrame, vocabulary: Vocabulary, max_common: int) ->
         .groupBy("pre_token")
         .agg(F.sum("n").alias("n"))
         .where("n > 1")
-        .orderBy(F.desc("n"))
+        .orderBy(F.desc("n"), "pre_token")
         .limit(max_common)
         .select("pre_token", n_pieces("pre_token").alias("n_pieces"))
         .toArrow()
