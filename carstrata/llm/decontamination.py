@@ -42,9 +42,11 @@ class LeakSettings:
     """A window leaks an item if their fingerprints are within ``radius`` bits and it reaches ``min_similarity``.
 
     Items of fewer than ``shingle_words`` words can't be told from ordinary text and match nothing.
+
     Items of nearly equal length share a window size: their number of word pairs, cut to ``size_digits`` leading binary
     digits. With four, a fingerprint covers over 8/9 of its item, and each doubling of length adds only eight sizes.
     Verification always covers the whole item.
+
     ``words_per_pass`` bounds what is broadcast: a larger benchmark takes more passes, with the same result.
     """
 

@@ -115,6 +115,8 @@ class Encoder:
 @lru_cache(maxsize=2)
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """The vocabulary, loaded once per Python worker."""
+    # Spark runs a worker per core, so none should start a thread per core besides.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)
 
 

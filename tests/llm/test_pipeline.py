@@ -18,6 +18,17 @@ TABLES = {
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
+PER_DOCUMENT = [
+    queries.benchmark_decontamination,
+    queries.language_id,
+    queries.quality_rules,
+    queries.token_counts,
+    queries.simhash_near_duplicates,
+    queries.token_output,
+    queries.quality_classifier,
+    queries.source_mixing,
+]
+
 pytestmark = pytest.mark.usefixtures("tokenizer_folder")
 
 
@@ -57,21 +68,13 @@ def test_the_last_stages_take_awkward_rows_that_come_from_no_file(spark, tmp_pat
     assert (20,) in rows_of(stage(spark, documents(spark, awkward_rows()), write_corpus(tmp_path)), "doc_id")
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.benchmark_decontamination,
-        chat_digests,
-        queries.language_id,
-        queries.html_extraction,
-        queries.quality_rules,
-        queries.token_counts,
-        queries.simhash_near_duplicates,
-        queries.token_output,
-        queries.quality_classifier,
-        queries.source_mixing,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", PER_DOCUMENT)
+def test_a_corpus_of_nothing_but_nulls_gives_a_row_per_document(spark, tmp_path, query):
+    tables = {"documents": [{"doc_id": 2}, {}], "labels": [{"doc_id": 2, "quality": 0}, {}]}
+    folder = write_corpus(tmp_path, benchmark=[{}, {"text": prose(1, 20)}], **tables)
+    assert [row[0] for row in rows_of(query(spark, folder))] == [None, 2]
+
+
+@pytest.mark.parametrize("query", [*PER_DOCUMENT, chat_digests, queries.html_extraction, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
