@@ -22,7 +22,7 @@ from carstrata.plans.gold import GOLDS, GoldLayer
 from carstrata.plans.landed import LANDED, check_landed, fuel_analysis, land_and_report, landed_makes
 from carstrata.plans.medallion import Medallion
 from carstrata.plans.repair import repair_silver
-from carstrata.plans.withdrawal import withdraw_files
+from carstrata.plans.withdrawal import finish_withdrawal, withdraw_files
 from carstrata.quality import queries as quality
 from carstrata.quality.landing import consumer_backlog
 from carstrata.session import build_session
@@ -108,6 +108,7 @@ def edition(spark: SparkSession, options: Options) -> None:
 def repair(spark: SparkSession, options: Options) -> None:
     """Give silver's rows without specifications those of the present catalogue, and rebuild gold."""
     warehouse = _warehouse(spark, options)
+    finish_withdrawal(warehouse)
     silver = SilverStore(warehouse).rows
     repair_silver(silver, load_specs(warehouse, options.catalogue, options.infer_types))
     GoldLayer(warehouse).refresh(silver)
@@ -122,6 +123,7 @@ def withdraw(spark: SparkSession, options: Options) -> None:
 def follow(spark: SparkSession, options: Options) -> None:
     """Bring one of the side tables up to date with the records in bronze, then stop."""
     warehouse = _warehouse(spark, options)
+    finish_withdrawal(warehouse)
     FOLLOWERS[options.job](BronzeTable(warehouse.root / BRONZE_FEED).record_stream(), warehouse).drain()
 
 

@@ -1,5 +1,5 @@
 """Writing plain Parquet folders so that a job may stop at any moment.
 
 Spark writes to a hidden folder, which is then renamed into place, so a reader sees all of a write or
-none of it. Stored files are never overwritten or removed.
+none of it. Stored files are never overwritten or removed; only a withdrawal sets some aside.
 """
