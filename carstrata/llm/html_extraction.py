@@ -11,7 +11,7 @@ declares to be such *furniture* therefore add nothing to a sum, and give no text
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -103,17 +103,19 @@ class _Densities:
         self.density = [composite_density(*of_node, link_share) for of_node in counts]
         self.is_furniture = _furniture(elements, self.chars)
         # An element's own text counts as one more child, for pages that set paragraphs apart by line breaks.
-        self.sums = [
-            composite_density(own, 0, 0, 0, link_share) if density else 0.0
-            for own, density in zip(own_chars, self.density, strict=True)
-        ]
+        self.sums = [composite_density(own, 0, 0, 0, link_share) for own in own_chars]
         for element in elements[1:]:
             if not self.is_furniture[element.number]:
                 self.sums[element.parent.number] += self.density[element.number]
+        # A single paragraph mustn't outweigh the parent to which it adds its density.
+        has_lines = {element.parent for element in elements if element.tag not in INLINE}
+        for element in elements:
+            if element not in has_lines:
+                self.sums[element.number] = min(self.sums[element.number], self.density[element.number])
 
     def content(self) -> list[bool]:
         """For each element, whether its own text belongs to the article."""
-        densest = max(self._candidates(), key=lambda element: self.sums[element.number])
+        densest = self._densest()
         if not self.sums[densest.number]:
             return [False] * len(self.elements)
         path = list(_up_from(densest))
@@ -130,18 +132,33 @@ class _Densities:
             is_content.append(belongs and not self.is_furniture[element.number])
         return is_content
 
-    def _candidates(self) -> list[Element]:
-        """Where the article may be: anywhere, unless the surroundings of a headline say otherwise."""
+    def _densest(self) -> Element:
+        """The element with the greatest sum. One beside the headline goes first, unless its sum is far smaller."""
+
+        def greatest(elements: Iterable[Element]) -> Element:
+            return max(elements, key=lambda element: self.sums[element.number])
+
         shown = [element for element in self.elements if not self.is_furniture[element.number]]
-        headline = next((element for element in shown if element.tag == "h1"), None)
-        around = list(_up_from(headline))
-        frame = next((element for element in around if element.tag in ("article", "main")), None)
-        if frame and self.sums[frame.number]:
-            shown = _within({frame}, shown)
-        if headline and any(element.tag == "p" and element.parent is headline.parent for element in shown):
-            replies = set(_within(self._threads() - set(around), shown))
-            shown = [element for element in shown if element not in replies]
-        return shown
+        headlines = [element for element in shown if element.tag == "h1"]
+        if not headlines:
+            return greatest(shown)
+        around = _above(set(headlines), self.elements)
+        replies = set(_within(self._threads() - around, shown))
+        for tag in ("article", "main"):
+            if frames := {element for element in around if element.tag == tag and self.sums[element.number]}:
+                return greatest(element for element in _within(frames, shown) if element not in replies)
+        story = _within({self._story_of(headlines[-1])}, shown)
+        near = greatest(element for element in story if element not in replies)
+        far = greatest(element for element in shown if element not in replies or not self._has_prose(near))
+        return near if self.sums[near.number] >= _LEAST_PART_SHARE * self.sums[far.number] else far
+
+    def _story_of(self, headline: Element) -> Element:
+        """The closest element around a headline that has prose besides; the body if none has."""
+        besides = self.chars[headline.number]
+        return next((element for element in _up_from(headline) if self._has_prose(element, besides)), self.elements[0])
+
+    def _has_prose(self, element: Element, besides: int = 0) -> bool:
+        return self.chars[element.number] - self.link_chars[element.number] - besides > _BYLINE_CHARS
 
     def _threads(self) -> set[Element]:
         """The elements that consist of posts: boxes that open with a few words, such as a name, but no heading."""
@@ -178,10 +195,7 @@ def _furniture(elements: list[Element], chars: list[int]) -> list[bool]:
     Sites also wrap a whole page in a form, or name a wrapper after its sidebar. What holds the ``main`` element, or
     the headline along with most of the page's text, is therefore no furniture.
     """
-    wrappers = set()
-    for element in reversed(elements[1:]):
-        if element.tag == "main" or element in wrappers:
-            wrappers.update((element, element.parent))
+    wrappers = _above({element for element in elements if element.tag == "main"}, elements)
     headline = next((element for element in elements if element.tag == "h1"), None)
     wrappers.update(e for e in _up_from(headline) if 2 * chars[e.number] > chars[0] and e.tag not in ("header", "nav"))
 
@@ -221,6 +235,15 @@ def _within(roots: set[Element], elements: list[Element]) -> list[Element]:
     return list(inside)
 
 
+def _above(leaves: set[Element], elements: list[Element]) -> set[Element]:
+    """The leaves and all their ancestors, among elements in page order."""
+    found = set(leaves)
+    for element in reversed(elements[1:]):
+        if element in found:
+            found.add(element.parent)
+    return found
+
+
 def _up_from(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

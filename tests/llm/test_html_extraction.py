@@ -31,6 +31,10 @@ LAYOUTS = {
     f'<div class="y">{LINKS}</div><div class="x"><p>{SECOND}</p></div></div>',
     "in distant parts": f'<div><div class="x"><h1>{TITLE}</h1><p>{FIRST}</p><p>Yes.</p></div>{LINKS}</div>'
     f'<div class="y">{NOTICE}</div><div>{LINKS}<div class="x"><p>{SECOND}</p></div></div>',
+    "longer notice": f"<div><h1>Site</h1>{LINKS}</div><div>{STORY}</div><div><p>{prose(21, 200)}</p></div>",
+    "boxes as paragraphs": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><div>{FIRST} <a href=y>Yes.</a></div>"
+    f"<div><i></i>{SECOND}<b></b><i></i></div></div>",
+    "boxed headline": f"<div>{LINKS}</div><div><div><h1>{TITLE}</h1></div>{BODY}</div><div>{NOTICE}</div>",
     "bare": STORY,
 }
 
