@@ -47,7 +47,7 @@ def corrections(records: DataFrame) -> DataFrame:
     version = F.struct("arrival", *_CONTENT)
     changed = [F.when(~F.col("first")[name].eqNullSafe(F.col("last")[name]), name) for name in _CONTENT]
     return (
-        _versions(accepted(records).join(_corrected_keys(records), list(_REPORT_KEY), "left_semi"))
+        _versions(accepted(records).join(_repeated_keys(records), list(_REPORT_KEY), "left_semi"))
         .groupBy(*_REPORT_KEY)
         .agg(
             F.count("*").alias("n_versions"),
@@ -63,22 +63,22 @@ def corrections(records: DataFrame) -> DataFrame:
 
 def current_reports(records: DataFrame) -> DataFrame:
     """Each valid report once, in its last version. One without a stamp corrects no other."""
-    valid, corrected = accepted(records), _corrected_keys(records)
-    unchanged = valid.join(corrected, list(_REPORT_KEY), "left_anti").select(*_REPORT_KEY, *_CONTENT).distinct()
+    valid, repeated, key = accepted(records), _repeated_keys(records), list(_REPORT_KEY)
+    reports = valid.select(*key, *_CONTENT)
+    sent_once = reports.where(F.isnotnull("sent_at")).join(repeated, key, "left_anti")
     last_versions = (
-        _versions(valid.join(corrected, list(_REPORT_KEY), "left_semi"))
-        .groupBy(*_REPORT_KEY)
+        _versions(valid.join(repeated, key, "left_semi"))
+        .groupBy(*key)
         .agg(F.max_by(F.struct(*_CONTENT), "arrival").alias("content"))
+        .select(*key, "content.*")
     )
-    return unchanged.union(last_versions.select(*_REPORT_KEY, "content.*"))
+    return sent_once.union(last_versions).union(reports.where(F.isnull("sent_at")).distinct())
 
 
-def _corrected_keys(records: DataFrame) -> DataFrame:
-    """The keys of the stamped reports that came in several versions. Only their few records have to be sorted."""
-    stamped = accepted(records).where(F.isnotnull("sent_at"))
-    content = F.xxhash64(*_CONTENT, *map(F.isnull, _CONTENT))
-    keys = stamped.groupBy(*_REPORT_KEY).agg((F.min(content) < F.max(content)).alias("is_corrected"))
-    return materialize(keys.where("is_corrected").drop("is_corrected"))
+def _repeated_keys(records: DataFrame) -> DataFrame:
+    """The keys of the stamped reports that came more than once. Only their few records have to be sorted."""
+    keys = accepted(records).where(F.isnotnull("sent_at")).groupBy(*_REPORT_KEY).count()
+    return materialize(keys.where("count > 1").drop("count"))
 
 
 def _versions(records: DataFrame) -> DataFrame:
