@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+_KEY = "struct<lacks_id: boolean, doc_id: bigint, digest: bigint>"
 
 
 def doc_id() -> Column:
@@ -27,7 +28,8 @@ def document_key(*content: str) -> Column:
     It is the id and a hash of the content columns. Keys sort by id, nulls last, and are never null themselves.
     """
     digest = F.xxhash64(*(part for name in content for part in (F.isnull(name), text_or_empty(name))))
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), doc_id(), digest.alias("digest")).alias("key")
+    # A stored key has this type. With stricter fields, a join to stored keys would cast these and shuffle them again.
+    return F.struct(F.isnull("doc_id"), doc_id(), digest).cast(_KEY).alias("key")
 
 
 def keyed_rows(documents: DataFrame, *content: str) -> DataFrame:
