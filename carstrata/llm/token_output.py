@@ -8,13 +8,14 @@ lost executor leaves nothing half done. The Parquet table ``_manifest``, written
 import uuid
 import zlib
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,8 +30,8 @@ from carstrata.storage.location import Location
 
 _MANIFEST = "_manifest"
 _FILES = "file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
-_CHUNK_BYTES = 2**22
-# A Python worker remembers the ids of this many short pre-tokens, which takes about 100 MB.
+_CHUNK_BYTES = 2**21
+# A Python worker remembers the ids of this many short pre-tokens, which takes about 25 MB.
 _MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 650_000, 32
 
 
@@ -95,28 +96,33 @@ class _DocumentEncoder:
     def __init__(self, vocabulary: Vocabulary, end_id: int):
         self.encoder, self.end_id = encoder_for(vocabulary), end_id
         self.id_type = np.dtype(np.uint16 if max(self.encoder.n_ids - 1, end_id) < 2**16 else np.uint32)
-        self._remembered: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, doc_ids: pa.Array, texts: Texts) -> EncodedDocuments:
         """The texts' ids, each followed by the end id."""
         pre_tokens, offsets = self.encoder.split(texts)
-        packed = [*self._packed_ids(as_bytes(pre_tokens.dictionary)), self._pack([self.end_id])]
+        packed = pa.concat_arrays([self._packed_ids(pre_tokens.dictionary), self._pack([[self.end_id]])])
         entries = np.insert(pre_tokens.indices.to_numpy(), offsets[1:], len(packed) - 1)
-        stream = Texts.of(pa.array(packed, pa.large_binary()).take(entries))
+        stream = Texts.of(packed.take(entries))
         lengths = np.diff(stream.offsets[offsets + np.arange(len(offsets))]) // self.id_type.itemsize
         return EncodedDocuments(doc_ids, lengths, stream.data.view(self.id_type))
 
-    def _packed_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
-        packed = list(map(self._remembered.get, pre_tokens))
-        new = [i for i, ids in enumerate(packed) if ids is None]
-        for i, ids in zip(new, self.encoder.encode([pre_tokens[i] for i in new]), strict=True):
-            packed[i] = self._pack(ids)
-        short = ((pre_tokens[i], packed[i]) for i in new if len(pre_tokens[i]) <= _MAX_REMEMBERED_BYTES)
-        self._remembered.update(islice(short, _MAX_REMEMBERED - len(self._remembered)))
-        return packed
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each pre-token, as the bytes that go into a file."""
+        places = pc.index_in(self._known, distinct)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        unseen = distinct.take(new)
+        unseen_ids = self._pack(self.encoder.encode(as_bytes(unseen)))
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), unseen_ids])
+        if room := _MAX_REMEMBERED - len(self._known):
+            short = np.flatnonzero(pc.binary_length(unseen).to_numpy() <= _MAX_REMEMBERED_BYTES)[:room]
+            self._known = pa.concat_arrays([self._known, unseen.take(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, unseen_ids.take(short)])
+        return ids.take(np.argsort(np.concatenate([old, new])))
 
-    def _pack(self, ids: list[int]) -> bytes:
-        return array(self.id_type.char, ids).tobytes()
+    def _pack(self, id_lists: Iterable[list[int]]) -> pa.Array:
+        return pa.array([array(self.id_type.char, ids).tobytes() for ids in id_lists], pa.large_binary())
 
 
 _document_encoder = lru_cache(maxsize=1)(_DocumentEncoder)
@@ -144,6 +150,8 @@ def _write_range(
                 counts += len(batch["documents"].values), batch["attention_mask"].values.true_count, len(batch)
         files.move(attempt, f"{path}/{name}")
         yield pa.record_batch([[name], *counts[:, None]], ["file", "n_documents", "n_tokens", "n_sequences"])
+    # The worker lives on, idle or in other stages, and its memory counts against the executor's all that time.
+    pa.default_memory_pool().release_unused()
 
 
 def _until_full(chunks: Iterator[EncodedDocuments], n_ids: int) -> Iterator[EncodedDocuments]:
