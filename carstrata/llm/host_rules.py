@@ -28,8 +28,11 @@ class QualityRules:
     """The limits for a document and for a host.
 
     A document that breaks one of the first two, the base rules, is rejected by itself. Breaking any counts against
-    its host. A host is rejected if its shrunk failure rate exceeds both ``max_host_failure_rate`` and the rate of
-    the corpus, by more than ``host_margin`` standard deviations of its posterior.
+    its host. A host is rejected if its shrunk failure rate exceeds ``max_host_failure_rate`` by more than
+    ``host_margin`` standard deviations of its posterior.
+
+    Where much of the corpus fails, ordinary hosts would be over that limit. It then rises to the rate of a host that
+    also fails ``min_host_excess`` of the documents that pass elsewhere.
     """
 
     min_words: int = 50
@@ -39,6 +42,7 @@ class QualityRules:
     mean_word_chars: tuple[float, float] = (2.0, 15.0)
     max_host_failure_rate: float = 0.5
     host_margin: float = 1.0
+    min_host_excess: float = 0.25
 
 
 class BetaPrior(NamedTuple):
@@ -88,7 +92,8 @@ def host_verdicts(hosts: DataFrame, rules: QualityRules) -> DataFrame:
     evidence = F.col("n_documents") + prior.strength
     rate = (F.col("n_failed") + prior.mean * prior.strength) / evidence
     deviation = F.sqrt(rate * (1 - rate) / (evidence + 1))
-    is_rejected = rate - rules.host_margin * deviation > max(rules.max_host_failure_rate, prior.mean)
+    limit = max(rules.max_host_failure_rate, prior.mean + rules.min_host_excess * (1 - prior.mean))
+    is_rejected = rate - rules.host_margin * deviation > limit
     return hosts.select("host", rate.alias("host_failure_rate"), is_rejected.alias("host_rejected"))
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from carstrata.crosscheck import crosscheck_sql
-from carstrata.llm.host_rules import MEASURES, drop_rejected, fit_prior, judge_documents
+from carstrata.llm.host_rules import MEASURES, QualityRules, drop_rejected, fit_prior, host_verdicts, judge_documents
 from carstrata.llm.queries import quality_rules
 from tests.builders import frame, rows_of
 from tests.compare import assert_same_rows, run_sql
@@ -48,6 +48,15 @@ def test_a_bad_host_loses_its_clean_documents_and_a_small_one_gets_the_benefit_o
     assert rows_of(drop_rejected(corpus)) == rows_of(corpus.where("doc_id > 30 AND doc_id <> 35"))
 
 
+@pytest.mark.parametrize("usual_rate", [0.1, 0.5, 0.6, 0.8])
+def test_only_a_host_far_worse_than_the_corpus_is_rejected(spark, usual_rate):
+    draw = random.Random(2)
+    hosts = [(f"usual{n}", 2000, draw.binomialvariate(2000, usual_rate + draw.uniform(-0.02, 0.02))) for n in range(40)]
+    types = {"host": "string", "n_documents": "bigint", "n_failed": "bigint"}
+    verdicts = host_verdicts(frame(spark, types, [*hosts, ("junk", 2000, 1900)]), QualityRules())
+    assert rows_of(verdicts.where("host_rejected"), "host") == [("junk",)]
+
+
 def test_the_prior_is_that_from_which_the_hosts_were_drawn(spark):
     draw = random.Random(1)
     hosts = [(n, draw.binomialvariate(n, draw.betavariate(2, 8))) for n in draw.choices(range(1, 60), k=5000)]
