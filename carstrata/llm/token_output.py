@@ -1,8 +1,9 @@
 """Writing a corpus as token ids for training, and reading it back.
 
-The documents are range-sorted, and each task encodes its range and streams it into files of the format in
-``sequence_files``. A file gets its name only when it is complete, and a repeated task writes the same bytes, so a
-lost executor leaves nothing half done. The Parquet table ``_manifest``, written last, lists the files in order.
+The documents are range-sorted, unless they are stored in order already. Each task encodes its *runs* of consecutive
+documents and streams them into files of the format in ``sequence_files``, whose names sort in the documents' order.
+A file gets its name only when it is complete, and a repeated task writes the same bytes, so a lost executor leaves
+nothing half done. The Parquet table ``_manifest``, written last, lists the files in order.
 """
 
 import uuid
@@ -11,13 +12,13 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,25 +54,38 @@ def write_tokens(
     all fit, and else 32. A null text is empty and gives just the end id. Null ids come last, rows with the same id
     go by a hash of their text, and repeated rows are all written. Without documents there are no files.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
-    vocabulary, target = Vocabulary.read(spark, tokenizer_file), Location(spark, folder)
-    if target.children("*"):
-        raise FileExistsError(f"{target} isn't empty")
-    target.make_folder()
     # Rows that tie up to the hash are interchangeable. The last key lets a flood of them span several ranges.
     place = F.struct(*order, F.isnull("doc_id"), doc_id(), F.xxhash64(text_or_empty()), F.spark_partition_id())
-    files = (
+    runs = (
         documents.select(place.alias("place"), doc_id(), text_or_empty())
         .repartitionByRange("place")
         .sortWithinPartitions("place")
-        .drop("place")
-        .mapInArrow(partial(_write_range, target.path, vocabulary, layout), _FILES)
+        .select(F.format_string("%08d", F.spark_partition_id()).alias("run"), "doc_id", "text")
     )
-    # This window has one row per file.
-    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    files.withColumn("start", start).write.parquet((target / _MANIFEST).path)
-    return read_manifest(spark, folder)
+    return _write(runs, folder, tokenizer_file, layout)
+
+
+def write_tokens_as_stored(documents: DataFrame, folder: str, tokenizer_file: str, layout: TokenLayout) -> DataFrame:
+    """Like ``write_tokens``, in the order that the rows have in the numbered Parquet files of a sorted table.
+
+    Rows that come straight from those files are encoded where they are read, and no text is shuffled. Rows that went
+    through further steps are sorted back into that order, and those that lie in no Parquet file go by id.
+    """
+    try:
+        stored = documents.metadataColumn("_metadata")
+        file = F.struct(F.length(stored["file_name"]), stored["file_name"], stored["file_path"]).alias("file")
+        block, row = stored["file_block_start"].alias("block"), stored["row_index"].alias("row")
+        rows = documents.select(file, block, row, doc_id(), text_or_empty())
+    except AnalysisException:
+        return write_tokens(documents, folder, tokenizer_file, layout)
+    if not _is_plain_scan(documents):
+        return write_tokens(rows, folder, tokenizer_file, layout, [F.col("file"), F.col("row")])
+    # This table has 12 bytes per file, far less than the listing that Spark keeps of them.
+    number = F.row_number().over(Window.orderBy("file")) - 1
+    numbers = rows.select("file").distinct().select(F.xxhash64("file").alias("file_hash"), number.alias("number"))
+    numbered = rows.join(F.broadcast(numbers), F.xxhash64("file") == F.col("file_hash"), "left")
+    runs = numbered.select(F.format_string("%08d-%013d", "number", "block").alias("run"), "doc_id", "text")
+    return _write(runs, folder, tokenizer_file, layout)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,11 +142,45 @@ class _DocumentEncoder:
 _document_encoder = lru_cache(maxsize=1)(_DocumentEncoder)
 
 
-def _write_range(
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the plan only reads files, so that each task gets whole blocks of them in their stored order."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
+def _write(runs: DataFrame, folder: str, tokenizer_file: str, layout: TokenLayout) -> DataFrame:
+    """Write rows of ``(run, doc_id, text)``. Those of a run must follow each other in one task."""
+    spark = runs.sparkSession
+    ship_package(spark)
+    vocabulary, target = Vocabulary.read(spark, tokenizer_file), Location(spark, folder)
+    if target.children("*"):
+        raise FileExistsError(f"{target} isn't empty")
+    target.make_folder()
+    files = runs.mapInArrow(partial(_write_runs, target.path, vocabulary, layout), _FILES)
+    # This window has one row per file.
+    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
+    files.withColumn("start", start).write.parquet((target / _MANIFEST).path)
+    return read_manifest(spark, folder)
+
+
+def _write_runs(
     folder: str, vocabulary: Vocabulary, layout: TokenLayout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents, and give a row of ``_FILES`` for each file."""
-    encoder = _document_encoder(vocabulary, layout.end_id)
+    for run, of_run in groupby(_cut_at_runs(batches), lambda batch: batch["run"][0].as_py()):
+        yield from _write_run(folder, run, _document_encoder(vocabulary, layout.end_id), layout, of_run)
+    # The worker lives on, idle or in other stages, and its memory counts against the executor's all that time.
+    pa.default_memory_pool().release_unused()
+
+
+def _cut_at_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end in pairwise([0, *pc.run_end_encode(batch["run"]).run_ends.to_pylist()]):
+            yield batch.slice(first, end - first)
+
+
+def _write_run(
+    folder: str, run: str, encoder: _DocumentEncoder, layout: TokenLayout, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     schema = sequence_schema(layout.sequence_length, encoder.id_type)
     files, path = _file_system(folder)
     chunks = (
@@ -141,7 +189,7 @@ def _write_range(
         for first, texts in Texts.of(batch["text"]).chunks(min(_CHUNK_BYTES, layout.file_ids))
     )
     for number, first_chunk in enumerate(chunks):
-        name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.arrows"
+        name = f"tokens-{run}-{number:06d}.arrows"
         attempt, counts = f"{path}/_{name}.{uuid.uuid4().hex}", np.zeros(3, np.int64)
         of_file = _until_full(chain([first_chunk], chunks), layout.file_ids)
         with files.open_output_stream(attempt) as sink, pa.ipc.new_stream(sink, schema) as writer:
@@ -150,8 +198,6 @@ def _write_range(
                 counts += len(batch["documents"].values), batch["attention_mask"].values.true_count, len(batch)
         files.move(attempt, f"{path}/{name}")
         yield pa.record_batch([[name], *counts[:, None]], ["file", "n_documents", "n_tokens", "n_sequences"])
-    # The worker lives on, idle or in other stages, and its memory counts against the executor's all that time.
-    pa.default_memory_pool().release_unused()
 
 
 def _until_full(chunks: Iterator[EncodedDocuments], n_ids: int) -> Iterator[EncodedDocuments]:
