@@ -5,8 +5,7 @@ All but the last return the columns of their input, whatever these are called. E
 nulls in any column and repeated rows; the operator that it calls says what becomes of them.
 """
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carstrata.llm.curriculum import mix, schedules_in_turn
@@ -14,7 +13,7 @@ from carstrata.llm.decontamination import drop_contaminated
 from carstrata.llm.host_rules import drop_rejected
 from carstrata.llm.near_duplicates import drop_near_duplicates
 from carstrata.llm.queries import MIX, MIX_SCHEDULES, TRAINING_LAYOUT, TRAINING_TOKENIZER, corpus_table
-from carstrata.llm.token_output import read_checksums, write_tokens
+from carstrata.llm.token_output import read_checksums, write_tokens_as_stored
 from carstrata.llm.tokenizer import tokenizer_path
 from carstrata.storage.scratch import materialize, scratch_folder
 
@@ -45,7 +44,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output:
     The result is read back from the files: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and that ``folder``.
     """
     folder = output or scratch_folder(spark).path
-    write_tokens(docs, folder, tokenizer_path(TRAINING_TOKENIZER), TRAINING_LAYOUT, _stored_order(docs))
+    write_tokens_as_stored(docs, folder, tokenizer_path(TRAINING_TOKENIZER), TRAINING_LAYOUT)
     return read_checksums(spark, folder).withColumn("folder", F.lit(folder))
 
 
@@ -65,12 +64,3 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         target = {"output": output} if stage is write_token_files else {}
         docs = materialize(stage(spark, docs, sf_dir, **target))
     return docs
-
-
-def _stored_order(docs: DataFrame) -> list[Column]:
-    """The order of rows in the numbered Parquet files of a sorted result; none if they aren't read from files."""
-    try:
-        stored = docs.metadataColumn("_metadata")
-    except AnalysisException:
-        return []
-    return [F.length(stored["file_name"]), stored["file_name"], stored["row_index"]]
