@@ -111,37 +111,6 @@ def format_conversations(
     )
 
 
-def read_back_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per conversation, counts and SHA-256 digests of the turns and the masked text that its output holds.
-
-    They prove an export against its source. A digest is sequential, so the parts of a long conversation meet again.
-    """
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    content = F.struct(
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.length("text").alias("n_chars"),
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join(template.read_spans(F.col("text"), F.col("loss_spans")), "").alias("masked"),
-    )
-    parts = formatted.withColumn("turns", template.read_turns(F.col("text")))
-    whole = parts.where("n_parts = 1").select("conv_id", F.array(content).alias("parts"))
-    rejoined = parts.where("n_parts > 1").groupBy("conv_id").agg(F.sort_array(F.collect_list(content)))
-
-    def total(field: str) -> Column:
-        return F.aggregate(f"parts.{field}", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
-
-    masked = F.array_join("parts.masked", "")
-    return whole.union(rejoined).select(
-        "conv_id",
-        total("n_turns").alias("n_turns"),
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("bigint").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        total("n_chars").alias("formatted_chars"),
-    )
-
-
 def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     """Add each turn's ``part`` and its conversation's ``n_parts``. Only turns of long conversations are numbered."""
     n_parts = F.ceil(F.count("*") / max_turns).cast("int").alias("n_parts")

@@ -6,7 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from carstrata.llm.chat import ChatTemplate, format_conversations, read_back_digests
+from carstrata.llm.chat import ChatTemplate, format_conversations
+from carstrata.llm.chat_digests import read_back_digests
+from carstrata.session import settings
+from carstrata.storage.scratch import materialize
 from tests.builders import frame, rows_of
 
 TURN_TYPES = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
@@ -56,6 +59,16 @@ def test_a_flooding_conversation_is_formatted_in_bounded_parts(spark):
     ]
 
 
+def test_a_long_conversation_is_digested_batch_by_batch_without_gathering_its_parts(spark):
+    turns = spark.range(200).selectExpr("string(id % 2) AS conv_id", "id AS turn", "'user' AS role", "id AS text")
+    digests = read_back_digests(materialize(format_conversations(turns, max_turns=9)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = rows_of(digests.drop("formatted_chars"))
+    transcripts = ("".join(f"user\n{n}\n" for n in range(first, 200, 2)) for first in (0, 1))
+    assert found == [(str(n), 100, sha256(text), 0, sha256("")) for n, text in enumerate(transcripts)]
+    assert "collect_list" not in digests._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("parts", [{"end": "</part>"}, {"start": "#"}, {"end": "##"}, {"after_role": "x"}])
 def test_a_template_that_could_not_be_read_back_is_refused(parts):
     with pytest.raises(ValueError):

@@ -5,7 +5,8 @@ import pytest
 
 import corpus_pipeline
 from carstrata.llm import queries
-from carstrata.llm.chat import format_conversations, read_back_digests
+from carstrata.llm.chat import format_conversations
+from carstrata.llm.chat_digests import read_back_digests
 from carstrata.storage.scratch import materialize
 from tests.builders import arrow_table, rows_of
 from tests.llm.corpus import DOCUMENT_TYPES, awkward_rows, documents, prose
