@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carstrata.llm.documents import WORD, document_key, keyed_rows, text_or_empty, words
+from carstrata.llm.documents import WORD, doc_id, text_or_empty, words
 from carstrata.operators.joins import skewed_left_join
 from carstrata.storage.scratch import materialize
 
@@ -58,14 +58,26 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     The host is the domain of ``source`` if that is a URL, and else its text. A document without a source stands or
     falls by the base rules. A null text has no words, repeated rows count each time, and null ids are passed on.
     """
+    checked = _checked(materialize(_measured(documents, doc_id())), rules)
     verdict = ("base_failed", "kept", "rule_failed", "host", "host_failure_rate", "host_rejected")
-    return _judged(documents, rules).select("key.doc_id", *MEASURES, *verdict)
+    return (
+        skewed_left_join(checked, host_verdicts(_per_host(checked), rules), ["host"], "has_host")
+        .withColumn("host_rejected", F.col("has_host") & F.col("host_rejected"))
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
+        .select(F.col("document").alias("doc_id"), *MEASURES, *verdict)
+    )
 
 
 def drop_rejected(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps."""
-    rejected = materialize(_judged(documents, rules).where(~F.col("kept")).select("key").distinct())
-    return keyed_rows(documents, "text", "source").join(rejected, "key", "left_anti").select("row.*")
+    """The rows that ``judge_documents`` keeps.
+
+    They are stored once beside their measures, so no text is shuffled unless too many hosts are rejected to broadcast.
+    """
+    checked = _checked(materialize(_measured(documents, F.struct("*"))), rules)
+    rejected = materialize(host_verdicts(_per_host(checked), rules).where("host_rejected").select("host"))
+    passed = checked.where(~F.col("base_failed")).select("host", "document")
+    marked = skewed_left_join(passed, rejected, ["host"], "host_rejected")
+    return marked.where(~F.col("host_rejected")).select("document.*")
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
@@ -97,15 +109,9 @@ def host_verdicts(hosts: DataFrame, rules: QualityRules) -> DataFrame:
     return hosts.select("host", rate.alias("host_failure_rate"), is_rejected.alias("host_rejected"))
 
 
-def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    checked = _checked(materialize(_measured(documents)), rules)
+def _per_host(checked: DataFrame) -> DataFrame:
     counts = F.count("*").alias("n_documents"), F.count_if("rule_failed").alias("n_failed")
-    hosts = materialize(checked.where(F.isnotnull("host")).groupBy("host").agg(*counts))
-    return (
-        skewed_left_join(checked, host_verdicts(hosts, rules), ["host"], "has_host")
-        .withColumn("host_rejected", F.col("has_host") & F.col("host_rejected"))
-        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
-    )
+    return materialize(checked.where(F.isnotnull("host")).groupBy("host").agg(*counts))
 
 
 def _checked(measured: DataFrame, rules: QualityRules) -> DataFrame:
@@ -120,11 +126,11 @@ def _checked(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return measured.withColumns({"base_failed": base_failed, "rule_failed": rule_failed})
 
 
-def _measured(documents: DataFrame) -> DataFrame:
-    """Each row's ``key``, ``host`` and measures. An array that is used twice gets a column, and so is built once."""
+def _measured(documents: DataFrame, document: Column) -> DataFrame:
+    """Each row's ``document``, ``host`` and measures. An array that is used twice gets a column, to be built once."""
     text = F.col("text")
     split = (
-        documents.select(document_key("text", "source"), _host(text_or_empty("source")).alias("host"), text_or_empty())
+        documents.select(document.alias("document"), _host(text_or_empty("source")).alias("host"), text_or_empty())
         .withColumns({"words": words(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
         .withColumn("hashes", _window_hashes(F.col("words")))
         .withColumn("windows", _suspect_windows(F.col("words"), F.col("hashes")))
@@ -138,7 +144,7 @@ def _measured(documents: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_covered(F.col("repeats")),
     }
-    return split.select("key", "host", *(value.cast("bigint").alias(name) for name, value in measures.items()))
+    return split.select("document", "host", *(value.cast("bigint").alias(name) for name, value in measures.items()))
 
 
 def _host(source: Column) -> Column:

@@ -36,7 +36,8 @@ prior AS (
 ),
 verdicts AS (
     SELECT host, (n * rate + strength * usual) / (n + strength) AS shrunk,
-        shrunk - sqrt(shrunk * (1 - shrunk) / (n + strength + 1)) > greatest(0.5, usual + 0.25 * (1 - usual)) AS is_rejected
+        shrunk - sqrt(shrunk * (1 - shrunk) / (n + strength + 1))
+            > greatest(0.5, usual + 0.25 * (1 - usual)) AS is_rejected
     FROM hosts, prior
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,

@@ -8,6 +8,7 @@ import pytest
 from carstrata.crosscheck import crosscheck_sql
 from carstrata.llm.host_rules import MEASURES, QualityRules, drop_rejected, fit_prior, host_verdicts, judge_documents
 from carstrata.llm.queries import quality_rules
+from carstrata.session import settings
 from tests.builders import frame, rows_of
 from tests.compare import assert_same_rows, run_sql
 from tests.llm import brute_force
@@ -48,6 +49,18 @@ def test_a_bad_host_loses_its_clean_documents_and_a_small_one_gets_the_benefit_o
     assert rows_of(drop_rejected(corpus)) == rows_of(corpus.where("doc_id > 30 AND doc_id <> 35"))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["2k", "-1"])
+def test_texts_are_shuffled_only_if_the_rejected_hosts_cannot_be_broadcast(spark, broadcast_limit):
+    short = [(100 + n, f"too short {n}", "junk") for n in range(2000)]
+    clean = [(5000 + n, prose(n), f"good{n % 4}") for n in range(1000)]
+    corpus = documents(spark, [*short, (99, prose(99), "junk"), *clean, (None, prose(1), None)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = drop_rejected(corpus)
+        is_shuffled = "hashpartitioning" in kept._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(kept) == rows_of(corpus.where("source IS DISTINCT FROM 'junk'"))
+    assert is_shuffled == (broadcast_limit == "-1")
+
+
 @pytest.mark.parametrize("usual_rate", [0.1, 0.5, 0.6, 0.8])
 def test_only_a_host_far_worse_than_the_corpus_is_rejected(spark, usual_rate):
     draw = random.Random(2)
