@@ -43,17 +43,12 @@ class LeakSettings:
 
     Items of fewer than ``shingle_words`` words can't be told from ordinary text and match nothing.
 
-    Items of nearly equal length share a window size: their number of word pairs, cut to ``size_digits`` leading binary
-    digits. With four, a fingerprint covers over 8/9 of its item, and each doubling of length adds only eight sizes.
-    Verification always covers the whole item.
-
     ``words_per_pass`` bounds what is broadcast: a larger benchmark takes more passes, with the same result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 11
-    size_digits: int = 4
     words_per_pass: int = 500_000
 
     def __post_init__(self) -> None:
@@ -61,10 +56,8 @@ class LeakSettings:
             raise ValueError("a shingle needs at least two words")
 
     def window_size(self, n_words: int) -> int:
-        """The number of word pairs, from the first on, behind the fingerprint of an item of this length."""
-        n_pairs = max(n_words - 1, 0)
-        n_cut = max(n_pairs.bit_length() - self.size_digits, 0)
-        return n_pairs >> n_cut << n_cut
+        """The number of word pairs behind the fingerprint of an item of this length: all that it has."""
+        return max(n_words - 1, 0)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:

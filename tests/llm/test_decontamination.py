@@ -78,3 +78,7 @@ def test_a_preamble_that_all_items_share_is_no_leak_by_itself(spark):
     found = find_leaks(corpus, benchmark(spark, items))
     assert rows_of(found, "doc_id", "leaks.item_id") == [(1, []), (2, [7])]
     assert rows_of(drop_contaminated(corpus, benchmark(spark, []))) == rows_of(corpus)
+
+
+def test_a_window_is_as_long_as_its_item():
+    assert [LeakSettings().window_size(n_words) for n_words in range(1, 400)] == list(range(399))
