@@ -1,8 +1,9 @@
 """Finding the documents in which a benchmark's items have leaked.
 
-Windows of the items' sizes slide over every word of every document, and each gets a SimHash of its word pairs.
-A multi-index table gives all items of that size whose own fingerprint lies within the radius. Each such candidate
-is then verified on the words themselves, by the weighted share of the item's shingles that the document has there.
+Windows of the items' sizes slide over every word of every document. Each gets a SimHash of its word pairs, unless it
+holds too few of the benchmark's shingles to leak any item. A multi-index table gives all items of that size whose own
+fingerprint lies within the radius, which follows from the least similarity of a leak. Each such candidate is then
+verified on the words themselves, by the weighted share of the item's shingles in the document's best window.
 A shingle weighs by its rarity among the items, so a preamble that many items share counts for little.
 
 Case, punctuation and spacing are ignored. The items go to the documents, and no document is shuffled.
@@ -13,6 +14,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carstrata.llm.buffers import Texts, as_strings, offsets_of, pair_hashes, run_hashes
+from carstrata.llm.buffers import Texts, as_strings, offsets_of, pair_hashes, run_hashes, spread
 from carstrata.llm.documents import doc_id, text_or_empty
 from carstrata.llm.hamming_index import HammingIndex
-from carstrata.llm.simhash import simhash, window_simhashes
+from carstrata.llm.simhash import radius_for, simhash, window_simhashes
 from carstrata.operators.joins import skewed_join
 from carstrata.shipping import ship_package
 from carstrata.storage.scratch import materialize
@@ -34,12 +36,18 @@ _LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: bigint,
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
 _CHUNK_BYTES = 2**20
 _FINGERPRINTS_PER_STEP = 2**20
+_COMPARISONS_PER_STEP = 2**18
+_CELLS_PER_SHINGLE = 32
+_MISS_CHANCE = 1e-6
 _SEPARATOR, _LETTER, _IDEOGRAPH = range(3)
 
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """A window leaks an item if their fingerprints are within ``radius`` bits and it reaches ``min_similarity``.
+    """A window leaks an item if it reaches ``min_similarity``.
+
+    An item is verified in the texts that have a window within ``radius`` bits of it. Unless it is given, the radius is
+    so wide that a leaking window lies beyond it about once in a million; more often if a few word pairs fill much of it.
 
     Items of fewer than ``shingle_words`` words can't be told from ordinary text and match nothing.
 
@@ -48,7 +56,7 @@ class LeakSettings:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int | None = None
     words_per_pass: int = 500_000
 
     def __post_init__(self) -> None:
@@ -77,13 +85,19 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Leak
 
 
 class _Item(NamedTuple):
-    """An item's words, joined by spaces, their fingerprint, and the weight of each of its shingles in turn."""
+    """An item's words, joined by spaces, their fingerprint, and the hash and weight of each of its shingles in turn."""
 
     item_id: int | None
     words: str
     fingerprint: int
+    shingles: list[int]
     weights: list[float]
 
+    def fewest_shingles(self, similarity: float) -> int:
+        """How many of the shingles a window needs for this similarity if it has the heaviest, rounding allowed for."""
+        reached = np.cumsum(sorted(self.weights, reverse=True))
+        return int(reached.searchsorted((similarity - 1e-9) * reached[-1])) + 1
+
 
 def _with_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     spark = documents.sparkSession
@@ -100,16 +114,18 @@ def _with_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettin
 
 def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """The fields of ``_Item``. A shingle that k of n items have weighs ln(1 + n / k)."""
+    size = settings.shingle_words
 
-    @F.arrow_udf("words array<string>, fingerprint bigint")
+    @F.arrow_udf("words array<string>, fingerprint bigint, shingles array<bigint>")
     def split(texts: pa.Array) -> pa.Array:
         words = _Words(as_strings(texts))
         lists = pa.array(list(map(words.between, words.offsets[:-1], words.offsets[1:])), pa.list_(pa.string()))
         sizes = map(settings.window_size, np.diff(words.offsets).tolist())
         fingerprints = words.fingerprints(words.offsets[:-1], sizes).view(np.int64)
-        return pa.StructArray.from_arrays([lists, fingerprints], ["words", "fingerprint"])
+        hashes, counts = words.shingles(size), np.maximum(np.diff(words.offsets) - size + 1, 0)
+        hashed = pa.array([hashes[first : first + n] for first, n in zip(words.offsets, counts)], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([lists, fingerprints, hashed], ["words", "fingerprint", "shingles"])
 
-    size = settings.shingle_words
     items = benchmark.select(F.col("item_id").cast("bigint"), split(text_or_empty()).alias("split")).distinct()
     items = materialize(items.select("item_id", "split.*", F.monotonically_increasing_id().alias("number")))
     items = items.where(F.size("words") >= size)
@@ -173,6 +189,13 @@ class _Words:
         spans = zip(self._starts[first:end].tolist(), self._ends[first:end].tolist(), strict=True)
         return [self._text[start:stop] for start, stop in spans]
 
+    def shingles(self, n_words: int) -> np.ndarray:
+        """A hash of the ``n_words`` words from each word on, as far as there are so many."""
+        hashes = self.pairs
+        for skip in range(1, n_words - 1):
+            hashes = hashes[:-1] * np.uint64(31) + self.pairs[skip:]
+        return hashes.view(np.int64)
+
     def fingerprints(self, firsts: Iterable[int], sizes: Iterable[int]) -> np.ndarray:
         """The fingerprints of a few windows, given by their first words and their numbers of pairs."""
         windows = zip(firsts, sizes, strict=True)
@@ -190,53 +213,85 @@ def _character_kinds() -> np.ndarray:
 
 
 class _Search:
-    """One pass's items, with an index of their fingerprints for each window size."""
+    """One pass's items, with an index of their fingerprints for each window size, and a sieve for their shingles.
+
+    The sieve holds every shingle of the items and a few others by chance, so its counts are never too low.
+    """
 
     def __init__(self, items: Sequence[_Item], settings: LeakSettings):
         self.settings = settings
         self.items: dict[int, list[_Item]] = defaultdict(list)
         for item in items:
             self.items[settings.window_size(len(item.weights) + settings.shingle_words - 1)].append(item)
-        self.indexes = {
-            size: HammingIndex(np.array([item.fingerprint for item in alike]).view(np.uint64), settings.radius)
-            for size, alike in sorted(self.items.items())
-        }
+        self.fewest, self.indexes = {}, {}
+        for size, alike in sorted(self.items.items()):
+            self.fewest[size] = min(item.fewest_shingles(settings.min_similarity) for item in alike)
+            # Where a few shingles carry most of the weight, a leak has less in common with its item.
+            share = min(settings.min_similarity, self.fewest[size] / len(alike[0].weights), 1)
+            radius = radius_for(share, _MISS_CHANCE) if settings.radius is None else settings.radius
+            self.indexes[size] = HammingIndex(np.array([item.fingerprint for item in alike]).view(np.uint64), radius)
+        shingles = np.concatenate([item.shingles for item in items])
+        self.sieve = np.zeros(1 << (_CELLS_PER_SHINGLE * len(shingles)).bit_length(), bool)
+        self.sieve[shingles & (len(self.sieve) - 1)] = True
 
     def leaks(self, words: _Words) -> list[list[tuple]]:
         """Per text, the best verified window of each item that has one."""
         leaks = [[] for _ in words.offsets[1:]]
-        windows = defaultdict(list)
-        for text, size, entry, first in (*self._close_windows(words), *self._close_short_texts(words)):
-            windows[text, size, entry].append(first)
-        for (text, size, entry), firsts in windows.items():
-            item, (start, end) = self.items[size][entry], words.offsets[text : text + 2].tolist()
-            similarity, first, n_words = self._best_window(item, words, sorted(firsts), end)
-            if similarity >= self.settings.min_similarity:
-                leaks[text].append((item.item_id, similarity, first - start, n_words))
+        shingles = words.shingles(self.settings.shingle_words)
+        is_known = self.sieve.take(shingles & (len(self.sieve) - 1))
+        candidates = defaultdict(lambda: defaultdict(set))
+        for text, size, entry in chain(self._close_windows(words, is_known), self._close_short_texts(words, is_known)):
+            candidates[text][size].add(entry)
+        for text, close in candidates.items():
+            start, end = words.offsets[text : text + 2].tolist()
+            own = slice(start, end - self.settings.shingle_words + 1)
+            known = set(shingles[own][is_known[own]].tolist())
+            for item in (self.items[size][entry] for size, entries in close.items() for entry in entries):
+                if not known.isdisjoint(item.shingles) and (firsts := self._rich_windows(item, shingles[own], start)):
+                    similarity, first, n_words = self._best_window(item, words, firsts, end)
+                    if similarity >= self.settings.min_similarity:
+                        leaks[text].append((item.item_id, similarity, first - start, n_words))
         return leaks
 
-    def _close_windows(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, the item's size and entry, and the first word of each window within the radius of an item."""
-        sizes = list(self.indexes)
-        n_windows = _FINGERPRINTS_PER_STEP // len(sizes)
-        for step in range(0, len(words.pairs), n_windows):
-            fingerprints = window_simhashes(words.pairs[step:], sizes, min(n_windows, len(words.pairs) - step))
-            for (size, index), of_size in zip(self.indexes.items(), fingerprints, strict=True):
-                for window, entry in index.search(of_size):
-                    first = step + window
-                    text = int(words.offsets.searchsorted(first, "right")) - 1
-                    if first + size < words.offsets[text + 1]:
-                        yield text, size, entry, first
-
-    def _close_short_texts(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
+    def _close_windows(self, words: _Words, is_known: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, and the item's size and entry, for each window that could leak and is within an item's radius."""
+        sizes, spare = list(self.indexes), self.settings.shingle_words - 2
+        n_known = offsets_of(np.pad(is_known, (0, sizes[-1] + spare)))
+        in_widest = n_known[sizes[-1] - spare :][: len(words.pairs)] - n_known[: len(words.pairs)]
+        places = _covered(np.flatnonzero(in_widest >= min(self.fewest.values())), sizes[-1], len(words.pairs))
+        pairs, n_windows = words.pairs[places], _FINGERPRINTS_PER_STEP // len(sizes)
+        for step in range(0, len(places), n_windows):
+            firsts = places[step : step + n_windows]
+            texts = words.offsets.searchsorted(firsts, "right") - 1
+            n_left = words.offsets[texts + 1] - firsts
+            for size, fingerprints in zip(sizes, window_simhashes(pairs[step:], sizes, len(firsts)), strict=True):
+                could_leak = (size < n_left) & (n_known[firsts + size - spare] - n_known[firsts] >= self.fewest[size])
+                yield from self._close_items(size, texts[could_leak], fingerprints[could_leak])
+
+    def _close_short_texts(self, words: _Words, is_known: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The same for whole texts that are shorter than the window."""
-        n_pairs = np.diff(words.offsets) - 1
-        texts = np.flatnonzero((n_pairs >= self.settings.shingle_words - 1) & (n_pairs < max(self.indexes)))
+        n_pairs, spare = np.diff(words.offsets) - 1, self.settings.shingle_words - 2
+        n_known = np.diff(np.flatnonzero(is_known).searchsorted(words.offsets))
+        is_short = (n_pairs > spare) & (n_pairs < max(self.indexes))
+        texts = np.flatnonzero(is_short & (n_known >= min(self.fewest.values())))
         fingerprints = words.fingerprints(words.offsets[texts], n_pairs[texts])
-        for size, index in self.indexes.items():
-            for query, entry in index.search(fingerprints):
-                if n_pairs[text := int(texts[query])] < size:
-                    yield text, size, entry, int(words.offsets[text])
+        for size, fewest in self.fewest.items():
+            could_leak = (n_pairs[texts] < size) & (n_known[texts] >= fewest)
+            yield from self._close_items(size, texts[could_leak], fingerprints[could_leak])
+
+    def _close_items(self, size: int, texts: np.ndarray, fingerprints: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Look up windows of these texts, so few at a time that there is room even if all items are close."""
+        n_queries = max(_COMPARISONS_PER_STEP // len(self.items[size]), 1)
+        for step in range(0, len(texts), n_queries):
+            owners = texts[step : step + n_queries].tolist()
+            for query, entry in self.indexes[size].search(fingerprints[step : step + n_queries]):
+                yield owners[query], size, entry
+
+    def _rich_windows(self, item: _Item, shingles: np.ndarray, start: int) -> list[int]:
+        """The first words of all windows with enough of an item's shingles, in a text that begins at ``start``."""
+        n_shared, width = offsets_of(np.isin(shingles, item.shingles)), min(len(item.shingles), len(shingles))
+        is_rich = n_shared[width:] - n_shared[:-width] >= item.fewest_shingles(self.settings.min_similarity)
+        return (start + np.flatnonzero(is_rich)).tolist()
 
     def _best_window(self, item: _Item, words: _Words, firsts: Sequence[int], end: int) -> tuple[float, int, int]:
         """The similarity, first word and length of the best of these windows, in a text that stops before ``end``."""
@@ -256,3 +311,9 @@ class _Search:
 
     def _shingles(self, words: Sequence[str]) -> list[tuple[str, ...]]:
         return list(zip(*(words[skip:] for skip in range(self.settings.shingle_words))))
+
+
+def _covered(firsts: np.ndarray, size: int, end: int) -> np.ndarray:
+    """The places before ``end`` that windows of a size cover from these ascending first places, each once."""
+    window, place = spread(np.minimum(np.diff(firsts, append=end), size))
+    return firsts[window] + place

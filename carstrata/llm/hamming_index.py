@@ -1,55 +1,38 @@
 """Multi-index hashing (Norouzi, Punjani and Fleet, 2012): all stored fingerprints within a Hamming radius."""
 
-from functools import cache
-
 import numpy as np
 
-from carstrata.llm.buffers import offsets_of, spread
+from carstrata.llm.buffers import spread
 
 _N_BLOCKS = 4
-_BLOCK_VALUES = 2**16
-_BLOCK_STARTS = np.arange(_N_BLOCKS) * _BLOCK_VALUES
 
 
 class HammingIndex:
     """An index of 64-bit fingerprints by each of their four 16-bit blocks.
 
-    Two fingerprints within ``radius`` differ in at most ``radius // 4`` bits of some block. Each block is entered
-    under all values that near to it, so four lookups are sure to find every fingerprint within the radius.
+    Two fingerprints within ``radius`` differ in at most ``radius // 4`` bits of some block, so the cells that near to
+    a query's blocks are sure to hold every fingerprint within the radius. They are sought among the filled cells,
+    as a wide radius reaches thousands of empty ones. The index's size therefore doesn't depend on the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self.fingerprints, self.radius = fingerprints, radius
-        flips = _flips(radius // _N_BLOCKS)
-        cells = (_BLOCK_STARTS[:, None, None] + (_blocks(fingerprints)[:, :, None] ^ flips)).ravel()
-        self._cells, self._sizes = np.unique(cells, return_counts=True)
-        self._starts = offsets_of(self._sizes)
-        self._entries = (np.argsort(cells) // len(flips) % len(fingerprints)).astype(np.int32)
-        self._is_filled = np.zeros((_N_BLOCKS, _BLOCK_VALUES), bool)
-        self._is_filled.put(self._cells, True)
+        self._tables = []
+        for values in _blocks(fingerprints):
+            entries = np.argsort(values)
+            self._tables.append((entries, *np.unique(values[entries], return_index=True, return_counts=True)))
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The index of the query and that of the stored fingerprint, for every pair within the radius."""
-        is_hit = np.zeros(len(queries), bool)
-        for is_filled, values in zip(self._is_filled, _blocks(queries), strict=True):
-            is_hit |= is_filled.take(values, mode="wrap")
-        hits = np.flatnonzero(is_hit)
-        cells = _BLOCK_STARTS[:, None] + np.ascontiguousarray(_blocks(queries[hits]))
-        # Sorted cells are found several times faster, and packing each with its query spares an indirect sort.
-        probes = np.sort((cells << 32 | hits).compress(self._is_filled.take(cells).ravel()))
-        cell = self._cells.searchsorted(probes >> 32)
-        probe, place = spread(self._sizes[cell])
-        query, entry = probes[probe] & 0xFFFFFFFF, self._entries[self._starts[cell][probe] + place]
-        is_close = np.bitwise_count(queries[query] ^ self.fingerprints[entry]) <= self.radius
-        return set(zip(query[is_close].tolist(), entry[is_close].tolist(), strict=True))
+        found = set()
+        for (entries, cells, starts, sizes), values in zip(self._tables, _blocks(queries), strict=True):
+            asking, cell = np.nonzero(np.bitwise_count(values[:, None] ^ cells) <= self.radius // _N_BLOCKS)
+            probe, place = spread(sizes[cell])
+            query, entry = asking[probe], entries[starts[cell][probe] + place]
+            is_close = np.bitwise_count(queries[query] ^ self.fingerprints[entry]) <= self.radius
+            found.update(zip(query[is_close].tolist(), entry[is_close].tolist(), strict=True))
+        return found
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
-
-
-@cache
-def _flips(n_bits: int) -> np.ndarray:
-    """All values of a block with at most so many bits set."""
-    values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-    return values[np.bitwise_count(values) <= n_bits]

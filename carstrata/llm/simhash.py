@@ -1,5 +1,6 @@
 """SimHash (Charikar, 2002): a fingerprint's bit is 1 if it is set in over half of the features' 64-bit hashes."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,6 +21,16 @@ def simhash(hashes: np.ndarray) -> np.uint64:
     return np.packbits(counts > len(hashes) // 2).view(np.uint64)[0]
 
 
+def radius_for(share: float, miss_chance: float) -> int:
+    """The least radius that two sets with this share of their features in common exceed with at most that chance.
+
+    Each bit of their fingerprints differs with a chance of the angle between the sets divided by pi.
+    """
+    flip = math.acos(share) / math.pi
+    chances = [math.comb(64, n_bits) * flip**n_bits * (1 - flip) ** (64 - n_bits) for n_bits in range(65)]
+    return next(radius for radius in range(65) if sum(chances[radius + 1 :]) <= miss_chance)
+
+
 def window_simhashes(hashes: np.ndarray, sizes: Sequence[int], n_windows: int) -> np.ndarray:
     """For each of the ascending sizes, the fingerprints of the windows that start at the first ``n_windows`` features.
 

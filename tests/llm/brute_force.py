@@ -1,5 +1,6 @@
 """Plain Python statements of what the operators compute, without any care for speed."""
 
+import math
 import re
 from collections import Counter
 
@@ -36,6 +37,28 @@ def fingerprint(text: str | None) -> int:
     return majority([xxhash.xxh64_intdigest(shingle.encode(), seed=42) for shingle in shingles])
 
 
+def leaks(texts: list[list[str]], items: list[list[str]], least: float) -> list[list[tuple]]:
+    """Per text, each item's number and the similarity, first word and length of its best window, if that leaks."""
+
+    def shingles(words: list[str]) -> Counter:
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    def weight(counts: Counter) -> float:
+        return sum(n * math.log1p(len(items) / n_holders[shingle]) for shingle, n in counts.items())
+
+    wanted = list(map(shingles, items))
+    n_holders = Counter(shingle for counts in wanted for shingle in counts)
+    found = [[] for _ in texts]
+    for words, in_text, of_text in zip(texts, map(shingles, texts), found):
+        for number, (item, counts) in enumerate(zip(items, wanted)):
+            if not in_text.keys().isdisjoint(counts):
+                windows = [words[i : i + len(item)] for i in range(max(len(words) - len(item), 0) + 1)]
+                shares = [round(weight(counts & shingles(window)) / weight(counts), 12) for window in windows]
+                if (best := max(shares)) >= least:
+                    of_text.append((number, best, shares.index(best), len(windows[0])))
+    return found
+
+
 def components(fingerprints: list[int], radius: int) -> dict[int, frozenset[int]]:
     """Each unsigned fingerprint with all that it reaches in steps of at most ``radius`` bits."""
     found, unseen = {}, set(fingerprints)

@@ -27,7 +27,7 @@ def test_window_fingerprints_equal_brute_force():
     assert simhash(hashes) == brute_force.majority(hashes.tolist())
 
 
-@pytest.mark.parametrize("radius", [0, 3, 4, 11])
+@pytest.mark.parametrize("radius", [0, 3, 4, 11, 19, 30])
 def test_the_index_finds_every_fingerprint_within_the_radius_and_no_other(radius):
     draw = random.Random(radius)
     stored = [draw.getrandbits(64) for _ in range(40)] * 2
@@ -82,3 +82,40 @@ def test_a_preamble_that_all_items_share_is_no_leak_by_itself(spark):
 
 def test_a_window_is_as_long_as_its_item():
     assert [LeakSettings().window_size(n_words) for n_words in range(1, 400)] == list(range(399))
+
+
+def near_copies(item, seed):
+    """An item's words in documents, with edits and cuts that are made up for the test."""
+    draw, other = random.Random(seed), prose(10_000 + seed, 60).split()
+    before, after, fifth = other[:20], other[20:40], (len(item) - 4) // 5
+
+    def changed(*places):
+        return [*before, *(other[40 + i % 20] if i in places else word for i, word in enumerate(item)), *after]
+
+    one, two, phrase = draw.sample(range(len(item) - 2), 3)
+    edits = [changed(one), changed(one, two), changed(*range(phrase, phrase + 3)), changed(*range(fifth))]
+    return [*edits, before + item[5:] + after, before + item[:-5], item[5:] + after, item[2:-3]]
+
+
+def assert_leaks_of_a_full_scan(spark, texts, items, least):
+    expected = brute_force.leaks(texts, items, least)
+    assert sum(map(bool, expected)) > len(texts) / 3
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    table, settings = benchmark(spark, enumerate(map(" ".join, items))), LeakSettings(min_similarity=least)
+    found = {row.doc_id: sorted(map(tuple, row.leaks)) for row in find_leaks(corpus, table, settings).collect()}
+    assert found == dict(enumerate(expected))
+    clean = [(number,) for number, leaks in enumerate(expected) if not leaks]
+    assert rows_of(drop_contaminated(corpus, table, settings), "doc_id") == clean
+
+
+@pytest.mark.parametrize("least", [0.8, 0.6])
+def test_edited_and_trimmed_copies_are_found_as_by_a_scan_of_all_windows(spark, least):
+    items = [prose(n, 15 + n).split() for n in range(70)]
+    texts = [text for seed, item in enumerate(items) for text in near_copies(item, seed)]
+    assert_leaks_of_a_full_scan(spark, texts, items, least)
+
+
+def test_an_item_is_found_without_the_preamble_that_all_items_share(spark):
+    items = [f"{prose(1, 25)} {prose(100 + n, 45)}".split() for n in range(200)]
+    texts = [prose(2, n).split() + item[25:] for n, item in enumerate(items[:40])]
+    assert_leaks_of_a_full_scan(spark, texts, items, 0.8)
