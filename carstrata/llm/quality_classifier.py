@@ -5,11 +5,12 @@ how much it repeats itself. Gated attention learns which passages decide a docum
 isn't averaged away by the text around it. The model is learnt from a bounded sample; scoring needs no shuffle.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carstrata.llm import attention
@@ -17,6 +18,7 @@ from carstrata.llm.buffers import Texts, offsets_of, pair_hashes, run_hashes, sp
 from carstrata.llm.documents import doc_id, text_or_empty
 from carstrata.llm.training import Weights, balanced_sample, minimise
 from carstrata.shipping import ship_package
+from carstrata.storage.scratch import materialize
 
 _PASSAGE_BYTES = 512
 _STEP_BYTES = 2**18
@@ -27,10 +29,14 @@ _BAGS_PER_STEP = 64
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """The model learns from at most ``max_documents``, and from ``max_passages`` spread evenly over each."""
+    """The model learns from all passages of at most ``max_documents``, whose texts have at most ``max_bytes`` in all.
+
+    A document that doesn't fit into what is left of the bytes is left out whole. The passages' features take about
+    four times the memory of their text.
+    """
 
     max_documents: int = 4000
-    max_passages: int = 16
+    max_bytes: int = 2**25
     n_units: int = 24
     n_steps: int = 600
     learning_rate: float = 0.01
@@ -67,23 +73,22 @@ def fit_quality_model(
     ship_package(documents.sparkSession)
 
     @F.arrow_udf("array<binary>")
-    def some_passages(texts: pa.Array) -> pa.Array:
+    def all_passages(texts: pa.Array) -> pa.Array:
         passages, owner = Texts.of(texts).cut(_PASSAGE_BYTES)
-        counts = np.bincount(owner)
-        taken = np.minimum(counts, training.max_passages)
-        text, place = spread(taken)
-        chosen = passages.to_arrow().take(offsets_of(counts)[text] + place * counts[text] // taken[text])
-        return pa.ListArray.from_arrays(offsets_of(taken).astype(np.int32), chosen.cast(pa.binary()))
+        offsets = offsets_of(np.bincount(owner)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, passages.to_arrow().cast(pa.binary()))
 
     known = labels.select(doc_id(), F.col("label").cast("double")).where("doc_id IS NOT NULL AND label IN (0, 1)")
     per_id = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     sample = balanced_sample(per_id, F.col("doc_id"), training.max_documents)
-    bags = (
+    texts = materialize(
         documents.select(doc_id(), text_or_empty())
         .join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "label", "rate")
-        .agg(some_passages(F.min("text")).alias("passages"))
+        .groupBy("doc_id", "label", "rate", "draw")
+        .agg(F.min("text").alias("text"))
     )
+    taken = texts.select("doc_id", "text").join(F.broadcast(_within_bytes(texts, training.max_bytes)), "doc_id")
+    bags = taken.select("doc_id", "label", "rate", all_passages("text").alias("passages"))
     return _train(bags.toArrow().sort_by("doc_id"), training)
 
 
@@ -137,6 +142,23 @@ def passage_features(passages: Texts) -> np.ndarray:
     return np.hstack(columns, dtype=np.float32)
 
 
+def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The ``doc_id``, ``label`` and lowered ``rate`` of the sampled documents that fit, as the labels take turns."""
+    sizes = sample.select("doc_id", "label", "rate", "draw", F.octet_length("text").alias("n_bytes"))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+    rows = sorted(sizes.withColumn("turn", turn).collect(), key=lambda row: (row.turn, row.label))
+    taken, n_left = [], max_bytes
+    for row in rows:
+        if row.n_bytes <= n_left:
+            taken.append(row)
+            n_left -= row.n_bytes
+    n_sampled, n_taken = (Counter(row.label for row in some) for some in (rows, taken))
+    if len(n_taken) < len(n_sampled):
+        raise ValueError(f"{max_bytes} bytes leave no room for a document of each label; raise max_bytes")
+    rated = [(row.doc_id, row.label, row.rate * n_taken[row.label] / n_sampled[row.label]) for row in taken]
+    return sample.sparkSession.createDataFrame(rated, "doc_id bigint, label double, rate double")
+
+
 def _train(bags: pa.Table, training: QualityTraining) -> QualityModel:
     random = np.random.default_rng(training.seed)
     start = attention.initial_weights(_N_FEATURES, training.n_units, random)
@@ -153,10 +175,12 @@ def _train(bags: pa.Table, training: QualityTraining) -> QualityModel:
     importance /= importance.mean() * _BAGS_PER_STEP
 
     def gradients(weights: Weights) -> Weights:
-        drawn = random.integers(len(sizes), size=_BAGS_PER_STEP)
+        # A bag that is drawn again only counts for more, so that a step never holds more than the whole sample.
+        drawn, n_draws = np.unique(random.integers(len(sizes), size=_BAGS_PER_STEP), return_counts=True)
+        counted = importance[drawn] * n_draws.astype(np.float32)
         bag, place = spread(sizes[drawn])
         instances = features[firsts[drawn][bag] + place]
-        found = attention.gradients(weights, instances, offsets_of(sizes[drawn]), labels[drawn], importance[drawn])
+        found = attention.gradients(weights, instances, offsets_of(sizes[drawn]), labels[drawn], counted)
         return {name: gradient + training.weight_decay * weights[name] for name, gradient in found.items()}
 
     return QualityModel(minimise(start, gradients, training.n_steps, training.learning_rate), centre)

@@ -4,12 +4,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carstrata.llm import attention, gru
+from carstrata.llm.buffers import Texts
 from carstrata.llm.documents import in_fold
 from carstrata.llm.language_id import LanguageTraining, fit_language_model, identify_languages
-from carstrata.llm.quality_classifier import fit_quality_model, score_quality
+from carstrata.llm.quality_classifier import QualityTraining, fit_quality_model, passage_features, score_quality
 from carstrata.llm.queries import corpus_table, language_id, quality_classifier
 from carstrata.llm.training import balanced_sample
 from tests.builders import frame, rows_of
@@ -106,6 +108,26 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
     assert all(0 <= score <= 1 for _, score, _ in scores)
 
 
+def test_every_passage_of_a_long_document_is_learnt_from(spark):
+    # The junk near the end is made up for the test.
+    texts = [f"{prose(0, 6000)} {'$$$ BUY ' * 60}", prose(1, 6000)]
+    labels = frame(spark, LABEL_TYPES, [(0, 0), (1, 1)])
+    model = fit_quality_model(documents(spark, enumerate(texts)), labels, QualityTraining(n_steps=1))
+    passages, _ = Texts.of(pa.array(texts)).cut(512)
+    assert model.centre == pytest.approx(passage_features(passages).mean(axis=0))
+
+
+def test_a_byte_budget_takes_fewer_documents_but_whole_ones_and_keeps_a_rare_label(spark, monkeypatch):
+    monkeypatch.setattr("carstrata.llm.quality_classifier._train", lambda bags, training: bags.to_pylist())
+    texts = [prose(n, 3000)[:10_000] for n in range(22)]
+    corpus, labels = documents(spark, enumerate(texts)), frame(spark, LABEL_TYPES, [(n, int(n > 1)) for n in range(22)])
+    bags = fit_quality_model(corpus, labels, QualityTraining(max_bytes=75_000))
+    assert [(bag["label"], bag["rate"]) for bag in bags] == [(0, 1)] * 2 + [(1, 0.25)] * 5
+    assert all(b"".join(bag["passages"]).decode() == texts[bag["doc_id"]] for bag in bags)
+    with pytest.raises(ValueError, match="raise max_bytes"):
+        fit_quality_model(corpus, labels, QualityTraining(max_bytes=15_000))
+
+
 def test_models_without_anything_to_learn_from_stay_undecided(spark):
     corpus = documents(spark, [(1, "some text")])
     assert rows_of(identify_languages(corpus, fit_language_model(corpus))) == [(1, "und", 0)]
