@@ -122,13 +122,14 @@ class _Densities:
         threshold = min(self.density[element.number] for element in path)
         containers = [element for element in path if element.tag not in _FLOW]
         article = next((element for element in containers if element.tag == "article"), containers[0])
+        lead = self._lead_of(article)
 
         is_content = [article.number == 0]
         for element in self.elements[1:]:
             if is_content[element.parent.number]:
                 belongs = not self._is_menu(element, threshold)
             else:
-                belongs = element is article or self._continues(element, article, threshold)
+                belongs = element in (article, lead) or self._continues(element, article, threshold)
             is_content.append(belongs and not self.is_furniture[element.number])
         return is_content
 
@@ -144,14 +145,22 @@ class _Densities:
             return greatest(shown)
         around = _above(set(headlines), self.elements)
         replies = set(_within(self._threads() - around, shown))
-        for tag in ("article", "main"):
-            if frames := {element for element in around if element.tag == tag and self.sums[element.number]}:
-                return greatest(element for element in _within(frames, shown) if element not in replies)
-        story = _within({self._story_of(headlines[-1])}, shown)
+        framing = [element for element in around if self.sums[element.number]]
+        articles, mains = ({element for element in framing if element.tag == tag} for tag in ("article", "main"))
+        story = _within(articles or mains or {self._story_of(headlines[-1])}, shown)
         near = greatest(element for element in story if element not in replies)
         far = greatest(element for element in shown if element not in replies or not self._has_prose(near))
         return near if self.sums[near.number] >= _LEAST_PART_SHARE * self.sums[far.number] else far
 
+    def _lead_of(self, body: Element) -> Element | None:
+        """For a body without a headline, the ``article`` or ``main`` element that holds one and ends before it."""
+        headlines = [one for one in self.elements if one.tag == "h1" and not self.is_furniture[one.number]]
+        earlier = [one for one in headlines if one.number < body.number]
+        if not earlier or body in _above(set(headlines), self.elements):
+            return None
+        frame = next((element for element in _up_from(earlier[-1]) if element.tag in ("article", "main")), None)
+        return None if frame in _up_from(body) else frame
+
     def _story_of(self, headline: Element) -> Element:
         """The closest element around a headline that has prose besides; the body if none has."""
         besides = self.chars[headline.number]

@@ -45,6 +45,15 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f'{head}<body class="menu-open">{LAYOUTS[layout]}</body></html>') == TEXT
 
 
+@pytest.mark.parametrize(("tag", "around"), [("article", "div"), ("article", "main"), ("main", "div")])
+def test_a_body_beside_the_element_with_headline_and_lead_is_kept_along_with_them(tag, around):
+    lead, paragraphs = prose(30, 20), [prose(n, 80) for n in range(31, 37)]
+    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    story = f"<{tag}><h1>{TITLE}</h1><p>{lead}</p></{tag}><div>{body}</div>"
+    page = f"<nav>{LINKS}</nav><{around}>{story}</{around}><div>{COMMENTS}</div><footer>{NOTICE}</footer>"
+    assert main_text(page) == " ".join([TITLE, lead, *paragraphs])
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
