@@ -86,21 +86,38 @@ def in_own_session(rows: DataFrame, values: Mapping[str, str] | None = None) ->
 
     The caller's session stays as it is. The copy has its views, functions and stream listeners.
     """
-    spark, view = rows.sparkSession, f"carstrata_{uuid.uuid4().hex}"
+    return _moved(rows, _own_session(rows.sparkSession, values or {}))
+
+
+def read_with(spark: SparkSession, values: Mapping[str, str], read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The rows or stream that ``read`` gives, with their files listed and split under the given settings.
+
+    A scan takes these from the session that opened it, whichever one runs it. So it is opened in a copy of the
+    session, which has the recommended settings too. All later steps follow the caller's session.
+    """
+    return _moved(read(_own_session(spark, values)), spark)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def _own_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
     own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in (missing_tuning(spark) | SKEW_HANDLING | dict(values or {})).items():
+    for key, value in (missing_tuning(spark) | SKEW_HANDLING | dict(values)).items():
         own.conf.set(key, value)
     for listener in spark._jsparkSession.streams().listListeners():
         own._jsparkSession.streams().addListener(listener)
+    return own
+
+
+def _moved(rows: DataFrame, target: SparkSession) -> DataFrame:
+    spark, view = rows.sparkSession, f"carstrata_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return target.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
-
-
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at the same time, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

@@ -10,6 +10,7 @@ from carstrata.functions.csv_lines import csv_fields
 from carstrata.functions.numbers import narrowest_type, type_width, typed
 from carstrata.functions.text import not_blank
 from carstrata.schemas import SPEC_TYPES
+from carstrata.session import read_with
 from carstrata.storage.location import Location
 from carstrata.storage.scratch import materialize
 
@@ -18,6 +19,9 @@ from carstrata.storage.scratch import materialize
 _FOLLOW_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 # The lower bits of monotonically_increasing_id() count the rows of a task.
 _ROWS_PER_TASK = 2**33
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A stream may be opened before the cluster has all its cores.
+_LEAST_LISTING_TASKS = 32
 
 
 @dataclass(frozen=True)
@@ -42,12 +46,13 @@ DEFAULT_LIMIT = BatchLimit()
 
 def stream_lines(spark: SparkSession, folder: str, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
     """The lines of all files under a folder, present and future, with each line's file, arrival and split."""
-    return _with_origin(spark.readStream.options(**_FOLLOW_EVERY_FILE, **limit.options()).text(folder))
+    options = _FOLLOW_EVERY_FILE | limit.options()
+    return read_with(spark, _listing(spark), lambda own: _with_origin(own.readStream.options(**options).text(folder)))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``stream_lines``, for the files that are there now."""
-    return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
+    return read_with(spark, _listing(spark), lambda own: _with_origin(own.read.text(folder, recursiveFileLookup=True)))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +126,15 @@ def _without_headers(lines: DataFrame, header: str) -> DataFrame:
     return lines.where(~is_header).select("line_text").union(further)
 
 
+def _listing(spark: SparkSession) -> dict[str, str]:
+    """The setting by which a few tasks list many paths each, unless the session has its own.
+
+    Spark would run a task per folder and per file of a batch, whose report far outweighs the one name that it brings.
+    """
+    n_tasks = max(_LEAST_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return {_LISTING_TASKS: spark.conf.get(_LISTING_TASKS, None) or str(n_tasks)}
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     origin = ("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_block_start")
     return text.select("value", *origin).toDF("line_text", "file_path", "arrived_at", "split_start")
