@@ -6,25 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.functions.classify import fuel_type, power_class, zero_emission
-from carstrata.operators.joins import narrowed_to, skewed_left_join
+from carstrata.operators.joins import is_far_larger, left_join, narrowed_to, repeats_a_key_often, skewed_left_join
 from carstrata.schemas import DERIVED_TYPES, FILING_COLUMNS, MATCH_TYPES, SPEC_MEASURES, SPEC_TYPES, VEHICLE_KEY
 from carstrata.session import can_broadcast
 
 
-def attach_specs(records: DataFrame, specs: DataFrame, key: Sequence[str] = VEHICLE_KEY) -> DataFrame:
+def attach_specs(
+    records: DataFrame, specs: DataFrame, key: Sequence[str] = VEHICLE_KEY, salted: bool = True
+) -> DataFrame:
     """One row per record and matching specification, or one with nulls and ``has_specs`` false.
 
     Keys are compared exactly and nulls match nothing. Power, top speed and price may come from either side:
     a record's own figure stands where the catalogue gives none. Any other column on both sides is an error.
     Unless the catalogue can be broadcast the records are read several times, so persist them if that is dear.
+    Without ``salted`` they aren't sampled for hot keys, which are left to adaptive execution.
     """
     check_spec_columns(specs.drop(*key).columns, records.columns)
     reported = {name: f"@{name}" for name in SPEC_MEASURES if name in records.columns and name in specs.columns}
     needed = specs if can_broadcast(specs) else narrowed_to(specs, records)
-    joined = skewed_left_join(records.withColumnsRenamed(reported), needed, key, "has_specs")
+    join = skewed_left_join if salted else left_join
+    joined = join(records.withColumnsRenamed(reported), needed, key, "has_specs")
     return joined.withColumns({name: F.coalesce(name, own) for name, own in reported.items()}).drop(*reported.values())
 
 
+def attach_specs_to_batch(batch: DataFrame, specs: DataFrame) -> DataFrame:
+    """``attach_specs`` for a batch whose source is to be read once. If that takes a cache, the caller releases it.
+
+    As a rule a large batch goes straight into the join, where adaptive execution splits a flooding vehicle. It is
+    cached only to narrow a far larger catalogue, or to salt the join to one that repeats a key often.
+    """
+    if can_broadcast(specs):
+        return attach_specs(batch, specs)
+    if is_far_larger(specs, batch) or repeats_a_key_often(specs, VEHICLE_KEY):
+        return attach_specs(batch.persist(), specs)
+    return attach_specs(batch, specs, salted=False)
+
+
 def check_spec_columns(listed: Sequence[str], reported: Sequence[str]) -> None:
     """Refuse further columns of the catalogue that are named like a column of the feed, or one that silver adds."""
     taken = {*reported, *DERIVED_TYPES, *MATCH_TYPES, *FILING_COLUMNS}

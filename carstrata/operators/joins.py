@@ -21,6 +21,15 @@ MAX_HOT_KEYS = 10_000
 # A hot key shows in the sample a hundred times or so.
 _SAMPLE_RATE = 100 / HOT_KEY_ROWS
 
+# Up to this many partners per row, the bytes that enter a join's task are a fair measure of its work.
+_FEW_REPEATS = 16
+
+# This much of compressed files takes some 40 MB in a shuffle and 100 MB in memory.
+SOURCE_BYTES_PER_PARTITION = 8 * 2**20
+_MAX_PARTITIONS = 20_000
+# The optimizer puts rows of unknown size far beyond this.
+_UNKNOWN_BYTES = 2**50
+
 _HASH_RANGE = 2**32
 _GOLDEN_STEP = round(_HASH_RANGE * (5**0.5 - 1) / 2)
 
@@ -68,13 +77,38 @@ def skewed_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFr
     return skewed_left_join(left, right, key, "_is_matched").where("_is_matched").drop("_is_matched")
 
 
+def repeats_a_key_often(table: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a join to the table may multiply a row more than a few times. Only hashes of the keys are shuffled."""
+    repeats = table.dropna(subset=list(key)).groupBy(F.hash(*key)).count()
+    return not repeats.where(F.col("count") > _FEW_REPEATS).isEmpty()
+
+
+def join_settings(rows: DataFrame) -> dict[str, str]:
+    """The session settings under which a shuffled join of the rows gets more tasks as they grow, not larger ones.
+
+    Where the other side's partitions turn out small, they are hashed, so the rows are neither sorted nor spilled.
+    """
+    spark, n_bytes = rows.sparkSession, estimated_bytes(rows)
+    needed = min(n_bytes // SOURCE_BYTES_PER_PARTITION, _MAX_PARTITIONS) if n_bytes < _UNKNOWN_BYTES else 0
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) or "64m"
+    return {
+        "spark.sql.shuffle.partitions": str(max(shuffle_partitions(spark), needed)),
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small,
+    }
+
+
+def is_far_larger(table: DataFrame, batch: DataFrame) -> bool:
+    """Whether it may pay to have the table ``narrowed_to`` the batch. Neither is read to tell."""
+    return estimated_bytes(table) >= _NARROWING_RATIO * estimated_bytes(batch)
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame) -> DataFrame:
     """A table with an ``id``, cut down to a batch's ids if they are few and the table is far larger.
 
     A stream's batch is usually far smaller than the table that it is joined to. Filtering in the scan
     spares each batch a shuffle of the whole table. A join on id gives the same matches either way.
     """
-    if estimated_bytes(table) < _NARROWING_RATIO * estimated_bytes(batch) or batch.count() > MAX_BROADCAST_IDS:
+    if not is_far_larger(table, batch) or batch.count() > MAX_BROADCAST_IDS:
         return table
     return table.join(F.broadcast(batch.select("id").distinct()), "id", "left_semi")
 

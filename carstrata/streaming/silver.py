@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carstrata.functions.aggregates import sums
-from carstrata.operators.enrich import attach_specs, classified
+from carstrata.operators.enrich import attach_specs_to_batch, classified
+from carstrata.operators.joins import join_settings
 from carstrata.operators.rules import RULE_COUNTS, SILVER_RULES, Rule, enforce
 from carstrata.schemas import SILVER_TYPES
-from carstrata.session import can_broadcast, in_own_session
+from carstrata.session import in_own_session, settings
 from carstrata.sources.bronze import BronzeRecords
 from carstrata.storage.logs import now
 from carstrata.storage.silver import SilverStore, SilverTable
-from carstrata.storage.tables import Notes
+from carstrata.storage.tables import Notes, Write
 from carstrata.streaming.job import AfterBatch, StreamJob
 
 log = logging.getLogger(__name__)
@@ -28,12 +29,7 @@ Enrichment = Callable[[DataFrame], DataFrame]
 
 def current_catalogue(read_specs: Callable[[], DataFrame]) -> Enrichment:
     """Enrich each batch with the catalogue as it is at that moment, so a replaced one needs no restart."""
-
-    def enrich(records: DataFrame) -> DataFrame:
-        specs = read_specs()
-        return attach_specs(records if can_broadcast(specs) else records.persist(), specs)
-
-    return enrich
+    return lambda records: attach_specs_to_batch(records, read_specs())
 
 
 class SilverWriter:
@@ -51,21 +47,8 @@ class SilverWriter:
 
     def store(self, batch: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
         """Write one batch, with any further notes. If it repeats the last one, that stays as it is."""
-        started, read = time.monotonic(), Observation()
-        records = batch.observe(read, F.count("*").alias("n_read"))
-        try:
-            kept, rule_counts = enforce(classified(self.enrich(records)), self.rules)
-            # A repair has to tell the catalogue's further columns from those of the senders.
-            further = {*kept.columns, *self.table.notes().get("further_columns", [])} - {*batch.columns, *SILVER_TYPES}
-
-            def measured() -> Notes:
-                pace = _pace(_n_read(read, records), time.monotonic() - started)
-                metrics = [{"batch_id": batch_id} | counts | pace for counts in rule_counts()]
-                return {"metrics": metrics, "further_columns": sorted(further)} | (notes or {})
-
-            write = self.table.append(kept.withColumn("repaired", F.lit(False)), batch_id, measured)
-        finally:
-            records.unpersist()
+        with settings(batch.sparkSession, join_settings(batch)):
+            write = self._append(batch, batch_id, notes or {})
         self._publish_metrics()
         for row in write.notes["metrics"]:
             log.info("silver: %s", row)
@@ -81,6 +64,23 @@ class SilverWriter:
         batches = self.metrics.read().unionByName(self.table.spark.range(1).select(names), allowMissingColumns=True)
         return batches.groupBy("rule_name").agg(*sums(*RULE_COUNTS)).fillna(0)
 
+    def _append(self, batch: DataFrame, batch_id: int, notes: Notes) -> Write:
+        started, read = time.monotonic(), Observation()
+        records = batch.observe(read, F.count("*").alias("n_read"))
+        try:
+            kept, rule_counts = enforce(classified(self.enrich(records)), self.rules)
+            # A repair has to tell the catalogue's further columns from those of the senders.
+            further = {*kept.columns, *self.table.notes().get("further_columns", [])} - {*batch.columns, *SILVER_TYPES}
+
+            def measured() -> Notes:
+                pace = _pace(_n_read(read, records), time.monotonic() - started)
+                metrics = [{"batch_id": batch_id} | counts | pace for counts in rule_counts()]
+                return {"metrics": metrics, "further_columns": sorted(further)} | notes
+
+            return self.table.append(kept.withColumn("repaired", F.lit(False)), batch_id, measured)
+        finally:
+            records.unpersist()
+
     def _publish_metrics(self) -> None:
         """The counts are stored with the rows and copied from there, so the two agree after any stop."""
         if notes := self.table.notes():
