@@ -11,14 +11,14 @@ import json
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carstrata.operators.enrich import attach_specs, classified
 from carstrata.operators.rules import SILVER_RULES, Rule, all_met
 from carstrata.plans.gold import GoldLayer
 from carstrata.schemas import quoted
-from carstrata.session import run_together
+from carstrata.session import can_broadcast, in_own_session, read_with, run_together
 from carstrata.sources.bronze import BRONZE_FEED, BronzeRecords, BronzeTable, feed_table, specs_table
 from carstrata.storage.location import Location, numbered
 from carstrata.storage.logs import now
@@ -30,6 +30,8 @@ from carstrata.storage.warehouse import Warehouse
 _WITHDRAWALS, _WITHDRAWAL = "_withdrawals", "withdrawal-"
 _PLAN, _DONE = "plan.json", "done"
 _LAYERS = ("bronze", "silver")
+# No file is large enough to be split, and each counts as large enough to fill a task.
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "256g", "spark.sql.files.openCostInBytes": "256g"}
 
 
 def withdraw_files(warehouse: Warehouse, files: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> None:
@@ -86,20 +88,32 @@ def _stored_files_with(table: AppendTable, files: DataFrame) -> list[str]:
     if not (last := table.last_write()):
         return []
     rows = table.spark.read.schema(last.schema).parquet(table.folder.path, recursiveFileLookup=True)
-    contents = rows.select(*files.columns, F.col("_metadata.file_path").alias("url")).distinct()
+    contents = rows.select(*files.columns, F.col("_metadata.file_path").alias("url"))
+    contents, files = (contents, F.broadcast(files)) if can_broadcast(files) else (contents.distinct(), files)
     return sorted(row.url for row in contents.join(files, files.columns).select("url").distinct().collect())
 
 
 def _write_again(table: AppendTable, urls: list[str], files: DataFrame, target: Location) -> None:
-    """Write what remains of each stored file as one file, in a folder named after its place in ``urls``."""
+    """Write what remains of each stored file as one file, in a folder named after its place in ``urls``.
+
+    The task that reads a file writes its replacement. Rows are shuffled only if ``files`` are too many to broadcast.
+    """
     if not urls:
         return
-    spark = table.spark
-    stored = spark.read.schema(table.last_write().schema).parquet(*map(unquote, urls)).drop(*table.partition_by)
+    spark, schema = table.spark, table.last_write().schema
+
+    def scan(own: SparkSession) -> DataFrame:
+        return own.read.schema(schema).parquet(*map(unquote, urls)).withColumn("@url", F.col("_metadata.file_path"))
+
     parts = spark.createDataFrame(list(enumerate(urls)), "`@part` int, `@url` string")
-    remaining = stored.withColumn("@url", F.col("_metadata.file_path")).join(files, files.columns, "left_anti")
-    placed = remaining.join(F.broadcast(parts), "@url").select(*map(quoted, stored.columns), "@part")
-    placed.repartition("@part").write.option("maxRecordsPerFile", 0).parquet(target.path, partitionBy="@part")
+    if can_broadcast(files):
+        stored = read_with(spark, _ONE_FILE_PER_TASK, scan).join(F.broadcast(parts), "@url")
+        remaining = stored.join(F.broadcast(files), files.columns, "left_anti")
+    else:
+        stored = scan(spark).join(F.broadcast(parts), "@url")
+        remaining = stored.join(files, files.columns, "left_anti").repartitionById(len(urls), "@part")
+    placed = remaining.select(*(quoted(name) for name in schema.names if name not in table.partition_by), "@part")
+    in_own_session(placed).write.option("maxRecordsPerFile", 0).parquet(target.path, partitionBy="@part")
 
 
 def _swap(stored: Location, part: Location) -> None:

@@ -1,16 +1,19 @@
 """Withdrawing delivered files. The corrupted lines are made up."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carstrata.plans import withdrawal
 from carstrata.plans.gold import GoldLayer
-from carstrata.plans.medallion import Medallion
+from carstrata.plans.medallion import Medallion, Refinery
 from carstrata.plans.withdrawal import withdraw_files
+from carstrata.session import settings
+from carstrata.sources.bronze import BRONZE_FEED, BronzeRecords, feed_table, specs_table
 from carstrata.sources.files import recorded_path
 from carstrata.storage.silver import SilverStore
 from carstrata.storage.warehouse import Warehouse
 from carstrata.streaming.quarantine import QuarantineJob
-from tests.builders import CSV_HEADER, frame, rows_of, write_lines
+from tests.builders import CSV_HEADER, frame, record, records_frame, rows_of, spec, specs_frame, write_lines
 
 
 def line(vehicle, make="Alba"):
@@ -65,3 +68,31 @@ def test_a_stopped_withdrawal_is_completed_and_leaves_what_a_run_without_the_fil
     assert contents(warehouse) == contents(untouched.warehouse)
     quarantine.drain()
     assert quarantine.table.read().count() == 4
+
+
+@pytest.mark.parametrize(("broadcast_limit", "is_shuffled"), [("10m", False), ("-1", True)])
+def test_stored_files_are_filtered_whole_and_shuffled_only_without_a_broadcast(
+    spark, warehouse, monkeypatch, broadcast_limit, is_shuffled
+):
+    bronze, catalogue = feed_table(warehouse, BRONZE_FEED), specs_table(warehouse)
+    records = records_frame(spark, (record(n % 2, file_path=f"{n % 3}.json") for n in range(3000)))
+    with settings(spark, {"parquet.block.size": "2048"}):
+        bronze.backfill(records.repartition(2))
+    catalogue.replace(specs_frame(spark, [spec(1)]))
+    Refinery(warehouse, BronzeRecords(bronze), catalogue.read).update()
+    silver, plans, write = SilverStore(warehouse).rows, [], DataFrameWriter.parquet
+    expected = [rows_of(rows.where("file_path <> '0.json'")) for rows in (bronze.records(), silver.read())]
+    names = sorted(bronze.read().inputFiles())
+
+    def note_plan_and_write(writer, path, **options):
+        if options.get("partitionBy") == "@part":
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    small_splits = {"spark.sql.files.maxPartitionBytes": "16k"}
+    with settings(spark, small_splits | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        withdraw_files(warehouse, frame(spark, {"file_path": "string"}, [("0.json",)]))
+    assert [" Exchange " in plan for plan in plans] == [is_shuffled] * 2
+    assert [rows_of(bronze.records()), rows_of(silver.read())] == expected
+    assert sorted(bronze.read().inputFiles())[: len(names)] == names
