@@ -18,6 +18,8 @@ from carstrata.session import shuffle_partitions
 _SAMPLES_PER_RANGE = 64
 # Once all cores are busy, more tasks pay only if each still gets this many rows.
 _LEAST_TASK_ROWS = 500_000
+# Ranges that are dealt out by hash may meet in one task, so each is only a part of a task's share.
+_RANGES_PER_TASK = 4
 
 
 class _Ranges:
@@ -37,13 +39,8 @@ class _Ranges:
         self.boundaries = _constant(rows.sparkSession, found)
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``_key``, and its ``_range``: the number of boundaries below it, by binary search."""
-        located = rows.select("*", self.key, F.lit(0).alias("_range"))
-        for power in reversed(range(self.n_boundaries.bit_length())):
-            further = F.col("_range") + 2**power
-            is_beyond = F.get(self.boundaries, further - 1) < F.col("_key")
-            located = located.withColumn("_range", F.when(is_beyond, further).otherwise(F.col("_range")))
-        return located
+        """Add each row's ``_key`` and ``_range``."""
+        return _located(rows.select("*", self.key), self.boundaries, self.n_boundaries)
 
 
 def ranked(rows: DataFrame, order: Sequence[str], rank: str = "rank", n_rows: int | None = None) -> DataFrame:
@@ -92,31 +89,65 @@ def with_previous(
     return ranges.locate(rows).select(*rows.columns, previous.alias("previous"))
 
 
-def with_last_known(
-    rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str], with_copies: DataFrame | None = None
-) -> DataFrame:
-    """Add ``known``: a struct with each column's last value that isn't null, up to the row, within its ``group``.
+def with_last_known(rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The distinct rows with ``known``: a struct of each column's last non-null value up to the row, in its ``group``.
 
-    No two rows of a group may be equal in ``order``, and the group may not be null. A large group is split like any
-    other stretch. ``with_copies`` may name the same rows before repeats were dropped, if that is cheaper to scan.
+    Rows of a group that are equal in ``order`` must be copies, and the group may not be null. Only large groups are
+    cut into ranges. One shuffle and one sort serve both to drop the copies and to look back.
     """
-    scanned = rows if with_copies is None else with_copies
-    ranges = _Ranges(scanned, [group, *order], scanned.count())
-    # Only the group of a range's closing boundary can go on in the next range, so this has one row per boundary.
+    n_rows = rows.count()
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _LEAST_TASK_ROWS)
+    located = _located_in_groups(rows, group, order, range_rows=n_rows / (n_tasks * _RANGES_PER_TASK))
+
+    # This has one row per range of a large group.
     last_values = [F.max_by(name, F.when(F.isnotnull(name), F.col("_key"))).alias(name) for name in columns]
     ranges_so_far = Window.partitionBy(group).orderBy("_range")
     handed_on = F.struct(*(F.last(name, ignorenulls=True).over(ranges_so_far).alias(name) for name in columns))
     carried = (
-        ranges.locate(scanned)
-        .where(F.col(group) == F.get(ranges.boundaries, "_range")[group])
+        located.where(F.isnotnull("_boundaries"))
         .groupBy(group, "_range")
         .agg(*last_values)
         .select(group, (F.col("_range") + 1).alias("_range"), handed_on.alias("_carried"))
     )
-    so_far = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    known = [F.coalesce(F.last(name, True).over(so_far), F.col("_carried")[name]).alias(name) for name in columns]
-    located = ranges.locate(rows).join(F.broadcast(carried), [group, "_range"], "left")
-    return located.select(*rows.columns, F.struct(*known).alias("known"))
+
+    # Ordered by all columns, only copies share a rank.
+    others = [name for name in rows.columns if name not in (group, *order)]
+    so_far = Window.partitionBy(group, "_range").orderBy(*order, *others).rowsBetween(Window.unboundedPreceding, 0)
+    is_copy = F.row_number().over(so_far) > F.rank().over(so_far)
+    in_range = F.struct(*(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in columns))
+    known = [F.coalesce(F.col("_in_range")[name], F.col("_carried")[name]).alias(name) for name in columns]
+    return (
+        located.select(*rows.columns, "_range")
+        .repartition(n_tasks, group, "_range")
+        .withColumns({"_is_copy": is_copy, "_in_range": in_range})
+        .where(~F.col("_is_copy"))
+        .join(F.broadcast(carried), [group, "_range"], "left")
+        .select(*rows.columns, F.struct(*known).alias("known"))
+    )
+
+
+def _located_in_groups(rows: DataFrame, group: str, order: Sequence[str], range_rows: float) -> DataFrame:
+    """Add each row's ``_key``, its ``_range`` within its group, and the group's ``_boundaries``, null if it is small.
+
+    The boundaries lie about ``range_rows`` apart. They are worked out once, so all tasks and retries agree.
+    """
+    keyed = rows.withColumn("_key", F.struct(*order))
+    sample = keyed.select(group, "_key").sample(_SAMPLES_PER_RANGE / max(range_rows, _SAMPLES_PER_RANGE), seed=0)
+    in_order = F.sort_array(F.collect_list("_key"))
+    chosen = F.array_distinct(F.filter(in_order, lambda key, i: (i + 1) % _SAMPLES_PER_RANGE == 0))
+    found = sample.groupBy(group).agg(chosen.alias("_boundaries")).where(F.size("_boundaries") > 0).toArrow()
+    bounded = keyed.join(F.broadcast(rows.sparkSession.createDataFrame(found)), group, "left")
+    return _located(bounded, F.col("_boundaries"), max(map(len, found["_boundaries"]), default=0))
+
+
+def _located(keyed: DataFrame, boundaries: Column, most_boundaries: int) -> DataFrame:
+    """Add each row's ``_range``: the number of boundaries below its ``_key``, by binary search."""
+    located = keyed.withColumn("_range", F.lit(0))
+    for power in reversed(range(most_boundaries.bit_length())):
+        further = F.col("_range") + 2**power
+        is_beyond = F.get(boundaries, further - 1) < F.col("_key")
+        located = located.withColumn("_range", F.when(is_beyond, further).otherwise(F.col("_range")))
+    return located
 
 
 def _constant(spark: SparkSession, value: pa.Table) -> Column:

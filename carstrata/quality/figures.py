@@ -43,13 +43,13 @@ def filled_gaps(records: DataFrame) -> DataFrame:
 
     ``n_filled`` counts those figures. The fuel type follows from the filled record, so a gap no longer changes it.
     """
-    # Of the engine text, which may be long, only what the fuel type needs goes through the shuffles.
+    # Of the engine text, which may be long, only what the fuel type needs goes through the shuffle.
     engine = F.when(F.col("motorizzazione").contains(HYBRID_MARK), HYBRID_MARK).alias("motorizzazione")
     valid = accepted(records).select("id", *ARRIVAL_ORDER, *FEED_MEASURES, engine)
     known = {measure: F.col("known")[measure] for measure in FEED_MEASURES}
     n_filled = sum((F.isnull(measure) & value.isNotNull()).cast("int") for measure, value in known.items())
     return (
-        with_last_known(valid.distinct(), "id", ARRIVAL_ORDER, FEED_MEASURES, with_copies=valid)
+        with_last_known(valid, "id", ARRIVAL_ORDER, FEED_MEASURES)
         .withColumns({"n_filled": n_filled} | known)
         .select(*_PLACE, *FEED_MEASURES, "n_filled", fuel_type())
     )

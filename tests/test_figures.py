@@ -3,6 +3,7 @@
 from datetime import date
 
 from carstrata.quality.figures import decimal_slips, filled_gaps, monthly_drift, outliers
+from carstrata.session import settings
 from tests.builders import PLUG_IN, at, record, records_frame, rows_of
 
 
@@ -54,3 +55,13 @@ def test_a_figure_is_carried_through_all_the_ranges_of_a_flooding_vehicle(spark)
         (7, 600, 2000),
         (8, None, 2000),
     ]
+
+
+def test_filling_drops_copies_in_every_range_by_a_plan_that_stays_small_with_many_partitions(spark):
+    records = records_frame(spark, ranges(7, *(float(n) if n % 1000 == 0 else None for n in range(6000))))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        filled = filled_gaps(records.union(records).localCheckpoint())
+        # A filter on the range would repeat each step of its search in all later steps.
+        assert filled._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 100
+        counts = rows_of(filled.groupBy("autonomia_km").count())
+    assert counts == [(distance, 1000) for distance in range(0, 6000, 1000)]
