@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from carstrata.functions.classify import power_class
 from carstrata.operators.enrich import attach_specs
+from carstrata.operators.joins import join_settings
+from carstrata.session import in_own_session
 from carstrata.storage.silver import SilverTable
 
 
@@ -19,6 +21,7 @@ def repair_silver(silver: SilverTable, specs: DataFrame) -> None:
     if last is None:
         return
     unmatched = silver.read_writes(0, last).where(~F.col("has_specs"))
+    unmatched = in_own_session(unmatched, join_settings(unmatched))
     rejoined = attach_specs(unmatched.drop("has_specs", *last.notes.get("further_columns", [])), specs)
     changes = {"classe_potenza": power_class(), "repaired": F.col("has_specs")}
     silver.replace_unmatched(rejoined.withColumns(changes), last)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carstrata.operators import joins
+from carstrata.plans.repair import repair_silver
 from carstrata.schemas import RECORD_TYPES, SPEC_MEASURES, ddl
 from carstrata.session import settings
 from carstrata.sources.files import stream_parquet
@@ -65,3 +66,12 @@ def test_a_key_that_the_catalogue_repeats_often_is_still_salted(spark, warehouse
     job, was_cached = filled_silver(warehouse, tmp_path, catalogue(spark, 5000, "if(id < 100, 7, id)"))
     assert was_cached
     assert job.table.read().where("id = 7").count() == 100
+
+
+def test_a_repair_gets_as_many_tasks_as_its_rows_need(spark, warehouse, tmp_path):
+    job, _ = filled_silver(warehouse, tmp_path, catalogue(spark, 100))
+    repair_silver(job.table, catalogue(spark, N_RECORDS))
+    repaired = job.table.read().where("repaired")
+    assert repaired.count() == N_RECORDS - 100
+    assert most_rows_of_a_task(repaired) < N_RECORDS / 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
