@@ -75,3 +75,13 @@ def test_a_repair_gets_as_many_tasks_as_its_rows_need(spark, warehouse, tmp_path
     assert repaired.count() == N_RECORDS - 100
     assert most_rows_of_a_task(repaired) < N_RECORDS / 5
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_rule_counts_stay_exact_when_an_uncached_flood_of_invalid_records_is_split(spark, warehouse, tmp_path):
+    twice = catalogue(spark, 2, "1L")
+    job, was_cached = filled_silver(warehouse, tmp_path, twice, "if(id % 3 = 0, NULL, id)")
+    assert not was_cached
+    assert rows_of(job.rule_totals(), "rule_name", "n_checked", "n_failed", "n_kept") == [
+        ("id_valido", 60_001, 20_000, 40_001),
+        ("marca valida", 60_001, 0, 40_001),
+    ]
