@@ -85,3 +85,11 @@ def test_rule_counts_stay_exact_when_an_uncached_flood_of_invalid_records_is_spl
         ("id_valido", 60_001, 20_000, 40_001),
         ("marca valida", 60_001, 0, 40_001),
     ]
+
+
+def test_no_task_gets_all_of_a_flooding_vehicle_in_an_uncached_batch(spark, warehouse, tmp_path):
+    job, was_cached = filled_silver(warehouse, tmp_path, catalogue(spark, 5000), "if(id % 2 = 1, 7, id)")
+    flood = job.table.read().where("id = 7 AND has_specs")
+    assert flood.count() == N_RECORDS / 2
+    assert most_rows_of_a_task(flood) <= N_RECORDS / 8
+    assert not was_cached
