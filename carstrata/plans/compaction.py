@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.functions.dates import utc_month
+from carstrata.session import in_own_session
 from carstrata.storage.location import Location
 from carstrata.storage.tables import SnapshotTable
 
@@ -33,7 +34,8 @@ def compact(
     rows = source.withColumn("arrival_month", utc_month(arrival))
     n_files = {month: max(1, int(size // file_bytes)) for month, size in _bytes_per_month(rows).items()}
     while True:
-        folder = monthly_table(target).replace(_one_task_per_file(rows, n_files)).folder
+        # With the recommended settings rows stream into their file. By default a task would sort them all by month.
+        folder = monthly_table(target).replace(in_own_session(_one_task_per_file(rows, n_files))).folder
         # Small files are mostly overhead, so their bytes may overstate a month. If so, the result says by how much.
         written = {month: (folder / f"arrival_month={month}").size() for month, n in n_files.items() if n > 1}
         too_fine = [month for month, size in written.items() if size / n_files[month] < file_bytes / _SHORTFALL]

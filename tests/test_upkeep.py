@@ -8,6 +8,7 @@ from carstrata.catalogue.history import SpecHistory
 from carstrata.plans.compaction import compact, month_summary, monthly_table
 from carstrata.sources.datasets import DATASET_TABLES
 from carstrata.storage.location import Location
+from carstrata.storage.tables import SnapshotTable
 from tests.builders import at, frame, record, records_frame, rows_of, spec
 
 
@@ -37,6 +38,26 @@ def test_a_large_month_is_split_by_its_compacted_size_not_by_its_bloated_source(
     assert monthly_table(target).read().selectExpr("count(DISTINCT id)", "count(*)").first() == (200_000, 200_000)
 
 
+def test_a_month_is_written_without_being_sorted_in_memory(spark, tmp_path, monkeypatch):
+    records_frame(spark, [record(1), record(2, arrived_at=at("2025-04-01"))]).write.parquet(str(tmp_path / "small"))
+    target, written, replace = Location(spark, str(tmp_path / "monthly")), [], SnapshotTable.replace
+
+    def note_and_replace(table, rows):
+        written.append(rows)
+        return replace(table, rows)
+
+    monkeypatch.setattr(SnapshotTable, "replace", note_and_replace)
+    compact(spark.read.parquet(str(tmp_path / "small")), target)
+    assert rows_of(monthly_table(target).read(), "id") == [(1,), (2,)]
+    # A writer doesn't show its plan, but an insert into a table of the same layout does.
+    (rows,) = written
+    rows.limit(0).write.saveAsTable("by_month", partitionBy="arrival_month", path=str(tmp_path / "by_month"))
+    plan = rows.sparkSession.sql("EXPLAIN INSERT INTO by_month SELECT * FROM {rows}", rows=rows).first()[0]
+    spark.sql("DROP TABLE by_month")
+    assert "InsertIntoHadoopFsRelationCommand" in plan
+    assert "Sort [" not in plan
+
+
 def test_history_opens_and_closes_periods_and_takes_each_edition_once(spark, warehouse):
     january, april, july = at("2025-01-01"), at("2025-04-01"), at("2025-07-01")
 
