@@ -55,6 +55,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives to one task of a scan."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

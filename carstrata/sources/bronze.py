@@ -23,7 +23,7 @@ from carstrata.schemas import (
     SPEC_TYPES,
     ddl,
 )
-from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, read_catalogue, stream_parquet
+from carstrata.sources.files import DEFAULT_LIMIT, BatchLimit, read_catalogue, read_parquet, stream_parquet
 from carstrata.storage.location import Location
 from carstrata.storage.tables import AppendTable, SnapshotTable, next_number
 from carstrata.storage.warehouse import CatalogEntry, Warehouse
@@ -113,7 +113,7 @@ class BronzeRecords:
         added = [name for name in (last.schema.names if last else []) if name not in taken and name[0] != "_"]
         types = REPORT_TYPES | SPEC_TYPES | dict.fromkeys(added, "string")
         folders = [self.table.folder_of(number).path for number in numbers]
-        return _as_records(self.table.spark.read.schema(_text_schema(types)).parquet(*folders), types).drop("is_broken")
+        return _as_records(read_parquet(self.table.spark, folders, _text_schema(types)), types).drop("is_broken")
 
     def batches_from(self, first: int) -> Iterator[tuple[DataFrame, int]]:
         """The records of the writes from number ``first`` on, in batches, each with the number of the next write.

@@ -1,6 +1,7 @@
 """Folders of files, read as streams or as they are now."""
 
 import csv
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from carstrata.functions.csv_lines import csv_fields
 from carstrata.functions.numbers import narrowest_type, type_width, typed
 from carstrata.functions.text import not_blank
 from carstrata.schemas import SPEC_TYPES
-from carstrata.session import read_with
+from carstrata.session import read_with, split_bytes
 from carstrata.storage.location import Location
 from carstrata.storage.scratch import materialize
 
@@ -22,6 +23,8 @@ _ROWS_PER_TASK = 2**33
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A stream may be opened before the cluster has all its cores.
 _LEAST_LISTING_TASKS = 32
+# Once they are cached or shuffled, records take some five times as much room as in Parquet.
+_PARQUET_BYTES_PER_TASK = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class BatchLimit:
         return {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
 
 
-# A terabyte is some 8,000 splits, enough to keep a thousand executors busy.
+# A terabyte is at least 8,000 splits, enough to keep a thousand executors busy.
 DEFAULT_LIMIT = BatchLimit()
 
 
@@ -85,8 +88,14 @@ def line_position() -> Column:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
-    """The rows of a Parquet file, or of all such files under a folder, as a stream."""
-    return spark.readStream.schema(schema).options(**_FOLLOW_EVERY_FILE, **limit.options()).parquet(path)
+    """The rows of a Parquet file, or of all such files under a folder, as a stream that is read in small splits."""
+    options = _FOLLOW_EVERY_FILE | limit.options()
+    return read_with(spark, _small_splits(spark), lambda own: own.readStream.load(path, "parquet", schema, **options))
+
+
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of the given Parquet files or folders, split like a batch of ``stream_parquet``."""
+    return read_with(spark, _small_splits(spark), lambda own: own.read.schema(schema).parquet(*paths))
 
 
 def read_catalogue(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -126,6 +135,15 @@ def _without_headers(lines: DataFrame, header: str) -> DataFrame:
     return lines.where(~is_header).select("line_text").union(further)
 
 
+def _small_splits(spark: SparkSession) -> dict[str, str]:
+    """The setting under which a larger batch of Parquet files gets more tasks, not larger ones.
+
+    Spark would give each core an equal share, up to a limit that suits uncompressed files. What one task has scanned
+    is one block of a cache, and the smallest piece into which adaptive execution can cut a flooding vehicle.
+    """
+    return {"spark.sql.files.maxPartitionBytes": str(min(split_bytes(spark), _PARQUET_BYTES_PER_TASK))}
+
+
 def _listing(spark: SparkSession) -> dict[str, str]:
     """The setting by which a few tasks list many paths each, unless the session has its own.
 
