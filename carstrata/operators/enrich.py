@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carstrata.functions.classify import fuel_type, power_class, zero_emission
-from carstrata.operators.joins import is_far_larger, left_join, narrowed_to, repeats_a_key_often, skewed_left_join
+from carstrata.operators.joins import (
+    hides_hot_keys,
+    is_far_larger,
+    left_join,
+    narrowed_to,
+    repeats_a_key_often,
+    skewed_left_join,
+)
 from carstrata.schemas import DERIVED_TYPES, FILING_COLUMNS, MATCH_TYPES, SPEC_MEASURES, SPEC_TYPES, VEHICLE_KEY
 from carstrata.session import can_broadcast
 
@@ -33,11 +40,12 @@ def attach_specs_to_batch(batch: DataFrame, specs: DataFrame) -> DataFrame:
     """``attach_specs`` for a batch whose source is to be read once. If that takes a cache, the caller releases it.
 
     As a rule a large batch goes straight into the join, where adaptive execution splits a flooding vehicle. It is
-    cached only to narrow a far larger catalogue, or to salt the join to one that repeats a key often.
+    cached only to narrow a far larger catalogue, or to salt the join where that splitting wouldn't do: if the
+    catalogue repeats a key often, or the join has thousands of partitions.
     """
     if can_broadcast(specs):
         return attach_specs(batch, specs)
-    if is_far_larger(specs, batch) or repeats_a_key_often(specs, VEHICLE_KEY):
+    if is_far_larger(specs, batch) or hides_hot_keys(batch.sparkSession) or repeats_a_key_often(specs, VEHICLE_KEY):
         return attach_specs(batch.persist(), specs)
     return attach_specs(batch, specs, salted=False)
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carstrata.session import can_broadcast, estimated_bytes, shuffle_partitions
@@ -23,6 +23,8 @@ _SAMPLE_RATE = 100 / HOT_KEY_ROWS
 
 # Up to this many partners per row, the bytes that enter a join's task are a fair measure of its work.
 _FEW_REPEATS = 16
+# Beyond this many partitions, Spark notes only the mean size of most of a shuffle's blocks.
+_MAX_MEASURED_PARTITIONS = 2000
 
 # This much of compressed files takes some 40 MB in a shuffle and 100 MB in memory.
 SOURCE_BYTES_PER_PARTITION = 8 * 2**20
@@ -83,6 +85,11 @@ def repeats_a_key_often(table: DataFrame, key: Sequence[str]) -> bool:
     return not repeats.where(F.col("count") > _FEW_REPEATS).isEmpty()
 
 
+def hides_hot_keys(spark: SparkSession) -> bool:
+    """Whether the session's shuffles have so many partitions that adaptive execution can't tell a large one."""
+    return shuffle_partitions(spark) > _MAX_MEASURED_PARTITIONS
+
+
 def join_settings(rows: DataFrame) -> dict[str, str]:
     """The session settings under which a shuffled join of the rows gets more tasks as they grow, not larger ones.
 

@@ -93,3 +93,13 @@ def test_no_task_gets_all_of_a_flooding_vehicle_in_an_uncached_batch(spark, ware
     assert flood.count() == N_RECORDS / 2
     assert most_rows_of_a_task(flood) <= N_RECORDS / 8
     assert not was_cached
+
+
+def test_a_flooding_vehicle_is_split_in_a_join_of_thousands_of_partitions(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2001"}):
+        job, _ = filled_silver(warehouse, tmp_path, catalogue(spark, 5000), "if(id % 2 = 1, 7, id)")
+    flood = job.table.read().where("id = 7 AND has_specs")
+    assert flood.count() == N_RECORDS / 2
+    assert most_rows_of_a_task(flood) <= N_RECORDS / 8
+    assert rows_of(job.metrics.read(), "n_read", "n_kept") == [(N_RECORDS, N_RECORDS)] * 2
